@@ -1,0 +1,131 @@
+"""What the libraries hold: by year, by register, and in common. Inputs are cleaned records."""
+
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmark.functions.text import folded, words
+from shelfmark.functions.years import EXPORT_YEARS, is_undated, year_gap
+from shelfmark.matching.exact import has_title
+from shelfmark.operators.selection import join_registers
+from shelfmark.schema import YEAR_RANGE
+from shelfmark.sources.scratch import materialise
+from shelfmark.sources.tables import collect_list_table
+
+SWEPT_TOLERANCES = (0, 1, 2, 5, 10)
+ALL_LIBRARIES = "*"
+
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+_SKETCH_BITS = 14
+
+
+def shared_titles(holdings: DataFrame, registers: DataFrame, libraries: DataFrame) -> DataFrame:
+    """Per register and pair of listed libraries, the titles that each offers and the ones they share.
+
+    Titles are first counted by the combination of libraries that holds them; only those few counts are
+    compared library by library.
+    """
+    codes = sorted(row.library for row in collect_list_table(libraries))
+    combinations_held = (
+        join_registers(holdings.where(has_title() & F.col("library").isin(codes)), registers)
+        .groupBy("register", "clean_title")
+        .agg(F.sort_array(F.collect_set("library")).alias("holders"))
+        .groupBy("register", "holders")
+        .count()
+    )
+    pairs = F.array(*(F.struct(F.lit(a), F.lit(b)) for a, b in combinations(codes, 2)))
+    in_a, in_b = (F.array_contains("holders", F.col(name)) for name in ("library_a", "library_b"))
+    counts = {"titles_a": in_a, "titles_b": in_b, "shared_titles": in_a & in_b}
+    either = F.col("titles_a") + F.col("titles_b") - F.col("shared_titles")
+    return (
+        registers.join(combinations_held, "register", "left")
+        .select("*", F.inline(pairs.cast("array<struct<library_a: string, library_b: string>>")))
+        .groupBy("register", "library_a", "library_b")
+        .agg(*(F.sum(F.when(held, F.col("count")).otherwise(0)).alias(name) for name, held in counts.items()))
+        .withColumn("overlap", F.try_divide("shared_titles", either))
+    )
+
+
+def holdings_by_year(records: DataFrame, bounds: tuple[int, int] = EXPORT_YEARS) -> DataFrame:
+    """Per library and year, the records that may be, must be and are expected to be from that year.
+
+    A record with a range is spread evenly over it. Equal ranges are counted before they are spread.
+    """
+    low, high, rows = F.col("min_date"), F.col("max_date"), F.col("count")
+    ranges = records.where((low <= bounds[1]) & (high >= bounds[0])).groupBy("library", *YEAR_RANGE).count()
+    years = F.sequence(F.greatest(low, F.lit(bounds[0])), F.least(high, F.lit(bounds[1])))
+    return (
+        ranges.withColumn("publication_year", F.explode(years))
+        .groupBy("library", "publication_year")
+        .agg(
+            F.sum(rows).alias("possible_records"),
+            F.sum(F.when(low == high, rows).otherwise(0)).alias("certain_records"),
+            F.sum(rows / (high - low + 1)).alias("expected_records"),
+        )
+    )
+
+
+def sweep_tolerances(
+    records: DataFrame, registers: DataFrame, tolerances: Sequence[int] = SWEPT_TOLERANCES
+) -> DataFrame:
+    """Per register and tolerance, the records and different titles selected, from one pass at the widest."""
+    gap = F.zeroifnull(year_gap("year"))
+    titles = (
+        join_registers(records, registers, max(tolerances))
+        .groupBy("register", "clean_title")
+        .agg(F.array(*(F.count_if(gap <= tolerance) for tolerance in tolerances)).alias("selected"))
+    )
+
+    def totals(index: int, tolerance: int):
+        selected = F.get("selected", index)
+        return F.struct(
+            F.lit(tolerance).alias("date_range"),
+            F.zeroifnull(F.sum(selected)).alias("selected_records"),
+            F.count_if(has_title() & (selected > 0)).alias("distinct_titles"),
+        )
+
+    listed = titles.unionByName(registers.select("register"), allowMissingColumns=True)
+    swept = listed.groupBy("register").agg(F.array(*(totals(*item) for item in enumerate(tolerances))).alias("sweep"))
+    return swept.select("register", F.inline("sweep"))
+
+
+def estimate_distinct_titles(records: DataFrame, registers: DataFrame) -> DataFrame:
+    """Per register, the records and the estimated different titles of each library and of all together."""
+    sketches = (
+        join_registers(records.where(has_title()), registers)
+        .groupBy("register", "library")
+        .agg(F.count("*").alias("records"), F.hll_sketch_agg("clean_title", _SKETCH_BITS).alias("sketch"))
+    )
+    return (
+        sketches.withColumn("library", F.explode(F.array("library", F.lit(ALL_LIBRARIES))))
+        .groupBy("register", "library")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_titles"),
+        )
+    )
+
+
+def estimate_year_quantiles(records: DataFrame) -> DataFrame:
+    """Per library and type of material, the 10th, 50th and 90th percentile of the dated records' first year."""
+    percents = (10, 50, 90)
+    quantiles = F.percentile_approx("min_date", [percent / 100 for percent in percents])
+    return (
+        records.where(~is_undated())
+        .groupBy("library", folded("type").alias("material"))
+        .agg(
+            F.count("*").alias("dated_records"),
+            *(quantiles[index].alias(f"year_p{percent}") for index, percent in enumerate(percents)),
+        )
+    )
+
+
+def dominant_words(records: DataFrame, min_share: float = 0.0015) -> DataFrame:
+    """The words that make up at least `min_share` of all words in the clean titles, with their `count`.
+
+    Map-side aggregation already reduces each task to its vocabulary, so the counts can be exact.
+    """
+    counts = materialise(records.select(F.explode(words("clean_title")).alias("word")).groupBy("word").count())
+    return counts.where(F.col("count") >= min_share * counts.agg(F.sum("count")).scalar())
