@@ -31,3 +31,7 @@ class DuplicateIdError(ShelfmarkError, IndexError):
 
 class ExportMismatchError(ShelfmarkError):
     """Incrementally maintained exports differ from a full rebuild."""
+
+
+class NothingToLearnError(ShelfmarkError):
+    """A model was given no example to learn from."""

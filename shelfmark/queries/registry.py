@@ -12,6 +12,7 @@ from shelfmark.queries import (
     dump,
     exports,
     grouping,
+    learning,
     maintenance,
     matching,
     registers,
@@ -34,6 +35,7 @@ _MODULES = (
     deposit,
     collections,
     grouping,
+    learning,
     streams,
 )
 

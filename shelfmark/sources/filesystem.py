@@ -38,6 +38,11 @@ class SharedFiles:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def is_file(self, path: str) -> bool:
+        """Whether an existing path is a file rather than a folder."""
+        system, resolved = self._resolve(path)
+        return system.getFileStatus(resolved).isFile()
+
     def find(self, folder: str, pattern: str, files_only: bool = False) -> list[str]:
         """The sorted paths, relative to `folder`, that match a glob pattern."""
         system, resolved = self._resolve(f"{literal_glob(folder)}/{pattern}")

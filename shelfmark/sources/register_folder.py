@@ -11,9 +11,14 @@ from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.text_files import base_name, file_name_table, read_text_files
 
 
-def list_register_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list[str]:
-    """The paths of the folder's own files that match `pattern`."""
-    return [f"{folder}/{name}" for name in SharedFiles(spark).find(folder, pattern, files_only=True)]
+def list_register_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> list[str]:
+    """The path itself if it is a file, or else the paths of the folder's own files that match `pattern`."""
+    files = SharedFiles(spark)
+    if not files.exists(path):
+        raise NoInputError(f"{path} does not exist")
+    if files.is_file(path):
+        return [path]
+    return [f"{path}/{name}" for name in files.find(path, pattern, files_only=True)]
 
 
 def read_register_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
