@@ -7,8 +7,6 @@ import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
-
 from shelfmark.config import ExportConfig
 from shelfmark.errors import ShelfmarkError
 from shelfmark.plans.catalogue_export import export_catalogue
@@ -18,15 +16,10 @@ from shelfmark.plans.register_export import export_registers
 from shelfmark.plans.resumable_export import resume_catalogue_export
 from shelfmark.queries.registry import all_queries
 from shelfmark.session import build_session
-from shelfmark.sources.register_folder import list_register_files
 from shelfmark.streaming.exports import CatalogueExportStream
 from shelfmark.streaming.inbox import watch_dump_folder
 
 
-def _register_paths(spark: SparkSession, files_or_folders: Sequence[str]) -> list[str]:
-    return [path for given in files_or_folders for path in list_register_files(spark, given)]
-
-
 def _catalogue(args: argparse.Namespace) -> None:
     """Export a dump folder's candidate records, one export per register."""
     config = replace(ExportConfig.from_file(args.config_file), skip_first_record=args.skip_first_record)
@@ -42,9 +35,7 @@ def _catalogue(args: argparse.Namespace) -> None:
 
 def _register(args: argparse.Namespace) -> None:
     """Check, clean and export transcribed register files."""
-    spark = build_session()
-    paths = _register_paths(spark, args.registers)
-    export_registers(spark, paths, args.output_folder, args.debug, strict=not args.keep_going)
+    export_registers(build_session(), args.registers, args.output_folder, args.debug, strict=not args.keep_going)
 
 
 def _libraries(args: argparse.Namespace) -> None:
@@ -55,9 +46,7 @@ def _libraries(args: argparse.Namespace) -> None:
 
 def _match(args: argparse.Namespace) -> None:
     """List which books in the register files a dump folder holds."""
-    spark = build_session()
-    paths = _register_paths(spark, args.registers)
-    write_match_list(spark, args.input_folder, paths, args.output_folder, strict=not args.keep_going)
+    write_match_list(build_session(), args.input_folder, args.registers, args.output_folder, strict=not args.keep_going)
 
 
 def _query(args: argparse.Namespace) -> None:

@@ -31,23 +31,20 @@ def first_csv_row(text: Column) -> Column:
     return F.nullif(F.regexp_extract(_without_byte_order_mark(text), _CSV_ROW, 1), F.lit(""))
 
 
-def raw_cells(row: Column, separator: str) -> Column:
-    """All cells of one row, still in their quotes."""
-    cell = rf"{separator}({_QUOTED}(?={separator}|\z)|[^{separator}]*+)"
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(cell), 1)
-    return F.when(row.contains('"'), quote_aware).otherwise(F.split(row, separator))
-
-
-def unquote(cell: Column) -> Column:
-    """The text that a raw cell stands for."""
+def _unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), F.regexp_replace(cell, r'\A"|"\z|"(")', "$1")).otherwise(cell)
 
 
-def cell_text(cell: Column) -> Column:
-    """The text of a raw cell, or null if the cell is missing or empty."""
-    return F.when(~cell.isin("", '""'), unquote(cell))
+def split_cells(row: Column, separator: str) -> Column:
+    """The text of all cells of one row. A row without any quote needs no more than a plain split."""
+    cell = rf"{separator}({_QUOTED}(?={separator}|\z)|[^{separator}]*+)"
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(cell), 1)
+    return F.when(row.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(row, separator))
+
 
+def after_key(cell: Column) -> Column:
+    """What follows the first colon of a `Key: value` cell, its leading space included.
 
-def after_key(text: Column) -> Column:
-    """What follows the first colon of a `Key: value` cell, its leading space included; '' without colon."""
-    return F.substr(text, F.length(F.substring_index(text, ":", 1)) + 2)
+    A cell without a colon gives the empty string, and a missing or empty cell gives null.
+    """
+    return F.when(cell != "", F.substr(cell, F.length(F.substring_index(cell, ":", 1)) + 2))

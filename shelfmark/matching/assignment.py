@@ -25,7 +25,7 @@ from shelfmark.matching.fuzzy import ENTRY_TITLE, RECORD_TITLE, TitleIndex, misr
 from shelfmark.operators.graph import connected_components
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import number_rows, sequence_block
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import materialise, stage_table
 
 # The task-side functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -138,6 +138,7 @@ def assign_one_to_one(entries: DataFrame, records: DataFrame, stretch: int = STR
 
         free = stock.join(won, "record_id", "left_anti")
         waiting = queue.where(~is_due).drop("place").join(won, ["entry_id", "library"], "left_anti")
-        links = materialise(_having(_having(links, free, _SHELF), waiting, _WISH))
-        stock, turns = materialise(_having(free, links, _SHELF)), materialise(_having(waiting, links, _WISH))
+        links = stage_table(_having(_having(links, free, _SHELF), waiting, _WISH), "links")
+        stock = stage_table(_having(free, links, _SHELF), "stock")
+        turns = stage_table(_having(waiting, links, _WISH), "turns")
     return reduce(DataFrame.union, played, _play_all(stock, links, turns))

@@ -100,7 +100,7 @@ def _sides(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _overlapping(titles: DataFrame, frequencies: DataFrame, weight: Column, measure: Measure) -> DataFrame:
-    return overlap_join(*_sides(word_vectors(titles, frequencies, weight)), measure)
+    return overlap_join(*_sides(word_vectors(titles, distinct_words("text"), frequencies, weight)), measure)
 
 
 def misread_title_pairs(index: TitleIndex) -> DataFrame:
@@ -119,7 +119,7 @@ def match_short_titles(entries: DataFrame, records: DataFrame) -> DataFrame:
 def match_by_word_overlap(entries: DataFrame, records: DataFrame) -> DataFrame:
     """Candidates whose `word_overlap` reaches `MIN_WORD_OVERLAP`. The best is the most similar."""
     index = TitleIndex.build(entries, records)
-    frequencies = word_frequencies(index.records.select(F.col("right_text").alias("text")), F.lit(1))
+    frequencies = word_frequencies(index.records, distinct_words("right_text"))
     pairs = _overlapping(index.titles, frequencies, F.lit(1), jaccard(MIN_WORD_OVERLAP))
     score = F.col("score")
     return index.best_per_library(pairs.where(score >= MIN_WORD_OVERLAP), -score, score, "similarity")
@@ -138,7 +138,7 @@ def search_weighted(entries: DataFrame, records: DataFrame, results: int = SEARC
     """
     titled = materialise(records.where(has_title()).select("record_id", "library", "clean_title", *YEAR_RANGE))
     index = TitleIndex.build(entries, titled)
-    frequencies = word_frequencies(titled.select(F.col("clean_title").alias("text")), F.lit(1))
+    frequencies = word_frequencies(titled, distinct_words("clean_title"))
     rarity = 1 + F.ln((titled.count() + 1) / (F.col("frequency") + 1))
     pairs = _overlapping(index.titles, frequencies, rarity * rarity, cosine(MIN_COSINE))
     scored = pairs.withColumn("score", F.round("score", COSINE_DECIMALS)).where(F.col("score") >= MIN_COSINE)

@@ -1,46 +1,78 @@
-"""Nearly equal clean titles across all libraries and years, found with MinHash."""
+"""Nearly equal clean titles across all libraries and years.
 
+MinHash bands bring likely pairs together. Titles built on one stock phrase fill a band's bucket without
+being variants of each other, so a crowded bucket is not paired off but searched with the exact overlap
+join, which looks at the rarest trigrams first.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import with_columns_once
 from shelfmark.functions.text import character_grams
-from shelfmark.operators.blocking import meet_in_buckets
+from shelfmark.operators.joins import lookup
+from shelfmark.operators.overlap_join import jaccard, overlap_join, word_frequencies, word_vectors
 from shelfmark.sources.scratch import materialise
 
+# The task-side function travels with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MIN_SIMILARITY = 0.8
-GRAM = 3
 
-# A pair of similarity s shares a band with probability 1 - (1 - s^7)^16: 98% at 0.8, but 0.3% at 0.3.
-BANDS, HASHES_PER_BAND = 16, 7
+# A pair of similarity s shares a band with probability 1 - (1 - s^8)^24: 98.8% at 0.8, but 0.2% at 0.3.
+BANDS, HASHES_PER_BAND = 24, 8
+
+# The most titles that are compared with each other just because they share a band.
+MAX_BUCKET = 64
 
 
 def _trigrams(title: str) -> Column:
-    return F.array_distinct(character_grams(title, GRAM))
+    return F.array_distinct(character_grams(title, 3))
+
 
+def _band_hashes(titles: pd.Series) -> pd.Series:
+    """One hash per band for each clean title, which has at least three of the letters a to z and spaces."""
+    draw = np.random.default_rng(0)
+    ranks = draw.integers(1 << 16, size=(27, 27, 27, BANDS, HASHES_PER_BAND), dtype=np.uint16)
+    mixers = draw.integers(1 << 44, size=(BANDS, HASHES_PER_BAND))
 
-def _band_signature(band: Column) -> Column:
-    def smallest(index: int) -> Column:
-        return F.array_min(F.transform("grams", lambda gram: F.xxhash64(gram + band * HASHES_PER_BAND + index)))
+    def bands(title: str) -> np.ndarray:
+        letters = np.frombuffer(title.encode(), np.uint8) % 32
+        return (ranks[letters[:-2], letters[1:-1], letters[2:]].min(axis=0) * mixers).sum(axis=1)
 
-    return F.xxhash64(*map(smallest, range(HASHES_PER_BAND)))
+    return titles.map(bands)
+
+
+def _pairs_in_crowds(members: DataFrame) -> DataFrame:
+    titles = members.select("text").distinct()
+    vectors = word_vectors(titles, _trigrams("text"), word_frequencies(titles, _trigrams("text")), F.lit(1))
+    blocked = materialise(members.join(vectors, "text"))
+    return overlap_join(blocked, blocked, jaccard(MIN_SIMILARITY)).select("left_text", "right_text")
 
 
 def title_variants(records: DataFrame) -> DataFrame:
     """Pairs of different clean titles that share at least `MIN_SIMILARITY` of their character trigrams.
 
-    Every pair is verified and has its true similarity; a few pairs close to the threshold are missed.
+    Every pair is verified and has its true similarity; about one in a hundred at the threshold is missed.
     """
-    titles = records.where(F.length("clean_title") >= GRAM).select("clean_title").distinct()
-    grams = F.transform(_trigrams("clean_title"), lambda gram: F.shiftright(F.xxhash64(gram), 1))
-    bands = F.transform(F.lit(list(range(BANDS))), _band_signature)
-    signed = materialise(titles.withColumn("grams", grams).select("clean_title", bands.alias("bands")))
-
-    def side(name: str) -> DataFrame:
-        return signed.select(F.posexplode("bands").alias("block", "bucket"), F.col("clean_title").alias(name))
-
-    met = meet_in_buckets(side("left_text").withColumn("divisible", F.lit(False)), side("right_text"))
-    pairs = met.where(F.col("left_text") < F.col("right_text")).select("left_text", "right_text").distinct()
-    a, b = _trigrams("left_text"), _trigrams("right_text")
-    scored = with_columns_once(pairs, {"similarity": F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))})
-    return scored.where(F.col("similarity") >= MIN_SIMILARITY).toDF("title_a", "title_b", "similarity")
+    titles = records.select(F.col("clean_title").alias("text")).where(F.length("text") >= 3).distinct()
+    signed = materialise(titles.withColumn("bands", F.pandas_udf(_band_hashes, "array<bigint>")("text")))
+    members = signed.select(F.explode("bands").alias("block"), "text")
+    shared = materialise(lookup(members, members.groupBy("block").count().where(F.col("count") > 1), ["block"]))
+
+    few = shared.where(F.col("count") <= MAX_BUCKET).drop("count")
+    pairs = few.toDF("block", "title_a").join(few.toDF("block", "title_b"), "block").drop("block")
+    crowds = shared.where(F.col("count") > MAX_BUCKET).drop("count")
+    if not crowds.isEmpty():
+        pairs = pairs.union(_pairs_in_crowds(crowds))
+
+    a, b = _trigrams("title_a"), _trigrams("title_b")
+    both = F.size(F.array_intersect(a, b))
+    candidates = pairs.where(F.col("title_a") < F.col("title_b")).distinct()
+    scored = with_columns_once(candidates, {"similarity": both / (F.size(a) + F.size(b) - both)})
+    return scored.where(F.col("similarity") >= MIN_SIMILARITY)

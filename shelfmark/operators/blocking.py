@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import broadcast_if_small
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import materialise, stage_table
 
 Divide = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+Verify = Callable[[DataFrame], DataFrame]
 
 BUCKET = ["block", "bucket"]
 
@@ -37,7 +38,8 @@ def _crowded_buckets(left: DataFrame, right: DataFrame) -> DataFrame:
 def _tiled(rows: DataFrame, side: str, other_side: str) -> DataFrame:
     own = F.pmod(F.xxhash64(f"{side}_text"), F.coalesce(f"{side}_tiles", F.lit(1)))
     across = F.sequence(F.lit(0).cast("bigint"), F.coalesce(f"{other_side}_tiles", F.lit(1)) - 1)
-    placed = rows.withColumn(f"{side}_tile", own).withColumn(f"{other_side}_tile", F.explode(across))
+    undivided = rows.where(~F.coalesce("divide", F.lit(False)))
+    placed = undivided.withColumn(f"{side}_tile", own).withColumn(f"{other_side}_tile", F.explode(across))
     return placed.drop(*_CROWD_COLUMNS)
 
 
@@ -46,27 +48,27 @@ def _pair_off(left: DataFrame, right: DataFrame, *tile: str) -> DataFrame:
     return left.join(right.hint("merge"), [*BUCKET, *tile]).drop(*tile)
 
 
-def meet_in_buckets(left: DataFrame, right: DataFrame, divide: Divide | None = None) -> DataFrame:
-    """Join rows that share `block` and `bucket`, keeping the work per row bounded where that is possible.
+def meet_in_buckets(left: DataFrame, right: DataFrame, divide: Divide, verify: Verify) -> DataFrame:
+    """The different rows that `verify` makes of the left and right rows that share `block` and `bucket`.
 
     The sides have a `left_text` and a `right_text`, and otherwise no column name in common. Left rows
-    say whether they are `divisible`. A crowded bucket of mostly divisible rows is handed to `divide`,
-    which must move its rows into finer buckets so that every true pair still shares one, and this
-    repeats until the crowd is gone. Any other crowded bucket is joined in tiles that are spread over
-    the cluster. No row or pair is ever dropped; a pair may be returned more than once.
+    say whether they are `divisible`. A crowded bucket of mostly divisible rows is not paired off but
+    handed to `divide`, which must move its rows into finer buckets so that every true pair still shares
+    one, and this repeats until the crowd is gone. Any other crowded bucket is joined in tiles that are
+    spread over the cluster. No row or pair is ever dropped.
     """
-    met = []
+    found = []
     while True:
         crowded = materialise(_crowded_buckets(left, right))
         crowded_count, divided_count = crowded.agg(F.count("*"), F.count_if("divide")).first()
-        if not crowded_count:
-            met.append(_pair_off(left, right))
-            break
-        left, right = (side.join(broadcast_if_small(crowded, crowded_count), BUCKET, "left") for side in (left, right))
-        stays = ~F.coalesce("divide", F.lit(False))
-        tiles = _tiled(left.where(stays), "left", "right"), _tiled(right.where(stays), "right", "left")
-        met.append(_pair_off(*tiles, "left_tile", "right_tile"))
+        if crowded_count:
+            crowded = broadcast_if_small(crowded, crowded_count)
+            left, right = left.join(crowded, BUCKET, "left"), right.join(crowded, BUCKET, "left")
+            met = _pair_off(_tiled(left, "left", "right"), _tiled(right, "right", "left"), "left_tile", "right_tile")
+        else:
+            met = _pair_off(left, right)
         if not divided_count:
-            break
-        left, right = divide(*(materialise(side.where("divide").drop(*_CROWD_COLUMNS)) for side in (left, right)))
-    return reduce(DataFrame.unionByName, met)
+            return reduce(DataFrame.union, found, verify(met)).distinct()
+        found.append(materialise(verify(met)))
+        crowds = (side.where("divide").drop(*_CROWD_COLUMNS) for side in (left, right))
+        left, right = divide(*(stage_table(crowd, "crowd") for crowd in crowds))

@@ -6,8 +6,9 @@ Lines have a `file_name`, a `line_no` that orders them within the file, and thei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.cells import after_key, cell_text, raw_cells
+from shelfmark.functions.cells import after_key, split_cells
 from shelfmark.functions.ids import id_prefix, is_dump_file, qualified_id
+from shelfmark.functions.text import empty_as_null
 from shelfmark.operators.ordering import number_rows
 from shelfmark.schema import DUMP_LIBRARY, FIELDS
 
@@ -22,30 +23,30 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_dump_file(F.col("file_name")) & ~is_blank_line())
 
 
-def with_raw_cells(lines: DataFrame) -> DataFrame:
-    """Add `raw_cells`: all of the line's tab-separated cells, however many, still in their quotes."""
-    return lines.withColumn("raw_cells", raw_cells(F.col("line_text"), "\t"))
+def with_written_cells(lines: DataFrame) -> DataFrame:
+    """Add `written`: all of the line's tab-separated cells, however many there are."""
+    return lines.withColumn("written", split_cells(F.col("line_text"), "\t"))
 
 
-def _cell(position: int) -> Column:
-    return cell_text(F.get("raw_cells", position))
+def with_cells(lines: DataFrame) -> DataFrame:
+    """Add `cells`, cut or padded to one per field with null for empty ones, and the true `cell_count`."""
+    cells = F.array(*(empty_as_null(F.get("written", position)) for position in range(len(FIELDS))))
+    return with_written_cells(lines).select(*lines.columns, cells.alias("cells"), F.size("written").alias("cell_count"))
 
 
-def with_cells(lines: DataFrame) -> DataFrame:
-    """Add `cells`, cut or padded with nulls to one per field, and `cell_count`, the number written."""
-    cells = F.array(*(_cell(position) for position in range(len(FIELDS))))
-    return with_raw_cells(lines).select(
-        *lines.columns, cells.alias("cells"), F.size("raw_cells").alias("cell_count")
-    )
+def field_value(field: str) -> Column:
+    """One field of the record, from the `written` cell at its position. The cell's key is not checked."""
+    return after_key(F.get("written", FIELDS.index(field)))
+
+
+def name_fields(rows: DataFrame) -> DataFrame:
+    """Replace the `written` cells by the record's fields."""
+    return rows.withColumns({field: field_value(field) for field in FIELDS}).drop("written")
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
-    """Replace `line_text` by the record's fields. Cells count by position; their keys are not checked."""
-    kept = lines.drop("line_text").columns
-    keyed = with_raw_cells(lines).select(
-        *kept, *(_cell(position).alias(field) for position, field in enumerate(FIELDS))
-    )
-    return keyed.select(*kept, *(after_key(F.col(field)).alias(field) for field in FIELDS))
+    """Replace `line_text` by the record's fields."""
+    return name_fields(with_written_cells(lines).drop("line_text"))
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:

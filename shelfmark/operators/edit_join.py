@@ -59,6 +59,9 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     probes = left.select("block", start, F.col("text").alias("left_text"), F.col("text").alias("left_rest"), surpluses)
     index = right.select("block", start, F.col("text").alias("right_text"), F.col("text").alias("right_rest"))
     divide = partial(_divide, max_edits=max_edits)
-    met = meet_in_buckets(*divide(probes.where(F.length("left_text") >= F.col("surplus")), index), divide)
-    distance = edit_distance("left_text", "right_text", max_edits).alias("distance")
-    return met.select("block", "left_text", "right_text", distance).where(F.col("distance") >= 0).distinct()
+
+    def verify(met: DataFrame) -> DataFrame:
+        distance = edit_distance("left_text", "right_text", max_edits).alias("distance")
+        return met.select("block", "left_text", "right_text", distance).where(F.col("distance") >= 0)
+
+    return meet_in_buckets(*divide(probes.where(F.length("left_text") >= F.col("surplus")), index), divide, verify)

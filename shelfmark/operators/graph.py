@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import materialise, stage_table
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         merges.append(materialise(_choose_labels(edges, seed=len(merges))))
-        edges = materialise(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
+        edges = stage_table(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])), "edges")
     components = merges.pop()
     for earlier in reversed(merges):
         components = _relabel(earlier, "component", components)
@@ -65,6 +65,6 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
             (F.col("steps") + F.zeroifnull("next.steps")).alias("steps"),
             F.coalesce("next.arrived", F.lit(True)).alias("arrived"),
         )
-        state = materialise(state.where("arrived").unionByName(advanced).hint("rebalance"))
+        state = stage_table(state.where("arrived").unionByName(advanced), "chains")
         travelling, before = state.where(~F.col("arrived")).count(), travelling
     return state.select("node", "parent", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("root", "steps")))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import distinct_words
+from shelfmark.functions.evaluation import with_columns_once
 from shelfmark.operators.blocking import meet_in_buckets
 from shelfmark.operators.joins import lookup
 
@@ -51,32 +51,28 @@ def cosine(threshold: float) -> Measure:
     return Measure(lambda shared, a, b: shared / F.sqrt(a * b), threshold, threshold, threshold**2, True)
 
 
-def word_frequencies(texts: DataFrame, occurrences: Column) -> DataFrame:
-    """For each `word`, its `frequency`: the summed `occurrences` of the rows whose `text` holds it."""
-    spread = texts.select(F.explode(distinct_words("text")).alias("word"), occurrences.alias("frequency"))
-    return spread.groupBy("word").agg(F.sum("frequency").alias("frequency"))
+def word_frequencies(texts: DataFrame, words: Column) -> DataFrame:
+    """For each `word`, its `frequency`: the number of rows among whose different `words` it is."""
+    return texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
 
 
-def word_vectors(texts: DataFrame, frequencies: DataFrame, weight: Column) -> DataFrame:
-    """Add each text's different `words`, rarest first, and their `weights`. Rows must be different.
+def word_vectors(texts: DataFrame, words: Column, frequencies: DataFrame, weight: Column) -> DataFrame:
+    """Add each text's different `words`, rarest first, and the summed weight `before` each and after all.
 
-    `weight` is an expression of `frequency`, which is 0 for a word that `frequencies` lacks.
+    Rows must be different. `weight` is an expression of `frequency`, which is 0 for an unknown word.
     """
-    spread = texts.withColumn("word", F.explode(distinct_words("text")))
+    spread = texts.withColumn("word", F.explode(words))
     known = lookup(spread, frequencies, ["word"], "left").fillna({"frequency": 0})
     terms = F.sort_array(F.collect_list(F.struct("frequency", "word", weight.cast("double").alias("weight"))))
-    return (
-        known.groupBy(*texts.columns)
-        .agg(terms.alias("terms"))
-        .select(*texts.columns, F.col("terms.word").alias("words"), F.col("terms.weight").alias("weights"))
+    before = F.aggregate(
+        "terms.weight", F.array(F.lit(0.0)), lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more)
     )
+    ordered = known.groupBy(*texts.columns).agg(terms.alias("terms"))
+    return ordered.select(*texts.columns, F.col("terms.word").alias("words"), before.alias("before"))
 
 
 def _start(vectors: DataFrame, side: str, measure: Measure) -> DataFrame:
     """Each text twice, before any word is shared: bucket 0 is for pairs whose left text is the lighter."""
-    running = F.aggregate(
-        "weights", F.array(F.lit(0.0)), lambda sums, weight: F.array_append(sums, F.element_at(sums, -1) + weight)
-    )
     total = F.element_at("before", -1)
     is_lighter = F.col("bucket") == (0 if side == "left" else 1)
     share = F.when(is_lighter, measure.lighter_share).otherwise(measure.heavier_share) - _SLACK
@@ -90,7 +86,7 @@ def _start(vectors: DataFrame, side: str, measure: Measure) -> DataFrame:
         "possible": total,
         "next": F.lit(0),
     }
-    both_roles = vectors.withColumn("before", running).withColumn("bucket", F.explode(F.lit([0, 1])))
+    both_roles = vectors.withColumn("bucket", F.explode(F.lit([0, 1])))
     return both_roles.select("block", "bucket", *(value.alias(f"{side}_{name}") for name, value in state.items()))
 
 
@@ -145,13 +141,16 @@ def overlap_join(left: DataFrame, right: DataFrame, measure: Measure) -> DataFra
     Each side has `block`, `text` and the columns of `word_vectors` from the same frequencies, and is read
     more than once. Pairs a hair below the threshold are included, for the caller to decide on.
     """
-    start = _start(left, "left", measure).withColumn("depth", F.lit(0)), _start(right, "right", measure)
-    met = meet_in_buckets(*_divide(*start), _divide)
     totals = F.col("left_total"), F.col("right_total")
     floor = measure.threshold - _SLACK
-    hopeful = met.where(
-        (F.col("left_lighter") == (totals[0] <= totals[1]))
-        & (measure.score(F.least("left_possible", "right_possible"), *totals) >= floor)
-    )
-    score = measure.score(_shared_weight(measure), *totals).alias("score")
-    return hopeful.select("block", "left_text", "right_text", score).where(F.col("score") >= floor).distinct()
+
+    def verify(met: DataFrame) -> DataFrame:
+        hopeful = met.where(
+            (F.col("left_lighter") == (totals[0] <= totals[1]))
+            & (measure.score(F.least("left_possible", "right_possible"), *totals) >= floor)
+        )
+        scored = with_columns_once(hopeful, {"score": measure.score(_shared_weight(measure), *totals)})
+        return scored.where(F.col("score") >= floor).select("block", "left_text", "right_text", "score")
+
+    start = _start(left, "left", measure).withColumn("depth", F.lit(0)), _start(right, "right", measure)
+    return meet_in_buckets(*_divide(*start), _divide, verify)

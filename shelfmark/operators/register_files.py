@@ -7,9 +7,10 @@ files with different column orders go through one plan.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.cells import cell_text, csv_rows, first_csv_row, raw_cells, unquote
+from shelfmark.functions.cells import csv_rows, first_csv_row, split_cells
 from shelfmark.functions.evaluation import with_columns_once
 from shelfmark.functions.ids import qualified_id
+from shelfmark.functions.text import empty_as_null
 from shelfmark.operators.cleaning import with_clean_title
 from shelfmark.schema import REGISTER_EXPORT_COLUMNS, REGISTER_HEADERS, REQUIRED_HEADERS
 
@@ -17,7 +18,7 @@ from shelfmark.schema import REGISTER_EXPORT_COLUMNS, REGISTER_HEADERS, REQUIRED
 def check_headers(files: DataFrame) -> DataFrame:
     """Add `headers`, `missing_headers`, `extra_headers` and `accepted`. Names are compared exactly."""
     header_row = files.withColumn("headers", first_csv_row(F.col("csv_text")))
-    cells = F.transform(raw_cells(F.col("headers"), ","), lambda cell: unquote(cell))
+    cells = split_cells(F.col("headers"), ",")
     required = list(REQUIRED_HEADERS)
     missing = F.array_except(F.lit(required), "headers")
     return with_columns_once(header_row, {"headers": F.coalesce(cells, F.array())}).withColumns(
@@ -43,10 +44,10 @@ def register_rows(checked: DataFrame) -> DataFrame:
         .where(F.col("place") > 0)
         # Files differ in size by orders of magnitude; their rows are evened out before the costly steps.
         .hint("rebalance")
-        .withColumn("cells", raw_cells(F.col("row"), ","))
+        .withColumn("cells", split_cells(F.col("row"), ","))
     )
     columns = [
-        cell_text(F.get("cells", F.get("positions", index))).alias(name)
+        empty_as_null(F.get("cells", F.get("positions", index))).alias(name)
         for index, name in enumerate(REGISTER_HEADERS.values())
     ]
     return rows.select("file_name", (F.col("place") - 1).cast("bigint").alias("row_no"), *columns)

@@ -15,12 +15,12 @@ from shelfmark.operators.cleaning import (
     with_year_range,
     with_year_summary,
 )
-from shelfmark.operators.dump import parse_fields, with_record_ids
+from shelfmark.operators.dump import field_value, name_fields, parse_fields, with_record_ids, with_written_cells
 from shelfmark.operators.exports import require_unique_ids, tag_provenance, years_to_dates
 from shelfmark.operators.selection import filter_undated, filter_year_window, join_registers, raise_min_year
 from shelfmark.schema import CLEANED_COLUMNS, FIELDS, YEAR_RANGE
 from shelfmark.sources.delimited import read_delimited, write_all_delimited
-from shelfmark.sources.dump_folder import SCAN_POSITION, list_dump_files, number_scan, scan_dump
+from shelfmark.sources.dump_folder import SCAN_POSITION, number_scan, scan_dump
 from shelfmark.sources.filesystem import SharedFiles, safe_name
 from shelfmark.sources.scratch import stage_table
 from shelfmark.sources.text_files import base_name
@@ -78,7 +78,7 @@ def stage_candidates(scanned: DataFrame, config: ExportConfig) -> Candidates:
     Only the date is parsed for every line. A line that no register takes is staged without its text,
     because the ids of the records after it still count it.
     """
-    dated = with_year_range(parse_fields(scanned.withColumn("whole_line", F.col("line_text"))))
+    dated = with_year_range(with_written_cells(scanned).withColumn("date", field_value("date")))
     assigned = join_registers(dated, config.register_table(scanned.sparkSession), config.tolerance, "left")
     taken = F.col("register").isNotNull()
     lines = assigned.select(
@@ -86,9 +86,9 @@ def stage_candidates(scanned: DataFrame, config: ExportConfig) -> Candidates:
         *YEAR_RANGE,
         "register",
         F.xxhash64("register").alias("register_key"),
-        F.when(taken, F.col("whole_line")).alias("line_text"),
+        F.when(taken, F.col("written")).alias("written"),
     )
-    scan = number_scan(stage_table(with_clean_title(parse_fields(lines)), "candidates", ("register_key",)))
+    scan = number_scan(stage_table(with_clean_title(name_fields(lines)), "candidates", ("register_key",)))
     records = with_record_ids(scan.rows.where(taken), config.skip_first_record)
     ordered = records.select("id", *CLEANED_COLUMNS, "register", "register_key", "file_name")
     tagged = tag_provenance(ordered, F.lit(config.library), F.col("register"))
@@ -129,7 +129,7 @@ def export_catalogue(
     Raises `NoInputError` if the folder has no `*.txt` file, and `DuplicateIdError`, before any export
     is touched, if files with the same id prefix put one id into a register twice.
     """
-    scanned = scan_dump(spark, input_folder, list_dump_files(spark, input_folder))
+    scanned = scan_dump(spark, input_folder)
     candidates = stage_candidates(scanned, config)
     if candidates.prefixes_clash:
         require_unique_ids(candidates.rows, f"{output_folder}/repeated_ids")

@@ -14,7 +14,7 @@ from shelfmark.operators.register_files import register_export_rows
 from shelfmark.plans.register_export import admit_register_files
 from shelfmark.schema import DUMP_LIBRARY, YEAR_RANGE
 from shelfmark.sources.delimited import write_delimited
-from shelfmark.sources.dump_folder import SCAN_POSITION, list_dump_files, number_scan, scan_dump
+from shelfmark.sources.dump_folder import SCAN_POSITION, number_scan, scan_dump
 from shelfmark.sources.scratch import materialise, stage_table
 
 
@@ -31,7 +31,7 @@ def write_match_list(
     `first_match_id` is the export id of the match that comes first in the dump. `strict` is as for
     `admit_register_files`.
     """
-    scanned = scan_dump(spark, dump_folder, list_dump_files(spark, dump_folder))
+    scanned = scan_dump(spark, dump_folder)
     rows = register_export_rows(admit_register_files(spark, register_files, output_folder, strict))
     listed = ["file_name", "row_no", "id", "clean_title"]
     entries = materialise(with_entry_year(rows, "register").select(*listed, "entry_year"))

@@ -15,7 +15,7 @@ from shelfmark.functions.ids import id_prefix
 from shelfmark.operators.exports import require_unique_ids
 from shelfmark.plans.catalogue_export import EXPORT_SCHEMA, export_paths, stage_candidates
 from shelfmark.sources.delimited import read_delimited, write_all_delimited
-from shelfmark.sources.dump_folder import list_dump_files, scan_dump
+from shelfmark.sources.dump_folder import list_dump_files, scan_dump_files
 from shelfmark.sources.filesystem import SharedFiles, literal_glob
 from shelfmark.sources.parquet import save_parquet
 from shelfmark.sources.text_files import base_name, file_name_table
@@ -39,6 +39,7 @@ class ExportLedger:
         self._spark = spark
         self._files = SharedFiles(spark)
         self._config = config
+        self._input_folder = input_folder
         self._output_folder = output_folder
         self._progress = f"{output_folder}/_progress"
         self._settings = json.dumps(asdict(config) | {"tolerance": float(config.tolerance)}, sort_keys=True)
@@ -78,6 +79,13 @@ class ExportLedger:
         listed = file_name_table(self._spark, self._prefixes).withColumn("register", registers)
         return listed.join(exported, ["file_name", "register"], "left").fillna({"exported_rows": 0})
 
+    def export_waiting_files(self, files_per_step: int = FILES_PER_STEP, max_steps: int | None = None) -> None:
+        """Append the input folder's unfinished files, in at most `max_steps` steps if that is given."""
+        waiting = sorted(set(list_dump_files(self._spark, self._input_folder)) - self.finished_files)
+        for start in range(0, len(waiting), files_per_step)[:max_steps]:
+            names = waiting[start : start + files_per_step]
+            self.append(scan_dump_files(self._spark, self._input_folder, names), names)
+
     def append(self, scanned: DataFrame, file_names: Sequence[str] = ()) -> None:
         """Export the scanned lines of whole files as the next step.
 
@@ -137,10 +145,6 @@ def resume_catalogue_export(
     However often it is stopped, the exports end up with the rows of `export_catalogue`. A run with
     nothing left to do changes nothing.
     """
-    names = list_dump_files(spark, input_folder)
     ledger = ExportLedger(spark, input_folder, output_folder, config)
-    waiting = sorted(set(names) - ledger.finished_files)
-    for start in range(0, len(waiting), files_per_step)[:max_steps]:
-        step_files = waiting[start : start + files_per_step]
-        ledger.append(scan_dump(spark, input_folder, step_files), step_files)
+    ledger.export_waiting_files(files_per_step, max_steps)
     return ledger

@@ -79,7 +79,7 @@ def catalogue_register_matches(spark: SparkSession, warehouse: str) -> DataFrame
     """From raw dump files and raw register files to a written list of which books the catalogue holds."""
     dump = restore_dump(read_table(spark, warehouse, "catalogue_lines"))
     registers = restore_register_files(read_table(spark, warehouse, "register_files"))
-    return write_match_list(spark, dump, registers, scratch_folder(spark, "matches"), strict=False)
+    return write_match_list(spark, dump, [registers], scratch_folder(spark, "matches"), strict=False)
 
 
 CATALOGUE_REGISTER_MATCHES_SQL = f"""

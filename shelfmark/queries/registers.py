@@ -45,8 +45,8 @@ FROM {_PARSED_FILES}
 
 def scan_register(spark: SparkSession, warehouse: str) -> DataFrame:
     """The register files read from disk, each by its own header, as one table. Refused files are listed."""
-    paths = restore_register_files(read_table(spark, warehouse, "register_files"))
-    return register_rows(admit_register_files(spark, paths, scratch_folder(spark, "intake"), strict=False))
+    inputs = [restore_register_files(read_table(spark, warehouse, "register_files"))]
+    return register_rows(admit_register_files(spark, inputs, scratch_folder(spark, "intake"), strict=False))
 
 
 SCAN_REGISTER_SQL = f"""
@@ -63,8 +63,8 @@ FROM (
 
 def register_export_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Turn every acceptable register file into an import-ready CSV export; return the exported rows."""
-    paths = restore_register_files(read_table(spark, warehouse, "register_files"))
-    return export_registers(spark, paths, scratch_folder(spark, "exports"), strict=False).rows
+    inputs = [restore_register_files(read_table(spark, warehouse, "register_files"))]
+    return export_registers(spark, inputs, scratch_folder(spark, "exports"), strict=False).rows
 
 
 REGISTER_EXPORT_JOB_SQL = f"""

@@ -9,9 +9,9 @@ from shelfmark.operators.dump import (
     dump_fields,
     is_blank_line,
     record_lines,
-    with_raw_cells,
     with_record_ids,
     with_row_numbers,
+    with_written_cells,
 )
 from shelfmark.operators.joins import lookup
 from shelfmark.schema import FIELDS
@@ -19,7 +19,7 @@ from shelfmark.sources.scratch import materialise
 
 
 def _is_misplaced(position: int) -> Column:
-    return ~F.get("raw_cells", position).rlike(rf'\A"? *{FIELDS[position].capitalize()}:')
+    return ~F.ltrim(F.get("written", position)).startswith(f"{FIELDS[position].capitalize()}:")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -28,17 +28,17 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     A cell is misplaced unless it starts with its position's key. Surplus empty cells are no fault.
     """
     width = len(FIELDS)
-    cell_count = F.size("raw_cells")
-    surplus = F.slice("raw_cells", width + 1, cell_count)
+    cell_count = F.size("written")
+    surplus = F.slice("written", width + 1, cell_count)
     misplaced = F.array_remove(F.array(*(F.when(_is_misplaced(at), at + 1).otherwise(0) for at in range(width))), 0)
     faults = {
         "cell_count": cell_count,
         "too_short": cell_count < width,
-        "loses_text": F.size(F.array_except(surplus, F.lit(["", '""']))) > 0,
+        "loses_text": F.array_join(surplus, "") != "",
         "misplaced_cells": F.size(misplaced),
         "first_misplaced": F.get(misplaced, 0),
     }
-    checked = with_columns_once(with_raw_cells(record_lines(lines)), faults).drop("raw_cells")
+    checked = with_columns_once(with_written_cells(record_lines(lines)), faults).drop("written")
     return checked.where(F.col("too_short") | F.col("loses_text") | (F.col("misplaced_cells") > 0))
 
 

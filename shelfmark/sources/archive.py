@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.sources.named_files import write_named_files
-from shelfmark.sources.register_folder import list_register_files
 from shelfmark.sources.scratch import scratch_folder
 
 
@@ -16,9 +15,8 @@ def restore_dump(lines: DataFrame) -> str:
     return folder
 
 
-def restore_register_files(files: DataFrame) -> list[str]:
-    """Write archived register files back out, in a new scratch folder, and return their paths."""
-    spark = files.sparkSession
-    folder = scratch_folder(spark, "restored")
+def restore_register_files(files: DataFrame) -> str:
+    """Write archived register files back out, in a new scratch folder; return a pattern for them all."""
+    folder = scratch_folder(files.sparkSession, "restored")
     write_named_files(files.select("file_name", F.lit(0).alias("position"), F.col("csv_text").alias("text")), folder)
-    return list_register_files(spark, folder, "*")
+    return f"{folder}/*"

@@ -17,8 +17,9 @@ from shelfmark.operators.dump import is_blank_line
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.scratch import materialise, stage_table
-from shelfmark.sources.text_files import read_text_files
+from shelfmark.sources.text_files import read_text_files, read_text_folder
 
+DUMP_PATTERN = f"*{DUMP_SUFFIX}"
 SPLIT = ["file_name", "split_start"]
 SCAN_POSITION = [*SPLIT, "read_order"]
 
@@ -36,9 +37,9 @@ class NumberedScan:
 
 def list_dump_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's own `*.txt` files. Raises `NoInputError` if there is none."""
-    names = SharedFiles(spark).find(folder, f"*{DUMP_SUFFIX}", files_only=True)
+    names = SharedFiles(spark).find_files(folder, DUMP_PATTERN)
     if not names:
-        raise NoInputError(f"there is no *{DUMP_SUFFIX} file in {folder}")
+        raise NoInputError(f"there is no {DUMP_PATTERN} file in {folder}")
     return names
 
 
@@ -50,7 +51,13 @@ def in_read_order(text: DataFrame) -> DataFrame:
     return lines.where(~is_blank_line()).withColumn("read_order", F.monotonically_increasing_id())
 
 
-def scan_dump(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def scan_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The record lines of the folder's own `*.txt` files, `in_read_order`. There must be such a file."""
+    _, text = read_text_folder(spark, folder, DUMP_PATTERN, lineSep="\n")
+    return in_read_order(text)
+
+
+def scan_dump_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The record lines of the named files, `in_read_order`."""
     return in_read_order(read_text_files(spark, [f"{folder}/{name}" for name in names], lineSep="\n"))
 
@@ -85,4 +92,4 @@ def number_scan(stored: DataFrame) -> NumberedScan:
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name`, `row_no` and `line_text` of every record in the folder's `*.txt` files."""
-    return number_scan(stage_table(scan_dump(spark, folder, list_dump_files(spark, folder)), "lines")).rows
+    return number_scan(stage_table(scan_dump(spark, folder), "lines")).rows

@@ -43,15 +43,29 @@ class SharedFiles:
         system, resolved = self._resolve(path)
         return system.getFileStatus(resolved).isFile()
 
-    def find(self, folder: str, pattern: str, files_only: bool = False) -> list[str]:
+    def is_flat(self, folder: str) -> bool:
+        """Whether an existing folder has no subfolder."""
+        system, resolved = self._resolve(folder)
+        return system.getContentSummary(resolved).getDirectoryCount() <= 1
+
+    def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths, relative to `folder`, that match a glob pattern."""
         system, resolved = self._resolve(f"{literal_glob(folder)}/{pattern}")
+        found = system.globStatus(resolved)
+        if not found:
+            return []
+        # The listing crosses from the JVM as one string, rather than in several calls per file.
+        path_array = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        paths = self._jvm.scala.Predef.genericWrapArray(path_array).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted(
-            "/".join(status.getPath().toString().split("/")[-depth:])
-            for status in system.globStatus(resolved) or ()
-            if not files_only or status.isFile()
-        )
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\0"))
+
+    def find_files(self, folder: str, pattern: str) -> list[str]:
+        """The sorted names of the folder's own files that match a glob pattern."""
+        names = self.find(folder, pattern)
+        if not names or self.is_flat(folder):
+            return names
+        return [name for name in names if self.is_file(f"{folder}/{name}")]
 
     def make_folder(self, path: str) -> None:
         """Create the folder and its parents, unless they exist."""

@@ -2,39 +2,43 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.errors import ConfigError, NoInputError
 from shelfmark.sources.filesystem import SharedFiles
-from shelfmark.sources.text_files import base_name, file_name_table, read_text_files
+from shelfmark.sources.text_files import base_name, file_name_table, read_text_files, read_text_folder
 
 
-def list_register_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> list[str]:
-    """The path itself if it is a file, or else the paths of the folder's own files that match `pattern`."""
-    files = SharedFiles(spark)
-    if not files.exists(path):
-        raise NoInputError(f"{path} does not exist")
-    if files.is_file(path):
-        return [path]
-    return [f"{path}/{name}" for name in files.find(path, pattern, files_only=True)]
+def _read_input(spark: SparkSession, files: SharedFiles, path: str) -> tuple[list[str], DataFrame]:
+    if files.exists(path):
+        return read_text_folder(spark, path, "*.csv", wholetext=True)
+    folder, _, pattern = path.rpartition("/")
+    return read_text_folder(spark, folder or ".", pattern, wholetext=True)
 
 
-def read_register_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_register_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     """`file_name` and whole `csv_text` of every file, empty ones included.
 
-    Quoted line breaks make a CSV file unsplittable, so the file is the unit of parallelism.
+    An input is a file, a folder of `*.csv` files, or a folder followed by a glob pattern. Quoted line
+    breaks make a CSV file unsplittable, so each is read by one task.
     """
-    if not paths:
+    if not inputs:
         raise NoInputError("no register file was given")
-    names = Counter(base_name(path) for path in paths)
-    name, uses = names.most_common(1)[0]
+    files = SharedFiles(spark)
+    single = {path for path in inputs if files.exists(path) and files.is_file(path)}
+    parts = [_read_input(spark, files, path) for path in inputs if path not in single]
+    if single:
+        parts.append((list(map(base_name, single)), read_text_files(spark, sorted(single), wholetext=True)))
+
+    names = [name for found, _ in parts for name in found]
+    stem, uses = Counter(name.rpartition(".")[0] or name for name in names).most_common(1)[0]
     if uses > 1:
-        raise ConfigError(f"{uses} register files are named {name}; their exports would overwrite each other")
+        raise ConfigError(f"{uses} register files are named {stem}, so their exports would overwrite each other")
+
+    scanned = reduce(DataFrame.union, (text for _, text in parts))
     # A scan yields no row for an empty file, which must still be refused by name.
-    listed = file_name_table(spark, names)
-    scanned = read_text_files(spark, [str(path) for path in paths], wholetext=True)
-    return listed.join(scanned, "file_name", "left").select(
-        "file_name", F.coalesce("value", F.lit("")).alias("csv_text")
-    )
+    listed = file_name_table(spark, names).join(scanned, "file_name", "full")
+    return listed.select("file_name", F.coalesce("value", F.lit("")).alias("csv_text"))

@@ -41,5 +41,9 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def stage_table(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write wide rows to scratch as Parquet, so that each later pass reads only what it needs."""
+    """Like `materialise`, but as Parquet, for wide rows and for loops.
+
+    Later passes read only the columns that they need, and the planner sees the true size. A checkpoint
+    inherits the estimate of the plan behind it, which a loop of joins multiplies until planning stalls.
+    """
     return save_parquet(df, scratch_folder(df.sparkSession, label), partition_by)

@@ -1,4 +1,4 @@
-"""Reading an explicit list of text files, none of which may be passed over."""
+"""Reading text files, none of which may be passed over."""
 
 from collections.abc import Iterable, Sequence
 from pathlib import PurePosixPath
@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.errors import NoInputError
 from shelfmark.functions.ids import scanned_file_name
 from shelfmark.sources.filesystem import SharedFiles, literal_glob
 from shelfmark.sources.named_files import copy_files
 from shelfmark.sources.scratch import scratch_folder
 
+_HIDDEN = ("_", ".")
 _ALIAS = "copy-of-"
 
 
@@ -42,7 +44,7 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], **options) -> Dat
     def scan(readable: Sequence[str]) -> DataFrame:
         return with_origin(spark.read.text([literal_glob(path) for path in readable], **options))
 
-    hidden = {path for path in paths if base_name(path).startswith(("_", "."))}
+    hidden = {path for path in paths if base_name(path).startswith(_HIDDEN)}
     text = scan([path for path in paths if path not in hidden])
     if not hidden:
         return text
@@ -52,3 +54,18 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], **options) -> Dat
     copy_files(spark, aliases)
     true_name = F.substr("file_name", F.lit(len(_ALIAS) + 1))
     return text.unionByName(scan(list(aliases.values())).withColumn("file_name", true_name))
+
+
+def read_text_folder(spark: SparkSession, folder: str, pattern: str, **options) -> tuple[list[str], DataFrame]:
+    """The names of the folder's own files that match a glob pattern, and their text as `read_text_files`.
+
+    Spark looks up a list of files one by one, so it is given the folder instead where that means the same.
+    Raises `NoInputError` if no file matches.
+    """
+    files = SharedFiles(spark)
+    names = files.find_files(folder, pattern)
+    if not names:
+        raise NoInputError(f"there is no {pattern} file in {folder}")
+    if files.is_flat(folder) and not any(name.startswith(_HIDDEN) for name in names):
+        return names, with_origin(spark.read.text(literal_glob(folder), pathGlobFilter=pattern, **options))
+    return names, read_text_files(spark, [f"{folder}/{name}" for name in names], **options)

@@ -9,13 +9,17 @@ from shelfmark.functions.text import has_text
 from shelfmark.operators.register_files import check_headers
 from shelfmark.plans.register_export import write_register_exports
 from shelfmark.plans.resumable_export import ExportLedger
-from shelfmark.sources.dump_folder import in_read_order, scan_dump
+from shelfmark.sources.dump_folder import in_read_order
 from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_files import file_name_table
 from shelfmark.streaming.job import StreamJob, TableStreamJob
 
+# Spark's file stream never reports a name that starts with `_` or `.`, and a name with a glob character
+# makes it deliver the other files of its batch twice. A folder with such names is read directly.
+_AWKWARD_NAMES = (f"[_.]*{DUMP_SUFFIX}", r"*[\[\]\{\}\*\?\\]*" + DUMP_SUFFIX)
+
 
 class CatalogueExportStream(StreamJob):
     """Appends the candidates of arriving dump files to the per-register exports.
@@ -31,23 +35,23 @@ class CatalogueExportStream(StreamJob):
         self._ledger = ExportLedger(spark, input_folder, output_folder, config)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        finished = file_name_table(self._spark, self._ledger.finished_files)
-        self._ledger.append(in_read_order(batch).join(finished, "file_name", "left_anti"))
-        self._export_overlooked_files()
+        if self._has_awkward_names():
+            self._ledger.export_waiting_files()
+        else:
+            finished = file_name_table(self._spark, self._ledger.finished_files)
+            self._ledger.append(in_read_order(batch).join(finished, "file_name", "left_anti"))
 
     def catch_up(self, stream: DataFrame) -> None:
         super().catch_up(stream)
-        self._export_overlooked_files()
+        if self._has_awkward_names():
+            self._ledger.export_waiting_files()
 
     def read(self) -> DataFrame:
         return self._ledger.read()
 
-    def _export_overlooked_files(self) -> None:
-        """Spark's file stream never reports a name that starts with `_` or `.`."""
-        hidden = SharedFiles(self._spark).find(self._input_folder, f"[_.]*{DUMP_SUFFIX}", files_only=True)
-        waiting = sorted(set(hidden) - self._ledger.finished_files)
-        if waiting:
-            self._ledger.append(scan_dump(self._spark, self._input_folder, waiting), waiting)
+    def _has_awkward_names(self) -> bool:
+        files = SharedFiles(self._spark)
+        return any(files.find_files(self._input_folder, pattern) for pattern in _AWKWARD_NAMES)
 
 
 class RegisterIntake(TableStreamJob):
