@@ -7,6 +7,8 @@ import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.sql import SparkSession
+
 from shelfmark.config import ExportConfig
 from shelfmark.errors import ShelfmarkError
 from shelfmark.plans.catalogue_export import export_catalogue
@@ -16,14 +18,14 @@ from shelfmark.plans.register_export import export_registers
 from shelfmark.plans.resumable_export import resume_catalogue_export
 from shelfmark.queries.registry import all_queries
 from shelfmark.session import build_session
+from shelfmark.sources.scratch import temporary_scratch
 from shelfmark.streaming.exports import CatalogueExportStream
 from shelfmark.streaming.inbox import watch_dump_folder
 
 
-def _catalogue(args: argparse.Namespace) -> None:
+def _catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a dump folder's candidate records, one export per register."""
     config = replace(ExportConfig.from_file(args.config_file), skip_first_record=args.skip_first_record)
-    spark = build_session()
     if args.watch:
         job = CatalogueExportStream(spark, args.input_folder, args.output_folder, config)
         job.start(watch_dump_folder(spark, args.input_folder), args.watch).awaitTermination()
@@ -33,31 +35,25 @@ def _catalogue(args: argparse.Namespace) -> None:
         export_catalogue(spark, args.input_folder, args.output_folder, config, args.debug)
 
 
-def _register(args: argparse.Namespace) -> None:
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check, clean and export transcribed register files."""
-    export_registers(build_session(), args.registers, args.output_folder, args.debug, strict=not args.keep_going)
+    export_registers(spark, args.registers, args.output_folder, args.debug, strict=not args.keep_going)
 
 
-def _libraries(args: argparse.Namespace) -> None:
+def _libraries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a Parquet table of library records, one export per library and register."""
     config = ExportConfig.from_file(args.config_file)
-    export_libraries(build_session().read.parquet(args.records), args.drop, config, args.output_folder)
+    export_libraries(spark.read.parquet(args.records), args.drop, config, args.output_folder)
 
 
-def _match(args: argparse.Namespace) -> None:
+def _match(spark: SparkSession, args: argparse.Namespace) -> None:
     """List which books in the register files a dump folder holds."""
-    write_match_list(build_session(), args.input_folder, args.registers, args.output_folder, strict=not args.keep_going)
+    write_match_list(spark, args.input_folder, args.registers, args.output_folder, strict=not args.keep_going)
 
 
-def _query(args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a warehouse and save its result as a new Parquet folder."""
-    all_queries()[args.name](build_session(), args.warehouse).write.parquet(args.output_folder)
-
-
-def _list(_: argparse.Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:28} {inspect.getdoc(query)}")
+    all_queries()[args.name](spark, args.warehouse).write.parquet(args.output_folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,17 +97,23 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("warehouse", help="folder with one Parquet table per name")
     query.add_argument("output_folder")
 
-    command(_list)
+    commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status: 1 if the job refused its input."""
     args = _parser().parse_args(argv)
+    if args.run is None:
+        print("\n".join(f"{name:28} {inspect.getdoc(query)}" for name, query in all_queries().items()))
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.run(args)
+        with temporary_scratch(spark):
+            args.run(spark, args)
     except ShelfmarkError as error:
         print(f"error: {error.args[0]}", file=sys.stderr)
         return 1

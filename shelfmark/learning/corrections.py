@@ -34,9 +34,9 @@ def _misreadings(pairs: DataFrame) -> DataFrame:
     Titles are compared word by word, or whole if a misreading has joined or split words.
     """
     ours, theirs = words("left_text"), words("right_text")
-    pieces = F.when(F.size(ours) == F.size(theirs), F.arrays_zip(ours, theirs).cast("array<struct<read_as: string, written: string>>")).otherwise(
-        F.array(F.struct(F.col("left_text").alias("read_as"), F.col("right_text").alias("written")))
-    )
+    by_word = F.arrays_zip(ours, theirs).cast("array<struct<read_as: string, written: string>>")
+    whole = F.array(F.struct(F.col("left_text").alias("read_as"), F.col("right_text").alias("written")))
+    pieces = F.when(F.size(ours) == F.size(theirs), by_word).otherwise(whole)
     differing = pairs.select("*", F.inline(pieces)).where(F.col("read_as") != F.col("written"))
     # Cutting the common start and reversing, twice over, cuts both ends.
     for _ in range(2):
@@ -57,14 +57,16 @@ def learn_misreadings(verdicts: DataFrame, entries: DataFrame, records: DataFram
 
 
 def propose_corrections(verdicts: DataFrame, entries: DataFrame, records: DataFrame) -> DataFrame:
-    """For each cleaned entry without exact match, the nearby catalogue title that best explains it.
+    """For each cleaned entry with no exact or confirmed match, the nearby catalogue title that best explains it.
 
     `misreadings` spells out the differences and `times_seen` says how often confirmed matches show the
     rarest of them. `confidence` weighs the proposal against its rivals and against the chance that the
     entry is another book, which is rated like one misreading that was never seen.
     """
-    index = TitleIndex.build(entries, records)
-    unmatched = lookup(index.entries, index.records.select(*RECORD_TITLE).distinct().toDF(*ENTRY_TITLE), ENTRY_TITLE, "left_anti")
+    verdicts = materialise(verdicts.where(F.col("verdict") == CONFIRMED))
+    index = TitleIndex.build(entries.join(verdicts.select("entry_id").distinct(), "entry_id", "left_anti"), records)
+    catalogued = index.records.select(*RECORD_TITLE).distinct().toDF(*ENTRY_TITLE)
+    unmatched = lookup(index.entries, catalogued, ENTRY_TITLE, "left_anti")
     candidates = misread_title_pairs(TitleIndex(unmatched, index.records))
 
     learned = materialise(learn_misreadings(verdicts, entries, records))
@@ -80,7 +82,8 @@ def propose_corrections(verdicts: DataFrame, entries: DataFrame, records: DataFr
         )
     )
     shelves = index.records.groupBy(*RECORD_TITLE).agg(F.min("record_id").alias("record_id"))
-    best = F.max(F.struct("likelihood", F.col("right_text").alias("corrected_title"), "record_id", "misreadings", "times_seen"))
+    corrected = F.col("right_text").alias("corrected_title")
+    best = F.max(F.struct("likelihood", corrected, "record_id", "misreadings", "times_seen"))
     proposals = (
         lookup(explained, shelves, RECORD_TITLE)
         .groupBy(*ENTRY_TITLE)

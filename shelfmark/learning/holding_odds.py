@@ -35,7 +35,8 @@ def predict_holding(entries: DataFrame) -> Predictions:
 
     An unheld entry with a high probability is a surprising absence, worth a search by hand.
     """
-    described = materialise(entries.select("entry_id", "held", is_held_out("entry_id").alias("is_test"), _features().alias("tokens")))
+    is_test = is_held_out("entry_id").alias("is_test")
+    described = materialise(entries.select("entry_id", "held", is_test, _features().alias("tokens")))
     hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES).transform(described)
     training = hashed.where(~F.col("is_test")).withColumn("label", F.col("held").cast("double"))
     row_count = training.count()

@@ -53,7 +53,11 @@ def _features() -> dict[str, Column]:
 def describe_pairs(pairs: DataFrame, entries: DataFrame, records: DataFrame) -> DataFrame:
     """Add the features to those pairs whose cleaned entry, with `publisher_key`, and cleaned record exist."""
     entry_side = entries.select(
-        "entry_id", F.col("clean_title").alias("entry_title"), "entry_year", "publisher_key", F.col("creator").alias("entry_creator")
+        "entry_id",
+        "entry_year",
+        "publisher_key",
+        F.col("clean_title").alias("entry_title"),
+        F.col("creator").alias("entry_creator"),
     )
     record_side = records.select("record_id", "clean_title", *YEAR_RANGE, "publisher", "creator")
     both = lookup(lookup(pairs, entry_side, ["entry_id"]), record_side, ["record_id"])

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import NothingToLearnError
 from shelfmark.functions.names import creator_headings, surname_key
-from shelfmark.functions.text import empty_as_null
 from shelfmark.functions.titles import normalise_text
 from shelfmark.functions.years import EXPORT_YEARS, is_undated, written_years
 from shelfmark.learning.evaluation import Predictions, is_held_out, reported
@@ -26,27 +25,27 @@ _GRADE = ["kind", "support", "spread"]
 _PRIOR_ERROR = 40.0
 
 
+def _clue(kind: str, value: Column, base: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), value.alias("value"), base.alias("base"))
+
+
 def _clues() -> Column:
-    """An array of (kind, hashed value, base). A clue predicts the years to add to its base."""
-    imprint = F.regexp_replace("publisher", "[0-9]", "")
-    author = F.get(creator_headings("creator"), 0)
-    named = {
-        "number": F.when(F.col("identifier").rlike("[0-9]"), F.trim("identifier")),
+    """An array of (kind, value, base). A clue's value predicts the years to add to its base."""
+    imprint = F.regexp_replace("publisher", r"\d", "")
+    shared = {
+        "number": F.when(F.col("identifier").rlike(r"\d"), F.trim("identifier")),
         "title": F.col("clean_title"),
-        "author": normalise_text(F.substring_index(author, ",", 2)),
+        "author": normalise_text(F.substring_index(F.get(creator_headings("creator"), 0), ",", 2)),
         "surname": surname_key("creator"),
         "publisher": normalise_text(F.substring_index(imprint, ":", -1)),
         "firm": F.substring_index(normalise_text(imprint), " ", -3),
     }
-    written = {f"year in {field}": F.get(written_years(field), 0) for field in ("publisher", "title", "creator")}
-    clues = [(kind, empty_as_null(value), F.lit(0)) for kind, value in named.items()]
-    clues += [(kind, F.when(year.isNotNull(), kind), year) for kind, year in written.items()]
-    return F.array(
-        *(
-            F.struct(F.lit(kind).alias("kind"), F.when(value.isNotNull(), F.xxhash64(value)).alias("value"), base.alias("base"))
-            for kind, value, base in clues
-        )
+    written = {field: F.get(written_years(field), 0) for field in ("publisher", "title", "creator")}
+    clues = F.array(
+        *(_clue(kind, value, F.lit(0)) for kind, value in shared.items()),
+        *(_clue(f"year in {field}", F.lit("any"), year) for field, year in written.items()),
     )
+    return F.filter(clues, lambda clue: (clue["value"] != "") & clue["base"].isNotNull())
 
 
 def _learn_clues(training: DataFrame) -> DataFrame:
@@ -75,7 +74,9 @@ def _weighted_median(votes: Column) -> Column:
     """Of an array of (guess, weight), the guess with the least weighted distance to all the others."""
 
     def cost(vote: Column) -> Column:
-        distance = F.aggregate(votes, F.lit(0.0), lambda total, other: total + other.weight * F.abs(other.guess - vote.guess))
+        distance = F.aggregate(
+            votes, F.lit(0.0), lambda total, other: total + other.weight * F.abs(other.guess - vote.guess)
+        )
         return F.struct(distance.alias("distance"), vote.guess.alias("guess"))
 
     return F.array_min(F.transform(votes, cost))["guess"]
@@ -85,24 +86,23 @@ def estimate_years(records: DataFrame) -> Predictions:
     """An `estimated_year` for each cleaned record that is undated, or held out with its `known_year`."""
     year = F.col("min_date")
     known_year = F.when((year == F.col("max_date")) & year.between(*EXPORT_YEARS), year)
-    described = materialise(
-        records.where(known_year.isNotNull() | is_undated()).select("record_id", known_year.alias("known_year"), _clues().alias("clues"))
-    )
+    taking_part = records.where(known_year.isNotNull() | is_undated())
+    described = materialise(taking_part.select("record_id", known_year.alias("known_year"), _clues().alias("clues")))
     is_training = F.col("known_year").isNotNull() & ~is_held_out("record_id")
     median_year = described.where(is_training).agg(F.percentile_approx("known_year", 0.5)).first()[0]
     if median_year is None:
         raise NothingToLearnError("no record has a single plausible year to learn from")
 
-    clues = described.select("record_id", "known_year", F.inline("clues")).dropna(subset="value")
+    clues = described.select("record_id", "known_year", F.inline("clues"))
     training = clues.where(is_training)
-    graded = lookup(_guesses(clues.where(~is_training), _learn_clues(training)), _learn_errors(training), _GRADE, "left")
+    guesses = _guesses(clues.where(~is_training), _learn_clues(training))
+    graded = lookup(guesses, _learn_errors(training), _GRADE, "left")
     weight = (1 / F.pow(F.coalesce("error", F.lit(_PRIOR_ERROR)) + 1, 2)).alias("weight")
     ballots = graded.groupBy("record_id").agg(F.sort_array(F.collect_list(F.struct("guess", weight))).alias("votes"))
     estimate = F.coalesce(_weighted_median(F.col("votes")), F.lit(median_year))
     bounded = F.least(F.greatest(estimate, F.lit(EXPORT_YEARS[0])), F.lit(EXPORT_YEARS[1]))
-    rows = materialise(
-        described.where(~is_training).join(ballots, "record_id", "left").select("record_id", "known_year", bounded.alias("estimated_year"))
-    )
+    asked = described.where(~is_training).join(ballots, "record_id", "left")
+    rows = materialise(asked.select("record_id", "known_year", bounded.alias("estimated_year")))
     quality = rows.agg(
         F.count("known_year").alias("rows"),
         F.avg(F.abs(F.col("known_year") - F.col("estimated_year"))).alias("mean_error"),

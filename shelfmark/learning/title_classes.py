@@ -24,7 +24,8 @@ _SMOOTHING = 0.05
 
 def classify_texts(training: DataFrame, questions: DataFrame, tokens: Column, name: str) -> DataFrame:
     """Learn `label` from the training rows' `tokens`, and add the likeliest label to each question."""
-    labels = [row.label for row in training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
+    commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in commonest_first.take(MAX_CLASSES)]
     if not labels:
         raise NothingToLearnError(f"no record has a label from which to learn {name}")
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
@@ -45,7 +46,9 @@ def predict_languages(records: DataFrame) -> Predictions:
     code = folded("language")
     label = F.when(code.rlike(r"\A[a-z]{3}\z") & ~code.isin(*NO_LANGUAGE), code)
     letters = F.regexp_replace(F.concat(F.lit(" "), F.lower("title"), F.lit(" ")), r"[^\p{L}\p{M}]+", " ")
-    titled = materialise(records.where(has_text("title")).select("record_id", label.alias("label"), letters.alias("text")))
+    titled = materialise(
+        records.where(has_text("title")).select("record_id", label.alias("label"), letters.alias("text"))
+    )
     is_training = F.col("label").isNotNull() & ~is_held_out("record_id")
     tokens = F.array_union(words("text"), character_grams("text", 3))
     answered = classify_texts(titled.where(is_training), titled.where(~is_training), tokens, "predicted_language")
@@ -59,14 +62,19 @@ def predict_subjects(records: DataFrame, entries: DataFrame) -> Predictions:
     A record's label is its first subject heading. `row_kind` is `entry` or `test`.
     """
     heading = empty_as_null(folded(F.substring_index("subject", ".", 1))).alias("label")
-    labelled = materialise(records.where(has_title()).select(F.col("record_id").alias("row_id"), heading, "clean_title").dropna())
+    labelled = materialise(
+        records.where(has_title()).select(F.col("record_id").alias("row_id"), heading, "clean_title").dropna()
+    )
     tests = labelled.where(is_held_out("row_id")).withColumn("row_kind", F.lit("test"))
-    asked = entries.where(has_title()).select(F.lit("entry").alias("row_kind"), F.col("entry_id").alias("row_id"), "clean_title")
+    asked = entries.where(has_title()).select(
+        F.lit("entry").alias("row_kind"), F.col("entry_id").alias("row_id"), "clean_title"
+    )
     answered = classify_texts(
         labelled.where(~is_held_out("row_id")),
         tests.unionByName(asked, allowMissingColumns=True),
         distinct_words("clean_title"),
         "predicted_subject",
     )
-    rows = materialise(answered.select("row_kind", "row_id", F.col("label").alias("known_subject"), "predicted_subject"))
+    known = F.col("label").alias("known_subject")
+    rows = materialise(answered.select("row_kind", "row_id", known, "predicted_subject"))
     return reported("title subject", rows, class_accuracy(rows, "known_subject", "predicted_subject"))

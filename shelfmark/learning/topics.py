@@ -44,7 +44,8 @@ def _association(titles: DataFrame, vocabulary: list[str]) -> np.ndarray:
     places = {word: place for place, word in enumerate(vocabulary)}
     counted = pairs.groupBy("word", "neighbour").count().toArrow().to_pydict()
     together = np.zeros((len(vocabulary), len(vocabulary)))
-    together[[places[word] for word in counted["word"]], [places[word] for word in counted["neighbour"]]] = counted["count"]
+    rows, columns = ([places[word] for word in counted[side]] for side in ("word", "neighbour"))
+    together[rows, columns] = counted["count"]
     together += together.T
     totals = together.sum(axis=1) + 1
     # Adding one to both sides keeps a single chance meeting of two rare words from counting for much.

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.functions.ids import content_digest
 from shelfmark.matching.fuzzy import ENTRY_TITLE, RECORD_TITLE, TitleIndex, misread_title_pairs
@@ -39,7 +40,7 @@ _SHELF = [*_CONTEST, "shelf"]
 _WISH = [*_CONTEST, "wish", "distance"]
 _STOCK, _LINK, _TURN = range(3)
 _EVENT = [*_CONTEST, "kind", "distance", "id", "wish", "shelf"]
-_RESULT = "entry_id bigint, library string, record_id bigint, distance int"
+_RESULT = pa.schema({"entry_id": pa.int64(), "library": pa.string(), "record_id": pa.int64(), "distance": pa.int32()})
 
 
 def _take_first_free(heads: list, shelves: dict, taken: set) -> int | None:
@@ -77,9 +78,8 @@ def _play(events: Iterable[tuple]) -> Iterator[tuple]:
 def _play_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     events = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     results = chain.from_iterable(_play(contest) for _, contest in groupby(events, key=itemgetter(0, 1)))
-    schema = pa.schema({"entry_id": pa.int64(), "library": pa.string(), "record_id": pa.int64(), "distance": pa.int32()})
     while rows := list(islice(results, 10_000)):
-        yield pa.record_batch(list(zip(*rows)), schema=schema)
+        yield pa.record_batch(list(zip(*rows)), schema=_RESULT)
 
 
 def _play_all(stock: DataFrame, links: DataFrame, turns: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _play_all(stock: DataFrame, links: DataFrame, turns: DataFrame) -> DataFrame
     )
     events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*_EVENT)
     ordered = events.repartition(*_CONTEST).sortWithinPartitions(*_CONTEST, "kind", "distance", "id")
-    return ordered.mapInArrow(_play_sorted, _RESULT)
+    return ordered.mapInArrow(_play_sorted, from_arrow_schema(_RESULT))
 
 
 def _having(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:

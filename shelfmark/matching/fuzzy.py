@@ -64,16 +64,15 @@ class TitleIndex:
         """Clean and store both sides once. Records that fit no register year are left out."""
         usable = materialise(entries.where(is_usable()).select("entry_id", "entry_year", "clean_title"))
         fitting = join_registers(records.where(has_title()), covered_years(usable))
-        return cls(
-            usable.toDF("entry_id", *ENTRY_TITLE),
-            materialise(fitting.select("record_id", "library", "year", "clean_title")).toDF("record_id", "library", *RECORD_TITLE),
-        )
+        stored = materialise(fitting.select("record_id", "library", "year", "clean_title"))
+        return cls(usable.toDF("entry_id", *ENTRY_TITLE), stored.toDF("record_id", "library", *RECORD_TITLE))
 
     @property
     def titles(self) -> DataFrame:
         """The different titles of both sides: `block`, `text` and `is_entry`."""
         entries = self.entries.select(*ENTRY_TITLE, F.lit(True))
-        return entries.union(self.records.select(*RECORD_TITLE, F.lit(False))).toDF("block", "text", "is_entry").distinct()
+        records = self.records.select(*RECORD_TITLE, F.lit(False))
+        return entries.union(records).toDF("block", "text", "is_entry").distinct()
 
     def best_per_library(self, pairs: DataFrame, cost: Column, measure: Column, name: str) -> DataFrame:
         """Per entry and library: how many records the title pairs offer, and the one of least `cost`.

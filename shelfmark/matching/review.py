@@ -97,9 +97,12 @@ def outdated_verdicts(verdicts: DataFrame, records: DataFrame, changes: DataFram
 
     def states(rows: DataFrame, exists: Column) -> DataFrame:
         cleaned = clean_records(lookup(rows, verdicts.select("record_id").distinct(), ["record_id"]))
-        return cleaned.withColumn("state", F.struct(exists.alias("exists"), "clean_title", F.struct(*YEAR_RANGE).alias("years")))
+        state = F.struct(exists.alias("exists"), "clean_title", F.struct(*YEAR_RANGE).alias("years"))
+        return cleaned.withColumn("state", state)
 
-    edits = states(known_changes(changes), is_upsert()).select("record_id", F.col("changed_at").alias("at"), "change_id", "state")
+    edits = states(known_changes(changes), is_upsert()).select(
+        "record_id", F.col("changed_at").alias("at"), "change_id", "state"
+    )
     moments = materialise(
         edits.unionByName(verdicts.select("record_id", F.col("decided_at").alias("at")), allowMissingColumns=True)
         .groupBy("record_id", "at")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.evaluation import with_columns_once
 from shelfmark.functions.titles import clean_title
 from shelfmark.functions.years import MENTION_GROUPS, YEAR_MENTION, is_undated, year_range, year_summary
+from shelfmark.schema import YEAR_RANGE
 
 # Dates that give only their first digits: the pattern that finds them and the years they span.
 PARTIAL_DATES = {"decade": ("([0-9]{3})-", 10), "century": ("([0-9]{2})--", 100)}
@@ -45,16 +46,10 @@ def explode_year_mentions(records: DataFrame, key: str) -> DataFrame:
 
 def recover_years(records: DataFrame) -> DataFrame:
     """For each undated record, a range taken from its publisher or from a partial date, and its `basis`."""
-    imprint = year_range("publisher")
-    choice = F.when(
-        imprint["min_date"].isNotNull(),
-        F.struct(F.lit("publisher").alias("basis"), *(year.alias(name) for name, year in imprint.items())),
-    )
+    undated = with_year_range(records).where(is_undated())
+    recovered = undated.withColumns(year_range("publisher")).withColumn("basis", F.when(~is_undated(), "publisher"))
     for basis, (pattern, span) in PARTIAL_DATES.items():
         start = F.regexp_extract("date", pattern, 1).try_cast("int") * span
-        found = F.struct(
-            F.lit(basis).alias("basis"), start.alias("min_date"), (start + span - 1).alias("max_date")
-        )
-        choice = choice.when(F.col("date").rlike(pattern), found)
-    undated = with_year_range(records).where(is_undated())
-    return undated.select("record_id", F.inline(F.array(choice))).fillna({"basis": "none"})
+        found = {"basis": F.when(start.isNotNull(), basis), "min_date": start, "max_date": start + span - 1}
+        recovered = recovered.withColumns({name: F.coalesce(name, value) for name, value in found.items()})
+    return recovered.select("record_id", "basis", *YEAR_RANGE).fillna({"basis": "none"})

@@ -10,6 +10,7 @@ from shelfmark.functions.ids import content_digest, qualified_id
 from shelfmark.functions.years import EXPORT_YEARS, first_of_january
 from shelfmark.operators.joins import lookup
 from shelfmark.schema import FIELDS, YEAR_RANGE
+from shelfmark.sources.delimited import write_delimited
 
 # How many offending rows an error message spells out.
 EXAMPLES_IN_ERRORS = 20
@@ -57,7 +58,7 @@ def require_unique_ids(export: DataFrame, report_path: str | None = None) -> Non
         return
     message = "repeated ids: " + ", ".join(f"{row.id} x{row.occurrences} in {row.register}" for row in examples)
     if report_path:
-        repeats.write.csv(report_path, mode="overwrite", sep="\t", header=True)
+        write_delimited(repeats, report_path)
         message += f"; the full list is in {report_path}"
     raise DuplicateIdError(message)
 

@@ -67,4 +67,5 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
         )
         state = stage_table(state.where("arrived").unionByName(advanced), "chains")
         travelling, before = state.where(~F.col("arrived")).count(), travelling
-    return state.select("node", "parent", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("root", "steps")))
+    ends = (F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("root", "steps"))
+    return state.select("node", "parent", *ends)

@@ -27,7 +27,10 @@ def word_prefix_join(left: DataFrame, right: DataFrame, min_words: int) -> DataF
         "block", "on_left", "digest", F.xxhash64(F.expr("substring_index(text, ' ', kept)")).alias("beginning")
     )
     shorter = texts.select(
-        "block", (~F.col("on_left")).alias("on_left"), F.xxhash64("text").alias("beginning"), F.col("text").alias("shorter")
+        "block",
+        (~F.col("on_left")).alias("on_left"),
+        F.xxhash64("text").alias("beginning"),
+        F.col("text").alias("shorter"),
     )
     hits = lookup(beginnings, shorter, ["block", "on_left", "beginning"]).join(longer, ["block", "on_left", "digest"])
     long_text, short_text, on_left = F.col("text"), F.col("shorter"), F.col("on_left")

@@ -24,6 +24,10 @@ _SCHEMA = f"record array<struct<{_CHILDREN}>>, read_to_end boolean, fault string
 # Only white space, comments and processing instructions may follow a document's one element.
 _ENDS_AFTER_RECORD = r"(?s)</record\s*>(?:[ \t\r\n]++|(?><!--.*?-->)|(?><\?.*?\?>))*+\z"
 
+# The parser also ignores the case of element names. Doubling the first letter of a name with a capital
+# in it, outside CDATA, makes `<Title>` the unknown child that it is.
+_CAPITALISED_TAG = r"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)(?=\w*\p{Upper})(\w)", "$1$2$3$3"
+
 
 def _field_text(children: Column) -> Column:
     texts = F.transform(children, lambda text: F.btrim(text, F.lit(" \t")))
@@ -37,7 +41,7 @@ def parse_xml_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     records = lines.where(F.col("file_name").endswith(".xml") & line.startswith("<record>"))
-    wrapped = F.concat(F.lit(_ENVELOPE[0]), line, F.lit(_ENVELOPE[1]))
+    wrapped = F.concat(F.lit(_ENVELOPE[0]), F.regexp_replace(line, *_CAPITALISED_TAG), F.lit(_ENVELOPE[1]))
     parsed = with_columns_once(records, {"xml": F.from_xml(wrapped, _SCHEMA, _OPTIONS)})
     sound = F.col("xml.fault").isNull() & F.col("xml.read_to_end") & (F.size("xml.record") == 1)
     checked = parsed.withColumn("well_formed", F.coalesce(sound & line.rlike(_ENDS_AFTER_RECORD), F.lit(False)))

@@ -8,13 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.config import ExportConfig
-from shelfmark.operators.cleaning import (
-    clean_records,
-    explode_year_mentions,
-    with_clean_title,
-    with_year_range,
-    with_year_summary,
-)
+from shelfmark.functions.titles import clean_title
+from shelfmark.operators.cleaning import clean_records, explode_year_mentions, with_year_range, with_year_summary
 from shelfmark.operators.dump import field_value, name_fields, parse_fields, with_record_ids, with_written_cells
 from shelfmark.operators.exports import require_unique_ids, tag_provenance, years_to_dates
 from shelfmark.operators.selection import filter_undated, filter_year_window, join_registers, raise_min_year
@@ -88,7 +83,8 @@ def stage_candidates(scanned: DataFrame, config: ExportConfig) -> Candidates:
         F.xxhash64("register").alias("register_key"),
         F.when(taken, F.col("written")).alias("written"),
     )
-    scan = number_scan(stage_table(with_clean_title(name_fields(lines)), "candidates", ("register_key",)))
+    cleaned = name_fields(lines).withColumn("clean_title", clean_title("title"))
+    scan = number_scan(stage_table(cleaned, "candidates", ["register_key"]))
     records = with_record_ids(scan.rows.where(taken), config.skip_first_record)
     ordered = records.select("id", *CLEANED_COLUMNS, "register", "register_key", "file_name")
     tagged = tag_provenance(ordered, F.lit(config.library), F.col("register"))
@@ -132,7 +128,7 @@ def export_catalogue(
     scanned = scan_dump(spark, input_folder)
     candidates = stage_candidates(scanned, config)
     if candidates.prefixes_clash:
-        require_unique_ids(candidates.rows, f"{output_folder}/repeated_ids")
+        require_unique_ids(candidates.rows, f"{output_folder}/repeated_ids.tsv")
 
     exports = export_paths(spark, input_folder, output_folder, config)
     stages = stage_snapshots(scanned, config) if debug else {}

@@ -76,7 +76,8 @@ class StoredExports:
         def signed(rows: DataFrame, sign: int) -> DataFrame:
             return rows.select("register", (_row_checksum() * sign).alias("checksum"))
 
-        balance = signed(self.read(), 1).union(signed(rebuilt, -1)).groupBy("register").agg(F.sum("checksum").alias("off"))
+        both = signed(self.read(), 1).union(signed(rebuilt, -1))
+        balance = both.groupBy("register").agg(F.sum("checksum").alias("off"))
         differing = balance.where(F.col("off") != 0).take(EXAMPLES_IN_ERRORS)
         if differing:
             raise ExportMismatchError(f"exports differ from a rebuild: {[row.register for row in differing]}")

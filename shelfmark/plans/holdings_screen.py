@@ -56,4 +56,5 @@ def screen_entries(entries: DataFrame, folder: str) -> DataFrame:
     hashed = entries.where(has_title()).select("entry_id", F.xxhash64("clean_title").alias("title_hash"))
     probes = for_each_listed(hashed, sizes).select("entry_id", "library", _block(), _bits().alias("wanted"))
     all_set = F.zeroifnull("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
-    return lookup(probes, blocks, ["library", "block"], "left").select("entry_id", "library", all_set.alias("maybe_held"))
+    probed = lookup(probes, blocks, ["library", "block"], "left")
+    return probed.select("entry_id", "library", all_set.alias("maybe_held"))

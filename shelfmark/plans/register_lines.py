@@ -43,13 +43,17 @@ class RegisterLineStore:
         touched = incoming.select(*_LINE)
         known = incoming
         for table in (self._current, self._replaced):
-            known = known.unionByName(table.lookup(touched).select(*incoming.columns))
+            known = known.unionByName(table.rows_matching(touched).select(*incoming.columns))
         known = known.dropDuplicates(["entry_id"])
 
         titles_differ = F.coalesce(F.min("clean_title") != F.max("clean_title"), F.lit(False))
         lines = materialise(
             known.groupBy(*_LINE)
-            .agg(F.max(F.struct(*_CONTENT)).alias("newest"), F.count("*").alias("versions"), titles_differ.alias("titles_differ"))
+            .agg(
+                F.max(F.struct(*_CONTENT)).alias("newest"),
+                F.count("*").alias("versions"),
+                titles_differ.alias("titles_differ"),
+            )
             .select(*_LINE, "newest.*", "versions", "titles_differ")
         )
         winners = lines.where(F.col("versions") > 1).select(*_LINE, F.col("entry_id").alias("replaced_by"))

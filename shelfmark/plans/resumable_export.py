@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,11 +13,12 @@ from shelfmark.config import ExportConfig
 from shelfmark.errors import ConfigError
 from shelfmark.functions.ids import id_prefix
 from shelfmark.operators.exports import require_unique_ids
-from shelfmark.plans.catalogue_export import EXPORT_SCHEMA, export_paths, stage_candidates
+from shelfmark.plans.catalogue_export import EXPORT_SCHEMA, Candidates, export_paths, stage_candidates
 from shelfmark.sources.delimited import read_delimited, write_all_delimited
 from shelfmark.sources.dump_folder import list_dump_files, scan_dump_files
 from shelfmark.sources.filesystem import SharedFiles, literal_glob
 from shelfmark.sources.parquet import save_parquet
+from shelfmark.sources.scratch import temporary_scratch
 from shelfmark.sources.text_files import base_name, file_name_table
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,10 @@ FILES_PER_STEP = 5_000
 _ORIGINS = StructType().add("register", "string").add("id", "string").add("file_name", "string")
 
 
+def _exported_prefix() -> Column:
+    return F.regexp_extract("id", "(?s):(.*):", 1)
+
+
 class ExportLedger:
     """Per-register exports that grow step by step, and the durable list of the files in them.
 
@@ -45,7 +50,7 @@ class ExportLedger:
         self._settings = json.dumps(asdict(config) | {"tolerance": float(config.tolerance)}, sort_keys=True)
         self._prefixes: dict[str, str] = {}
         self.exports = export_paths(spark, input_folder, output_folder, config)
-        self.next_step = 0
+        self._steps_done = 0
         self._load()
 
     @property
@@ -55,7 +60,7 @@ class ExportLedger:
 
     def read(self) -> DataFrame:
         """The current content of all exports."""
-        paths = list(self.exports.values()) if self.next_step else []
+        paths = list(self.exports.values()) if self._steps_done else []
         return read_delimited(self._spark, paths, EXPORT_SCHEMA)
 
     def rows_by_file(self) -> DataFrame:
@@ -64,12 +69,12 @@ class ExportLedger:
         owners = file_name_table(self._spark, first_users.values()).select(
             F.col("file_name").alias("owner"), id_prefix(F.col("file_name")).alias("prefix")
         )
-        saved = self._files.find(self._progress, "step-*/origins")
-        origins = self._spark.read.schema(_ORIGINS).parquet(*(literal_glob(f"{self._progress}/{path}") for path in saved))
+        saved = (f"{self._progress}/{path}" for path in self._files.find(self._progress, "step-*/origins"))
+        origins = self._spark.read.schema(_ORIGINS).parquet(*map(literal_glob, saved))
         row_no = F.substring_index("id", ":", -1).cast("bigint")
         exported = (
             self.read()
-            .withColumn("prefix", F.regexp_extract("id", "(?s):(.*):", 1))
+            .withColumn("prefix", _exported_prefix())
             .join(owners, "prefix")
             .join(origins, ["register", "id"], "left")
             .groupBy(F.coalesce("file_name", "owner").alias("file_name"), "register")
@@ -91,25 +96,33 @@ class ExportLedger:
 
         `file_names` are marked finished too, although they may hold no record.
         """
-        candidates = stage_candidates(scanned, self._config)
-        files = candidates.files.union(file_name_table(self._spark, file_names))
-        prefixes = dict(files.select("file_name", id_prefix(F.col("file_name"))).collect())
-        if not prefixes:
-            return
-        folder = self._step_folder(self.next_step)
+        with temporary_scratch(self._spark):
+            candidates = stage_candidates(scanned, self._config)
+            files = candidates.files.union(file_name_table(self._spark, file_names))
+            prefixes = dict(files.select("file_name", id_prefix(F.col("file_name"))).collect())
+            if prefixes:
+                self._write_step(candidates, prefixes)
+                self._finish_step(prefixes)
+
+    def _write_step(self, candidates: Candidates, prefixes: dict[str, str]) -> None:
+        folder = self._step_folder(self._steps_done)
         # Only between files with the same prefix can an id repeat, or fail to tell which file it is from.
-        if candidates.prefixes_clash or not set(prefixes.values()).isdisjoint(self._prefixes.values()):
-            require_unique_ids(candidates.rows.unionByName(self.read()), f"{self._output_folder}/repeated_ids")
+        used_before = sorted(set(prefixes.values()) & set(self._prefixes.values()))
+        if candidates.prefixes_clash or used_before:
+            rivals = self.read().where(_exported_prefix().isin(used_before))
+            require_unique_ids(candidates.rows.unionByName(rivals), f"{self._output_folder}/repeated_ids.tsv")
             save_parquet(candidates.staged.select(*_ORIGINS.names), f"{folder}/origins")
-
         parts = {f"{folder}/{base_name(path)}": candidates.of(register) for register, path in self.exports.items()}
-        write_all_delimited(scanned.sparkSession, parts)
-        self._files.write_text(f"{folder}/manifest.new", json.dumps({"settings": self._settings, "files": prefixes}))
-        self._files.move(f"{folder}/manifest.new", f"{folder}/manifest.json")
+        write_all_delimited(self._spark, parts)
+
+    def _finish_step(self, prefixes: dict[str, str]) -> None:
+        manifest = f"{self._step_folder(self._steps_done)}/manifest"
+        self._files.write_text(f"{manifest}.new", json.dumps({"settings": self._settings, "files": prefixes}))
+        self._files.move(f"{manifest}.new", f"{manifest}.json")
         self._prefixes |= prefixes
-        self.next_step += 1
+        self._steps_done += 1
         self._publish_last_step()
-        log.info("%d files finished after step %d", len(self._prefixes), self.next_step)
+        log.info("%d files finished after step %d", len(self._prefixes), self._steps_done)
 
     def _step_folder(self, step: int) -> str:
         return f"{self._progress}/step-{step:06d}"
@@ -120,15 +133,15 @@ class ExportLedger:
             if manifest["settings"] != self._settings:
                 raise ConfigError(f"the export in {self._output_folder} was begun with {manifest['settings']}")
             self._prefixes |= manifest["files"]
-            self.next_step += 1
-        if self.next_step:
+            self._steps_done += 1
+        if self._steps_done:
             self._publish_last_step()
         elif any(self._files.exists(path) for path in self.exports.values()):
             raise ConfigError(f"{self._output_folder} holds exports with no record of the files that are in them")
 
     def _publish_last_step(self) -> None:
-        folder = self._step_folder(self.next_step - 1)
-        for part in self._files.find(folder, "*/part-*"):
+        folder = self._step_folder(self._steps_done - 1)
+        for part in self._files.find(folder, "*_export.tsv/part-*"):
             self._files.move(f"{folder}/{part}", f"{self._output_folder}/{part}")
 
 

@@ -22,5 +22,5 @@ def merge_reviews(reviews: DataFrame, folder: str) -> DataFrame:
     history = KeyedTable(spark, f"{folder}/reviews", _REVIEW, ["review_id"])
     verdicts = KeyedTable(spark, f"{folder}/verdicts", _VERDICT, PAIR)
     history.insert_missing(reviews.dropDuplicates(["review_id"]))
-    verdicts.upsert(current_verdicts(history.lookup(reviews.select(*PAIR))))
+    verdicts.upsert(current_verdicts(history.rows_matching(reviews.select(*PAIR))))
     return verdicts.read()

@@ -15,7 +15,9 @@ _STATUS = f"""(
     FROM {sql.ENTRIES} e LEFT JOIN {sql.ALL_RECORDS} r ON {sql.SAME_TITLE}
     GROUP BY entry_id, entry_year, e.clean_title, publisher_key
 )"""
-USABLE_ENTRIES = f"(SELECT *, len(holders) > 0 AS held FROM {_STATUS} WHERE entry_year IS NOT NULL AND clean_title <> '')"
+USABLE_ENTRIES = f"""(
+    SELECT *, len(holders) > 0 AS held FROM {_STATUS} WHERE entry_year IS NOT NULL AND clean_title <> ''
+)"""
 
 
 def deposit_coverage(spark: SparkSession, warehouse: str) -> DataFrame:

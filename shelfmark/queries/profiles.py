@@ -6,7 +6,7 @@ from shelfmark.operators.cleaning import clean_records, with_clean_title, with_y
 from shelfmark.operators.dump import dump_fields
 from shelfmark.operators.union import all_holdings
 from shelfmark.queries import shared_sql as sql
-from shelfmark.reports import collections, record_quality
+from shelfmark.reports import holdings, record_quality
 from shelfmark.sources.tables import read_table, read_tables
 
 
@@ -83,8 +83,9 @@ FROM {sql.RECORDS} WHERE clean_title <> '' GROUP BY clean_title HAVING surname_c
 
 def library_overlap(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every two libraries compared by the clean titles that they share among each register's candidates."""
-    lines, records, registers, libraries = read_tables(spark, warehouse, "catalogue_lines", "library_records", "register_years", "libraries")
-    return collections.shared_titles(all_holdings(lines, records), registers, libraries)
+    lines, records = read_tables(spark, warehouse, "catalogue_lines", "library_records")
+    registers, libraries = read_tables(spark, warehouse, "register_years", "libraries")
+    return holdings.shared_titles(all_holdings(lines, records), registers, libraries)
 
 
 LIBRARY_OVERLAP_SQL = f"""
@@ -102,7 +103,7 @@ FROM shelves a JOIN shelves b USING (register) WHERE a.library < b.library
 
 def records_per_year(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each library's holdings by publication year, with a record of a range spread over its years."""
-    return collections.holdings_by_year(with_year_range(read_table(spark, warehouse, "library_records")))
+    return holdings.holdings_by_year(with_year_range(read_table(spark, warehouse, "library_records")))
 
 
 RECORDS_PER_YEAR_SQL = f"""
@@ -117,18 +118,18 @@ GROUP BY library, publication_year
 def approx_distinct_titles(spark: SparkSession, warehouse: str) -> DataFrame:
     """An estimate of the different titles that each library, and all together as `*`, offer per register."""
     records = clean_records(read_table(spark, warehouse, "library_records"))
-    return collections.estimate_distinct_titles(records, read_table(spark, warehouse, "register_years"))
+    return holdings.estimate_distinct_titles(records, read_table(spark, warehouse, "register_years"))
 
 
 def approx_year_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
     """The age of each library's collection by type of material, as three percentiles of the year."""
-    return collections.estimate_year_quantiles(with_year_range(read_table(spark, warehouse, "library_records")))
+    return holdings.estimate_year_quantiles(with_year_range(read_table(spark, warehouse, "library_records")))
 
 
 def frequent_title_words(spark: SparkSession, warehouse: str) -> DataFrame:
     """The words that dominate the dump's clean titles, as candidates for further words to strip."""
     records = with_clean_title(dump_fields(read_table(spark, warehouse, "catalogue_lines")))
-    return collections.dominant_words(records).withColumnRenamed("count", "approx_count")
+    return holdings.dominant_words(records).withColumnRenamed("count", "approx_count")
 
 
 FREQUENT_TITLE_WORDS_SQL = f"""

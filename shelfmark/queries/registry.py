@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.queries import (
     cleaning,
-    collections,
     deposit,
     dump,
     exports,
@@ -15,6 +14,7 @@ from shelfmark.queries import (
     learning,
     maintenance,
     matching,
+    profiles,
     registers,
     reviews,
     selection,
@@ -33,7 +33,7 @@ _MODULES = (
     matching,
     reviews,
     deposit,
-    collections,
+    profiles,
     grouping,
     learning,
     streams,

@@ -8,7 +8,7 @@ from shelfmark.operators import exports, selection
 from shelfmark.operators.cleaning import clean_records, with_year_range
 from shelfmark.operators.dump import dump_fields
 from shelfmark.queries import shared_sql as sql
-from shelfmark.reports.collections import sweep_tolerances
+from shelfmark.reports.holdings import sweep_tolerances
 from shelfmark.schema import YEAR_RANGE
 from shelfmark.sources.tables import read_table
 

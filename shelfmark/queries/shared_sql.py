@@ -105,7 +105,9 @@ _DUMP_FIELDS = ", ".join(
     f"""regexp_replace(nullif(written[{place}], ''), '^[^:]*:?', '') AS "{field}" """
     for place, field in enumerate(FIELDS, 1)
 )
-DUMP_RECORDS = f"(SELECT file_name, line_no, prefix, row_no, prefix || ':' || row_no AS id, {_DUMP_FIELDS} FROM {DUMP_LINES})"
+DUMP_RECORDS = f"""(
+    SELECT file_name, line_no, prefix, row_no, prefix || ':' || row_no AS id, {_DUMP_FIELDS} FROM {DUMP_LINES}
+)"""
 CLEAN_DUMP = with_cleaning(DUMP_RECORDS)
 RECORDS = with_cleaning("library_records")
 
@@ -155,4 +157,6 @@ VERDICTS = """(
 FITS = "r.min_date <= e.entry_year + 1 AND r.max_date >= e.entry_year - 1"
 SAME_TITLE = "e.clean_title = r.clean_title AND e.clean_title <> ''"
 MATCHES = f"{SAME_TITLE} AND {FITS}"
-YEAR_GAP = "if(r.min_date + e.entry_year IS NULL, NULL, greatest(r.min_date - e.entry_year, e.entry_year - r.max_date, 0))"
+YEAR_GAP = """if(
+    r.min_date + e.entry_year IS NULL, NULL, greatest(r.min_date - e.entry_year, e.entry_year - r.max_date, 0)
+)"""

@@ -66,6 +66,6 @@ def words_of_unheld_books(entries: DataFrame) -> DataFrame:
     )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("unheld_count", "held_count")]
     totals = titles.agg(*sums).first()
-    unheld_odds, held_odds = ((F.col(name) + 0.5) / (total - F.col(name) + 0.5) for name, total in totals.asDict().items())
+    unheld_odds, held_odds = ((F.col(name) + 0.5) / (totals[name] - F.col(name) + 0.5) for name in totals.asDict())
     counts = titles.withColumn("word", F.explode(distinct_words("clean_title"))).groupBy("word").agg(*sums)
     return counts.withColumn("odds_ratio", unheld_odds / held_odds)

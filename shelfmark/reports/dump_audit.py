@@ -78,5 +78,10 @@ def repeated_records(lines: DataFrame) -> DataFrame:
     other_file = F.col("file_name") != F.col("original.file_name")
     copies = lookup(records, groups, ["content"]).where(other_file | (F.col("line_no") != F.col("original.line_no")))
     return copies.select(
-        "file_name", "line_no", "id", F.col("original.id").alias("original_id"), "copies", other_file.alias("other_file")
+        "file_name",
+        "line_no",
+        "id",
+        F.col("original.id").alias("original_id"),
+        "copies",
+        other_file.alias("other_file"),
     )

@@ -95,4 +95,5 @@ def year_gaps_of_confirmed(verdicts: DataFrame, entries: DataFrame, records: Dat
     gaps = confirmed.select("library", year_gap("entry_year").alias("year_gap")).dropna()
     library = Window.partitionBy("library")
     covered = F.sum("pair_count").over(library.orderBy("year_gap")) / F.sum("pair_count").over(library)
-    return gaps.groupBy("library", "year_gap").agg(F.count("*").alias("pair_count")).withColumn("covered_share", covered)
+    counted = gaps.groupBy("library", "year_gap").agg(F.count("*").alias("pair_count"))
+    return counted.withColumn("covered_share", covered)

@@ -1,6 +1,9 @@
 """Folder-level operations on any file system that the Spark session can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -72,6 +75,17 @@ class SharedFiles:
         system, resolved = self._resolve(path)
         system.mkdirs(resolved)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder of a random name inside `parent`, and remove that one folder afterwards."""
+        made = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, resolved = self._resolve(made)
+        system.mkdirs(resolved)
+        try:
+            yield made
+        finally:
+            system.delete(resolved, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. The target must not exist yet."""
         system, resolved = self._resolve(target)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.operators.joins import lookup
 from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.parquet import read_parquet
 from shelfmark.sources.scratch import materialise
@@ -48,9 +49,9 @@ class KeyedTable:
         base, *changes = layers
         return self._overlay(self._scan(base), self._newest(changes)) if changes else self._scan(base)
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of `wanted` in all of its columns."""
-        return self.read(before).join(wanted.distinct(), wanted.columns, "left_semi")
+        return lookup(self.read(), wanted.distinct(), wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""

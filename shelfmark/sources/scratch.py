@@ -4,20 +4,27 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.errors import ConfigError
+from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.parquet import save_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The application's own folder under `spark.checkpoint.dir`."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_root(spark))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_root(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -31,7 +38,21 @@ def _single_machine_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch folders in one new folder, and remove that folder afterwards.
+
+    DataFrames that read from them cannot be used after the block.
+    """
+    with SharedFiles(spark).temporary_folder(_shared_root(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -40,7 +61,7 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage_table(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def stage_table(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialise`, but as Parquet, for wide rows and for loops.
 
     Later passes read only the columns that they need, and the planner sees the true size. A checkpoint

@@ -174,7 +174,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     for number in draw.sample(range(1_000), 150):
         record, made = draw.choice(busy), draw.moment()
         kind = draw.choice(["upsert"] * 5 + ["delete", "delete", "Upsert"])
-        edit = dict.fromkeys(FIELDS) if kind == "delete" else draw.choice([{}, {"date": "1837"}, {"rights": "x"}, content()])
+        edits = [{}, {"date": "1837"}, {"rights": "x"}, content()]
+        edit = dict.fromkeys(FIELDS) if kind == "delete" else draw.choice(edits)
         times = {"changed_at": made, "received_at": made + draw.delay()}
         changes.append({**record, **edit, **times, "change_id": number, "change_kind": kind})
     for number in draw.sample(range(5_000), 700):

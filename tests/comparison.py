@@ -1,9 +1,11 @@
 """Comparing a Spark result with the result of a DuckDB statement over the same warehouse."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfmark.sources.tables import SCHEMAS
 
@@ -48,3 +50,17 @@ def assert_matches_sql(df: DataFrame, warehouse: str, statement: str) -> None:
     columns, expected = run_sql(warehouse, statement)
     assert df.columns == columns
     assert_same_rows(rows_of(df), expected)
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: list) -> list:
+    """The value of an expression over the column `text` for each of the texts, in order."""
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    return [row[0] for row in table.select(expression).collect()]
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    df.collect()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
