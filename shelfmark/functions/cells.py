@@ -35,11 +35,22 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.like('"%"'), F.regexp_replace(cell, r'\A"|"\z|"(")', "$1")).otherwise(cell)
 
 
+def _split_quoted(row: Column, separator: str) -> Column:
+    cell = rf"{separator}({_QUOTED}(?={separator}|\z)|[^{separator}]*+)"
+    return F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(cell), 1)
+
+
 def split_cells(row: Column, separator: str) -> Column:
     """The text of all cells of one row. A row without any quote needs no more than a plain split."""
-    cell = rf"{separator}({_QUOTED}(?={separator}|\z)|[^{separator}]*+)"
-    quoted = F.regexp_extract_all(F.concat(F.lit(separator), row), F.lit(cell), 1)
-    return F.when(row.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(row, separator))
+    unquoted = F.transform(_split_quoted(row, separator), _unquote)
+    return F.when(row.contains('"'), unquoted).otherwise(F.split(row, separator))
+
+
+def cell_at(row: Column, separator: str, position: int) -> Column:
+    """One of `split_cells`, empty or null if it is missing. The row is split only if a quote comes first."""
+    start = F.substring_index(F.concat(row, F.lit(separator * position)), separator, position + 1)
+    unquoted = _unquote(F.get(_split_quoted(row, separator), position))
+    return F.when(start.contains('"'), unquoted).otherwise(F.substring_index(start, separator, -1))
 
 
 def after_key(cell: Column) -> Column:

@@ -6,7 +6,7 @@ Lines have a `file_name`, a `line_no` that orders them within the file, and thei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.cells import after_key, split_cells
+from shelfmark.functions.cells import after_key, cell_at, split_cells
 from shelfmark.functions.ids import id_prefix, is_dump_file, qualified_id
 from shelfmark.functions.text import empty_as_null
 from shelfmark.operators.ordering import number_rows
@@ -34,19 +34,18 @@ def with_cells(lines: DataFrame) -> DataFrame:
     return with_written_cells(lines).select(*lines.columns, cells.alias("cells"), F.size("written").alias("cell_count"))
 
 
-def field_value(field: str) -> Column:
-    """One field of the record, from the `written` cell at its position. The cell's key is not checked."""
-    return after_key(F.get("written", FIELDS.index(field)))
-
-
-def name_fields(rows: DataFrame) -> DataFrame:
-    """Replace the `written` cells by the record's fields."""
-    return rows.withColumns({field: field_value(field) for field in FIELDS}).drop("written")
+def parse_fields(lines: DataFrame) -> DataFrame:
+    """Replace `line_text` by the record's fields. Cells count by position; their keys are not checked."""
+    # One loop over the cells, because fifteen copies of its body generate a method too long for the JVM to compile.
+    values = F.transform(split_cells(F.col("line_text"), "\t"), after_key)
+    fields = {field: F.get("values", position) for position, field in enumerate(FIELDS)}
+    return lines.withColumn("values", values).withColumns(fields).drop("line_text", "values")
 
 
-def parse_fields(lines: DataFrame) -> DataFrame:
-    """Replace `line_text` by the record's fields."""
-    return name_fields(with_written_cells(lines).drop("line_text"))
+def with_fields(lines: DataFrame, *fields: str) -> DataFrame:
+    """Add just one or two of the fields of `parse_fields`, at a fraction of its cost."""
+    cells = {field: cell_at(F.col("line_text"), "\t", FIELDS.index(field)) for field in fields}
+    return lines.withColumns(cells).withColumns({field: after_key(F.col(field)) for field in fields})
 
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:
@@ -70,9 +69,9 @@ def dump_records(lines: DataFrame, skip_first_record: bool = False) -> DataFrame
     return parse_fields(with_record_ids(with_row_numbers(record_lines(lines)), skip_first_record))
 
 
-def dump_fields(lines: DataFrame) -> DataFrame:
-    """The records without their ids, which spares the shuffle that numbering takes."""
-    return parse_fields(record_lines(lines))
+def dump_fields(lines: DataFrame, *fields: str) -> DataFrame:
+    """One or two fields of every record, without the ids and so without the shuffle that numbering takes."""
+    return with_fields(record_lines(lines), *fields).drop("line_text")
 
 
 def legacy_ids(lines: DataFrame, library: str = DUMP_LIBRARY) -> DataFrame:

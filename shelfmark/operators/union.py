@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.ids import qualified_id
 from shelfmark.operators.cleaning import clean_records
-from shelfmark.operators.dump import dump_fields, with_record_ids, with_row_numbers
+from shelfmark.operators.dump import dump_fields, parse_fields, record_lines, with_record_ids, with_row_numbers
 from shelfmark.schema import DUMP_LIBRARY, YEAR_RANGE
 
 UNION_FIELDS = ("title", "creator", "publisher", "date")
@@ -13,7 +13,7 @@ UNION_FIELDS = ("title", "creator", "publisher", "date")
 
 def combine_catalogues(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Every record of every library, cleaned and with its provenance. Nothing is de-duplicated."""
-    dumped = with_record_ids(with_row_numbers(dump_fields(lines)))
+    dumped = with_record_ids(with_row_numbers(parse_fields(record_lines(lines))))
     together = records.select("library", "local_id", *UNION_FIELDS).unionByName(
         dumped.select(F.lit(DUMP_LIBRARY).alias("library"), F.col("id").alias("local_id"), *UNION_FIELDS)
     )
@@ -28,6 +28,6 @@ def combine_catalogues(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 def all_holdings(lines: DataFrame, records: DataFrame) -> DataFrame:
     """`library`, `clean_title` and year range of every record: enough to tell who holds a book."""
-    dumped = dump_fields(lines).select(F.lit(DUMP_LIBRARY).alias("library"), "title", "date")
+    dumped = dump_fields(lines, "title", "date").select(F.lit(DUMP_LIBRARY).alias("library"), "title", "date")
     together = records.select("library", "title", "date").unionByName(dumped)
     return clean_records(together).select("library", "clean_title", *YEAR_RANGE)

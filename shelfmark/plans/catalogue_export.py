@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.config import ExportConfig
 from shelfmark.functions.titles import clean_title
 from shelfmark.operators.cleaning import clean_records, explode_year_mentions, with_year_range, with_year_summary
-from shelfmark.operators.dump import field_value, name_fields, parse_fields, with_record_ids, with_written_cells
+from shelfmark.operators.dump import parse_fields, with_fields, with_record_ids
 from shelfmark.operators.exports import require_unique_ids, tag_provenance, years_to_dates
 from shelfmark.operators.selection import filter_undated, filter_year_window, join_registers, raise_min_year
 from shelfmark.schema import CLEANED_COLUMNS, FIELDS, YEAR_RANGE
@@ -73,7 +73,7 @@ def stage_candidates(scanned: DataFrame, config: ExportConfig) -> Candidates:
     Only the date is parsed for every line. A line that no register takes is staged without its text,
     because the ids of the records after it still count it.
     """
-    dated = with_year_range(with_written_cells(scanned).withColumn("date", field_value("date")))
+    dated = with_year_range(with_fields(scanned, "date"))
     assigned = join_registers(dated, config.register_table(scanned.sparkSession), config.tolerance, "left")
     taken = F.col("register").isNotNull()
     lines = assigned.select(
@@ -81,9 +81,9 @@ def stage_candidates(scanned: DataFrame, config: ExportConfig) -> Candidates:
         *YEAR_RANGE,
         "register",
         F.xxhash64("register").alias("register_key"),
-        F.when(taken, F.col("written")).alias("written"),
+        F.when(taken, F.col("line_text")).alias("line_text"),
     )
-    cleaned = name_fields(lines).withColumn("clean_title", clean_title("title"))
+    cleaned = parse_fields(lines).withColumn("clean_title", clean_title("title"))
     scan = number_scan(stage_table(cleaned, "candidates", ["register_key"]))
     records = with_record_ids(scan.rows.where(taken), config.skip_first_record)
     ordered = records.select("id", *CLEANED_COLUMNS, "register", "register_key", "file_name")

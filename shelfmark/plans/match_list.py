@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.ids import qualified_id
 from shelfmark.matching.exact import title_spans, with_match_summary
 from shelfmark.operators.cleaning import clean_records
-from shelfmark.operators.dump import parse_fields, with_record_ids
+from shelfmark.operators.dump import with_fields, with_record_ids
 from shelfmark.operators.entries import with_entry_year
 from shelfmark.operators.register_files import register_export_rows
 from shelfmark.plans.register_export import admit_register_files
@@ -36,7 +36,7 @@ def write_match_list(
     listed = ["file_name", "row_no", "id", "clean_title"]
     entries = materialise(with_entry_year(rows, "register").select(*listed, "entry_year"))
 
-    keys = clean_records(parse_fields(scanned)).select(*SCAN_POSITION, "clean_title", *YEAR_RANGE)
+    keys = clean_records(with_fields(scanned, "title", "date")).select(*SCAN_POSITION, "clean_title", *YEAR_RANGE)
     records = with_record_ids(number_scan(stage_table(keys, "match_keys")).rows).withColumns(
         {"library": F.lit(library), "record_id": F.struct("file_name", "row_no", "id")}
     )

@@ -128,7 +128,7 @@ def approx_year_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def frequent_title_words(spark: SparkSession, warehouse: str) -> DataFrame:
     """The words that dominate the dump's clean titles, as candidates for further words to strip."""
-    records = with_clean_title(dump_fields(read_table(spark, warehouse, "catalogue_lines")))
+    records = with_clean_title(dump_fields(read_table(spark, warehouse, "catalogue_lines"), "title"))
     return holdings.dominant_words(records).withColumnRenamed("count", "approx_count")
 
 

@@ -74,7 +74,7 @@ FROM (
 
 def register_record_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """A dry run of the catalogue export: the dump's records in all, and how many each register takes."""
-    records = with_year_range(dump_fields(read_table(spark, warehouse, "catalogue_lines")))
+    records = with_year_range(dump_fields(read_table(spark, warehouse, "catalogue_lines"), "date"))
     return selection.count_candidates(records, read_table(spark, warehouse, "register_years"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.evaluation import with_columns_once
 from shelfmark.functions.ids import content_digest, id_prefix, is_dump_file
 from shelfmark.operators.dump import (
-    dump_fields,
     is_blank_line,
+    parse_fields,
     record_lines,
     with_record_ids,
     with_row_numbers,
@@ -68,7 +68,8 @@ def repeated_records(lines: DataFrame) -> DataFrame:
 
     Records are compared by digest, so their text is never shuffled.
     """
-    digests = dump_fields(lines).select("file_name", "line_no", content_digest(*FIELDS).alias("content"))
+    content = content_digest(*FIELDS).alias("content")
+    digests = parse_fields(record_lines(lines)).select("file_name", "line_no", content)
     records = materialise(with_record_ids(with_row_numbers(digests)))
     groups = (
         records.groupBy("content")
