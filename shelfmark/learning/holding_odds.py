@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import NothingToLearnError
 from shelfmark.functions.text import distinct_words, has_text, words
 from shelfmark.learning.evaluation import Predictions, is_held_out, ranking_quality, reported
+from shelfmark.operators.entries import written_publisher
 from shelfmark.sources.scratch import materialise
 
 HASHED_FEATURES = 1 << 16
@@ -20,7 +21,7 @@ _MAX_ITERATIONS = 25
 
 def _features() -> Column:
     traits = {
-        "publisher": F.col("publisher_key"),
+        "publisher": written_publisher(),
         "year": F.col("entry_year"),
         "has creator": has_text("creator"),
         "length": F.floor(F.log2(F.size(words("clean_title")))),
@@ -31,7 +32,7 @@ def _features() -> Column:
 
 
 def predict_holding(entries: DataFrame) -> Predictions:
-    """The `probability` of being held, for usable entries with their `held` status and `publisher_key`.
+    """The `probability` of being held, for usable entries with their `held` status.
 
     An unheld entry with a high probability is a surprising absence, worth a search by hand.
     """

@@ -15,6 +15,7 @@ from shelfmark.functions.years import year_gap
 from shelfmark.learning.evaluation import Predictions, is_held_out, ranking_quality, reported
 from shelfmark.matching.exact import fits_entry
 from shelfmark.matching.fuzzy import match_by_word_overlap, word_overlap
+from shelfmark.operators.entries import written_publisher
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.reviews import CONFIRMED, PAIR
 from shelfmark.schema import YEAR_RANGE
@@ -32,7 +33,7 @@ def _contained_share(a: Column, b: Column) -> Column:
 def _features() -> dict[str, Column]:
     """What the contents of a pair have in common. Anything that cannot be compared counts as 0."""
     titles = F.col("entry_title"), F.col("clean_title")
-    publishers = _contained_share(distinct_words("publisher_key"), distinct_words(normalise_text("publisher")))
+    publishers = _contained_share(distinct_words("entry_publisher"), distinct_words(normalise_text("publisher")))
     authors = F.array_contains(distinct_words(normalise_text("entry_creator")), surname_key("creator"))
     features = {
         "same_title": (titles[0] == titles[1]) & (titles[0] != ""),
@@ -51,11 +52,11 @@ def _features() -> dict[str, Column]:
 
 
 def describe_pairs(pairs: DataFrame, entries: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the features to those pairs whose cleaned entry, with `publisher_key`, and cleaned record exist."""
+    """Add the features to those pairs whose cleaned entry and cleaned record exist."""
     entry_side = entries.select(
         "entry_id",
         "entry_year",
-        "publisher_key",
+        written_publisher().alias("entry_publisher"),
         F.col("clean_title").alias("entry_title"),
         F.col("creator").alias("entry_creator"),
     )
@@ -79,7 +80,7 @@ def learn_match_scores(verdicts: DataFrame, entries: DataFrame, records: DataFra
 
     `subset` is `train`, `test` or `new`. Pairs are held out by entry, so none of a test entry's pairs is seen.
     """
-    entries = materialise(entries.select("entry_id", "clean_title", "entry_year", "publisher_key", "creator"))
+    entries = materialise(entries.select("entry_id", "clean_title", "entry_year", "publisher", "creator"))
     records = materialise(records.select("record_id", "library", "clean_title", *YEAR_RANGE, "publisher", "creator"))
     labelled = verdicts.select(*PAIR, (F.col("verdict") == CONFIRMED).alias("confirmed"))
     proposed = match_by_word_overlap(entries, records).select("entry_id", F.col("best_record_id").alias("record_id"))

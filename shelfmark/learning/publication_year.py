@@ -49,12 +49,15 @@ def _clues() -> Column:
 
 
 def _learn_clues(training: DataFrame) -> DataFrame:
-    """Per clue value its median `offset`, graded by the orders of magnitude of its support and spread."""
+    """Per clue value its median `offset`, graded by the orders of magnitude of its support and spread.
+
+    An exact median keeps one count per different value, and years have only so many.
+    """
     offset = F.col("known_year") - F.col("base")
     return training.groupBy(*_CLUE).agg(
-        F.percentile_approx(offset, 0.5, 100).alias("offset"),
+        F.median(offset).cast("int").alias("offset"),
         F.floor(F.log(3.0, F.count("*") + 1)).alias("support"),
-        F.ceil(F.log(3.0, F.stddev_pop(offset) + 1)).alias("spread"),
+        F.ceil(F.log(3.0, F.round(F.stddev_pop(offset), 3) + 1)).alias("spread"),
     )
 
 
@@ -89,7 +92,7 @@ def estimate_years(records: DataFrame) -> Predictions:
     taking_part = records.where(known_year.isNotNull() | is_undated())
     described = materialise(taking_part.select("record_id", known_year.alias("known_year"), _clues().alias("clues")))
     is_training = F.col("known_year").isNotNull() & ~is_held_out("record_id")
-    median_year = described.where(is_training).agg(F.percentile_approx("known_year", 0.5)).first()[0]
+    median_year = described.where(is_training).agg(F.median("known_year").cast("int")).first()[0]
     if median_year is None:
         raise NothingToLearnError("no record has a single plausible year to learn from")
 

@@ -98,8 +98,8 @@ def _sides(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored.where("is_entry").drop("is_entry"), stored.where(~F.col("is_entry")).drop("is_entry")
 
 
-def _overlapping(titles: DataFrame, frequencies: DataFrame, weight: Column, measure: Measure) -> DataFrame:
-    return overlap_join(*_sides(word_vectors(titles, distinct_words("text"), frequencies, weight)), measure)
+def _overlapping(titles: DataFrame, frequencies: DataFrame, measure: Measure) -> DataFrame:
+    return overlap_join(*_sides(word_vectors(titles, distinct_words("text"), frequencies, measure)), measure)
 
 
 def misread_title_pairs(index: TitleIndex) -> DataFrame:
@@ -119,7 +119,7 @@ def match_by_word_overlap(entries: DataFrame, records: DataFrame) -> DataFrame:
     """Candidates whose `word_overlap` reaches `MIN_WORD_OVERLAP`. The best is the most similar."""
     index = TitleIndex.build(entries, records)
     frequencies = word_frequencies(index.records, distinct_words("right_text"))
-    pairs = _overlapping(index.titles, frequencies, F.lit(1), jaccard(MIN_WORD_OVERLAP))
+    pairs = _overlapping(index.titles, frequencies, jaccard(MIN_WORD_OVERLAP))
     score = F.col("score")
     return index.best_per_library(pairs.where(score >= MIN_WORD_OVERLAP), -score, score, "similarity")
 
@@ -139,7 +139,7 @@ def search_weighted(entries: DataFrame, records: DataFrame, results: int = SEARC
     index = TitleIndex.build(entries, titled)
     frequencies = word_frequencies(titled, distinct_words("clean_title"))
     rarity = 1 + F.ln((titled.count() + 1) / (F.col("frequency") + 1))
-    pairs = _overlapping(index.titles, frequencies, rarity * rarity, cosine(MIN_COSINE))
+    pairs = _overlapping(index.titles, frequencies, cosine(MIN_COSINE, rarity))
     scored = pairs.withColumn("score", F.round("score", COSINE_DECIMALS)).where(F.col("score") >= MIN_COSINE)
 
     def first(df: DataFrame, group: list[str], *order: Column | str) -> DataFrame:

@@ -49,10 +49,10 @@ def _band_hashes(titles: pd.Series) -> pd.Series:
 
 
 def _pairs_in_crowds(members: DataFrame) -> DataFrame:
-    titles = members.select("text").distinct()
-    vectors = word_vectors(titles, _trigrams("text"), word_frequencies(titles, _trigrams("text")), F.lit(1))
+    titles, measure = members.select("text").distinct(), jaccard(MIN_SIMILARITY)
+    vectors = word_vectors(titles, _trigrams("text"), word_frequencies(titles, _trigrams("text")), measure)
     blocked = materialise(members.join(vectors, "text"))
-    return overlap_join(blocked, blocked, jaccard(MIN_SIMILARITY)).select("left_text", "right_text")
+    return overlap_join(blocked, blocked, measure).select("left_text", "right_text")
 
 
 def title_variants(records: DataFrame) -> DataFrame:

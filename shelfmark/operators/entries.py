@@ -41,13 +41,22 @@ def with_entry_ids(entries: DataFrame) -> DataFrame:
     return numbered.withColumn("id", qualified_id("register_year", "_row_no")).drop("_row_no")
 
 
+def _is_ditto() -> Column:
+    return folded("publisher").isin(*DITTO_MARKS)
+
+
+def written_publisher() -> Column:
+    """The normalised publisher if the entry itself names one, and null for a ditto mark or a blank."""
+    return F.when(~_is_ditto(), empty_as_null(normalise_text("publisher")))
+
+
 def fill_dittos(entries: DataFrame) -> DataFrame:
     """Add the publisher that each entry means: `source_entry_id`, `filled_publisher`, `publisher_key`.
 
     A ditto mark stands for the nearest earlier name in the file, however far back. A blank cell, or a
     mark with no name before it, has no publisher.
     """
-    is_ditto = folded("publisher").isin(*DITTO_MARKS)
+    is_ditto = _is_ditto()
     own = F.when(has_text("publisher") & ~is_ditto, F.struct("entry_id", "publisher"))
     carried = carry_forward(entries, ["file_name"], ["entry_id"], own, "_source")
     filled = carried.withColumn("_source", F.when(is_ditto, F.col("_source")).otherwise(own)).select(

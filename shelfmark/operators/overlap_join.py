@@ -29,26 +29,26 @@ class Measure:
     """A similarity, given the shared weight and the weights of both texts, with its threshold.
 
     To reach the threshold, the lighter text of a pair must share at least `lighter_share` of its weight
-    and the heavier one `heavier_share` of its own.
+    and the heavier one `heavier_share` of its own. A word's `weight` is an expression of its `frequency`;
+    without one, every word weighs 1.
     """
 
     score: Callable[[Column, Column, Column], Column]
     threshold: float
     lighter_share: float
     heavier_share: float
-    weighted: bool
+    weight: Column | None = None
 
 
 def jaccard(threshold: float) -> Measure:
-    """Shared words over the words in either text. Every weight must be 1."""
-    return Measure(
-        lambda shared, a, b: shared / (a + b - shared), threshold, 2 * threshold / (1 + threshold), threshold, False
-    )
+    """Shared words over the words in either text."""
+    lighter_share = 2 * threshold / (1 + threshold)
+    return Measure(lambda shared, a, b: shared / (a + b - shared), threshold, lighter_share, threshold)
 
 
-def cosine(threshold: float) -> Measure:
-    """The cosine between two texts. A word's weight is the square of its value in their vectors."""
-    return Measure(lambda shared, a, b: shared / F.sqrt(a * b), threshold, threshold, threshold**2, True)
+def cosine(threshold: float, value: Column) -> Measure:
+    """The cosine between two texts whose vectors hold `value`, an expression of `frequency`, for each word."""
+    return Measure(lambda shared, a, b: shared / F.sqrt(a * b), threshold, threshold, threshold**2, value * value)
 
 
 def word_frequencies(texts: DataFrame, words: Column) -> DataFrame:
@@ -56,18 +56,22 @@ def word_frequencies(texts: DataFrame, words: Column) -> DataFrame:
     return texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
 
 
-def word_vectors(texts: DataFrame, words: Column, frequencies: DataFrame, weight: Column) -> DataFrame:
+def word_vectors(texts: DataFrame, words: Column, frequencies: DataFrame, measure: Measure) -> DataFrame:
     """Add each text's different `words`, rarest first, and the summed weight `before` each and after all.
 
-    Rows must be different. `weight` is an expression of `frequency`, which is 0 for an unknown word.
+    Rows must be different. A word that `frequencies` lacks has the frequency 0.
     """
     spread = texts.withColumn("word", F.explode(words))
     known = lookup(spread, frequencies, ["word"], "left").fillna({"frequency": 0})
-    terms = F.sort_array(F.collect_list(F.struct("frequency", "word", weight.cast("double").alias("weight"))))
-    before = F.aggregate(
-        "terms.weight", F.array(F.lit(0.0)), lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more)
-    )
-    ordered = known.groupBy(*texts.columns).agg(terms.alias("terms"))
+    if measure.weight is None:
+        term = F.struct("frequency", "word")
+        before = F.sequence(F.lit(0), F.size("terms"))
+    else:
+        term = F.struct("frequency", "word", measure.weight.alias("weight"))
+        before = F.aggregate(
+            "terms.weight", F.lit([0.0]), lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more)
+        )
+    ordered = known.groupBy(*texts.columns).agg(F.sort_array(F.collect_list(term)).alias("terms"))
     return ordered.select(*texts.columns, F.col("terms.word").alias("words"), before.alias("before"))
 
 
@@ -125,7 +129,7 @@ def _divide(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _shared_weight(measure: Measure) -> Column:
     shared = F.array_intersect("left_words", "right_words")
-    if not measure.weighted:
+    if measure.weight is None:
         return F.size(shared)
 
     def add(total: Column, word: Column) -> Column:

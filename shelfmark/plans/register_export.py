@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.errors import MISSING_HEADERS_MESSAGE, MissingHeadersError
+from shelfmark.errors import MISSING_HEADERS_MESSAGE, ConfigError, MissingHeadersError
+from shelfmark.functions.ids import labelled_name
 from shelfmark.operators.exports import EXAMPLES_IN_ERRORS
 from shelfmark.operators.register_files import check_headers, register_export_rows
 from shelfmark.schema import REGISTER_EXPORT_COLUMNS, REGISTER_HEADERS
@@ -17,6 +18,7 @@ from shelfmark.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
+_EXPORT_LABEL = "export.csv"
 _SNAPSHOT_COLUMNS = ("row_no", "clean_title", *REGISTER_HEADERS.values())
 
 
@@ -60,7 +62,7 @@ def write_register_exports(checked: DataFrame, output_folder: str, debug: bool =
     """Write `<stem>_export.csv` for each accepted file, and return the rows written."""
     accepted = checked.where("accepted")
     rows = materialise(register_export_rows(checked))
-    write_csv_per_file(accepted, rows, REGISTER_EXPORT_COLUMNS, output_folder, "export.csv")
+    write_csv_per_file(accepted, rows, REGISTER_EXPORT_COLUMNS, output_folder, _EXPORT_LABEL)
     if debug:
         write_csv_per_file(accepted, rows, _SNAPSHOT_COLUMNS, f"{output_folder}/snapshots", "clean_titles.csv")
     return rows
@@ -75,4 +77,7 @@ def export_registers(
     `strict` is as for `admit_register_files`.
     """
     checked = admit_register_files(spark, input_files, output_folder, strict)
+    exports = checked.where("accepted").groupBy(labelled_name("file_name", _EXPORT_LABEL).alias("name")).count()
+    if clash := exports.where(F.col("count") > 1).first():
+        raise ConfigError(f"several register files would be exported as {clash['name']}")
     return RegisterExport(write_register_exports(checked, output_folder, debug), refused_files(checked))

@@ -9,7 +9,7 @@ from shelfmark.learning.publication_year import estimate_years
 from shelfmark.learning.title_classes import predict_languages, predict_subjects
 from shelfmark.learning.topics import compare_topics
 from shelfmark.operators.cleaning import clean_records, with_clean_title
-from shelfmark.operators.entries import clean_entries, fill_dittos, is_usable
+from shelfmark.operators.entries import clean_entries, is_usable
 from shelfmark.operators.reviews import decided_pairs
 from shelfmark.queries.inputs import entries_with_status
 from shelfmark.sources.scratch import scratch_folder
@@ -21,7 +21,7 @@ _REVIEWED = ("match_reviews", "register_entries", "library_records")
 def learned_match_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     """How likely reviewed pairs and new word-overlap candidates are to be confirmed. The model is saved."""
     reviews, entries, records = read_tables(spark, warehouse, *_REVIEWED)
-    sides = clean_entries(fill_dittos(entries)), clean_records(records)
+    sides = clean_entries(entries), clean_records(records)
     return learn_match_scores(decided_pairs(reviews), *sides, scratch_folder(spark, "match_model")).rows
 
 
@@ -43,7 +43,7 @@ def learned_entry_subjects(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def learned_holding_odds(spark: SparkSession, warehouse: str) -> DataFrame:
     """The probability that libraries kept each registered book, to single out surprising absences."""
-    return predict_holding(entries_with_status(spark, warehouse, with_publishers=True).where(is_usable())).rows
+    return predict_holding(entries_with_status(spark, warehouse).where(is_usable())).rows
 
 
 def title_topics(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -10,13 +10,12 @@ from shelfmark.sources.scratch import scratch_folder
 def restore_dump(lines: DataFrame) -> str:
     """Write archived dump lines back out as their files, in a new scratch folder, and return it."""
     folder = f"{scratch_folder(lines.sparkSession, 'restored')}/catalogue"
-    text = F.concat("line_text", F.lit("\n")).alias("text")
-    write_named_files(lines.select("file_name", F.col("line_no").alias("position"), text), folder)
+    write_named_files(lines.withColumnsRenamed({"line_no": "position", "line_text": "line"}), folder)
     return folder
 
 
 def restore_register_files(files: DataFrame) -> str:
     """Write archived register files back out, in a new scratch folder; return a pattern for them all."""
     folder = scratch_folder(files.sparkSession, "restored")
-    write_named_files(files.select("file_name", F.lit(0).alias("position"), F.col("csv_text").alias("text")), folder)
+    write_named_files(files.select("file_name", F.lit(0).alias("position"), F.col("csv_text").alias("line")), folder)
     return f"{folder}/*"

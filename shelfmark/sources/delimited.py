@@ -51,11 +51,7 @@ def write_csv_per_file(
     files: DataFrame, rows: DataFrame, columns: Sequence[str], folder: str, label: str
 ) -> None:
     """For each `file_name` of `files`, write `<stem>_<label>`: a header, then its rows by `row_no`."""
-    headers = files.select("file_name", F.lit(-1).alias("row_no"), F.lit(",".join(columns)).alias("line"))
-    body = rows.select("file_name", "row_no", F.to_csv(F.struct(*columns), _LOSSLESS).alias("line"))
-    pieces = headers.unionByName(body).select(
-        labelled_name("file_name", label).alias("file_name"),
-        F.col("row_no").alias("position"),
-        F.concat("line", F.lit("\n")).alias("text"),
-    )
-    write_named_files(pieces, folder)
+    headers = files.select("file_name", F.lit(-1), F.lit(",".join(columns)))
+    body = rows.select("file_name", "row_no", F.to_csv(F.struct(*columns), _LOSSLESS))
+    lines = headers.union(body).toDF("file_name", "position", "line")
+    write_named_files(lines.withColumn("file_name", labelled_name("file_name", label)), folder)

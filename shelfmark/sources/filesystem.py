@@ -95,6 +95,15 @@ class SharedFiles:
         if not system.rename(self._path_class(str(source)), resolved):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_over_file(self, source: str, target: str) -> None:
+        """Rename a file, or copy it over the target if that exists already."""
+        system, resolved = self._resolve(target)
+        if system.exists(resolved):
+            copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+            copy(system, self._path_class(source), system, resolved, False, self._configuration)
+        else:
+            self.move(source, target)
+
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small control file, such as a marker or a manifest."""
         system, resolved = self._resolve(path)

@@ -2,7 +2,8 @@
 
 Spark's writers produce folders of parts. Where a file has to have one particular name, the task that
 holds its lines streams them to a temporary name and renames it when complete, so a lost or repeated
-task never leaves half a file.
+task never leaves half a file. Tasks reach the storage through Arrow; on storage that only Hadoop can
+reach, Spark writes one part per file and the parts are renamed afterwards.
 """
 
 import sys
@@ -11,7 +12,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -32,35 +33,56 @@ def _locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def _arrow_reaches(qualified_path: str) -> bool:
+    try:
+        system, path = _locate(qualified_path)
+        return system.get_file_info(path).type == arrow_fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _plain(name: str) -> str:
+    if "/" in name or name in ("", ".", ".."):
+        raise ValueError(f"{name!r} is not a plain file name")
+    return name
+
+
 def _write_sorted(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = _locate(folder)
-    rows = chain.from_iterable(zip(batch["name"].to_pylist(), batch["data"].to_pylist()) for batch in batches)
-    for name, pieces in groupby(rows, key=itemgetter(0)):
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"{name!r} is not a plain file name")
-        unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
-        with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-            for _, data in pieces:
-                stream.write(data)
-        system.move(unfinished, f"{root}/{name}")
-        yield pa.record_batch({"name": [name]})
+    rows = chain.from_iterable(zip(batch["file_name"].to_pylist(), batch["line"].to_pylist()) for batch in batches)
+    for name, lines in groupby(rows, key=itemgetter(0)):
+        target, unfinished = f"{root}/{_plain(name)}", f"{root}/.{uuid.uuid4().hex}.unfinished"
+        with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
+            for _, line in lines:
+                stream.write(line + b"\n")
+        system.move(unfinished, target)
+        yield pa.record_batch({"file_name": [name]})
 
 
-def write_named_files(pieces: DataFrame, folder: str) -> None:
-    """Write one UTF-8 file per `file_name`: its `text` values, joined in order of `position`.
+def _write_parts_and_rename(ordered: DataFrame, folder: str) -> None:
+    files = SharedFiles(ordered.sparkSession)
+    with files.temporary_folder(folder) as staging:
+        ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(f"{staging}/parts")
+        for part in files.find(f"{staging}/parts", "file_name=*/part-*"):
+            name = _plain(unquote(part.split("/")[0].removeprefix("file_name=")))
+            files.move_over_file(f"{staging}/parts/{part}", f"{folder}/{name}")
+
+
+def write_named_files(lines: DataFrame, folder: str) -> None:
+    """Write one UTF-8 file per `file_name`: each `line` and a line feed, in order of `position`.
 
     A file of the same name is replaced. Memory use does not depend on a file's size, but a plain file
     has only one writer, so bulk output belongs in `write_delimited`.
     """
-    files = SharedFiles(pieces.sparkSession)
+    files = SharedFiles(lines.sparkSession)
     files.make_folder(folder)
-    ordered = (
-        pieces.repartition("file_name")
-        .sortWithinPartitions("file_name", "position")
-        .select(F.col("file_name").alias("name"), F.col("text").cast("binary").alias("data"))
-    )
-    written = ordered.mapInArrow(partial(_write_sorted, files.qualified(folder)), "name string")
-    written.write.save(format="noop", mode="append")
+    folder = files.qualified(folder)
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "position").select("file_name", "line")
+    if _arrow_reaches(folder):
+        encoded = ordered.withColumn("line", F.col("line").cast("binary"))
+        encoded.mapInArrow(partial(_write_sorted, folder), "file_name string").write.save(format="noop", mode="append")
+    else:
+        _write_parts_and_rename(ordered, folder)
 
 
 def _copy_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

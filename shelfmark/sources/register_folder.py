@@ -34,9 +34,9 @@ def read_register_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame
         parts.append((list(map(base_name, single)), read_text_files(spark, sorted(single), wholetext=True)))
 
     names = [name for found, _ in parts for name in found]
-    stem, uses = Counter(name.rpartition(".")[0] or name for name in names).most_common(1)[0]
+    name, uses = Counter(names).most_common(1)[0]
     if uses > 1:
-        raise ConfigError(f"{uses} register files are named {stem}, so their exports would overwrite each other")
+        raise ConfigError(f"{uses} register files are named {name}, so their rows could not be told apart")
 
     scanned = reduce(DataFrame.union, (text for _, text in parts))
     # A scan yields no row for an empty file, which must still be refused by name.

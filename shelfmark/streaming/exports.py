@@ -57,7 +57,8 @@ class CatalogueExportStream(StreamJob):
 class RegisterIntake(TableStreamJob):
     """Exports each arriving register file to `<folder>/exports`, and keeps a log with one row per file.
 
-    A file with missing headers goes to the `quarantine` table instead, and the stream carries on.
+    A file with missing headers goes to the `quarantine` table instead, and the stream carries on. It may be
+    sent again once it is mended; a file that has been exported is never exported again.
     """
 
     schema = (
@@ -72,7 +73,9 @@ class RegisterIntake(TableStreamJob):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", refused, self.keys)
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        checked = materialise(check_headers(batch))
+        exported = self.read().where(F.col("status") == "exported").select("file_name")
+        new_files = batch.dropDuplicates(["file_name"]).join(exported, "file_name", "left_anti")
+        checked = materialise(check_headers(new_files))
         self.quarantine.upsert(checked.where(~F.col("accepted")))
         counts = (
             write_register_exports(checked, f"{self.folder}/exports")

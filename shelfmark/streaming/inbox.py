@@ -12,6 +12,9 @@ from shelfmark.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 500_000
+
 _WATCH_OPTIONS = {
     # A batch stays bounded however much has piled up, and with it the rows that any one key can bring.
     "maxBytesPerTrigger": 64 << 30,
@@ -55,10 +58,28 @@ def new_inbox(spark: SparkSession) -> str:
     return inbox
 
 
+def _session_sized_for(history: DataFrame) -> SparkSession:
+    """The history's session, or a copy with fewer shuffle partitions if the history is too short to fill them.
+
+    A stream cannot merge small partitions, and saves a state file for each of them in every batch.
+    """
+    spark = history.sparkSession
+    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if partitions <= cores:
+        return spark
+    sized = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sized.conf.isModifiable(key):
+            sized.conf.set(key, value)
+    sized.conf.set(_PARTITIONS, min(partitions, max(cores, history.count() // _ROWS_PER_PARTITION)))
+    return sized
+
+
 def replay(job: StreamJob, history: DataFrame, arrival: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream a whole stored table through the job in order of its `arrival` column; return the results."""
     spark = history.sparkSession
     waiting, inbox = scratch_folder(spark, "waiting"), new_inbox(spark)
     writer = history.withColumn("batch", arrival_batch(history, arrival, batches)).write.partitionBy("batch")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(waiting)
-    return deliver_in_batches(job, watch_table(spark, inbox, history.schema), waiting, inbox, batches)
+    stream = watch_table(_session_sized_for(history), inbox, history.schema)
+    return deliver_in_batches(job, stream, waiting, inbox, batches)

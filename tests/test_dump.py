@@ -68,12 +68,22 @@ def test_a_folder_without_dump_files_is_an_error(spark, tmp_path, folder):
 
 
 def test_a_file_name_from_the_data_cannot_leave_its_folder(spark, tmp_path):
-    pieces = spark.createDataFrame([("../escaped.txt", 0, "x")], "file_name string, position int, text string")
+    pieces = spark.createDataFrame([("../escaped.txt", 0, "x")], "file_name string, position int, line string")
     with pytest.raises(Exception, match="not a plain file name"):
         write_named_files(pieces, str(tmp_path / "inside"))
     assert not (tmp_path / "escaped.txt").exists()
 
 
+def test_named_files_can_be_written_where_only_hadoop_reaches(spark, settings, tmp_path):
+    rows = [(name, -number, f"é {number}") for name in ("a 100%.txt", "b=1.txt") for number in range(500)]
+    lines = spark.createDataFrame(rows, "file_name string, position int, line string")
+    (tmp_path / "b=1.txt").write_text("from an earlier run")
+    with settings({"fs.viewfs.mounttable.shelves.link./mounted": tmp_path.as_uri()}):
+        write_named_files(lines, "viewfs://shelves/mounted")
+    text = "".join(f"é {number}\n" for number in reversed(range(500)))
+    assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {"a 100%.txt": text, "b=1.txt": text}
+
+
 def _parsed_alone(line: str) -> tuple:
     try:
         record = ElementTree.fromstring(line)

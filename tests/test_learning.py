@@ -13,7 +13,7 @@ from shelfmark.learning.publication_year import estimate_years
 from shelfmark.learning.title_classes import predict_languages
 from shelfmark.learning.topics import compare_topics
 from shelfmark.operators.cleaning import clean_records
-from shelfmark.operators.entries import clean_entries, fill_dittos
+from shelfmark.operators.entries import clean_entries
 from shelfmark.operators.reviews import decided_pairs
 from shelfmark.queries import learning
 from shelfmark.queries import shared_sql as sql
@@ -94,7 +94,7 @@ def test_holding_odds_rank_well_and_are_calibrated(spark, sample):
 
 def test_match_scores_rank_well_and_the_saved_model_repeats_them(spark, sample, tmp_path):
     reviews, entries, records = read_tables(spark, sample, "match_reviews", "register_entries", "library_records")
-    sides = clean_entries(fill_dittos(entries)), clean_records(records)
+    sides = clean_entries(entries), clean_records(records)
     result = learn_match_scores(decided_pairs(reviews), *sides, str(tmp_path / "model"))
     share = outscoring_share(rows_of(result.rows.where("subset = 'test'"), "confirmed", "score"))
     assert share >= 0.9 and result.quality["auc"] == pytest.approx(share, abs=0.002)

@@ -75,9 +75,9 @@ def test_the_overlap_join_finds_every_similar_pair(spark, buckets, weighted):
         shared, ours, theirs = (sum(1 / (counts.get(word, 0) + 1) for word in words) for words in (a & b, a, b))
         return shared / math.sqrt(ours * theirs) if weighted else len(a & b) / len(a | b)
 
-    measure, weight = (cosine(0.6), 1 / (F.col("frequency") + 1)) if weighted else (jaccard(0.7), F.lit(1))
+    measure = cosine(0.6, 1 / F.sqrt(F.col("frequency") + 1)) if weighted else jaccard(0.7)
     tables = as_table(spark, left), as_table(spark, right)
-    vectors = (word_vectors(table, distinct_words("text"), frequencies, weight) for table in tables)
+    vectors = (word_vectors(table, distinct_words("text"), frequencies, measure) for table in tables)
     scored = [(block, a, b, score(set(a.split()), set(b.split()))) for block, a, b in every_pair(left, right)]
     joined = overlap_join(*map(materialise, vectors), measure)
     assert_same_rows(rows_of(joined), [pair for pair in scored if pair[3] >= measure.threshold])
