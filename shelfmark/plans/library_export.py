@@ -20,7 +20,7 @@ from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.selection import select_candidates
 from shelfmark.schema import CLEANED_COLUMNS
 from shelfmark.sources.delimited import write_delimited
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import stage_table
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def export_libraries(
     de-duplicated. Such sets and their ids are listed in `<output_folder>/refused_sets.tsv`.
     """
     export = library_export_rows(records, drop_columns, config)
-    repeats = materialise(repeated_ids(export))
+    repeats = stage_table(repeated_ids(export), "repeated_ids")
     write_delimited(repeats, f"{output_folder}/refused_sets.tsv")
     refused = repeats.select(*_SET).distinct()
     refused_count = refused.count()

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.named_files import write_named_files
+from shelfmark.sources.oversized import write_oversized
 from shelfmark.sources.scratch import scratch_folder
 
+# A file with more lines than this, twice the usual, is written in parts rather than by one task.
+MAX_LINES_IN_ONE_PIECE = 200_000
 
-def restore_dump(lines: DataFrame) -> str:
+
+def restore_dump(lines: DataFrame, max_lines: int = MAX_LINES_IN_ONE_PIECE) -> str:
     """Write archived dump lines back out as their files, in a new scratch folder, and return it."""
     folder = f"{scratch_folder(lines.sparkSession, 'restored')}/catalogue"
+    oversized = lines.groupBy("file_name").count().where(F.col("count") > max_lines)
+    if oversized_count := oversized.count():
+        oversized = broadcast_if_small(oversized, oversized_count)
+        write_oversized(lines.join(oversized, "file_name", "left_semi"), folder)
+        lines = lines.join(oversized, "file_name", "left_anti")
     write_named_files(lines.withColumnsRenamed({"line_no": "position", "line_text": "line"}), folder)
     return folder
 

@@ -49,9 +49,12 @@ class KeyedTable:
         base, *changes = layers
         return self._overlay(self._scan(base), self._newest(changes)) if changes else self._scan(base)
 
-    def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of `wanted` in all of its columns."""
-        return lookup(self.read(), wanted.distinct(), wanted.columns, "left_semi")
+    def rows_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with some row of `wanted` in all of its columns.
+
+        If `wanted` is small enough to broadcast, the table is scanned but not shuffled.
+        """
+        return lookup(self.read(before), wanted.distinct(), wanted.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""

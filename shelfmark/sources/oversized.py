@@ -1,0 +1,38 @@
+"""Dump files that are too long for one task to write.
+
+Such a file is kept in its dump folder as sorted parts under `_oversized/file_name=<name>`, and is read as
+if it lay there in one piece.
+"""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfmark.sources.filesystem import SharedFiles, literal_glob
+
+OVERSIZED = "_oversized"
+
+# Each part has its own range of this many byte offsets, so that `split_start` orders the whole file.
+_BYTES_PER_PART = 1 << 40
+
+
+def write_oversized(lines: DataFrame, dump_folder: str) -> None:
+    """Write lines with `file_name`, `line_no` and `line_text`, each file by as many tasks as it needs."""
+    writer = lines.orderBy("file_name", "line_no").select("file_name", "line_text").write
+    writer.partitionBy("file_name").option("maxRecordsPerFile", 0).text(f"{dump_folder}/{OVERSIZED}")
+
+
+def list_oversized(spark: SparkSession, dump_folder: str, pattern: str) -> list[str]:
+    """The names of the folder's oversized files that match a glob pattern."""
+    found = SharedFiles(spark).find(f"{dump_folder}/{OVERSIZED}", f"file_name={pattern}")
+    return [unquote(name.removeprefix("file_name=")) for name in found]
+
+
+def read_oversized(spark: SparkSession, dump_folder: str) -> DataFrame:
+    """The lines of all oversized files, with the columns of `read_text_files`."""
+    reader = spark.read.schema("value string, file_name string")
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
+    split_start = (part * _BYTES_PER_PART + F.col("_metadata.file_block_start")).alias("split_start")
+    text = reader.text(literal_glob(f"{dump_folder}/{OVERSIZED}"), lineSep="\n")
+    return text.select("file_name", split_start, "value")

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.config import ExportConfig
-from shelfmark.functions.ids import DUMP_SUFFIX
 from shelfmark.functions.text import has_text
 from shelfmark.operators.register_files import check_headers
 from shelfmark.plans.register_export import write_register_exports
 from shelfmark.plans.resumable_export import ExportLedger
-from shelfmark.sources.dump_folder import in_read_order
+from shelfmark.sources.dump_folder import DUMP_PATTERN, in_read_order
 from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.oversized import OVERSIZED
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.text_files import file_name_table
 from shelfmark.streaming.job import StreamJob, TableStreamJob
 
 # Spark's file stream never reports a name that starts with `_` or `.`, and a name with a glob character
 # makes it deliver the other files of its batch twice. A folder with such names is read directly.
-_AWKWARD_NAMES = (f"[_.]*{DUMP_SUFFIX}", r"*[\[\]\{\}\*\?\\]*" + DUMP_SUFFIX)
+_AWKWARD_NAMES = (OVERSIZED, f"[_.]{DUMP_PATTERN}", r"*[\[\]\{\}\*\?\\]" + DUMP_PATTERN)
 
 
 class CatalogueExportStream(StreamJob):
@@ -51,7 +51,7 @@ class CatalogueExportStream(StreamJob):
 
     def _has_awkward_names(self) -> bool:
         files = SharedFiles(self._spark)
-        return any(files.find_files(self._input_folder, pattern) for pattern in _AWKWARD_NAMES)
+        return any(files.find(self._input_folder, pattern) for pattern in _AWKWARD_NAMES)
 
 
 class RegisterIntake(TableStreamJob):

@@ -4,9 +4,23 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.scratch import temporary_scratch
+
+_REPEAT_LANES = 256
+
+
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row of every key, however much later its repeats come.
+
+    A stream's `dropDuplicates` has no map-side step, so a flood of copies would all go to one task. They
+    are thinned out in separate lanes first, at the price of remembering each key twice.
+    """
+    thinned = stream.withColumn("_lane", F.spark_partition_id() % _REPEAT_LANES).dropDuplicates([*keys, "_lane"])
+    return thinned.drop("_lane").dropDuplicates(list(keys))
 
 
 class StreamJob(ABC):
@@ -36,7 +50,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -45,6 +59,10 @@ class StreamJob(ABC):
         """Process everything that has arrived, and return."""
         self.start(stream).awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            self.write_batch(batch, batch_id)
+
 
 class TableStreamJob(StreamJob):
     """A stream that upserts every batch into one stored table, as the version of the batch's number."""

@@ -9,7 +9,7 @@ from shelfmark.operators.cleaning import clean_records
 from shelfmark.operators.entries import clean_entries, is_usable
 from shelfmark.operators.joins import lookup
 from shelfmark.sources.scratch import materialise
-from shelfmark.streaming.job import TableStreamJob
+from shelfmark.streaming.job import TableStreamJob, drop_repeats
 
 
 class EntryMatchStream(TableStreamJob):
@@ -54,9 +54,9 @@ class FoundEntryAlerts(TableStreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         finds = clean_records(stream.where(is_upsert())).join(self._wanted, "clean_title").where(fits_entry())
+        find = F.struct(*CHANGE_ORDER, "record_id", "library").alias("find")
         return (
-            finds.select(*ENTRY_KEY, "change_id", F.struct(*CHANGE_ORDER, "record_id", "library").alias("find"))
-            .dropDuplicates(["change_id", "entry_year"])
+            drop_repeats(finds.select(*ENTRY_KEY, "change_id", find), ["change_id", "entry_year"])
             .groupBy(*ENTRY_KEY)
             .agg(F.count("*").alias("find_count"), F.min("find").alias("first"))
         )

@@ -14,7 +14,7 @@ from shelfmark.schema import YEAR_RANGE
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.tables import for_each_listed
-from shelfmark.streaming.job import StreamJob, TableStreamJob
+from shelfmark.streaming.job import StreamJob, TableStreamJob, drop_repeats
 
 LATE_AFTER_HOURS = 24
 
@@ -31,7 +31,8 @@ class DuplicateIdWatch(TableStreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A title passes the first time that it is seen under an id, so no id needs a set of titles as state.
-        new_titles = with_clean_title(stream).select(*self.keys, "clean_title").dropna().dropDuplicates()
+        titles = with_clean_title(stream).select(*self.keys, "clean_title").dropna()
+        new_titles = drop_repeats(titles, titles.columns)
         events = stream.select(*self.keys, "record_id").unionByName(new_titles, allowMissingColumns=True)
         ids = events.groupBy(*self.keys).agg(
             F.count("record_id").alias("occurrences"),
@@ -55,7 +56,7 @@ class ReviewProgress(TableStreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         deadline = F.col("reviewed_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
         return (
-            stream.dropDuplicates(["review_id"])
+            drop_repeats(stream, ["review_id"])
             .fillna({"reviewer": ""})
             .groupBy(F.col("reviewed_at").cast("date").alias("review_day"), "reviewer")
             .agg(
@@ -101,7 +102,8 @@ class RegisterCountStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Both tables are read as they were before this batch, so a replay comes to the same result.
         version = batch_id + 1
-        applied = materialise(newer_than_stored(winning_changes(batch), self._states.read(before=version)))
+        stored = self._states.rows_matching(batch.select("record_id"), before=version)
+        applied = materialise(newer_than_stored(winning_changes(batch), stored))
         entering = applied.select(*self._STATE, F.lit(1).alias("sign"))
         moves = entering.unionByName(applied.select("previous.*", F.lit(-1).alias("sign")))
         self._states.upsert(applied, version)

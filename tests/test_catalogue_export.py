@@ -9,11 +9,12 @@ from shelfmark.config import ExportConfig
 from shelfmark.errors import ConfigError, DuplicateIdError
 from shelfmark.plans.catalogue_export import export_catalogue
 from shelfmark.plans.resumable_export import resume_catalogue_export
+from shelfmark.queries.exports import CATALOGUE_EXPORT_JOB_SQL
 from shelfmark.schema import CLEANED_COLUMNS
 from shelfmark.sources.archive import restore_dump
 from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.tables import read_tables
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.files import as_written, dump_line, folder_state, read_export, write_dump
 
 CONFIG = ExportConfig({"1863a|1863b": 1863, "1557": 1557, "undated": None}, 1.0)
@@ -63,6 +64,15 @@ def test_the_files_hold_exactly_the_returned_rows(spark, awkward, out):
         assert read_export(path) == (HEADER, as_written([row for row in rows if row.register == register]))
 
 
+def test_files_restored_in_parts_export_like_whole_ones(spark, awkward, settings, out):
+    lines, registers = read_tables(spark, awkward, "catalogue_lines", "register_years")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 40}):
+        dump = restore_dump(lines, max_lines=10)
+    assert len(SharedFiles(spark).find(dump, "_oversized/file_name=dump_01.txt/part-*")) > 2
+    export = export_catalogue(spark, dump, str(out), ExportConfig.from_table(registers))
+    assert_matches_sql(export.rows, awkward, CATALOGUE_EXPORT_JOB_SQL)
+
+
 def test_a_rerun_replaces_the_exports_and_nothing_else(spark, dump, out):
     export_catalogue(spark, dump, str(out), CONFIG)
     (out / "notes.md").write_text("mine")

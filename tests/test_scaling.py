@@ -14,7 +14,8 @@ from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import carry_forward, number_rows
 from shelfmark.queries.matching import exact_title_matches
 from shelfmark.queries.selection import assign_registers
-from shelfmark.sources.scratch import scratch_folder
+from shelfmark.sources.filesystem import SharedFiles
+from shelfmark.sources.scratch import scratch_folder, stage_table, temporary_scratch
 from shelfmark.sources.tables import read_table
 from tests.comparison import assert_same_rows, final_plan, rows_of
 
@@ -103,6 +104,14 @@ def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "x")
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
+    kept = stage_table(spark.range(3), "outside")
+    with temporary_scratch(spark):
+        inside = stage_table(spark.range(3), "inside").inputFiles()
+    assert inside and not any(map(SharedFiles(spark).exists, inside))
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfmark.config import ExportConfig
 from shelfmark.queries import streams
 from shelfmark.queries.registry import statement_of
+from shelfmark.sources.archive import restore_dump
 from shelfmark.sources.tables import read_table, read_tables
 from shelfmark.streaming.exports import CatalogueExportStream, RegisterIntake
 from shelfmark.streaming.inbox import replay, watch_dump_folder, watch_table
@@ -85,3 +86,11 @@ def test_dump_files_are_exported_once_and_a_repeated_id_fails_the_stream(spark,
     with pytest.raises(StreamingQueryException, match="NLS:02:0"):
         new_job().catch_up(stream)
     assert rows_of(new_job().read(), "id", "clean_title") == [("NLS:01:1", "sea"), ("NLS:02:0", "tides")]
+
+
+def test_dump_files_that_arrive_in_parts_are_exported_too(spark, awkward, tmp_path):
+    lines, registers = read_tables(spark, awkward, "catalogue_lines", "register_years")
+    inbox = restore_dump(lines, max_lines=10)
+    job = CatalogueExportStream(spark, inbox, str(tmp_path), ExportConfig.from_table(registers))
+    job.catch_up(watch_dump_folder(spark, inbox))
+    assert_matches_sql(job.read(), awkward, streams.STREAM_CATALOGUE_EXPORT_SQL)
