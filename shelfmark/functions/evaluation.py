@@ -14,5 +14,5 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     Filters do not move below the generator that yields their column, so the values are passed
     through a generator of exactly one row. Filters on other columns still reach the scan.
     """
-    kept = [name for name in df.columns if name not in columns]
-    return df.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))
+    computed = df.withColumn("_once", F.struct(*(value.alias(name) for name, value in columns.items())))
+    return computed.drop(*columns).select("*", F.inline(F.array("_once"))).drop("_once")
