@@ -99,7 +99,8 @@ def _sides(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _overlapping(titles: DataFrame, frequencies: DataFrame, measure: Measure) -> DataFrame:
-    return overlap_join(*_sides(word_vectors(titles, distinct_words("text"), frequencies, measure)), measure)
+    vectors = word_vectors(titles.withColumn("words", distinct_words("text")), frequencies, measure)
+    return overlap_join(*_sides(vectors), measure)
 
 
 def misread_title_pairs(index: TitleIndex) -> DataFrame:

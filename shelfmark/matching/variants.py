@@ -10,11 +10,9 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.evaluation import with_columns_once
-from shelfmark.functions.text import character_grams
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.overlap_join import jaccard, overlap_join, word_frequencies, word_vectors
 from shelfmark.sources.scratch import materialise
@@ -31,28 +29,33 @@ BANDS, HASHES_PER_BAND = 24, 8
 MAX_BUCKET = 64
 
 
-def _trigrams(title: str) -> Column:
-    return F.array_distinct(character_grams(title, 3))
-
-
-def _band_hashes(titles: pd.Series) -> pd.Series:
-    """One hash per band for each clean title, which has at least three of the letters a to z and spaces."""
+def _signatures(titles: pd.Series) -> pd.DataFrame:
+    """Each title's different trigrams as numbers, and one hash per band. Titles are of a to z and spaces."""
     draw = np.random.default_rng(0)
-    ranks = draw.integers(1 << 16, size=(27, 27, 27, BANDS, HASHES_PER_BAND), dtype=np.uint16)
+    ranks = draw.integers(1 << 16, size=(27**3, BANDS, HASHES_PER_BAND), dtype=np.uint16)
     mixers = draw.integers(1 << 44, size=(BANDS, HASHES_PER_BAND))
 
-    def bands(title: str) -> np.ndarray:
-        letters = np.frombuffer(title.encode(), np.uint8) % 32
-        return (ranks[letters[:-2], letters[1:-1], letters[2:]].min(axis=0) * mixers).sum(axis=1)
+    def trigrams(title: str) -> np.ndarray:
+        letters = np.frombuffer(title.encode(), np.uint8).astype(np.int16) % 32
+        return np.unique((letters[:-2] * 27 + letters[1:-1]) * 27 + letters[2:])
+
+    grams = titles.map(trigrams)
+    bands = grams.map(lambda numbers: (ranks[numbers].min(axis=0) * mixers).sum(axis=1))
+    return pd.DataFrame({"grams": grams, "bands": bands})
 
-    return titles.map(bands)
+
+def _pairs_in_small_buckets(members: DataFrame) -> DataFrame:
+    left, right = (members.toDF("block", f"{side}_text", f"{side}_grams") for side in ("left", "right"))
+    both = F.size(F.array_intersect("left_grams", "right_grams"))
+    score = both / (F.size("left_grams") + F.size("right_grams") - both)
+    return left.join(right, "block").select("left_text", "right_text", score.alias("score"))
 
 
 def _pairs_in_crowds(members: DataFrame) -> DataFrame:
-    titles, measure = members.select("text").distinct(), jaccard(MIN_SIMILARITY)
-    vectors = word_vectors(titles, _trigrams("text"), word_frequencies(titles, _trigrams("text")), measure)
-    blocked = materialise(members.join(vectors, "text"))
-    return overlap_join(blocked, blocked, measure).select("left_text", "right_text")
+    titles, measure = members.select("text", F.col("grams").alias("words")).distinct(), jaccard(MIN_SIMILARITY)
+    vectors = word_vectors(titles, word_frequencies(titles, F.col("words")), measure)
+    blocked = materialise(members.drop("grams").join(vectors, "text"))
+    return overlap_join(blocked, blocked, measure).drop("block")
 
 
 def title_variants(records: DataFrame) -> DataFrame:
@@ -61,18 +64,14 @@ def title_variants(records: DataFrame) -> DataFrame:
     Every pair is verified and has its true similarity; about one in a hundred at the threshold is missed.
     """
     titles = records.select(F.col("clean_title").alias("text")).where(F.length("text") >= 3).distinct()
-    signed = materialise(titles.withColumn("bands", F.pandas_udf(_band_hashes, "array<bigint>")("text")))
-    members = signed.select(F.explode("bands").alias("block"), "text")
+    signature = F.pandas_udf(_signatures, "grams array<smallint>, bands array<bigint>")("text")
+    signed = materialise(titles.select("text", signature.alias("signature")).select("text", "signature.*"))
+    members = signed.select(F.explode("bands").alias("block"), "text", "grams")
     shared = materialise(lookup(members, members.groupBy("block").count().where(F.col("count") > 1), ["block"]))
 
-    few = shared.where(F.col("count") <= MAX_BUCKET).drop("count")
-    pairs = few.toDF("block", "title_a").join(few.toDF("block", "title_b"), "block").drop("block")
+    pairs = _pairs_in_small_buckets(shared.where(F.col("count") <= MAX_BUCKET).drop("count"))
     crowds = shared.where(F.col("count") > MAX_BUCKET).drop("count")
     if not crowds.isEmpty():
         pairs = pairs.union(_pairs_in_crowds(crowds))
-
-    a, b = _trigrams("title_a"), _trigrams("title_b")
-    both = F.size(F.array_intersect(a, b))
-    candidates = pairs.where(F.col("title_a") < F.col("title_b")).distinct()
-    scored = with_columns_once(candidates, {"similarity": both / (F.size(a) + F.size(b) - both)})
-    return scored.where(F.col("similarity") >= MIN_SIMILARITY)
+    similar = pairs.where((F.col("left_text") < F.col("right_text")) & (F.col("score") >= MIN_SIMILARITY))
+    return similar.distinct().toDF("title_a", "title_b", "similarity")

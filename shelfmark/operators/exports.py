@@ -11,6 +11,7 @@ from shelfmark.functions.years import EXPORT_YEARS, first_of_january
 from shelfmark.operators.joins import lookup
 from shelfmark.schema import FIELDS, YEAR_RANGE
 from shelfmark.sources.delimited import write_delimited
+from shelfmark.sources.scratch import materialise
 
 # How many offending rows an error message spells out.
 EXAMPLES_IN_ERRORS = 20
@@ -84,7 +85,8 @@ def later_occurrences(candidates: DataFrame) -> DataFrame:
         .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
-    members = lookup(candidates.select(*keys, "record_id", content_digest(*FIELDS).alias("content")), groups, keys)
+    digests = candidates.select(*keys, "record_id", content_digest(*FIELDS).alias("content"))
+    members = materialise(lookup(digests, groups, keys))
     is_first = F.col("record_id") == F.col("first_record_id")
     firsts = members.where(is_first).select(*keys, F.col("content").alias("first_content"))
     return lookup(members.where(~is_first), firsts, keys).select(

@@ -56,12 +56,13 @@ def word_frequencies(texts: DataFrame, words: Column) -> DataFrame:
     return texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
 
 
-def word_vectors(texts: DataFrame, words: Column, frequencies: DataFrame, measure: Measure) -> DataFrame:
-    """Add each text's different `words`, rarest first, and the summed weight `before` each and after all.
+def word_vectors(texts: DataFrame, frequencies: DataFrame, measure: Measure) -> DataFrame:
+    """Put each text's different `words` rarest first, and add the summed weight `before` each and after all.
 
     Rows must be different. A word that `frequencies` lacks has the frequency 0.
     """
-    spread = texts.withColumn("word", F.explode(words))
+    keys = texts.drop("words").columns
+    spread = texts.withColumn("word", F.explode("words"))
     known = lookup(spread, frequencies, ["word"], "left").fillna({"frequency": 0})
     if measure.weight is None:
         term = F.struct("frequency", "word")
@@ -71,8 +72,8 @@ def word_vectors(texts: DataFrame, words: Column, frequencies: DataFrame, measur
         before = F.aggregate(
             "terms.weight", F.lit([0.0]), lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more)
         )
-    ordered = known.groupBy(*texts.columns).agg(F.sort_array(F.collect_list(term)).alias("terms"))
-    return ordered.select(*texts.columns, F.col("terms.word").alias("words"), before.alias("before"))
+    ordered = known.groupBy(*keys).agg(F.sort_array(F.collect_list(term)).alias("terms"))
+    return ordered.select(*keys, F.col("terms.word").alias("words"), before.alias("before"))
 
 
 def _start(vectors: DataFrame, side: str, measure: Measure) -> DataFrame:

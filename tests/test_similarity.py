@@ -76,8 +76,8 @@ def test_the_overlap_join_finds_every_similar_pair(spark, buckets, weighted):
         return shared / math.sqrt(ours * theirs) if weighted else len(a & b) / len(a | b)
 
     measure = cosine(0.6, 1 / F.sqrt(F.col("frequency") + 1)) if weighted else jaccard(0.7)
-    tables = as_table(spark, left), as_table(spark, right)
-    vectors = (word_vectors(table, distinct_words("text"), frequencies, measure) for table in tables)
+    tables = (as_table(spark, side).withColumn("words", distinct_words("text")) for side in (left, right))
+    vectors = (word_vectors(table, frequencies, measure) for table in tables)
     scored = [(block, a, b, score(set(a.split()), set(b.split()))) for block, a, b in every_pair(left, right)]
     joined = overlap_join(*map(materialise, vectors), measure)
     assert_same_rows(rows_of(joined), [pair for pair in scored if pair[3] >= measure.threshold])
