@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words, words
 from shelfmark.matching.exact import covered_years, has_title
+from shelfmark.operators.blocking import Sides
 from shelfmark.operators.edit_join import edit_distance, edit_distance_join
 from shelfmark.operators.entries import is_usable
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.overlap_join import Measure, cosine, jaccard, overlap_join, word_frequencies, word_vectors
+from shelfmark.operators.outline_join import outline_join
+from shelfmark.operators.overlap_join import Measure, cosine, jaccard, word_frequencies, word_vectors
 from shelfmark.operators.prefix_join import continues, word_prefix_join
 from shelfmark.operators.selection import join_registers
 from shelfmark.schema import YEAR_RANGE
@@ -53,11 +55,12 @@ class TitleIndex:
     """Usable entries and fitting records by title and by register year, which is their `block`.
 
     `entries` has `entry_id` and `left_text`; `records` has `record_id`, `library` and `right_text`, once
-    for each year that the record fits.
+    for each year that the record fits. In an `outlined` index, some of both stand under an outline as well.
     """
 
     entries: DataFrame
     records: DataFrame
+    outlined: bool = False
 
     @classmethod
     def build(cls, entries: DataFrame, records: DataFrame) -> "TitleIndex":
@@ -74,33 +77,63 @@ class TitleIndex:
         records = self.records.select(*RECORD_TITLE, F.lit(False))
         return entries.union(records).toDF("block", "text", "is_entry").distinct()
 
-    def best_per_library(self, pairs: DataFrame, cost: Column, measure: Column, name: str) -> DataFrame:
+    def with_outlines(self, outlines: Sides) -> "TitleIndex":
+        """The index with each entry and record listed under its title's outline too, if that has one."""
+
+        def also_outlined(rows: DataFrame, named: DataFrame, title: list[str]) -> DataFrame:
+            return rows.unionByName(lookup(rows, named, title).drop(title[1]).withColumnRenamed("outline", title[1]))
+
+        sides = map(also_outlined, (self.entries, self.records), outlines, (ENTRY_TITLE, RECORD_TITLE))
+        return TitleIndex(*sides, outlined=True)
+
+    def best_per_library(
+        self, pairs: DataFrame, cost: Column, measure: Column, name: str, counted: Column | None = None
+    ) -> DataFrame:
         """Per entry and library: how many records the title pairs offer, and the one of least `cost`.
 
-        Ties go to the smallest record id. The winner's `measure` is returned as `name`.
+        Ties go to the smallest record id. The winner's `measure` is returned as `name`. Pairs that are not
+        `counted` still compete for the best.
         """
         shelves = self.records.groupBy(*RECORD_TITLE, "library").agg(
             F.count("*").alias("copies"), F.min("record_id").alias("best_record_id")
         )
-        best = F.min(F.struct(cost.alias("cost"), "best_record_id", measure.alias(name)))
-        found = (
-            lookup(pairs, shelves, RECORD_TITLE)
-            .groupBy(*ENTRY_TITLE, "library")
-            .agg(F.sum("copies").alias("candidate_count"), best.alias("best"))
-        )
-        return lookup(self.entries, found, ENTRY_TITLE).select(
-            "entry_id", "library", "candidate_count", "best.best_record_id", f"best.{name}"
-        )
-
-
-def _sides(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        offer = {
+            "candidate_count": F.col("copies") if counted is None else F.when(counted, F.col("copies")),
+            "best": F.struct(cost.alias("cost"), "best_record_id", measure.alias(name)),
+        }
+        merged = F.sum("candidate_count").alias("candidate_count"), F.min("best").alias("best")
+        offers = lookup(pairs, shelves, RECORD_TITLE).withColumns(offer)
+        found = lookup(self.entries, offers.groupBy(*ENTRY_TITLE, "library").agg(*merged), ENTRY_TITLE)
+        if self.outlined:
+            found = found.groupBy("entry_id", "library").agg(*merged)
+        return found.select("entry_id", "library", "candidate_count", "best.best_record_id", f"best.{name}")
+
+    def best_overall(self, pairs: DataFrame, results: int) -> DataFrame:
+        """Each entry's first few records of any library, by the pairs' `score` and then by record id."""
+
+        def first(df: DataFrame, group: list[str], *order: Column | str) -> DataFrame:
+            rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order, "record_id"))
+            return df.withColumn("match_rank", rank).where(F.col("match_rank") <= results)
+
+        # Copies of one title tie on score, so only the first few of them can ever be ranked.
+        offers = lookup(pairs, first(self.records, RECORD_TITLE), RECORD_TITLE)
+        found = lookup(self.entries, first(offers, ENTRY_TITLE, F.desc("score")), ENTRY_TITLE)
+        if self.outlined:
+            once_each = found.groupBy("entry_id", "record_id").agg(F.max("score").alias("score"))
+            found = first(once_each, ["entry_id"], F.desc("score"))
+        return found.select("entry_id", "match_rank", "record_id", "score")
+
+
+def _sides(titles: DataFrame) -> Sides:
     stored = materialise(titles)
     return stored.where("is_entry").drop("is_entry"), stored.where(~F.col("is_entry")).drop("is_entry")
 
 
-def _overlapping(titles: DataFrame, frequencies: DataFrame, measure: Measure) -> DataFrame:
-    vectors = word_vectors(titles.withColumn("words", distinct_words("text")), frequencies, measure)
-    return overlap_join(*_sides(vectors), measure)
+def _overlapping(index: TitleIndex, frequencies: DataFrame, measure: Measure) -> tuple[TitleIndex, DataFrame]:
+    """The pairs of similar titles or outlines, and the index in which to look them up."""
+    vectors = word_vectors(index.titles.withColumn("words", distinct_words("text")), frequencies, measure)
+    joined = outline_join(*_sides(vectors), measure)
+    return index.with_outlines(joined.outlines) if joined.outlines else index, joined.pairs
 
 
 def misread_title_pairs(index: TitleIndex) -> DataFrame:
@@ -120,9 +153,9 @@ def match_by_word_overlap(entries: DataFrame, records: DataFrame) -> DataFrame:
     """Candidates whose `word_overlap` reaches `MIN_WORD_OVERLAP`. The best is the most similar."""
     index = TitleIndex.build(entries, records)
     frequencies = word_frequencies(index.records, distinct_words("right_text"))
-    pairs = _overlapping(index.titles, frequencies, jaccard(MIN_WORD_OVERLAP))
-    score = F.col("score")
-    return index.best_per_library(pairs.where(score >= MIN_WORD_OVERLAP), -score, score, "similarity")
+    index, pairs = _overlapping(index, frequencies, jaccard(MIN_WORD_OVERLAP))
+    score, uncovered = F.col("score"), F.zeroifnull("outline_score") < MIN_WORD_OVERLAP
+    return index.best_per_library(pairs.where(score >= MIN_WORD_OVERLAP), -score, score, "similarity", uncovered)
 
 
 def match_by_edit_distance(entries: DataFrame, records: DataFrame) -> DataFrame:
@@ -140,14 +173,6 @@ def search_weighted(entries: DataFrame, records: DataFrame, results: int = SEARC
     index = TitleIndex.build(entries, titled)
     frequencies = word_frequencies(titled, distinct_words("clean_title"))
     rarity = 1 + F.ln((titled.count() + 1) / (F.col("frequency") + 1))
-    pairs = _overlapping(index.titles, frequencies, cosine(MIN_COSINE, rarity))
-    scored = pairs.withColumn("score", F.round("score", COSINE_DECIMALS)).where(F.col("score") >= MIN_COSINE)
-
-    def first(df: DataFrame, group: list[str], *order: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return df.withColumn("match_rank", rank).where(F.col("match_rank") <= results)
-
-    # Copies of one title tie on score, so only the first few of them can ever be ranked.
-    offers = lookup(scored, first(index.records, RECORD_TITLE, "record_id"), RECORD_TITLE)
-    ranked = first(offers, ENTRY_TITLE, F.desc("score"), "record_id")
-    return lookup(index.entries, ranked, ENTRY_TITLE).select("entry_id", "match_rank", "record_id", "score")
+    index, pairs = _overlapping(index, frequencies, cosine(MIN_COSINE, rarity))
+    scored = pairs.withColumn("score", F.round("score", COSINE_DECIMALS))
+    return index.best_overall(scored.where(F.col("score") >= MIN_COSINE), results)

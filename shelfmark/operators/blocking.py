@@ -1,6 +1,11 @@
-"""Bringing likely partners together in buckets, without pairing off a bucket that many rows share."""
+"""Bringing likely partners together in buckets, without pairing off a bucket that many rows share.
+
+The two sides have `block`, `bucket`, and a `left_text` or `right_text`, and otherwise no column name in
+common. Left rows also say whether they are `divisible`. No row or pair is ever dropped.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.scratch import materialise, stage_table
 
-Divide = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+Sides = tuple[DataFrame, DataFrame]
+Divide = Callable[[DataFrame, DataFrame], Sides]
 Verify = Callable[[DataFrame], DataFrame]
 
 BUCKET = ["block", "bucket"]
@@ -17,58 +23,71 @@ BUCKET = ["block", "bucket"]
 # A bucket is crowded if both sides have more rows in it than this.
 CROWD = 128
 
-# The side of the squares into which a crowded bucket is cut when it cannot be divided.
+# The side of the squares into which a crowded bucket is cut when it has to be paired off after all.
 TILE = 512
 
-_CROWD_COLUMNS = ("left_tiles", "right_tiles", "divide")
+
+@dataclass(frozen=True)
+class Sifted:
+    """The verified pairs of all roomy buckets, and the rows, if any, of crowds that could not be divided."""
+
+    pairs: DataFrame
+    crowds: Sides | None
 
 
-def _crowded_buckets(left: DataFrame, right: DataFrame) -> DataFrame:
+def crowded_buckets(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each crowded bucket, and whether to `divide` it, as most of its left rows allow."""
     members = left.select(*BUCKET, "divisible").unionByName(right.select(*BUCKET), allowMissingColumns=True)
-    left_rows, right_rows = F.count("divisible"), F.count_if(F.col("divisible").isNull())
     sized = members.groupBy(*BUCKET).agg(
-        F.least(left_rows, right_rows).alias("smaller_side"),
-        F.ceil(left_rows / TILE).alias("left_tiles"),
-        F.ceil(right_rows / TILE).alias("right_tiles"),
-        (2 * F.count_if("divisible") > left_rows).alias("divide"),
+        F.count("divisible").alias("left_rows"),
+        F.count_if(F.col("divisible").isNull()).alias("right_rows"),
+        (2 * F.count_if("divisible") > F.count("divisible")).alias("divide"),
     )
-    return sized.where(F.col("smaller_side") > CROWD).drop("smaller_side")
+    return sized.where(F.least("left_rows", "right_rows") > CROWD)
 
 
-def _tiled(rows: DataFrame, side: str, other_side: str) -> DataFrame:
-    own = F.pmod(F.xxhash64(f"{side}_text"), F.coalesce(f"{side}_tiles", F.lit(1)))
-    across = F.sequence(F.lit(0).cast("bigint"), F.coalesce(f"{other_side}_tiles", F.lit(1)) - 1)
-    undivided = rows.where(~F.coalesce("divide", F.lit(False)))
-    placed = undivided.withColumn(f"{side}_tile", own).withColumn(f"{other_side}_tile", F.explode(across))
-    return placed.drop(*_CROWD_COLUMNS)
+def pair_off(left: DataFrame, right: DataFrame, *tile: str) -> DataFrame:
+    """Every left and right row that share a bucket, which must not be crowded, or a tile of one."""
+    # Size estimates ignore that each text was exploded into many buckets, so a broadcast is ruled out.
+    return left.join(right.hint("merge"), [*BUCKET, *tile])
 
 
-def _pair_off(left: DataFrame, right: DataFrame, *tile: str) -> DataFrame:
-    # Size estimates ignore that each text was exploded into many buckets, so a broadcast is ruled out.
-    return left.join(right.hint("merge"), [*BUCKET, *tile]).drop(*tile)
+def _in_tiles(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+    own = F.pmod(F.xxhash64(f"{side}_text"), F.ceil(F.col(f"{side}_rows") / TILE))
+    across = F.sequence(F.lit(0), F.ceil(F.col(f"{other_side}_rows") / TILE) - 1)
+    placed = rows.withColumn(f"{side}_tile", own).withColumn(f"{other_side}_tile", F.explode(across))
+    return placed.drop("left_rows", "right_rows")
 
 
-def meet_in_buckets(left: DataFrame, right: DataFrame, divide: Divide, verify: Verify) -> DataFrame:
-    """The different rows that `verify` makes of the left and right rows that share `block` and `bucket`.
+def sift_buckets(left: DataFrame, right: DataFrame, divide: Divide, verify: Verify) -> Sifted:
+    """Pair off and `verify` the roomy buckets, and `divide` the crowded ones until they are roomy too.
 
-    The sides have a `left_text` and a `right_text`, and otherwise no column name in common. Left rows
-    say whether they are `divisible`. A crowded bucket of mostly divisible rows is not paired off but
-    handed to `divide`, which must move its rows into finer buckets so that every true pair still shares
-    one, and this repeats until the crowd is gone. Any other crowded bucket is joined in tiles that are
-    spread over the cluster. No row or pair is ever dropped.
+    `divide` must move rows into finer buckets so that every true pair still shares one. A pair may be
+    found more than once.
     """
-    found = []
+    found, left_over = [], []
     while True:
-        crowded = materialise(_crowded_buckets(left, right))
+        crowded = materialise(crowded_buckets(left, right))
         crowded_count, divided_count = crowded.agg(F.count("*"), F.count_if("divide")).first()
-        if crowded_count:
-            crowded = broadcast_if_small(crowded, crowded_count)
-            left, right = left.join(crowded, BUCKET, "left"), right.join(crowded, BUCKET, "left")
-            met = _pair_off(_tiled(left, "left", "right"), _tiled(right, "right", "left"), "left_tile", "right_tile")
-        else:
-            met = _pair_off(left, right)
+        crowded = broadcast_if_small(crowded, crowded_count)
+        roomy = (side.join(crowded, BUCKET, "left_anti") if crowded_count else side for side in (left, right))
+        pairs = verify(pair_off(*roomy))
+        if crowded_count > divided_count:
+            whole = crowded.where(~F.col("divide")).drop("divide")
+            left_over.append([side.join(whole, BUCKET) for side in (left, right)])
         if not divided_count:
-            return reduce(DataFrame.union, found, verify(met)).distinct()
-        found.append(materialise(verify(met)))
-        crowds = (side.where("divide").drop(*_CROWD_COLUMNS) for side in (left, right))
-        left, right = divide(*(stage_table(crowd, "crowd") for crowd in crowds))
+            crowds = tuple(reduce(DataFrame.unionByName, side) for side in zip(*left_over))
+            return Sifted(reduce(DataFrame.union, found, pairs), crowds or None)
+        found.append(materialise(pairs))
+        dividing = (side.join(crowded.where("divide"), BUCKET, "left_semi") for side in (left, right))
+        left, right = divide(*(stage_table(side, "crowd") for side in dividing))
+
+
+def meet_in_buckets(left: DataFrame, right: DataFrame, divide: Divide, verify: Verify) -> DataFrame:
+    """All different verified pairs. What `sift_buckets` leaves over is joined in tiles across the cluster."""
+    sifted = sift_buckets(left, right, divide, verify)
+    if not sifted.crowds:
+        return sifted.pairs.distinct()
+    left, right = sifted.crowds
+    tiled = pair_off(_in_tiles(left, "left", "right"), _in_tiles(right, "right", "left"), "left_tile", "right_tile")
+    return sifted.pairs.union(verify(tiled)).distinct()

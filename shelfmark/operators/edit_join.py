@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.blocking import meet_in_buckets
+from shelfmark.operators.blocking import Sides, meet_in_buckets
 
 
 def edit_distance(left: Column | str, right: Column | str, max_edits: int) -> Column:
@@ -29,7 +29,7 @@ def _cut(rest: str, length: Column, shift: Column, max_edits: int) -> tuple[dict
     return columns, (start >= 0) & (end <= F.length(rest))
 
 
-def _divide(left: DataFrame, right: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+def _divide(left: DataFrame, right: DataFrame, max_edits: int) -> Sides:
     segment, shift, surplus = F.col("segment"), F.col("shift"), F.col("surplus")
     segments = F.explode(F.lit(list(range(max_edits + 1))))
 

@@ -7,12 +7,13 @@ buckets of those words. A crowded bucket is divided by the next word that its te
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import with_columns_once
-from shelfmark.operators.blocking import meet_in_buckets
+from shelfmark.operators.blocking import Sides, Sifted, meet_in_buckets, sift_buckets
 from shelfmark.operators.joins import lookup
 
 # Bounds are loosened by this much, so that floating-point error cannot lose a pair at the threshold.
@@ -77,7 +78,11 @@ def word_vectors(texts: DataFrame, frequencies: DataFrame, measure: Measure) ->
 
 
 def _start(vectors: DataFrame, side: str, measure: Measure) -> DataFrame:
-    """Each text twice, before any word is shared: bucket 0 is for pairs whose left text is the lighter."""
+    """Each text twice, before any word is shared: bucket 0 is for pairs whose left text is the lighter.
+
+    A row knows the weight `needed` in its role, the weight still `possible` after the words that it has
+    passed over, and the place of the `next` word that could be shared.
+    """
     total = F.element_at("before", -1)
     is_lighter = F.col("bucket") == (0 if side == "left" else 1)
     share = F.when(is_lighter, measure.lighter_share).otherwise(measure.heavier_share) - _SLACK
@@ -117,7 +122,7 @@ def _advance(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _divide(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _divide(left: DataFrame, right: DataFrame) -> Sides:
     left = _advance(left, "left").withColumn("depth", F.col("depth") + 1)
     too_wide = _still_possible("left", F.col("left_next") + _MAX_BRANCHES) >= F.col("left_needed")
     divisible = (
@@ -140,22 +145,33 @@ def _shared_weight(measure: Measure) -> Column:
     return F.aggregate(shared, F.lit(0.0), add)
 
 
+def scored_pairs(met: DataFrame, measure: Measure) -> DataFrame:
+    """Of texts that met with their `words`, `before` and `total`, those that reach the threshold."""
+    score = measure.score(_shared_weight(measure), F.col("left_total"), F.col("right_total"))
+    similar = with_columns_once(met, {"score": score}).where(F.col("score") >= measure.threshold - _SLACK)
+    return similar.select("block", "left_text", "right_text", "score")
+
+
+def _verify(met: DataFrame, measure: Measure) -> DataFrame:
+    totals = F.col("left_total"), F.col("right_total")
+    at_best = measure.score(F.least("left_possible", "right_possible"), *totals)
+    in_their_roles = F.col("left_lighter") == (totals[0] <= totals[1])
+    return scored_pairs(met.where(in_their_roles & (at_best >= measure.threshold - _SLACK)), measure)
+
+
+def _first_buckets(left: DataFrame, right: DataFrame, measure: Measure) -> Sides:
+    return _divide(_start(left, "left", measure).withColumn("depth", F.lit(0)), _start(right, "right", measure))
+
+
 def overlap_join(left: DataFrame, right: DataFrame, measure: Measure) -> DataFrame:
     """All pairs within a block that reach the threshold: `block`, `left_text`, `right_text`, `score`.
 
     Each side has `block`, `text` and the columns of `word_vectors` from the same frequencies, and is read
     more than once. Pairs a hair below the threshold are included, for the caller to decide on.
     """
-    totals = F.col("left_total"), F.col("right_total")
-    floor = measure.threshold - _SLACK
+    return meet_in_buckets(*_first_buckets(left, right, measure), _divide, partial(_verify, measure=measure))
 
-    def verify(met: DataFrame) -> DataFrame:
-        hopeful = met.where(
-            (F.col("left_lighter") == (totals[0] <= totals[1]))
-            & (measure.score(F.least("left_possible", "right_possible"), *totals) >= floor)
-        )
-        scored = with_columns_once(hopeful, {"score": measure.score(_shared_weight(measure), *totals)})
-        return scored.where(F.col("score") >= floor).select("block", "left_text", "right_text", "score")
 
-    start = _start(left, "left", measure).withColumn("depth", F.lit(0)), _start(right, "right", measure)
-    return meet_in_buckets(*_divide(*start), _divide, verify)
+def sift_overlaps(left: DataFrame, right: DataFrame, measure: Measure) -> Sifted:
+    """`overlap_join` short of its last step: crowds of alike texts are handed back, not paired off."""
+    return sift_buckets(*_first_buckets(left, right, measure), _divide, partial(_verify, measure=measure))

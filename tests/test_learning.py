@@ -18,7 +18,7 @@ from shelfmark.operators.reviews import decided_pairs
 from shelfmark.queries import learning
 from shelfmark.queries import shared_sql as sql
 from shelfmark.queries.deposit import USABLE_ENTRIES
-from shelfmark.queries.matching import EXACT_TITLE_MATCHES_SQL, WORD_OVERLAP_MATCHES_SQL
+from shelfmark.queries.matching import EDIT_DISTANCE_PAIRS, EXACT_TITLE_MATCHES_SQL, WORD_OVERLAP_MATCHES_SQL
 from shelfmark.schema import YEAR_RANGE
 from shelfmark.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, rows_of, sql_rows
@@ -139,6 +139,13 @@ def test_a_learned_misreading_decides_between_corrections(spark):
     assert rows_of(proposed, "entry_id", "corrected_title", "misreadings") == [(3, written[4], ["'rn' for 'm'"])]
 
 
+def test_every_correction_is_a_nearby_title_of_a_fitting_record(spark, awkward):
+    rows = learning.transcription_corrections(spark, awkward).collect()
+    nearby = {(entry, record) for entry, _, record, edits in sql_rows(awkward, EDIT_DISTANCE_PAIRS) if edits}
+    assert len(rows) == len({row.entry_id for row in rows}) > 0
+    assert all((row.entry_id, row.record_id) in nearby and 0 < row.confidence < 1 for row in rows)
+
+
 def test_corrections_agree_with_verdicts_that_they_did_not_learn_from(spark, sample):
     reviews, entries, records = read_tables(spark, sample, "match_reviews", "register_entries", "library_records")
     seen = decided_pairs(reviews).where("entry_id % 2 = 0")

@@ -2,22 +2,33 @@
 
 import math
 import random
+from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
 from shelfmark.matching.assignment import assign_one_to_one
+from shelfmark.matching.fuzzy import TitleIndex
 from shelfmark.operators import blocking
 from shelfmark.operators.cleaning import clean_records
 from shelfmark.operators.edit_join import edit_distance_join
 from shelfmark.operators.entries import clean_entries
+from shelfmark.operators.outline_join import outline_join
 from shelfmark.operators.overlap_join import cosine, jaccard, overlap_join, word_frequencies, word_vectors
 from shelfmark.operators.prefix_join import word_prefix_join
-from shelfmark.queries.matching import EDIT_DISTANCE_PAIRS, one_to_one_matches
+from shelfmark.queries.matching import (
+    EDIT_DISTANCE_PAIRS,
+    one_to_one_matches,
+    weighted_title_search,
+    word_overlap_matches,
+)
+from shelfmark.queries.registry import statement_of
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.tables import read_tables
-from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.awkward import write_warehouse
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
 @pytest.fixture(params=["roomy", "crowded"])
@@ -83,6 +94,42 @@ def test_the_overlap_join_finds_every_similar_pair(spark, buckets, weighted):
     assert_same_rows(rows_of(joined), [pair for pair in scored if pair[3] >= measure.threshold])
 
 
+def family_of_titles(seed: int, size: int) -> list[str]:
+    """Made-up titles on two stock phrases, most of which match each other, with a few names in common."""
+    draw = random.Random(seed)
+    phrases = ["annual report of the {} society", "annual report of the {} harbour board", "{} tides"]
+    names = ["".join(letters) for letters in product("bcdfg", "aeiou", "lmpr")]
+    name_counts = draw.choices([0, 1, 1, 1, 2], k=size)
+    return [draw.choice(phrases).format(" ".join(draw.sample(names, count))) for count in name_counts]
+
+
+@pytest.mark.parametrize("query", [word_overlap_matches, weighted_title_search], ids=lambda query: query.__name__)
+def test_a_family_of_matching_titles_is_counted_and_ranked_exactly(spark, monkeypatch, tmp_path, query):
+    monkeypatch.setattr(blocking, "CROWD", 8)
+    entries = [
+        {"entry_id": number, "file_name": "a.csv", "register_year": str(1863 + number % 2), "book_title": title}
+        for number, title in enumerate(family_of_titles(0, 300))
+    ]
+    records = [
+        {"record_id": number, "library": "AB"[number % 2], "date": str(1862 + number % 3), "title": title}
+        for number, title in enumerate(family_of_titles(1, 400))
+    ]
+    # Among many other records even the stock words are rare, and so weigh enough to make titles match.
+    records += [{"record_id": -number, "library": "A", "title": "other"} for number in range(1, 60_000)]
+    warehouse = write_warehouse(tmp_path, {"register_entries": entries, "library_records": records})
+    with patch.object(TitleIndex, "with_outlines", autospec=True, side_effect=TitleIndex.with_outlines) as outlined:
+        assert_matches_sql(query(spark, warehouse), warehouse, statement_of(query))
+    outlined.assert_called_once()
+
+
+def test_a_family_of_matching_titles_is_not_paired_off(spark):
+    texts = spark.range(20_000).select(F.lit(0).alias("block"), F.format_string("a b c d e x%d", "id").alias("text"))
+    texts, measure = texts.withColumn("words", distinct_words("text")), jaccard(0.7)
+    vectors = materialise(word_vectors(texts, word_frequencies(texts, F.col("words")), measure))
+    pairs = outline_join(vectors, vectors, measure).pairs.groupBy("score", "outline_score").count()
+    assert_same_rows(rows_of(pairs), [(5 / 7, None, 1), (1.0, 5 / 7, 20_000)])
+
+
 def test_the_prefix_join_needs_whole_words_and_reads_long_texts_to_the_end(spark):
     long = " ".join(f"w{n}" for n in range(3_000))
     left = {(0, "a b c"), (0, "a b"), (0, "a b c d e"), (1, "a b c d"), (0, long)}
