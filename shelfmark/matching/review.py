@@ -78,10 +78,10 @@ def next_for_review(
         .groupBy("entry_id", "library", "record_id")
         .agg(F.bool_or(F.col("phrase") != _ANY_PUBLISHER).alias("publisher_agrees"))
         .join(rejected, PAIR, "left_anti")
-        .join(settled.distinct(), ["entry_id", "library"], "left_anti")
     )
+    undecided = lookup(candidates, settled.distinct(), ["entry_id", "library"], "left_anti")
     best_first = Window.partitionBy("entry_id", "library").orderBy(F.desc("publisher_agrees"), "record_id")
-    ranked = candidates.withColumn("queue_rank", F.row_number().over(best_first))
+    ranked = undecided.withColumn("queue_rank", F.row_number().over(best_first))
     return ranked.where(F.col("queue_rank") <= length).select(
         "entry_id", "library", "queue_rank", "record_id", "publisher_agrees"
     )
@@ -108,6 +108,7 @@ def outdated_verdicts(verdicts: DataFrame, records: DataFrame, changes: DataFram
         .groupBy("record_id", "at")
         .agg(F.max_by("state", "change_id").alias("state"))
     )
+    # Blocks of the timeline are clock hours.
     hour = F.struct(F.col("at").cast("date"), F.hour("at"))
     timeline = carry_forward(moments, ["record_id"], ["at"], F.col("state"), "earlier", hour)
     ends = (

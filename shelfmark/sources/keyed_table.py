@@ -106,5 +106,6 @@ class KeyedTable:
         return changes.unionByName(base.join(changes.select(*self._keys), self._keys, "left_anti"))
 
     def _commit(self, rows: DataFrame, version: int, marker: str) -> None:
-        rows.to(self._schema).write.partitionBy(*self._partition_by).parquet(self._path(version), "overwrite")
+        conformed = rows.select(*self._schema.names).to(self._schema)
+        conformed.write.partitionBy(*self._partition_by).parquet(self._path(version), "overwrite")
         self._files.write_text(f"{self._path(version)}/{marker}")
