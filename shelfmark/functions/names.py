@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import empty_as_null
+from shelfmark.functions.text import empty_as_null, extract_number
 from shelfmark.functions.titles import normalise_text
 
 # A heading ends in a full stop or an open life span, and the next one starts `Surname, Forename`.
@@ -37,8 +37,8 @@ def heading_parts(heading: Column | str) -> dict[str, Column]:
     return {
         "surname": tidy(F.substring_index(heading, ",", 1)),
         "forenames": tidy(F.regexp_extract(heading, _FORENAMES, 1)),
-        "birth_year": F.regexp_extract(heading, _BIRTH, 1).try_cast("int"),
-        "death_year": F.regexp_extract(heading, _DEATH, 1).try_cast("int"),
+        "birth_year": extract_number(heading, _BIRTH),
+        "death_year": extract_number(heading, _DEATH),
         "role": empty_as_null(F.regexp_extract(heading, _ROLE, 1)),
     }
 

@@ -24,6 +24,14 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def extract_number(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """The digits that a group of the pattern captures, as an integer; null if it captures nothing.
+
+    `try_cast` would do the same by throwing and catching an exception for every row without a match.
+    """
+    return empty_as_null(F.regexp_extract(text, pattern, group)).cast("int")
+
+
 def words(key: Column | str) -> Column:
     """The words of a single-spaced key, in order and with repeats. The empty key has none."""
     return F.array_remove(F.split(key, " "), "")

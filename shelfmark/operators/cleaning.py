@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import with_columns_once
+from shelfmark.functions.text import extract_number
 from shelfmark.functions.titles import clean_title
 from shelfmark.functions.years import MENTION_GROUPS, YEAR_MENTION, is_undated, year_range, year_summary
 from shelfmark.schema import YEAR_RANGE
@@ -35,10 +36,7 @@ def with_year_summary(records: DataFrame) -> DataFrame:
 def explode_year_mentions(records: DataFrame, key: str) -> DataFrame:
     """One row per year written in `date`, numbered from 0, in the column for its kind."""
     mentions = F.regexp_extract_all("date", F.lit(YEAR_MENTION), 0)
-    kinds = [
-        F.regexp_extract("mention", YEAR_MENTION, group).try_cast("int").alias(kind)
-        for kind, group in MENTION_GROUPS.items()
-    ]
+    kinds = [extract_number("mention", YEAR_MENTION, group).alias(kind) for kind, group in MENTION_GROUPS.items()]
     return records.select(key, F.posexplode(mentions).alias("match_no", "mention")).select(
         key, "match_no", *kinds
     )
@@ -49,7 +47,7 @@ def recover_years(records: DataFrame) -> DataFrame:
     undated = with_year_range(records).where(is_undated())
     recovered = undated.withColumns(year_range("publisher")).withColumn("basis", F.when(~is_undated(), "publisher"))
     for basis, (pattern, span) in PARTIAL_DATES.items():
-        start = F.regexp_extract("date", pattern, 1).try_cast("int") * span
+        start = extract_number("date", pattern) * span
         found = {"basis": F.when(start.isNotNull(), basis), "min_date": start, "max_date": start + span - 1}
         recovered = recovered.withColumns({name: F.coalesce(name, value) for name, value in found.items()})
     return recovered.select("record_id", "basis", *YEAR_RANGE).fillna({"basis": "none"})

@@ -20,7 +20,7 @@ def comparisons(request, spark):
         assert_matches_sql(STATED[name](spark, warehouse), warehouse, statement_of(STATED[name]))
 
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, name) for name in names}
 
 

@@ -1,6 +1,7 @@
 """The operators that keep hot keys and long chains tractable, and the shape of the main plans."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -116,3 +117,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert Path(scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")).parent.is_dir()
