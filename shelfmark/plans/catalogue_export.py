@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.config import ExportConfig
+from shelfmark.errors import ConfigError
 from shelfmark.functions.titles import clean_title
 from shelfmark.operators.cleaning import clean_records, explode_year_mentions, with_year_range, with_year_summary
 from shelfmark.operators.dump import parse_fields, with_fields, with_record_ids
@@ -22,6 +23,9 @@ from shelfmark.sources.text_files import base_name
 
 log = logging.getLogger(__name__)
 
+# Where a resumable or streaming export notes, in its output folder, the files that it has finished.
+PROGRESS = "_progress"
+
 EXPORT_SCHEMA = ", ".join(
     f"{name} {'date' if name in YEAR_RANGE else 'string'}"
     for name in ("id", *CLEANED_COLUMNS, "source_library", "register")
@@ -125,6 +129,8 @@ def export_catalogue(
     Raises `NoInputError` if the folder has no `*.txt` file, and `DuplicateIdError`, before any export
     is touched, if files with the same id prefix put one id into a register twice.
     """
+    if SharedFiles(spark).exists(f"{output_folder}/{PROGRESS}"):
+        raise ConfigError(f"{output_folder} belongs to a resumable export, whose list of files would go wrong")
     scanned = scan_dump(spark, input_folder)
     candidates = stage_candidates(scanned, config)
     if candidates.prefixes_clash:

@@ -44,7 +44,8 @@ def save_title_summaries(records: DataFrame, folder: str) -> None:
     titles = materialise(records.select("library", title_hash).distinct())
     block_count = (F.floor(F.count("title_hash") / TITLES_PER_BLOCK) + 1).alias("block_count")
     sizes = save_parquet(titles.groupBy("library").agg(block_count), f"{folder}/sizes")
-    blocks = titles.dropna().join(sizes, "library").groupBy("library", _block()).agg(F.bit_or(_bits()).alias("bits"))
+    sized = lookup(titles.dropna(), sizes, ["library"])
+    blocks = sized.groupBy("library", _block()).agg(F.bit_or(_bits()).alias("bits"))
     save_parquet(blocks, f"{folder}/blocks", ["library"])
 
 

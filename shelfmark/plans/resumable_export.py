@@ -13,7 +13,7 @@ from shelfmark.config import ExportConfig
 from shelfmark.errors import ConfigError
 from shelfmark.functions.ids import id_prefix
 from shelfmark.operators.exports import require_unique_ids
-from shelfmark.plans.catalogue_export import EXPORT_SCHEMA, Candidates, export_paths, stage_candidates
+from shelfmark.plans.catalogue_export import EXPORT_SCHEMA, PROGRESS, Candidates, export_paths, stage_candidates
 from shelfmark.sources.delimited import read_delimited, write_all_delimited
 from shelfmark.sources.dump_folder import list_dump_files, scan_dump_files
 from shelfmark.sources.filesystem import SharedFiles, literal_glob
@@ -46,7 +46,7 @@ class ExportLedger:
         self._config = config
         self._input_folder = input_folder
         self._output_folder = output_folder
-        self._progress = f"{output_folder}/_progress"
+        self._progress = f"{output_folder}/{PROGRESS}"
         self._settings = json.dumps(asdict(config) | {"tolerance": float(config.tolerance)}, sort_keys=True)
         self._prefixes: dict[str, str] = {}
         self.exports = export_paths(spark, input_folder, output_folder, config)
@@ -70,7 +70,7 @@ class ExportLedger:
             F.col("file_name").alias("owner"), id_prefix(F.col("file_name")).alias("prefix")
         )
         saved = (f"{self._progress}/{path}" for path in self._files.find(self._progress, "step-*/origins"))
-        origins = self._spark.read.schema(_ORIGINS).parquet(*map(literal_glob, saved))
+        origins = self._spark.read.schema(_ORIGINS).parquet(*map(literal_glob, saved)).distinct()
         row_no = F.substring_index("id", ":", -1).cast("bigint")
         exported = (
             self.read()

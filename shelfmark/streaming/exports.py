@@ -58,7 +58,8 @@ class RegisterIntake(TableStreamJob):
     """Exports each arriving register file to `<folder>/exports`, and keeps a log with one row per file.
 
     A file with missing headers goes to the `quarantine` table instead, and the stream carries on. It may be
-    sent again once it is mended; a file that has been exported is never exported again.
+    sent again once it is mended; a file that has been exported is never exported again. Exports are
+    named by stem, so no two files may differ in their extension alone.
     """
 
     schema = (
