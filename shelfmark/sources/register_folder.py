@@ -19,7 +19,7 @@ def _read_input(spark: SparkSession, files: SharedFiles, path: str) -> tuple[lis
     return read_text_folder(spark, folder or ".", pattern, wholetext=True)
 
 
-def read_register_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
+def read_register_files(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
     """`file_name` and whole `csv_text` of every file, empty ones included.
 
     An input is a file, a folder of `*.csv` files, or a folder followed by a glob pattern. Quoted line
@@ -27,6 +27,7 @@ def read_register_files(spark: SparkSession, inputs: Sequence[str]) -> DataFrame
     """
     if not inputs:
         raise NoInputError("no register file was given")
+    inputs = [inputs] if isinstance(inputs, str) else inputs
     files = SharedFiles(spark)
     single = {path for path in inputs if files.exists(path) and files.is_file(path)}
     parts = [_read_input(spark, files, path) for path in inputs if path not in single]

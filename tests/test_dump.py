@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import NoInputError
 from shelfmark.functions.ids import id_prefix
 from shelfmark.operators.dump import parse_fields
+from shelfmark.operators.xml_sections import parse_xml_lines
 from shelfmark.plans.quarantine import import_xml_sections, quarantine_faulty_lines
 from shelfmark.plans.union_store import store_union_catalogue
 from shelfmark.schema import FIELDS
@@ -104,6 +105,13 @@ def test_xml_lines_are_read_as_an_xml_parser_reads_them(spark, request, tmp_path
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "bad"))), malformed)
 
 
+def test_an_xml_line_cut_or_damaged_anywhere_is_judged_rightly(spark):
+    whole = '<record><title n="1"> A &amp; &#66;</title><x><y/></x><date><![CDATA[<1>]]></date><!--c--></record> '
+    texts = {whole[:at] + rest for at in range(8, len(whole)) for rest in ("", whole[at + 1 :], "&" + whole[at:])}
+    lines = spark.createDataFrame([("a.xml", text) for text in texts], "file_name string, line_text string")
+    assert_same_rows(rows_of(parse_xml_lines(lines)), [("a.xml", text, *_parsed_alone(text)) for text in texts])
+
+
 def test_faulty_lines_are_quarantined_unchanged(spark, awkward, tmp_path):
     lines = read_table(spark, awkward, "catalogue_lines")
     quarantine_faulty_lines(lines, str(tmp_path / "bad"))
