@@ -1,0 +1,70 @@
+"""Connected components of the links between near-duplicates."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmark.llm.arrays import columns, scramble
+from shelfmark.llm.staging import stage
+from shelfmark.operators.joins import lookup
+
+
+class Forest:
+    """Union-find over the numbers below `size`, for whole arrays of links. A tree's root is its smallest number."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+
+    def link(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Put `left[i]` and `right[i]` in one tree, for every i."""
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(higher := self.roots[self.roots], self.roots):
+                self.roots = higher
+
+
+def link_components(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
+    """`node` and `component` for the ends of the links `a`–`b` between different long numbers.
+
+    A component is named after one of its nodes. In each pass, tasks of about `task_links` links merge what their
+    own links connect, and every node takes the offered name that a random order puts first. The graph of those
+    names is smaller by a constant factor even for stars and chains, so passes grow with the logarithm of its size.
+    """
+    merges: list[DataFrame] = []
+    while True:
+        links = stage(links.where(F.col("a") != F.col("b")), "links")
+        tasks = max(1, math.ceil(links.count() / task_links))
+        merges.append(stage(_merged_names(links.repartition(tasks), seed=len(merges)), "merges"))
+        if tasks == 1:
+            break
+        renamed = _renamed(_renamed(links, "a", merges[-1]), "b", merges[-1])
+        links = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    components = merges.pop()
+    for earlier in reversed(merges):
+        components = stage(_renamed(earlier, "component", components), "components")
+    return components
+
+
+def _merged_names(links: DataFrame, seed: int) -> DataFrame:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        ends = np.concatenate(columns(pa.Table.from_batches(held), "a", "b"))
+        draws = scramble(scramble(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+        draws, first, places = np.unique(draws, return_index=True, return_inverse=True)
+        nodes, forest = ends[first], Forest(len(first))
+        forest.link(*np.split(places, 2))
+        yield pa.record_batch({"node": nodes, "component": nodes[forest.roots], "draw": draws[forest.roots]})
+
+    offers = links.mapInArrow(merge, "node long, component long, draw long")
+    return offers.groupBy("node").agg(F.min_by("component", "draw").alias("component"))
+
+
+def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    joined = lookup(df, names.toDF(column, "new_name"), [column], "left")
+    return joined.withColumn(column, F.coalesce("new_name", column)).select(*df.columns)
