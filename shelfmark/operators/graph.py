@@ -1,26 +1,65 @@
 """Following links to any depth, in a number of passes that grows with the logarithm of the depth."""
 
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup
 from shelfmark.sources.scratch import materialise, stage_table
 
+# The task-side functions travel with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How many edges one task holds in memory.
+TASK_EDGES = 1_000_000
+
+
+class Forest:
+    """Union-find over the numbers below `size`, for whole arrays of links. A tree's root is its smallest number."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+
+    def link(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Put `left[i]` and `right[i]` in one tree, for every i."""
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(higher := self.roots[self.roots], self.roots):
+                self.roots = higher
+
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one of itself and its neighbours that a random order puts first."""
+def _offer_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of one task's edges, the node with the smallest draw that those edges connect it to."""
+    if not (held := list(batches)):
+        return
+    edges = pa.Table.from_batches(held)
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    draws = np.empty(len(ends.dictionary), np.int64)
+    draws[ends.indices] = np.concatenate((edges["draw_a"], edges["draw_b"]))
+    by_draw, forest = np.argsort(draws), Forest(len(draws))
+    forest.link(*np.split(np.argsort(by_draw)[ends.indices], 2))
+    nodes, labels = ends.dictionary, by_draw[forest.roots]
+    yield pa.record_batch({"node": nodes.take(by_draw), "component": nodes.take(labels), "draw": draws[labels]})
 
-    def draw(node: str):
-        return F.xxhash64(F.lit(seed), node)
 
-    first = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("component"))
-    return offers.groupBy("node").agg(F.min_by("component", draw("component")).alias("component"))
+def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one that a random order puts first among those that any task connects it to."""
+    drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = drawn.mapInArrow(_offer_labels, f"node {node_type}, component {node_type}, draw bigint")
+    return offers.groupBy("node").agg(F.min_by("component", "draw").alias("component"))
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -28,21 +67,25 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component` for the ends `a` and `b` of the edges that join two different nodes.
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """The stored `node` and `component` for the ends `a` and `b` of the edges that join two different nodes.
 
-    A component is named after one of its nodes. Every pass merges nodes with a randomly chosen
-    neighbour, which shrinks stars and long chains alike by a constant factor, until no edge is left
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named after one of its nodes. In every pass, tasks of about `task_edges` edges merge
+    what their own edges connect, and each node takes the offered name that a random order puts first. That
+    shrinks stars and long chains alike by a constant factor (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). The pass whose edges fit one task leaves none.
     """
-    edges = materialise(_simplified(edges))
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialise(_choose_labels(edges, seed=len(merges))))
-        edges = stage_table(_simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])), "edges")
+    while True:
+        edges = stage_table(_simplified(edges), "edges")
+        tasks = max(1, math.ceil(edges.count() / task_edges))
+        merges.append(stage_table(_choose_labels(edges.repartition(tasks), seed=len(merges)), "merges"))
+        if tasks == 1:
+            break
+        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
     components = merges.pop()
     for earlier in reversed(merges):
-        components = _relabel(earlier, "component", components)
+        components = stage_table(_relabel(earlier, "component", components), "components")
     return components
 
 

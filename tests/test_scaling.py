@@ -84,12 +84,13 @@ def test_no_filter_repeats_the_title_cleaning(spark, sample):
     assert filters and not any("regexp" in line for line in filters)
 
 
-def test_components_span_long_chains_stars_and_rings(spark):
+@pytest.mark.parametrize("task_edges", [1_000_000, 400])
+def test_components_span_long_chains_stars_and_rings(spark, task_edges):
     nodes = random.Random(1).sample(range(10**6), 4_010)
     chain, star, ring = nodes[:1_000], nodes[1_000:4_000], nodes[4_000:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(ring, ring[1:] + ring[:1]), (-1, -1)]
-    found = {}
-    for node, component in connected_components(spark.createDataFrame(edges * 2, "a long, b long")).collect():
+    found, table = {}, spark.createDataFrame(edges * 2, "a long, b long")
+    for node, component in connected_components(table, task_edges).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, ring]))
 
