@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import ConfigError
 from shelfmark.llm.arrays import columns, equal_groups, list_array, matrix
-from shelfmark.llm.components import Forest, link_components
 from shelfmark.llm.sharding import Sharding
 from shelfmark.llm.staging import stage
 from shelfmark.llm.vectors import is_finite
+from shelfmark.operators.graph import Forest, connected_components
 from shelfmark.operators.joins import lookup
 
 # Near copies among the pivots would make the order of their neighbours' pivots a matter of noise. So pivots lie at
@@ -78,7 +78,7 @@ def embedding_groups(
     found = stage(_linked_in_lists(different, threshold, index), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = link_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     nodes = different.join(degrees, "node", "left").join(components, "node", "left").select(
         "digest",
         "first_id",

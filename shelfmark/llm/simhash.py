@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import ConfigError
 from shelfmark.llm.arrays import columns, equal_groups, ranges
-from shelfmark.llm.components import Forest, link_components
 from shelfmark.llm.rows import ROW_KEY, keyed_rows, utf8
 from shelfmark.llm.sharding import Sharding
 from shelfmark.llm.staging import sized, stage
+from shelfmark.operators.graph import Forest, connected_components
 from shelfmark.operators.joins import lookup
 
 BYTES = 8
@@ -143,5 +143,5 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int, block_
 
     rows = keyed_rows(docs).select("row.doc_id", *ROW_KEY, fingerprints(utf8("row.text")).alias("node"))
     rows = stage(rows, "fingerprints")
-    components = link_components(fingerprint_links(rows, max_distance, block_rows))
+    components = connected_components(fingerprint_links(rows, max_distance, block_rows))
     return lookup(rows, sized(components), ["node"], "left").withColumn("component", F.coalesce("component", "node"))
