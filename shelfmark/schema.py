@@ -47,3 +47,8 @@ def text_columns(*names: str) -> str:
 
 
 FIELDS_DDL = text_columns(*FIELDS)
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark needs it written, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from shelfmark.schema import quoted
 from shelfmark.sources.filesystem import literal_glob
 
 
@@ -14,7 +15,8 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType, partition
     stored = spark.read.schema(schema).parquet(literal_glob(folder))
     # Spark reads an empty partition value back as null.
     text_partitions = [name for name in partition_by if isinstance(schema[name].dataType, StringType)]
-    return stored.withColumns({name: F.coalesce(name, F.lit("")) for name in text_partitions}).select(*schema.names)
+    restored = stored.withColumns({name: F.coalesce(name, F.lit("")) for name in text_partitions})
+    return restored.select(*map(quoted, schema.names))
 
 
 def save_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
