@@ -5,11 +5,11 @@ density of characters per tag that links lower, and the sum of its children's de
 sum is content; the lowest density between it and the body is the threshold for looking into the page's other parts.
 
 Density alone cannot tell a long comment or cookie notice from an article, so what the page itself marks as furniture
-is taken out first. Formatting such as `<b>` is part of its block's text and does not count as a tag.
+is taken out first, and so are plain lists of links. Formatting such as `<b>` belongs to its block and is not a tag.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from shelfmark.llm.html_tree import HEADINGS, Node, parse_blocks
 from shelfmark.llm.rows import utf8
 
-# Inside the content, a block of this many links and hardly any other text is a menu without a mark.
+# A block of this many links and hardly any other text is a menu without a mark.
 MENU_LINKS = 3
 MENU_LINK_SHARE = 0.8
 
 # Blocks that are parts of a text, and so never the whole of it.
 _TEXT_PARTS = HEADINGS | {None, "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dd", "dt", "figure", "figcaption"}
+_OWN_TEXT = _TEXT_PARTS | {"article", "main"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -44,10 +45,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = _without_furniture(parse_blocks(html.removeprefix("\N{BYTE ORDER MARK}")))
-    _measure(nodes)
-    content, kept = set(_content_roots(nodes)), set()
+    _count(nodes)
+    nodes = _pruned(nodes, _is_menu)
+    _count(nodes)
     for node in nodes:
-        if (node in content or node.parent in kept) and not _is_menu(node):
+        node.density = composite_density(node, nodes[0])
+        if node.parent:
+            node.parent.density_sum += node.density
+    kept = set(_content_roots(nodes))
+    for node in nodes:
+        if node.parent in kept:
             kept.add(node)
     return " ".join(" ".join("".join(node.parts) for node in nodes if node in kept).split())
 
@@ -72,44 +79,59 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
             for holders in (holds_main, holds_title):
                 if node in holders:
                     holders.add(node.parent)
+
+    def is_furniture(node: Node) -> bool:
+        wrapper = node in holds_main or (node in holds_title and 2 * text[node] > text[nodes[0]])
+        return node.unseen or (node.furniture and not wrapper)
+
+    return _pruned(nodes, is_furniture)
+
+
+def _pruned(nodes: list[Node], unwanted: Callable[[Node], bool]) -> list[Node]:
     kept = {nodes[0]}
     for node in nodes[1:]:
-        wrapper = node in holds_main or (node in holds_title and 2 * text[node] > text[nodes[0]])
-        if node.parent in kept and not node.unseen and (wrapper or not node.furniture):
+        if node.parent in kept and not unwanted(node):
             kept.add(node)
     for node in kept:
         node.children = [child for child in node.children if child in kept]
     return [node for node in nodes if node in kept]
 
 
-def _measure(nodes: list[Node]) -> None:
-    for node in reversed(nodes[1:]):
-        node.parent.chars += node.chars
-        node.parent.link_chars += node.link_chars
-        node.parent.tags += node.tags + (node.tag is not None)
-        node.parent.link_tags += node.link_tags
-    for node in nodes:
-        node.density = composite_density(node, nodes[0])
-        if node.parent:
-            node.parent.density_sum += node.density
+def _count(nodes: list[Node]) -> None:
+    """Sum the characters, tags and links under every element."""
+    for node in reversed(nodes):
+        if node.tag:
+            node.chars = node.link_chars = 0
+            node.tags = node.link_tags = node.own_links
+            for child in node.children:
+                node.chars += child.chars
+                node.link_chars += child.link_chars
+                node.tags += child.tags + (child.tag is not None)
+                node.link_tags += child.link_tags
 
 
 def _content_roots(nodes: list[Node]) -> Iterator[Node]:
-    """Going down from the body through nodes that reach the threshold, the largest density sum under each."""
-    densest: dict[Node, Node] = {}
+    """The node with the largest density sum, and the same under each node that can be reached above the threshold."""
+    body, densest = nodes[0], {}
     for node in reversed(nodes):
         below = (densest[child] for child in node.children)
         densest[node] = max([*below, node], key=lambda candidate: candidate.density_sum)
-    whole = _whole_texts(nodes)
-    threshold, node = math.inf, densest[nodes[0]]
+    threshold, node = math.inf, densest[body]
     while node:
         threshold, node = min(threshold, node.density), node.parent
-    waiting = [nodes[0]]
+
+    main = _whole_texts(nodes)[densest[body]]
+    if main is body:
+        # The body also holds whatever is not content, so its containers must earn their place.
+        enough = min(threshold, max((child.density for child in body.children), default=0))
+        yield from (part for part in body.children if part.tag in _OWN_TEXT or part.density >= enough)
+    else:
+        yield main
+    waiting = list(body.children)
     while waiting:
         node = waiting.pop()
         if node.density >= threshold:
-            # Only the main find stands for the text around it. A stray paragraph elsewhere stands for itself.
-            yield whole[densest[node]] if node is nodes[0] else densest[node]
+            yield densest[node]
             waiting += node.children
 
 

@@ -52,7 +52,7 @@ class Node:
         self.children: list[Node] = []
         self.parts: list[str] = []
         self.furniture = self.unseen = False
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.tags = self.link_tags = self.own_links = 0
         self.density = self.density_sum = 0.0
         if parent:
             parent.children.append(self)
@@ -87,8 +87,7 @@ class _TreeBuilder(HTMLParser):
             node, resumed = Node(tag, node), None if tag in BLOCKS else self._leaf
             node.unseen, node.furniture, self._leaf = unseen, furniture, None
             self.nodes.append(node)
-        node.link_tags += tag == "a"
-        node.tags += tag == "a"
+        node.own_links += tag == "a"
         self._open.append((tag, node, resumed))
         self._open_tags[tag] += 1
 

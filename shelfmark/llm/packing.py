@@ -19,6 +19,7 @@ from shelfmark.llm.staging import stage
 from shelfmark.llm.tokenizing import ID_TYPE
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.ordering import number_rows
+from shelfmark.schema import quoted
 
 _PLACE_COLUMNS = ("place_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
@@ -117,7 +118,7 @@ def assemble_sequences(packed: DataFrame, max_length: int, pad_id: int = 0) -> D
 def _tie_breakers(pieces: DataFrame) -> list[str]:
     """The plain columns, which order different pieces that claim the same document and start."""
     plain = (name for name, kind in pieces.dtypes if kind in ("bigint", "int", "string", "binary"))
-    return ["row.`" + name.replace("`", "``") + "`" for name in plain]
+    return [f"row.{quoted(name)}" for name in plain]
 
 
 def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -128,7 +128,7 @@ def _with_site_priors(rows: DataFrame) -> DataFrame:
 
     total, good = paths.agg(F.sum("path_n"), F.sum("path_good")).first()
     global_rate = good / total if total else 0.5
-    everything = {"all_n": F.lit(total or 0), "all_good": F.lit(good or 0.0)}
+    everything = {"all_n": F.lit(total or 1), "all_good": F.lit(good or 0.0)}
     host_weight = prior_weight(hosts.withColumns(everything), ("host_n", "host_good"), ("all_n", "all_good"))
     path_weight = prior_weight(sites, ("path_n", "path_good"), ("host_n", "host_good"))
 

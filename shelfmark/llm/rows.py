@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.schema import quoted
+
 # A word is a run of anything but ASCII white space. `bytes.split()` cuts at the same characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,7 +19,7 @@ def keyed_rows(docs: DataFrame, *extra: Column) -> DataFrame:
     `variant` is a hash of the row. `doc` is its `doc_id`; a row without one gets a number near the largest long,
     so that such rows come last and are not one hot key. Only rows that are equal in every column share a key.
     """
-    others = ("`" + name.replace("`", "``") + "`" for name in docs.columns if name != "text")
+    others = (quoted(name) for name in docs.columns if name != "text")
     variant = F.xxhash64("text", F.to_json(F.struct(*others)))
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID) - F.shiftrightunsigned(variant, 16))
     return docs.select(F.struct("*").alias("row"), doc.alias("doc"), variant.alias("variant"), *extra)
