@@ -1,5 +1,7 @@
 """Small NumPy and Arrow helpers for the work inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -15,6 +17,12 @@ def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def weighed_slices(batch: pa.RecordBatch, weights: np.ndarray | pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices that weigh no more than `limit` and their first row together."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit, prepend=-1)).tolist()
+    return (batch.slice(start, end - start) for start, end in zip(cuts, [*cuts[1:], len(batch)]))
+
+
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelfmark.llm.arrays import columns, list_array, offsets, ranges, scramble
+from shelfmark.llm.arrays import columns, list_array, offsets, ranges, scramble, weighed_slices
 
 # Words are counted by hash in this many counters, so that the order of rarity has one size for any corpus.
 COUNTERS = 2**21
@@ -32,9 +32,7 @@ SLACK = 1e-6
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch of `line`s that are small enough for their words to stay in the processor's cache."""
     weights = pc.binary_length(batch["line"]).to_numpy() + _CHUNK_BYTES // _CHUNK_LINES
-    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // _CHUNK_BYTES)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-        yield batch.slice(start, end - start)
+    return weighed_slices(batch, weights, _CHUNK_BYTES)
 
 
 def hash_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfmark.llm.arrays import weighed_slices
 from shelfmark.llm.rows import utf8
 
 # Ids are stored as little-endian unsigned 32-bit numbers, one after the other.
@@ -18,8 +20,10 @@ _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
 _REMEMBERED_WORDS = 1_000_000
-_DOCS_AT_ONCE = 64
-_WORDS_AT_ONCE = 4096
+_BYTES_AT_ONCE = 2**22
+_WORDS_AT_ONCE = 256
+# Stands between new words that are encoded in one call, which is twice as fast as a call for each.
+_SEPARATOR = b" \x01 "
 
 
 def tokenize_pieces(
@@ -44,9 +48,9 @@ def tokenize_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = shared.value
         for batch in batches:
-            for first in range(0, len(batch), _DOCS_AT_ONCE):
-                doc_ids, texts = batch.slice(first, _DOCS_AT_ONCE).to_pydict().values()
-                encoded = _encode_by_word(encoder, texts, known) if by_word else _encode(encoder, texts)
+            for some in weighed_slices(batch, pc.binary_length(batch["text"]), _BYTES_AT_ONCE):
+                doc_ids, texts = some["doc_id"].to_pylist(), some["text"]
+                encoded = _encode_by_word(encoder, texts, known) if by_word else _encode(encoder, texts.to_pylist())
                 pieces = [piece for pair in zip(doc_ids, encoded) for piece in _cut(*pair, ending, max_length)]
                 yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
@@ -59,15 +63,28 @@ def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
     return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: list[bytes], known: dict[bytes, bytes]) -> list[bytes]:
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    worded = [text.split() for text in texts]
-    new = list(set().union(*worded).difference(known))
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Encode the words together, or one by one if the separator is not a single id that none of them has."""
+    separator, joined = _encode(tokenizer, [_SEPARATOR, _SEPARATOR.join(words)])
+    parts = joined.split(separator) if len(separator) == ID_TYPE.itemsize else []
+    aligned = len(parts) == len(words) and not any(len(part) % ID_TYPE.itemsize for part in parts)
+    return parts if aligned else _encode(tokenizer, words)
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[bytes, bytes]) -> list[bytes]:
+    # Frequent words are met early, so it is the later half that is forgotten.
+    for _ in range(len(known) // 2 if len(known) > _REMEMBERED_WORDS else 0):
+        known.popitem()
+    worded = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    coded = worded.flatten().view(pa.binary()).dictionary_encode()
+    different = coded.dictionary.to_numpy(zero_copy_only=False)
+    ids = pa.array(list(map(known.get, different)), pa.binary())
+    new, added = different[ids.is_null()].tolist(), []
     for first in range(0, len(new), _WORDS_AT_ONCE):
-        words = new[first : first + _WORDS_AT_ONCE]
-        known.update(zip(words, _encode(tokenizer, words)))
-    return [b"".join(map(known.__getitem__, words)) for words in worded]
+        added += _encode_words(tokenizer, new[first : first + _WORDS_AT_ONCE])
+    known.update(zip(new, added))
+    ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(added, pa.binary()))
+    return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids.take(coded.indices)), b"").to_pylist()
 
 
 def _cut(doc_id: int | None, body: bytes, ending: bytes, max_length: int) -> Iterator[tuple]:
