@@ -10,12 +10,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 12
+# With several blocks to a task, chance does not give any one task much more than its share.
+BLOCKS_PER_PARTITION = 4
 
 
-def sequence_block(position: str) -> Column:
-    """Blocks of 4,096 consecutive values of a line number, load number or other sequence."""
-    return F.shiftright(position, BLOCK_BITS)
+def _constant_array(numbers: Sequence[float], kind: str) -> Column:
+    """One literal for all the numbers. `lit` of a list would cross into the JVM once for each."""
+    return F.split(F.lit(" ".join(map(str, numbers))), " ").cast(f"array<{kind}>")
+
+
+def balanced_blocks(df: DataFrame, position: str) -> Column:
+    """Blocks of about equally many rows along a whole-number column, however dense or sparse its values are."""
+    blocks = BLOCKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _constant_array([number / blocks for number in range(1, blocks)], "double")
+    quantiles = df.agg(F.percentile_approx(position, shares, 2 * blocks)).first()[0] or [0]
+    cuts = _constant_array(sorted(set(quantiles)), "bigint")
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < F.col(position), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(blocks.bit_length()))]), F.lit(0), search)
 
 
 def number_rows(
@@ -28,10 +42,10 @@ def number_rows(
     """Add `name`, the row's 0-based position within its group.
 
     Group and order columns must not be null. `block` must never decrease along `order`; by default
-    the first order column is taken to be a sequence number.
+    it is `balanced_blocks` of the first order column.
     """
     keys = [*group, "_block"]
-    blocked = df.withColumn("_block", sequence_block(order[0]) if block is None else block)
+    blocked = df.withColumn("_block", balanced_blocks(df, order[0]) if block is None else block)
     running = Window.partitionBy(*group).orderBy("_block")
     offsets = blocked.groupBy(*keys).count().select(
         *keys, (F.sum("count").over(running) - F.col("count")).alias("_offset")
@@ -54,7 +68,7 @@ def carry_forward(
     `group`, `order` and `block` are as for `number_rows`.
     """
     keys = [*group, "_block"]
-    blocked = df.withColumns({"_block": sequence_block(order[0]) if block is None else block, "_value": value})
+    blocked = df.withColumns({"_block": balanced_blocks(df, order[0]) if block is None else block, "_value": value})
 
     def earlier_value(partition: Sequence[str], ordering: Sequence[str]) -> Column:
         before = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,9 +6,20 @@ from io import StringIO
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.sources.tables import SCHEMAS
 
+# Settings under which a few thousand rows behave like a table too large to broadcast or to leave skewed.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 64,
+}
+
 
 def run_sql(warehouse: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The statement's column names and rows."""
@@ -64,3 +75,11 @@ def final_plan(df: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         df.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage holds."""
+    # Using every column keeps Spark from pruning them, which would change the sizes that it plans by.
+    tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*df.columns)))
+    sizes = [size for _, size, _ in tasks.collect()]
+    return max(sizes) / sum(sizes)

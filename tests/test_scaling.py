@@ -12,23 +12,13 @@ from shelfmark.errors import ConfigError
 from shelfmark.operators.changes import winning_changes
 from shelfmark.operators.graph import connected_components, trace_to_roots
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.ordering import carry_forward, number_rows
+from shelfmark.operators.ordering import balanced_blocks, carry_forward, number_rows
 from shelfmark.queries.matching import exact_title_matches
 from shelfmark.queries.selection import assign_registers
 from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.scratch import scratch_folder, stage_table, temporary_scratch
 from shelfmark.sources.tables import read_table
-from tests.comparison import assert_same_rows, final_plan, rows_of
-
-# Settings under which a few thousand rows behave like a table too large to broadcast or to leave skewed.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 64,
-}
+from tests.comparison import AS_IF_LARGE, assert_same_rows, final_plan, largest_task_share, rows_of
 
 
 @pytest.fixture
@@ -38,11 +28,6 @@ def lopsided(spark):
     return spark.range(0, 60_000, 1, 8).select(key.alias("key"), (F.col("id") * 7 - 9_000).alias("position"))
 
 
-def largest_task_share(df) -> float:
-    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).agg(F.count(df.columns[-1])).collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_ordered_calculations_equal_a_plain_window(lopsided):
     rare = F.when(F.col("position") % 9_973 == 0, F.col("position"))
     plain = Window.partitionBy("key").orderBy("position")
@@ -55,9 +40,13 @@ def test_ordered_calculations_equal_a_plain_window(lopsided):
     assert_same_rows(rows_of(carry_forward(numbered, ["key"], ["position"], rare, "carried")), rows_of(expected))
 
 
-def test_a_hot_group_is_numbered_by_many_tasks(lopsided, settings):
+@pytest.mark.parametrize("position", ["position", "position * 1048576", "position * position * position"])
+def test_a_hot_group_is_numbered_by_many_tasks_however_sparse_its_ids(lopsided, settings, position):
+    rows = lopsided.withColumn("position", F.expr(position))
     with settings(AS_IF_LARGE):
-        assert largest_task_share(number_rows(lopsided, ["key"], ["position"], "place")) < 0.1
+        assert largest_task_share(number_rows(rows, ["key"], ["position"], "place")) < 0.1
+        sizes = [size for _, size in rows.groupBy(balanced_blocks(rows, "position")).count().collect()]
+    assert len(sizes) <= 256 and max(sizes) < 1_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
