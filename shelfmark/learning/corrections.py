@@ -9,10 +9,11 @@ is proposed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.evaluation import with_columns_once
 from shelfmark.functions.text import words
-from shelfmark.matching.fuzzy import ENTRY_TITLE, MAX_EDITS, RECORD_TITLE, TitleIndex, misread_title_pairs
+from shelfmark.matching.fuzzy import ENTRY_TITLE, MAX_EDITS, RECORD_TITLE, TitleIndex, misread_offers
 from shelfmark.operators.edit_join import edit_distance
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.operators.reviews import CONFIRMED
 from shelfmark.sources.scratch import materialise
 
@@ -28,23 +29,23 @@ def _common_length(a: Column, b: Column) -> Column:
     return F.least(F.array_position(F.array_append(agreeing, False), False) - 1, F.length(a), F.length(b)).cast("int")
 
 
-def _misreadings(pairs: DataFrame) -> DataFrame:
-    """One row per place where `left_text` departs from `right_text`, with the two differing stretches.
+def _cut_and_reverse(pair: Column) -> Column:
+    shared = _common_length(*(pair[name] for name in MISREADING))
+    return F.struct(*(F.reverse(F.substr(pair[name], shared + 1)).alias(name) for name in MISREADING))
 
-    Titles are compared word by word, or whole if a misreading has joined or split words.
+
+def _misreadings() -> Column:
+    """The at most `MAX_EDITS` places where `left_text` departs from `right_text`, as the two differing stretches.
+
+    Titles are compared word by word, or whole if a misreading has joined, split or shifted words.
     """
     ours, theirs = words("left_text"), words("right_text")
-    by_word = F.arrays_zip(ours, theirs).cast("array<struct<read_as: string, written: string>>")
+    zipped = F.arrays_zip(ours, theirs).cast("array<struct<read_as: string, written: string>>")
+    by_word = F.filter(zipped, lambda pair: pair["read_as"] != pair["written"])
     whole = F.array(F.struct(F.col("left_text").alias("read_as"), F.col("right_text").alias("written")))
-    pieces = F.when(F.size(ours) == F.size(theirs), by_word).otherwise(whole)
-    differing = pairs.select("*", F.inline(pieces)).where(F.col("read_as") != F.col("written"))
+    pieces = F.when((F.size(ours) == F.size(theirs)) & (F.size(by_word) <= MAX_EDITS), by_word).otherwise(whole)
     # Cutting the common start and reversing, twice over, cuts both ends.
-    for _ in range(2):
-        shared = _common_length(*map(F.col, MISREADING))
-        differing = differing.withColumn("shared", shared).withColumns(
-            {name: F.reverse(F.substr(name, F.col("shared") + 1)) for name in MISREADING}
-        )
-    return differing.drop("shared")
+    return F.transform(F.transform(pieces, _cut_and_reverse), _cut_and_reverse)
 
 
 def learn_misreadings(verdicts: DataFrame, entries: DataFrame, records: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def learn_misreadings(verdicts: DataFrame, entries: DataFrame, records: DataFram
     pairs = lookup(confirmed, entries.select("entry_id", F.col("clean_title").alias("left_text")), ["entry_id"])
     pairs = lookup(pairs, records.select("record_id", F.col("clean_title").alias("right_text")), ["record_id"])
     close = pairs.where(edit_distance("left_text", "right_text", MAX_EDITS) > 0).select("left_text", "right_text")
-    return _misreadings(close.distinct()).groupBy(*MISREADING).agg(F.count("*").alias("times_seen"))
+    return close.distinct().select(F.inline(_misreadings())).groupBy(*MISREADING).agg(F.count("*").alias("times_seen"))
 
 
 def propose_corrections(verdicts: DataFrame, entries: DataFrame, records: DataFrame) -> DataFrame:
@@ -67,28 +68,30 @@ def propose_corrections(verdicts: DataFrame, entries: DataFrame, records: DataFr
     index = TitleIndex.build(entries.join(verdicts.select("entry_id").distinct(), "entry_id", "left_anti"), records)
     catalogued = index.records.select(*RECORD_TITLE).distinct().toDF(*ENTRY_TITLE)
     unmatched = lookup(index.entries, catalogued, ENTRY_TITLE, "left_anti")
-    candidates = misread_title_pairs(TitleIndex(unmatched, index.records))
+    shelves = index.records.groupBy(*RECORD_TITLE).agg(F.min("record_id").alias("record_id"))
+    candidates = misread_offers(TitleIndex(unmatched, index.records), shelves)
 
+    # A pair stays one row while its misreadings are looked up, so it is weighed in the task that found it.
     learned = materialise(learn_misreadings(verdicts, entries, records))
-    total = learned.agg(F.zeroifnull(F.sum("times_seen")) + 1).first()[0]
-    seen = F.zeroifnull("times_seen")
-    explained = (
-        lookup(_misreadings(candidates), learned, MISREADING, "left")
-        .groupBy(*ENTRY_TITLE, "right_text")
-        .agg(
-            F.product((seen + _UNSEEN) / total).alias("likelihood"),
-            F.sort_array(F.collect_list(F.format_string("'%s' for '%s'", *MISREADING))).alias("misreadings"),
-            F.min(seen).alias("times_seen"),
-        )
-    )
-    shelves = index.records.groupBy(*RECORD_TITLE).agg(F.min("record_id").alias("record_id"))
-    corrected = F.col("right_text").alias("corrected_title")
-    best = F.max(F.struct("likelihood", corrected, "record_id", "misreadings", "times_seen"))
-    proposals = (
-        lookup(explained, shelves, RECORD_TITLE)
-        .groupBy(*ENTRY_TITLE)
-        .agg(best.alias("best"), (F.max("likelihood") / (F.sum("likelihood") + _UNSEEN / total)).alias("confidence"))
+    kinds, total = learned.agg(F.count("*"), F.zeroifnull(F.sum("times_seen")) + 1).first()
+    explained = with_columns_once(candidates, {"found": _misreadings()})
+    for place in range(MAX_EDITS):
+        asked = explained.withColumns({name: F.get("found", place)[name] for name in MISREADING})
+        counts = broadcast_if_small(learned.withColumnRenamed("times_seen", f"seen_{place}"), kinds)
+        explained = lookup(asked, counts, MISREADING, "left")
+    seen = F.slice(F.array(*(F.zeroifnull(f"seen_{place}") for place in range(MAX_EDITS))), 1, F.size("found"))
+    likelihood = F.aggregate(seen, F.lit(1.0), lambda product, times: product * (times + _UNSEEN) / total)
+    spelled = F.transform("found", lambda pair: F.format_string("'%s' for '%s'", pair["read_as"], pair["written"]))
+    proposal = F.struct(
+        "likelihood",
+        F.col("right_text").alias("corrected_title"),
+        "record_id",
+        F.sort_array(spelled).alias("misreadings"),
+        F.array_min(seen).alias("times_seen"),
     )
+    confidence = F.max("likelihood") / (F.sum("likelihood") + _UNSEEN / total)
+    weighed = explained.withColumn("likelihood", likelihood)
+    proposals = weighed.groupBy(*ENTRY_TITLE).agg(F.max(proposal).alias("best"), confidence.alias("confidence"))
     return lookup(index.entries, proposals, ENTRY_TITLE).select(
         "entry_id",
         F.col("left_text").alias("clean_title"),

@@ -1,10 +1,13 @@
 """Handing out catalogue records to register entries so that no copy counts twice.
 
-Entries take turns, nearest titles first and then by entry id, and each takes the free record with the
-smallest id. Turns only affect each other within a contest: one library's records in one family of
-nearly equal titles. Contests are played side by side, each on lists of turns and of records rather than
-on their pairs. Since the outcome depends on the order of turns, a contest too large for one task is
-played a bounded stretch at a time.
+Distances are settled one after the other. At each, the entries take turns by id, and each takes the free
+record with the smallest id. A wish is the entries of one title and year that ask one library; a shelf is
+that library's records of one title that fit the same years. Turns only affect each other within a contest:
+the wishes and shelves that are connected by records which several wishes could take.
+
+Where all wishes of a contest could take all its records, as with a title in one year, the n-th entry simply
+gets the n-th record, and Spark joins them by rank however many there are. Only the other contests depend
+on the order of turns. They are played in tasks, a bounded stretch of turns at a time.
 """
 
 import heapq
@@ -22,101 +25,126 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.functions.ids import content_digest
-from shelfmark.matching.fuzzy import ENTRY_TITLE, RECORD_TITLE, TitleIndex, misread_title_pairs
+from shelfmark.matching.fuzzy import ENTRY_TITLE, MAX_EDITS, TitleIndex, misread_offers
 from shelfmark.operators.graph import connected_components
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.ordering import number_rows, sequence_block
-from shelfmark.sources.scratch import materialise, stage_table
+from shelfmark.operators.ordering import balanced_blocks, number_rows
+from shelfmark.sources.scratch import stage_table
 
 # The task-side functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most turns of one contest, and records of one shelf, that a task is given at a time.
-STRETCH = 500_000
+STRETCH = 2_000_000
 
-# A shelf is the records of one title that fit one year; a wish is an entry title of one year.
-_CONTEST = ["family", "library"]
-_SHELF = [*_CONTEST, "shelf"]
-_WISH = [*_CONTEST, "wish", "distance"]
 _STOCK, _LINK, _TURN = range(3)
-_EVENT = [*_CONTEST, "kind", "distance", "id", "wish", "shelf"]
-_RESULT = pa.schema({"entry_id": pa.int64(), "library": pa.string(), "record_id": pa.int64(), "distance": pa.int32()})
-
-
-def _take_first_free(heads: list, shelves: dict, taken: set) -> int | None:
-    """Take the smallest free record from a heap of (last known first record, shelf)."""
-    while heads:
-        known_first, shelf = heads[0]
-        records = shelves[shelf]
-        while records and records[0] in taken:
-            records.popleft()
-        if not records:
-            heapq.heappop(heads)
-        elif records[0] != known_first:
-            heapq.heapreplace(heads, (records[0], shelf))
-        else:
-            taken.add(known_first)
-            return known_first
-    return None
+_EVENT = ["contest", "kind", "id", "library", "wish", "shelf"]
+_WON = pa.schema({"entry_id": pa.int64(), "library": pa.string(), "record_id": pa.int64(), "shelf": pa.binary()})
 
 
 def _play(events: Iterable[tuple]) -> Iterator[tuple]:
-    """One contest: its stock by record id, then its links, then its turns in order."""
-    shelves, choices, taken, served = defaultdict(deque), defaultdict(list), set(), set()
-    for _, library, kind, distance, number, wish, shelf in events:
+    """One contest: its stock by record id, then its links, then its turns in order.
+
+    A wish keeps its shelves in a heap, by the first record that it last saw on each.
+    """
+    shelves, choices = defaultdict(deque), defaultdict(list)
+    for _, kind, number, library, wish, shelf in events:
         if kind == _STOCK:
             shelves[shelf].append(number)
         elif kind == _LINK:
-            heapq.heappush(choices[wish, distance], (shelves[shelf][0], shelf))
-        elif number not in served:
-            record = _take_first_free(choices[wish, distance], shelves, taken)
-            if record is not None:
-                served.add(number)
-                yield number, library, record, distance
+            if shelves[shelf]:
+                heapq.heappush(choices[wish], (shelves[shelf][0], shelf))
+        else:
+            heads = choices[wish]
+            while heads:
+                last_seen, shelf = heads[0]
+                if not shelves[shelf]:
+                    heapq.heappop(heads)
+                elif shelves[shelf][0] != last_seen:
+                    heapq.heapreplace(heads, (shelves[shelf][0], shelf))
+                else:
+                    yield number, library, shelves[shelf].popleft(), shelf
+                    break
 
 
 def _play_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     events = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    results = chain.from_iterable(_play(contest) for _, contest in groupby(events, key=itemgetter(0, 1)))
+    results = chain.from_iterable(_play(contest) for _, contest in groupby(events, key=itemgetter(0)))
     while rows := list(islice(results, 10_000)):
-        yield pa.record_batch(list(zip(*rows)), schema=_RESULT)
+        yield pa.record_batch(list(zip(*rows)), schema=_WON)
 
 
-def _play_all(stock: DataFrame, links: DataFrame, turns: DataFrame) -> DataFrame:
+def _play_all(turns: DataFrame, stock: DataFrame, links: DataFrame) -> DataFrame:
     parts = (
         stock.withColumns({"kind": F.lit(_STOCK), "id": F.col("record_id")}),
         links.withColumn("kind", F.lit(_LINK)),
         turns.withColumns({"kind": F.lit(_TURN), "id": F.col("entry_id")}),
     )
     events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*_EVENT)
-    ordered = events.repartition(*_CONTEST).sortWithinPartitions(*_CONTEST, "kind", "distance", "id")
-    return ordered.mapInArrow(_play_sorted, from_arrow_schema(_RESULT))
-
-
-def _having(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup(df, other.select(*keys).distinct(), keys, "left_semi")
-
-
-def _exceeds(stock: DataFrame, turns: DataFrame, stretch: int) -> bool:
-    lists = stock.select(*_SHELF).unionByName(turns.select(*_CONTEST), allowMissingColumns=True)
-    return not lists.groupBy(*_SHELF).count().where(F.col("count") > stretch).isEmpty()
+    ordered = events.repartition("contest").sortWithinPartitions("contest", "kind", "id")
+    return ordered.mapInArrow(_play_sorted, from_arrow_schema(_WON))
+
+
+def _play_in_stretches(turns: DataFrame, stock: DataFrame, links: DataFrame, stretch: int) -> list[DataFrame]:
+    """Turns have their `place` in their contest and records on their shelf, so a stretch is a range of each."""
+    played: list[DataFrame] = []
+    for first in range(0, turns.agg(F.zeroifnull(F.max("place") + 1)).first()[0], stretch):
+        free = stock
+        if played:
+            played[-1] = stage_table(played[-1], "played")
+            taken = reduce(DataFrame.union, played).groupBy("shelf").count()
+            free = lookup(stock, taken, ["shelf"], "left").withColumn("place", F.col("place") - F.zeroifnull("count"))
+        due = turns.where(F.col("place").between(first, first + stretch - 1))
+        played.append(_play_all(due, free.where(F.col("place").between(0, stretch - 1)), links))
+    return played
+
+
+def _wishes_and_shelves(index: TitleIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each entry's turn in each `wish`, each record's one `shelf`, and the links between them by distance."""
+    fitting = index.records.groupBy("record_id", "library", "right_text")
+    shelved = fitting.agg(F.sort_array(F.collect_list("block")).alias("years"))
+    shelved = stage_table(shelved.withColumn("shelf", content_digest("library", "right_text", "years")), "stock")
+    shelves = shelved.select(F.explode("years").alias("block"), "right_text", "library", "shelf").distinct()
+    offers = misread_offers(index, shelves).withColumn("wish", content_digest(*ENTRY_TITLE, "library"))
+    links = stage_table(offers.drop("right_text"), "links")
+    turns = lookup(index.entries, links.select(*ENTRY_TITLE, "library", "wish").distinct(), ENTRY_TITLE)
+    return turns.drop(*ENTRY_TITLE), shelved.select("record_id", "shelf"), links.select("wish", "shelf", "distance")
+
+
+def _contests(links: DataFrame) -> DataFrame:
+    """For each linked wish or shelf, as `node`: its `contest`, and whether its outcome is `contested`."""
+    members = connected_components(links.toDF("a", "b")).toDF("node", "contest")
+    is_incomplete = F.count("*") < F.count_distinct("node") * F.count_distinct("shelf")
+    shapes = lookup(links.toDF("node", "shelf"), members, ["node"]).groupBy("contest")
+    return stage_table(lookup(members, shapes.agg(is_incomplete.alias("contested")), ["contest"]), "contests")
+
+
+def _ranked(turns: DataFrame, stock: DataFrame, contests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their `place` by id in their contest; for the records of a contested one, on their shelf."""
+    records = stock.select("shelf", "record_id", F.lit(None), F.lit(False))
+    both = turns.select("wish", "entry_id", "library", F.lit(True)).union(records)
+    both = both.toDF("node", "id", "library", "is_turn")
+    queue = F.when(F.col("contested") & ~F.col("is_turn"), F.col("node")).otherwise(F.col("contest"))
+    queued = lookup(both, contests, ["node"]).withColumn("queue", queue)
+    ranks = number_rows(queued, ["queue", "is_turn"], ["id"], "place", balanced_blocks(both, "id"))
+    ranks = stage_table(ranks.drop("queue"), "ranks")
+    return (
+        ranks.where("is_turn").withColumnsRenamed({"node": "wish", "id": "entry_id"}),
+        ranks.where("NOT is_turn").withColumnsRenamed({"node": "shelf", "id": "record_id"}).drop("library"),
+    )
 
 
-def _contests(index: TitleIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The records on each shelf, the shelves that each wish may take from, and every entry's turns."""
-    pairs = materialise(misread_title_pairs(index))
-    # Titles are linked by their hashes: a collision merely plays two contests as one.
-    entry_node, record_node = F.xxhash64("left_text"), F.xxhash64("right_text")
-    families = connected_components(pairs.select(entry_node.alias("a"), record_node.alias("b")))
-    wish, shelf = content_digest(*ENTRY_TITLE).alias("wish"), content_digest(*RECORD_TITLE).alias("shelf")
-    related = lookup(pairs.withColumn("node", record_node), families, ["node"], "left").select(
-        F.coalesce("component", "node").alias("family"), wish, shelf, "distance"
-    )
-    records = index.records.select(shelf, "library", "record_id")
-    links = materialise(lookup(related, records.select("shelf", "library").distinct(), ["shelf"]))
-    stock = lookup(records, links.select(*_SHELF).distinct(), ["shelf", "library"])
-    turns = lookup(index.entries.select(wish, "entry_id"), links.select(*_WISH).distinct(), ["wish"])
-    return materialise(stock), links, materialise(turns)
+def _settle(turns: DataFrame, stock: DataFrame, links: DataFrame, stretch: int) -> DataFrame:
+    """Who gets what at one distance, given the links at that distance."""
+    for side, key in ((turns, "wish"), (stock, "shelf")):
+        links = lookup(links, side.select(key).distinct(), [key], "left_semi")
+    links = stage_table(links.select("wish", "shelf"), "open_links")
+    contests = _contests(links)
+    turns, stock = _ranked(turns, stock, contests)
+    by_rank = turns.where("NOT contested").join(stock.where("NOT contested"), ["contest", "place"])
+    rivalries = lookup(links, contests.where("contested").withColumnRenamed("node", "wish"), ["wish"])
+    played = _play_in_stretches(turns.where("contested"), stock.where("contested"), rivalries, stretch)
+    return reduce(DataFrame.union, played, by_rank.select(*_WON.names)).drop("shelf")
 
 
 def assign_one_to_one(entries: DataFrame, records: DataFrame, stretch: int = STRETCH) -> DataFrame:
@@ -124,21 +152,13 @@ def assign_one_to_one(entries: DataFrame, records: DataFrame, stretch: int = STR
 
     The result is that of accepting edit-distance candidates greedily by distance, entry id and record id.
     """
-    stock, links, turns = _contests(TitleIndex.build(entries, records))
-    played = []
-    while _exceeds(stock, turns, stretch):
-        order = F.struct("distance", sequence_block("entry_id"))
-        queue = materialise(number_rows(turns, _CONTEST, ["distance", "entry_id"], "place", order))
-        is_due = F.col("place") < stretch
-        due_links = _having(links, queue.where(is_due), _WISH)
-        # So many turns cannot reach further into any shelf than this.
-        in_reach = number_rows(_having(stock, due_links, _SHELF), _SHELF, ["record_id"], "place").where(is_due)
-        won = materialise(_play_all(in_reach, due_links, queue.where(is_due)))
-        played.append(won)
-
-        free = stock.join(won, "record_id", "left_anti")
-        waiting = queue.where(~is_due).drop("place").join(won, ["entry_id", "library"], "left_anti")
-        links = stage_table(_having(_having(links, free, _SHELF), waiting, _WISH), "links")
-        stock = stage_table(_having(free, links, _SHELF), "stock")
-        turns = stage_table(_having(waiting, links, _WISH), "turns")
-    return reduce(DataFrame.union, played, _play_all(stock, links, turns))
+    turns, stock, links = _wishes_and_shelves(TitleIndex.build(entries, records))
+    settled: list[DataFrame] = []
+    for distance in range(MAX_EDITS + 1):
+        if settled:
+            turns = turns.join(settled[-1], ["entry_id", "library"], "left_anti")
+            stock = stage_table(stock.join(settled[-1], "record_id", "left_anti"), "stock")
+        turns = stage_table(turns, "turns")
+        won = _settle(turns, stock, links.where(F.col("distance") == distance), stretch)
+        settled.append(stage_table(won.withColumn("distance", F.lit(distance)), "won"))
+    return reduce(DataFrame.union, settled)

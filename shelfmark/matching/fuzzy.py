@@ -86,24 +86,26 @@ class TitleIndex:
         sides = map(also_outlined, (self.entries, self.records), outlines, (ENTRY_TITLE, RECORD_TITLE))
         return TitleIndex(*sides, outlined=True)
 
-    def best_per_library(
-        self, pairs: DataFrame, cost: Column, measure: Column, name: str, counted: Column | None = None
-    ) -> DataFrame:
-        """Per entry and library: how many records the title pairs offer, and the one of least `cost`.
-
-        Ties go to the smallest record id. The winner's `measure` is returned as `name`. Pairs that are not
-        `counted` still compete for the best.
-        """
-        shelves = self.records.groupBy(*RECORD_TITLE, "library").agg(
+    @property
+    def shelves(self) -> DataFrame:
+        """Per record title and library, the number of `copies` and the `best_record_id`, which is the smallest."""
+        return self.records.groupBy(*RECORD_TITLE, "library").agg(
             F.count("*").alias("copies"), F.min("record_id").alias("best_record_id")
         )
+
+    def best_per_library(self, offers: DataFrame, cost: Column, measure: Column, name: str) -> DataFrame:
+        """Per entry and library: how many records are offered, and the one of least `cost`.
+
+        `offers` are title pairs beside their `shelves`. Ties go to the smallest record id. The winner's
+        `measure` is returned as `name`.
+        """
         offer = {
-            "candidate_count": F.col("copies") if counted is None else F.when(counted, F.col("copies")),
+            "candidate_count": F.col("copies"),
             "best": F.struct(cost.alias("cost"), "best_record_id", measure.alias(name)),
         }
         merged = F.sum("candidate_count").alias("candidate_count"), F.min("best").alias("best")
-        offers = lookup(pairs, shelves, RECORD_TITLE).withColumns(offer)
-        found = lookup(self.entries, offers.groupBy(*ENTRY_TITLE, "library").agg(*merged), ENTRY_TITLE)
+        by_title = offers.withColumns(offer).groupBy(*ENTRY_TITLE, "library").agg(*merged)
+        found = lookup(self.entries, by_title, ENTRY_TITLE)
         if self.outlined:
             found = found.groupBy("entry_id", "library").agg(*merged)
         return found.select("entry_id", "library", "candidate_count", "best.best_record_id", f"best.{name}")
@@ -136,32 +138,60 @@ def _overlapping(index: TitleIndex, frequencies: DataFrame, measure: Measure) ->
     return index.with_outlines(joined.outlines) if joined.outlines else index, joined.pairs
 
 
-def misread_title_pairs(index: TitleIndex) -> DataFrame:
-    """The entry and record titles of one year that are long enough and at most `MAX_EDITS` apart."""
-    return edit_distance_join(*_sides(index.titles.where(F.length("text") >= EDIT_MIN_LENGTH)), MAX_EDITS)
+def misread_offers(index: TitleIndex, shelves: DataFrame) -> DataFrame:
+    """Each entry title beside the `shelves` of its year whose title is long enough and at most `MAX_EDITS` away.
+
+    `shelves` are a few rows of facts for each record title. They travel with the title through the join.
+    """
+    facts = F.collect_list(F.struct(*shelves.drop(*RECORD_TITLE).columns)).alias("facts")
+    offered = shelves.groupBy("block", F.col("right_text").alias("text")).agg(facts, F.lit(False).alias("is_entry"))
+    asked = index.entries.select("block", F.col("left_text").alias("text"), F.lit(True).alias("is_entry")).distinct()
+    both = offered.unionByName(asked, allowMissingColumns=True)
+    left, right = _sides(both.where(F.length("text") >= EDIT_MIN_LENGTH))
+    return edit_distance_join(left.drop("facts"), right, MAX_EDITS).select("*", F.inline("facts")).drop("facts")
+
+
+def shortened_title_pairs(index: TitleIndex) -> DataFrame:
+    """The entry and record titles of one year of which either is the other plus whole words."""
+    return word_prefix_join(*_sides(index.titles), SHORT_TITLE_MIN_WORDS)
+
+
+def overlapping_title_pairs(index: TitleIndex) -> tuple[TitleIndex, DataFrame]:
+    """The pairs of titles or outlines that reach `MIN_WORD_OVERLAP`, and the index in which to look them up.
+
+    A pair of titles is not `counted` if a pair of outlines stands for it as well.
+    """
+    frequencies = word_frequencies(index.records, distinct_words("right_text"))
+    index, pairs = _overlapping(index, frequencies, jaccard(MIN_WORD_OVERLAP))
+    counted = F.zeroifnull("outline_score") < MIN_WORD_OVERLAP
+    return index, pairs.where(F.col("score") >= MIN_WORD_OVERLAP).withColumn("counted", counted)
 
 
 def match_short_titles(entries: DataFrame, records: DataFrame) -> DataFrame:
     """Candidates where one title is the beginning of the other. The best differs by the fewest words."""
     index = TitleIndex.build(entries, records)
-    pairs = word_prefix_join(*_sides(index.titles), SHORT_TITLE_MIN_WORDS)
+    offers = lookup(shortened_title_pairs(index), index.shelves, RECORD_TITLE)
     extra_words = F.size(words("right_text")) - F.size(words("left_text"))
-    return index.best_per_library(pairs, F.abs(extra_words), extra_words, "extra_words")
+    return index.best_per_library(offers, F.abs(extra_words), extra_words, "extra_words")
 
 
 def match_by_word_overlap(entries: DataFrame, records: DataFrame) -> DataFrame:
     """Candidates whose `word_overlap` reaches `MIN_WORD_OVERLAP`. The best is the most similar."""
-    index = TitleIndex.build(entries, records)
-    frequencies = word_frequencies(index.records, distinct_words("right_text"))
-    index, pairs = _overlapping(index, frequencies, jaccard(MIN_WORD_OVERLAP))
-    score, uncovered = F.col("score"), F.zeroifnull("outline_score") < MIN_WORD_OVERLAP
-    return index.best_per_library(pairs.where(score >= MIN_WORD_OVERLAP), -score, score, "similarity", uncovered)
+    index, pairs = overlapping_title_pairs(TitleIndex.build(entries, records))
+    offers = lookup(pairs, index.shelves, RECORD_TITLE).withColumn("copies", F.when(F.col("counted"), F.col("copies")))
+    return index.best_per_library(offers, -F.col("score"), F.col("score"), "similarity")
 
 
 def match_by_edit_distance(entries: DataFrame, records: DataFrame) -> DataFrame:
-    """Candidates among the `misread_title_pairs`. The best is the nearest."""
+    """Candidates among the `misread_offers`. The best is the nearest."""
     index = TitleIndex.build(entries, records)
-    return index.best_per_library(misread_title_pairs(index), F.col("distance"), F.col("distance"), "distance")
+    # A hash aggregate folds the pairs as they are found. Choosing the best directly would sort them first.
+    offers = (
+        misread_offers(index, index.shelves)
+        .groupBy(*ENTRY_TITLE, "library", "distance")
+        .agg(F.sum("copies").alias("copies"), F.min("best_record_id").alias("best_record_id"))
+    )
+    return index.best_per_library(offers, F.col("distance"), F.col("distance"), "distance")
 
 
 def search_weighted(entries: DataFrame, records: DataFrame, results: int = SEARCH_RESULTS) -> DataFrame:

@@ -52,7 +52,8 @@ def pair_off(left: DataFrame, right: DataFrame, *tile: str) -> DataFrame:
     return left.join(right.hint("merge"), [*BUCKET, *tile])
 
 
-def _in_tiles(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+def in_tiles(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Copy one side's rows, which know their bucket's `left_rows` and `right_rows`, into the tiles that need them."""
     own = F.pmod(F.xxhash64(f"{side}_text"), F.ceil(F.col(f"{side}_rows") / TILE))
     across = F.sequence(F.lit(0), F.ceil(F.col(f"{other_side}_rows") / TILE) - 1)
     placed = rows.withColumn(f"{side}_tile", own).withColumn(f"{other_side}_tile", F.explode(across))
@@ -89,5 +90,5 @@ def meet_in_buckets(left: DataFrame, right: DataFrame, divide: Divide, verify: V
     if not sifted.crowds:
         return sifted.pairs.distinct()
     left, right = sifted.crowds
-    tiled = pair_off(_in_tiles(left, "left", "right"), _in_tiles(right, "right", "left"), "left_tile", "right_tile")
+    tiled = pair_off(in_tiles(left, "left", "right"), in_tiles(right, "right", "left"), "left_tile", "right_tile")
     return sifted.pairs.union(verify(tiled)).distinct()

@@ -4,14 +4,23 @@ If two texts are at most k edits apart and one is cut into k + 1 segments, some
 in the other, close to its own position (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts therefore meet
 only in the buckets of their segments. What remains of both without that segment is again at most k edits
 apart, so a stock phrase that fills a bucket is dealt with by cutting the remainders in the same way.
+
+A bucket is divided only if that halves its pairs. Otherwise its texts really are alike, and it is paired off
+in tiles. Two texts may share several buckets, but they are a candidate in the first of them only.
 """
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.blocking import Sides, meet_in_buckets
+from shelfmark.functions.evaluation import with_columns_once
+from shelfmark.operators import blocking
+from shelfmark.operators.blocking import BUCKET, Sides, in_tiles, pair_off
+from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.sources.scratch import materialise, stage_table
+
+_SIZES = ["left_rows", "right_rows"]
 
 
 def edit_distance(left: Column | str, right: Column | str, max_edits: int) -> Column:
@@ -43,25 +52,70 @@ def _divide(left: DataFrame, right: DataFrame, max_edits: int) -> Sides:
         .withColumn("shift", F.explode(F.sequence(-segment, segment)))
         .where((F.abs(surplus - shift) <= max_edits - segment) & fits)
         .withColumns(probed)
-        .withColumn("divisible", F.length("left_rest") - surplus > max_edits)
         .drop("segment", "shift")
     )
     return left, right
 
 
+def _bucket_sizes(left: DataFrame, right: DataFrame, *more: str) -> DataFrame:
+    keys = [*BUCKET, *more]
+    members = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
+    sizes = F.count_if("on_left").alias("left_rows"), F.count_if(~F.col("on_left")).alias("right_rows")
+    return members.groupBy(*keys).agg(*sizes)
+
+
+def _final_buckets(left: DataFrame, right: DataFrame, max_edits: int) -> Sides:
+    """Each side's rows in the buckets that are not divided further, with the sizes of those that need tiles."""
+    final, pairs = [], F.col("left_rows") * F.col("right_rows").cast("double")
+    while True:
+        sides = _divide(left, right, max_edits)
+        crowded = materialise(_bucket_sizes(*sides).where(F.least(*_SIZES) > blocking.TILE))
+        if not (crowded_count := crowded.count()):
+            final.append([side.withColumns(dict.fromkeys(_SIZES, F.lit(1))) for side in sides])
+            break
+        listed = broadcast_if_small(crowded, crowded_count)
+        crowds = (side.join(listed, BUCKET, "left_semi").withColumn("parent", F.col("bucket")) for side in sides)
+        divided = _bucket_sizes(*_divide(*crowds, max_edits), "parent").groupBy("block", "parent").agg(F.sum(pairs))
+        compared = crowded.join(divided.toDF(*BUCKET, "pairs_left"), BUCKET, "left")
+        choices = materialise(compared.select(*crowded.columns, (2 * F.zeroifnull("pairs_left") < pairs).alias("pays")))
+        placed = [side.join(broadcast_if_small(choices, crowded_count), BUCKET, "left") for side in sides]
+        final.append([side.where("pays IS NOT TRUE").drop("pays").fillna(1, _SIZES) for side in placed])
+        if choices.where("pays").isEmpty():
+            break
+        left, right = (stage_table(side.where("pays").drop("pays", *_SIZES), "crowd") for side in placed)
+    return tuple(reduce(DataFrame.unionByName, side) for side in zip(*final))
+
+
+def _with_earlier_buckets(rows: DataFrame, side: str, *text: str) -> DataFrame:
+    """One row per text and bucket, beside the text's smaller buckets."""
+    buckets = F.sort_array(F.collect_set(F.struct("bucket", *_SIZES))).alias("buckets")
+    listed = rows.groupBy("block", *text).agg(buckets).select("*", F.posexplode("buckets").alias("place", "one"))
+    earlier = F.slice("buckets.bucket", 1, F.col("place")).alias(f"{side}_earlier")
+    return listed.select("block", f"{side}_row.*", "one.*", earlier)
+
+
+def edit_candidates(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs that `edit_distance_join` verifies, each exactly once."""
+
+    def start(texts: DataFrame, side: str) -> DataFrame:
+        row = F.struct(F.col("text").alias(f"{side}_text"), *texts.drop("block", "text").columns)
+        bucket = F.lit(0).cast("bigint").alias("bucket")
+        return texts.select("block", bucket, row.alias(f"{side}_row"), F.col("text").alias(f"{side}_rest"))
+
+    probes = start(left, "left").withColumn("surplus", F.explode(F.lit(list(range(-max_edits, max_edits + 1)))))
+    probes = probes.where(F.length("left_rest") >= F.col("surplus"))
+    left, right = _final_buckets(probes, start(right, "right"), max_edits)
+    left = in_tiles(_with_earlier_buckets(left, "left", "left_row", "surplus"), "left", "right")
+    right = in_tiles(_with_earlier_buckets(right, "right", "right_row"), "right", "left")
+    met = pair_off(left, right, "left_tile", "right_tile").where(~F.arrays_overlap("left_earlier", "right_earlier"))
+    return met.drop("bucket", "left_tile", "right_tile", "left_earlier", "right_earlier")
+
+
 def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
     """All pairs within a block at most `max_edits` apart: `block`, `left_text`, `right_text`, `distance`.
 
-    Each side has different rows of `block` and `text`, and is read more than once.
+    Each side has different rows of `block` and `text`, and is read more than once. Its other columns come
+    along, so a caller can sum up the pairs in the task that finds them, and none needs to be shuffled.
     """
-    start = F.lit(0).cast("bigint").alias("bucket")
-    surpluses = F.explode(F.lit(list(range(-max_edits, max_edits + 1)))).alias("surplus")
-    probes = left.select("block", start, F.col("text").alias("left_text"), F.col("text").alias("left_rest"), surpluses)
-    index = right.select("block", start, F.col("text").alias("right_text"), F.col("text").alias("right_rest"))
-    divide = partial(_divide, max_edits=max_edits)
-
-    def verify(met: DataFrame) -> DataFrame:
-        distance = edit_distance("left_text", "right_text", max_edits).alias("distance")
-        return met.select("block", "left_text", "right_text", distance).where(F.col("distance") >= 0)
-
-    return meet_in_buckets(*divide(probes.where(F.length("left_text") >= F.col("surplus")), index), divide, verify)
+    distance = {"distance": edit_distance("left_text", "right_text", max_edits)}
+    return with_columns_once(edit_candidates(left, right, max_edits), distance).where(F.col("distance") >= 0)

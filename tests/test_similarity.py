@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
+from shelfmark.matching import assignment
 from shelfmark.matching.assignment import assign_one_to_one
 from shelfmark.matching.fuzzy import TitleIndex
 from shelfmark.operators import blocking
 from shelfmark.operators.cleaning import clean_records
-from shelfmark.operators.edit_join import edit_distance_join
+from shelfmark.operators.edit_join import edit_candidates, edit_distance_join
 from shelfmark.operators.entries import clean_entries
 from shelfmark.operators.outline_join import outline_join
 from shelfmark.operators.overlap_join import cosine, jaccard, overlap_join, word_frequencies, word_vectors
@@ -69,6 +70,25 @@ def test_the_edit_join_finds_every_near_pair(spark, buckets, max_edits):
     assert_same_rows(rows_of(joined), [pair for pair in measured if pair[3] <= max_edits])
 
 
+def misreadings_of(title: str, count: int) -> list[str]:
+    """Made-up spellings that differ from the title in one letter."""
+    spellings = {title[:at] + letter + title[at + 1 :] for at in range(len(title)) for letter in "bcfgjkmqvwxz"}
+    return random.Random(0).sample(sorted(spellings), count)
+
+
+def test_each_pair_of_a_crowd_of_spellings_is_verified_once(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "TILE", 50)
+    texts = as_table(spark, {(0, text) for text in misreadings_of("the annual report on leith and its tides", 400)})
+    pairs = edit_candidates(texts, texts, 2).groupBy("left_text", "right_text").agg(F.count("*").alias("times"))
+    assert rows_of(pairs.groupBy("times").count()) == [(1, 160_000)]
+
+
+def test_a_stock_phrase_is_divided_rather_than_paired_off(spark):
+    endings = F.translate(F.left(F.sha1(F.col("id").cast("string")), F.lit(20)), "0123456789", "ghijklmnop")
+    titles = spark.range(3_000).select(F.lit(0), F.concat(F.lit("annual report of "), endings)).toDF("block", "text")
+    assert 3_000 <= edit_candidates(titles, titles, 2).count() < 30_000
+
+
 def word_salads(seed: int) -> set:
     draw = random.Random(seed)
     vocabulary = "abcdefghij" + "xy"[seed]
@@ -158,3 +178,19 @@ def test_a_contest_too_large_for_one_task_ends_the_same(spark, awkward):
     entries, records = read_tables(spark, awkward, "register_entries", "library_records")
     assigned = assign_one_to_one(clean_entries(entries), clean_records(records), stretch=20)
     assert_same_rows(rows_of(assigned), accepted_in_order(awkward))
+
+
+def test_a_hot_title_is_settled_by_rank_without_playing_a_turn(spark, tmp_path):
+    draw = random.Random(3)
+    title, dates = "the annual report", ["1837", "1863", "1864"]
+    entries = [{"entry_id": at << 20, "register_year": draw.choice(dates), "book_title": title} for at in range(600)]
+    records = [
+        {"record_id": number, "library": draw.choice("AAB"), "date": draw.choice(dates), "title": title}
+        for number in range(900)
+    ]
+    warehouse = write_warehouse(tmp_path, {"register_entries": entries, "library_records": records})
+    entries, records = read_tables(spark, warehouse, "register_entries", "library_records")
+    with patch.object(assignment, "_play_all") as play:
+        assigned = assign_one_to_one(clean_entries(entries), clean_records(records), stretch=5)
+    play.assert_not_called()
+    assert_same_rows(rows_of(assigned), accepted_in_order(warehouse))
