@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.sources.parquet import save_parquet
+
 log = logging.getLogger(__name__)
 
 HELD_OUT_EVERY = 5
@@ -16,16 +18,15 @@ _SCORE_STEPS = 10_000
 
 @dataclass(frozen=True)
 class Predictions:
-    """A model's answers, and its `quality` on rows that it did not learn from."""
+    """A model's answers, and a table of its `quality` on rows that it did not learn from."""
 
     rows: DataFrame
-    quality: dict
-
+    quality: DataFrame
 
-def reported(model_name: str, rows: DataFrame, quality: dict) -> Predictions:
-    """Log the quality and hand it on with the answers."""
-    log.info("%s on held-out rows: %s", model_name, quality)
-    return Predictions(rows, quality)
+    def save_quality(self, folder: str) -> "Predictions":
+        """Write, or replace, the quality report as a Parquet table."""
+        log.info("saving the model's quality on held-out rows to %s", folder)
+        return Predictions(self.rows, save_parquet(self.quality, folder))
 
 
 def is_held_out(id_column: str) -> Column:
@@ -33,15 +34,14 @@ def is_held_out(id_column: str) -> Column:
     return F.col(id_column) % HELD_OUT_EVERY == 0
 
 
-def class_accuracy(tested: DataFrame, known: str, predicted: str, top: int = 100) -> dict:
-    """The share of right answers, overall and within each of the `top` most frequent known classes."""
-    measures = [F.count("*").alias("rows"), F.avg((F.col(known) == F.col(predicted)).cast("int")).alias("accuracy")]
-    known_rows = tested.dropna(subset=known)
-    classes = known_rows.groupBy(known).agg(*measures).orderBy(F.desc("rows"), known).take(top)
-    return known_rows.agg(*measures).first().asDict() | {"by_class": {row[known]: row.accuracy for row in classes}}
+def class_accuracy(tested: DataFrame, known: str, predicted: str) -> DataFrame:
+    """The test `rows` and their share of right answers for every known class, and under a null class for all."""
+    is_right = (F.col(known) == F.col(predicted)).cast("int").alias("is_right")
+    judged = tested.dropna(subset=known).select(known, is_right)
+    return judged.rollup(known).agg(F.count("*").alias("rows"), F.avg("is_right").alias("accuracy"))
 
 
-def ranking_quality(tested: DataFrame, outcome: str, probability: str) -> dict:
+def ranking_quality(tested: DataFrame, outcome: str, probability: str) -> DataFrame:
     """`auc`, how often a positive row outscores a negative one, and the mean probability beside the true share."""
     steps = tested.groupBy(F.round(F.col(probability) * _SCORE_STEPS).alias("step")).agg(
         F.count_if(outcome).alias("positive"),
@@ -50,10 +50,9 @@ def ranking_quality(tested: DataFrame, outcome: str, probability: str) -> dict:
     )
     outscored = F.sum("negative").over(Window.orderBy("step")) - F.col("negative") / 2
     positives, negatives = F.sum("positive"), F.sum("negative")
-    summary = steps.withColumn("outscored", outscored).agg(
+    return steps.withColumn("outscored", outscored).agg(
         F.zeroifnull(positives + negatives).alias("rows"),
         F.try_divide(F.try_divide(F.sum(F.col("positive") * F.col("outscored")), positives), negatives).alias("auc"),
         (F.sum("expected") / (positives + negatives)).alias("mean_probability"),
         (positives / (positives + negatives)).alias("positive_share"),
     )
-    return summary.first().asDict()

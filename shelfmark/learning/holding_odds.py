@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import NothingToLearnError
 from shelfmark.functions.text import distinct_words, has_text, words
-from shelfmark.learning.evaluation import Predictions, is_held_out, ranking_quality, reported
+from shelfmark.learning.evaluation import Predictions, is_held_out, ranking_quality
 from shelfmark.operators.entries import written_publisher
 from shelfmark.sources.scratch import materialise
 
@@ -48,4 +48,4 @@ def predict_holding(entries: DataFrame) -> Predictions:
     ).fit(training)
     probability = vector_to_array("probability")[1].alias("probability")
     rows = materialise(model.transform(hashed).select("entry_id", "held", "is_test", probability))
-    return reported("holding odds", rows, ranking_quality(rows.where("is_test"), "held", "probability"))
+    return Predictions(rows, ranking_quality(rows.where("is_test"), "held", "probability"))

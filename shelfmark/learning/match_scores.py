@@ -12,7 +12,7 @@ from shelfmark.functions.names import surname_key
 from shelfmark.functions.text import character_grams, distinct_words
 from shelfmark.functions.titles import normalise_text
 from shelfmark.functions.years import year_gap
-from shelfmark.learning.evaluation import Predictions, is_held_out, ranking_quality, reported
+from shelfmark.learning.evaluation import Predictions, is_held_out, ranking_quality
 from shelfmark.matching.exact import fits_entry
 from shelfmark.matching.fuzzy import match_by_word_overlap, word_overlap
 from shelfmark.operators.entries import written_publisher
@@ -98,4 +98,4 @@ def learn_match_scores(verdicts: DataFrame, entries: DataFrame, records: DataFra
     model = Pipeline(stages=stages).fit(training)
     model.save(model_folder)
     rows = _scored(model, described)
-    return reported("match scores", rows, ranking_quality(rows.where(F.col("subset") == "test"), "confirmed", "score"))
+    return Predictions(rows, ranking_quality(rows.where(F.col("subset") == "test"), "confirmed", "score"))

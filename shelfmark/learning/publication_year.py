@@ -14,7 +14,7 @@ from shelfmark.errors import NothingToLearnError
 from shelfmark.functions.names import creator_headings, surname_key
 from shelfmark.functions.titles import normalise_text
 from shelfmark.functions.years import EXPORT_YEARS, is_undated, written_years
-from shelfmark.learning.evaluation import Predictions, is_held_out, reported
+from shelfmark.learning.evaluation import Predictions, is_held_out
 from shelfmark.operators.joins import lookup
 from shelfmark.sources.scratch import materialise
 
@@ -111,4 +111,4 @@ def estimate_years(records: DataFrame) -> Predictions:
         F.avg(F.abs(F.col("known_year") - F.col("estimated_year"))).alias("mean_error"),
         F.avg(F.abs(F.col("known_year") - median_year)).alias("mean_error_of_median"),
     )
-    return reported("publication year", rows, quality.first().asDict())
+    return Predictions(rows, quality)

@@ -1,40 +1,63 @@
 """Naive Bayes over title text: the language of a record, and the subject of a register entry."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.errors import NothingToLearnError
+from shelfmark.functions.ids import content_digest
 from shelfmark.functions.text import character_grams, distinct_words, empty_as_null, folded, has_text, words
-from shelfmark.learning.evaluation import Predictions, class_accuracy, is_held_out, reported
+from shelfmark.learning.evaluation import Predictions, class_accuracy, is_held_out
 from shelfmark.matching.exact import has_title
-from shelfmark.sources.scratch import materialise
+from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.sources.scratch import materialise, stage_table
 
 # The codes for an undetermined language and for several languages.
 NO_LANGUAGE = ("und", "mul")
 
-# The model is one matrix of classes by hashed features, so these two bound its size. Rarer classes are
-# never predicted, but their records are still answered and still count against the accuracy.
-MAX_CLASSES = 256
-HASHED_FEATURES = 1 << 16
-
 _SMOOTHING = 0.05
 
 
+def _whole(logarithm: Column) -> Column:
+    """A logarithm in millionths, so that sums do not depend on the order of their terms."""
+    return F.round(logarithm * 1e6).cast("bigint")
+
+
 def classify_texts(training: DataFrame, questions: DataFrame, tokens: Column, name: str) -> DataFrame:
-    """Learn `label` from the training rows' `tokens`, and add the likeliest label to each question."""
-    commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest_first.take(MAX_CLASSES)]
-    if not labels:
+    """Learn `label` from the `tokens` of the training rows' `text`, and add the likeliest label to each question.
+
+    The model is a table of counts by token and label, and texts are scored by joining it, so neither labels
+    nor tokens are limited. A text chooses among the labels that it shares a token with, and gets the
+    commonest label if there is none. Ties go to the label that sorts first.
+    """
+    seen = training.select("label", F.explode(tokens).alias("token"))
+    counts = stage_table(seen.groupBy("token", "label").count(), "counts")
+    examples = training.groupBy("label").agg(F.count("*").alias("examples"))
+    sizes = counts.groupBy("label").agg(F.sum("count").alias("tokens"))
+    classes = stage_table(examples.join(sizes, "label", "left"), "classes")
+    commonest = classes.orderBy(F.desc("examples"), "label").first()
+    if not commonest:
         raise NothingToLearnError(f"no record has a label from which to learn {name}")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
-    examples = training.where(F.col("label").isin(labels)).select(
-        tokens.alias("tokens"), (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label")
+    count_rows, vocabulary = counts.agg(F.count("*"), F.count_distinct("token")).first()
+
+    asked = questions.withColumn("digest", content_digest("text"))
+    spread = asked.select("digest", "text").distinct().select("digest", F.explode(tokens).alias("token"))
+    # One row of each token is marked, so that the same join also counts a text's known tokens.
+    marks = counts.groupBy("token").agg(F.min("label").alias("first_label"))
+    weights = lookup(counts, marks, ["token"]).select(
+        "token",
+        "label",
+        _whole(F.log1p(F.col("count") / _SMOOTHING)).alias("gain"),
+        (F.col("label") == F.col("first_label")).cast("int").alias("known"),
     )
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(examples))
-    answered = model.transform(hashing.transform(questions.withColumn("tokens", tokens)))
-    return answered.select(*questions.columns, F.get(F.lit(labels), F.col("prediction").cast("int")).alias(name))
+    met = lookup(spread, broadcast_if_small(weights, count_rows), ["token"])
+    gains = met.groupBy("digest", "label").agg(F.sum("gain").alias("gain"), F.sum("known").alias("known"))
+    gains = gains.withColumn("known", F.sum("known").over(Window.partitionBy("digest")))
+    unseen = _whole(F.ln(_SMOOTHING / (F.col("tokens") + _SMOOTHING * vocabulary)))
+    score = _whole(F.ln("examples")) + F.col("known") * unseen + F.col("gain")
+    likeliest = F.min(F.struct(-score, "label"))["label"].alias(name)
+    best = lookup(gains, classes, ["label"]).groupBy("digest").agg(likeliest)
+    answered = lookup(asked, best, ["digest"], "left")
+    return answered.select(*questions.columns, F.coalesce(name, F.lit(commonest.label)).alias(name))
 
 
 def predict_languages(records: DataFrame) -> Predictions:
@@ -53,7 +76,7 @@ def predict_languages(records: DataFrame) -> Predictions:
     tokens = F.array_union(words("text"), character_grams("text", 3))
     answered = classify_texts(titled.where(is_training), titled.where(~is_training), tokens, "predicted_language")
     rows = materialise(answered.select("record_id", F.col("label").alias("known_language"), "predicted_language"))
-    return reported("title language", rows, class_accuracy(rows, "known_language", "predicted_language"))
+    return Predictions(rows, class_accuracy(rows, "known_language", "predicted_language"))
 
 
 def predict_subjects(records: DataFrame, entries: DataFrame) -> Predictions:
@@ -62,19 +85,20 @@ def predict_subjects(records: DataFrame, entries: DataFrame) -> Predictions:
     A record's label is its first subject heading. `row_kind` is `entry` or `test`.
     """
     heading = empty_as_null(folded(F.substring_index("subject", ".", 1))).alias("label")
+    text = F.col("clean_title").alias("text")
     labelled = materialise(
-        records.where(has_title()).select(F.col("record_id").alias("row_id"), heading, "clean_title").dropna()
+        records.where(has_title()).select(F.col("record_id").alias("row_id"), heading, text).dropna()
     )
     tests = labelled.where(is_held_out("row_id")).withColumn("row_kind", F.lit("test"))
     asked = entries.where(has_title()).select(
-        F.lit("entry").alias("row_kind"), F.col("entry_id").alias("row_id"), "clean_title"
+        F.lit("entry").alias("row_kind"), F.col("entry_id").alias("row_id"), text
     )
     answered = classify_texts(
         labelled.where(~is_held_out("row_id")),
         tests.unionByName(asked, allowMissingColumns=True),
-        distinct_words("clean_title"),
+        distinct_words("text"),
         "predicted_subject",
     )
     known = F.col("label").alias("known_subject")
     rows = materialise(answered.select("row_kind", "row_id", known, "predicted_subject"))
-    return reported("title subject", rows, class_accuracy(rows, "known_subject", "predicted_subject"))
+    return Predictions(rows, class_accuracy(rows, "known_subject", "predicted_subject"))

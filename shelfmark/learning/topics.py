@@ -1,99 +1,95 @@
 """Themes in the titles of registered books, and how the libraries treated each.
 
-Titles are too short for a topic model to learn from one at a time, so themes are found from which words
-keep company across all titles (Yan, Guo, Liu, Cheng and Wang, "Learning topics in short texts by
-non-negative matrix factorization on term correlation matrix", 2013). Spark counts the company in one pass.
-What is factorised is a matrix of vocabulary by vocabulary, whose size does not depend on the data's.
+Themes are found by soft spherical k-means on every word of every title. The model is a table with one row
+per word and one column per theme. Each pass joins it to the titles' words, shares every title among the
+themes that it resembles, and sums those shares by word again. No word is left out: common and very rare
+ones merely weigh little.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
-from shelfmark.sources.scratch import materialise
+from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.sources.scratch import stage_table
 
 TOPICS = 16
+PASSES = 8
 WORDS_SHOWN = 8
-MAX_VOCABULARY = 1_000
 
-# A word says nothing about a theme if it is very short, is in hardly any title, or is in very many.
-_MIN_WORD_LENGTH = 4
-_MIN_TITLES, _MIN_TITLE_SHARE = 3, 0.002
-_MAX_TITLES, _MAX_TITLE_SHARE = 50, 0.03
+# In a title of a few words, stock phrases would outweigh the subject under the usual logarithmic rarity.
+_RARITY_POWER = 3
+# A word in this many titles has half its weight, since a rarer one is mostly a name or a misreading.
+_HALF_TRUSTED_TITLES = 10
+# A title is shared among themes in proportion to this power of its likeness to each.
+_SHARPNESS = 1.5
 
-# A word keeps company with this many telling words after it.
-_REACH = 4
-_UPDATES = 200
 
+def _weighted_words(titles: DataFrame) -> DataFrame:
+    """Each `title_no` and `word` with its `weight`, scaled so that a title's squared weights sum to 1."""
+    spread = titles.select("title_no", F.explode(distinct_words("clean_title")).alias("word"))
+    frequency = F.col("count")
+    rarity = F.pow(F.log1p(titles.count() / frequency), _RARITY_POWER) * frequency / (frequency + _HALF_TRUSTED_TITLES)
+    rated = lookup(spread, spread.groupBy("word").count(), ["word"]).withColumn("rarity", rarity)
+    length = F.sqrt(F.sum(F.col("rarity") ** 2).over(Window.partitionBy("title_no")))
+    return stage_table(rated.select("title_no", "word", (F.col("rarity") / length).alias("weight"), "rarity"), "words")
 
-def _vocabulary(titles: DataFrame, title_count: int) -> list[str]:
-    words = titles.select(F.explode("words").alias("word")).where(F.length("word") >= _MIN_WORD_LENGTH)
-    bounds = max(_MIN_TITLES, _MIN_TITLE_SHARE * title_count), max(_MAX_TITLES, _MAX_TITLE_SHARE * title_count)
-    telling = words.groupBy("word").count().where(F.col("count").between(*bounds))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(MAX_VOCABULARY)]
 
+def _first_profiles(words: DataFrame, themes: list[str], seed: int) -> DataFrame:
+    """Each theme starts from one of the most telling words, with a faint random trace of all the others."""
+    totals = words.groupBy("word").agg(F.sum("weight").alias("mass"), F.sum(F.col("rarity") ** 2).alias("telling"))
+    seeds = dict(zip(themes, (row.word for row in totals.orderBy(F.desc("telling"), "word").take(len(themes)))))
 
-def _association(titles: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The positive pointwise mutual information between the words of the vocabulary."""
-    telling = titles.select(F.filter("words", lambda word: word.isin(vocabulary)).alias("words"))
-    pairs = telling.select("words", F.posexplode("words").alias("place", "word")).select(
-        "word", F.explode(F.slice("words", F.col("place") + 2, _REACH)).alias("neighbour")
-    )
-    places = {word: place for place, word in enumerate(vocabulary)}
-    counted = pairs.groupBy("word", "neighbour").count().toArrow().to_pydict()
-    together = np.zeros((len(vocabulary), len(vocabulary)))
-    rows, columns = ([places[word] for word in counted[side]] for side in ("word", "neighbour"))
-    together[rows, columns] = counted["count"]
-    together += together.T
-    totals = together.sum(axis=1) + 1
-    # Adding one to both sides keeps a single chance meeting of two rare words from counting for much.
-    return np.log((together + 1) / (np.outer(totals, totals) / totals.sum() + 1)).clip(min=0)
-
-
-def _loadings(association: np.ndarray, topics: int, seed: int) -> np.ndarray:
-    """A non-negative matrix of words by topics whose product with its transpose is near `association`."""
-    loadings = np.random.default_rng(seed).uniform(0.01, 0.2, (len(association), topics))
-    for _ in range(_UPDATES):
-        loadings *= 0.5 + 0.5 * (association @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
-    return loadings
-
-
-def compare_topics(entries: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
+    def start(theme: str):
+        trace = F.col("mass") * (1 + F.pmod(F.xxhash64(F.lit(seed), F.lit(theme), "word"), 1000)) * 1e-7
+        return F.when(F.col("word") == seeds.get(theme), F.col("mass")).otherwise(trace).alias(theme)
+
+    return stage_table(totals.select("word", *map(start, themes)), "profiles")
+
+
+def _likeness(words: DataFrame, profiles: DataFrame, themes: list[str]) -> DataFrame:
+    """Per `title_no`, its cosine with each theme, and its `words` with their weights."""
+    lengths = profiles.agg(F.count("*"), *(F.sqrt(F.sum(F.col(theme) ** 2)).alias(theme) for theme in themes)).first()
+    cosines = ((F.sum(F.col("weight") * F.col(theme)) / (lengths[theme] or 1)).alias(theme) for theme in themes)
+    described = lookup(words, broadcast_if_small(profiles, lengths[0] * len(themes)), ["word"])
+    return described.groupBy("title_no").agg(*cosines, F.collect_list(F.struct("word", "weight")).alias("words"))
+
+
+def _next_profiles(likeness: DataFrame, themes: list[str]) -> DataFrame:
+    pulls = likeness.withColumns({theme: F.pow(theme, _SHARPNESS) for theme in themes})
+    shared = pulls.select(*themes, sum(map(F.col, themes)).alias("all_pulls"), F.inline("words"))
+    sums = (F.sum(F.col("weight") * F.col(theme) / F.col("all_pulls")).alias(theme) for theme in themes)
+    return stage_table(shared.groupBy("word").agg(*sums), "profiles")
+
+
+def _top_words(profiles: DataFrame, themes: list[str]) -> DataFrame:
+    loadings = profiles.select("word", F.posexplode(F.array(*themes)).alias("topic", "loading"))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("loading"), "word"))
+    shown = loadings.withColumn("rank", rank).where(F.col("rank") <= WORDS_SHOWN)
+    return shown.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("top_words"))
+
+
+def compare_topics(entries: DataFrame, topics: int = TOPICS, passes: int = PASSES, seed: int = 0) -> DataFrame:
     """One row per theme among usable entries with their `held` status: its words, and its entries' fate.
 
-    An entry counts for the theme whose words weigh most in its title, or under a null `topic` if it has
-    no telling word. `unheld_lift` is the theme's share of unheld entries relative to that of all entries,
-    so it is above 1 for themes that the libraries neglected.
+    Every entry counts for the one theme that its title is most like. `unheld_lift` is the theme's share of
+    unheld entries relative to that of all entries, so it is above 1 for themes that the libraries neglected.
     """
-    titles = materialise(
-        entries.groupBy("clean_title")
-        .agg(F.count_if("held").alias("held_count"), F.count_if(~F.col("held")).alias("unheld_count"))
-        .withColumn("words", distinct_words("clean_title"))
+    titles = entries.groupBy("clean_title").agg(
+        F.count_if("held").alias("held_count"), F.count_if(~F.col("held")).alias("unheld_count")
     )
+    titles = stage_table(titles.withColumn("title_no", F.monotonically_increasing_id()), "titles")
+    words, themes = _weighted_words(titles), [f"theme_{number}" for number in range(topics)]
+    profiles = _first_profiles(words, themes, seed)
+    for _ in range(passes):
+        profiles = _next_profiles(_likeness(words, profiles, themes), themes)
+
+    cosines = F.array(*themes)
+    nearest = (F.array_position(cosines, F.array_max(cosines)) - 1).cast("int").alias("topic")
     held, unheld = F.sum("held_count"), F.sum("unheld_count")
-    title_count, unheld_share = titles.agg(F.count("*"), unheld / (held + unheld)).first()
-
-    vocabulary = _vocabulary(titles, title_count)
-    loadings = _loadings(_association(titles, vocabulary), topics, seed)
-    columns = {
-        "word": pa.array(vocabulary, pa.string()),
-        "topic": loadings.argmax(axis=1).astype("int32"),
-        "loading": loadings.max(axis=1),
-    }
-    themes = entries.sparkSession.createDataFrame(pa.table(columns))
-    strongest_first = F.sort_array(F.collect_list(F.struct("loading", "word")), asc=False)
-    top_words = themes.groupBy("topic").agg(F.slice(strongest_first["word"], 1, WORDS_SHOWN).alias("top_words"))
-
-    title = ["clean_title", "held_count", "unheld_count"]
+    unheld_share = titles.agg(unheld / (held + unheld)).first()[0]
     fates = (
-        titles.withColumn("word", F.explode("words"))
-        .join(F.broadcast(themes), "word", "left")
-        .groupBy(*title, "topic")
-        .agg(F.sum("loading").alias("weight"))
-        .groupBy(*title)
-        .agg(F.max_by("topic", F.struct("weight", "topic")).alias("topic"))
+        titles.join(_likeness(words, profiles, themes).select("title_no", nearest), "title_no")
         .groupBy("topic")
         .agg(
             (held + unheld).alias("entry_count"),
@@ -103,4 +99,4 @@ def compare_topics(entries: DataFrame, topics: int = TOPICS, seed: int = 0) -> D
             F.try_divide(unheld / (held + unheld), F.lit(unheld_share)).alias("unheld_lift"),
         )
     )
-    return top_words.join(fates, "topic", "right")
+    return _top_words(profiles, themes).join(fates, "topic")

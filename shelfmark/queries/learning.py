@@ -1,8 +1,13 @@
-"""Models trained on the warehouse. Those with a known answer log their quality on held-out rows."""
+"""Models trained on the warehouse.
+
+Those with a known answer save their quality on held-out rows as a table in `report_folder`, or else in the
+scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.learning.corrections import propose_corrections
+from shelfmark.learning.evaluation import Predictions
 from shelfmark.learning.holding_odds import predict_holding
 from shelfmark.learning.match_scores import learn_match_scores
 from shelfmark.learning.publication_year import estimate_years
@@ -18,32 +23,41 @@ from shelfmark.sources.tables import read_table, read_tables
 _REVIEWED = ("match_reviews", "register_entries", "library_records")
 
 
-def learned_match_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+def _reported(predictions: Predictions, report_folder: str | None) -> DataFrame:
+    return predictions.save_quality(report_folder or scratch_folder(predictions.rows.sparkSession, "quality")).rows
+
+
+def learned_match_scores(spark: SparkSession, warehouse: str, report_folder: str | None = None) -> DataFrame:
     """How likely reviewed pairs and new word-overlap candidates are to be confirmed. The model is saved."""
     reviews, entries, records = read_tables(spark, warehouse, *_REVIEWED)
     sides = clean_entries(entries), clean_records(records)
-    return learn_match_scores(decided_pairs(reviews), *sides, scratch_folder(spark, "match_model")).rows
+    predictions = learn_match_scores(decided_pairs(reviews), *sides, scratch_folder(spark, "match_model"))
+    return _reported(predictions, report_folder)
 
 
-def learned_publication_year(spark: SparkSession, warehouse: str) -> DataFrame:
+def learned_publication_year(spark: SparkSession, warehouse: str, report_folder: str | None = None) -> DataFrame:
     """An estimated year for every undated record, so that it can be tried against a register."""
-    return estimate_years(clean_records(read_table(spark, warehouse, "library_records"))).rows
+    predictions = estimate_years(clean_records(read_table(spark, warehouse, "library_records")))
+    return _reported(predictions, report_folder)
 
 
-def learned_title_language(spark: SparkSession, warehouse: str) -> DataFrame:
+def learned_title_language(spark: SparkSession, warehouse: str, report_folder: str | None = None) -> DataFrame:
     """A language for every record that lacks one, to show where English-only title cleaning applies."""
-    return predict_languages(read_table(spark, warehouse, "library_records")).rows
+    predictions = predict_languages(read_table(spark, warehouse, "library_records"))
+    return _reported(predictions, report_folder)
 
 
-def learned_entry_subjects(spark: SparkSession, warehouse: str) -> DataFrame:
+def learned_entry_subjects(spark: SparkSession, warehouse: str, report_folder: str | None = None) -> DataFrame:
     """A subject for every register entry, so that holdings can be compared by kind of book."""
     records, entries = read_tables(spark, warehouse, "library_records", "register_entries")
-    return predict_subjects(with_clean_title(records), clean_entries(entries)).rows
+    predictions = predict_subjects(with_clean_title(records), clean_entries(entries))
+    return _reported(predictions, report_folder)
 
 
-def learned_holding_odds(spark: SparkSession, warehouse: str) -> DataFrame:
+def learned_holding_odds(spark: SparkSession, warehouse: str, report_folder: str | None = None) -> DataFrame:
     """The probability that libraries kept each registered book, to single out surprising absences."""
-    return predict_holding(entries_with_status(spark, warehouse).where(is_usable())).rows
+    predictions = predict_holding(entries_with_status(spark, warehouse).where(is_usable()))
+    return _reported(predictions, report_folder)
 
 
 def title_topics(spark: SparkSession, warehouse: str) -> DataFrame:

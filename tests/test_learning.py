@@ -1,6 +1,7 @@
 """The models answer for the right rows, and are accurate on rows that they did not learn from."""
 
 import random
+from itertools import product
 from statistics import mean, median
 
 import pytest
@@ -21,6 +22,7 @@ from shelfmark.queries.deposit import USABLE_ENTRIES
 from shelfmark.queries.matching import EDIT_DISTANCE_PAIRS, EXACT_TITLE_MATCHES_SQL, WORD_OVERLAP_MATCHES_SQL
 from shelfmark.schema import YEAR_RANGE
 from shelfmark.sources.tables import read_table, read_tables
+from tests.awkward import write_warehouse
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
 # For each model, the rows that it must answer for, without the answer in its last column.
@@ -64,8 +66,20 @@ def test_languages_are_recognised(spark, sample):
     result = predict_languages(read_table(spark, sample, "library_records"))
     tested = [row for row in result.rows.collect() if row.known_language]
     accuracy = mean(row.known_language == row.predicted_language for row in tested)
-    assert accuracy >= 0.97 and result.quality["accuracy"] == pytest.approx(accuracy)
-    assert min(result.quality["by_class"].values()) >= 0.6
+    reported = dict(rows_of(result.quality, "known_language", "accuracy"))
+    assert accuracy >= 0.97 and reported[None] == pytest.approx(accuracy)
+    assert min(reported.values()) >= 0.6
+
+
+def test_every_one_of_300_languages_is_predicted_and_reported(spark, tmp_path):
+    codes = ["".join(letters) for letters in product("bcdfg", "aeiouy", "klmnprstvz")]
+    records = [
+        {"record_id": number, "language": codes[number // 5], "title": f"the {codes[number // 5]} book"}
+        for number in range(5 * len(codes))
+    ]
+    warehouse, report = write_warehouse(tmp_path, {"library_records": records}), str(tmp_path / "report")
+    learning.learned_title_language(spark, warehouse, report)
+    assert_same_rows(rows_of(spark.read.parquet(report)), [(None, 300, 1.0), *((code, 1, 1.0) for code in codes)])
 
 
 def test_subjects_are_recognised(spark, sample):
@@ -97,7 +111,7 @@ def test_match_scores_rank_well_and_the_saved_model_repeats_them(spark, sample,
     sides = clean_entries(entries), clean_records(records)
     result = learn_match_scores(decided_pairs(reviews), *sides, str(tmp_path / "model"))
     share = outscoring_share(rows_of(result.rows.where("subset = 'test'"), "confirmed", "score"))
-    assert share >= 0.9 and result.quality["auc"] == pytest.approx(share, abs=0.002)
+    assert share >= 0.9 and result.quality.first().auc == pytest.approx(share, abs=0.002)
 
     again = score_pairs(result.rows.select("entry_id", "record_id"), *sides, str(tmp_path / "model"))
     assert_same_rows(rows_of(again), rows_of(result.rows, "entry_id", "record_id", "score"))
@@ -111,14 +125,15 @@ def test_a_model_without_examples_says_so(spark, awkward):
 def test_planted_themes_are_found_with_their_fates(spark):
     draw = random.Random(0)
     themes = {True: "tides harbour vessel anchor ferry".split(), False: "waltz polka carol anthem chorus".split()}
-    entries = [(" of the ".join(draw.sample(themes[held], 3)), held) for held in [True, False] * 60] + [("zzz", False)]
+    entries = [(" of the ".join(draw.sample(themes[held], 3)), held) for held in [True, False] * 60]
     rows = compare_topics(spark.createDataFrame(entries, "clean_title string, held boolean"), topics=2).collect()
-    found = {(frozenset(row.top_words or ()), row.entry_count, row.held_share) for row in rows}
-    assert found == {(frozenset(themes[True]), 60, 1.0), (frozenset(themes[False]), 60, 0.0), (frozenset(), 1, 0.0)}
+    found = {(frozenset(row.top_words[:5]), row.entry_count, row.held_share) for row in rows}
+    assert found == {(frozenset(themes[True]), 60, 1.0), (frozenset(themes[False]), 60, 0.0)}
 
 
 def test_themes_account_for_every_usable_entry(spark, awkward):
-    totals = learning.title_topics(spark, awkward).agg(F.sum("entry_count"), F.sum("held_count"))
+    themes = learning.title_topics(spark, awkward).dropna(subset="topic")
+    totals = themes.agg(F.sum("entry_count"), F.sum("held_count"))
     assert rows_of(totals) == sql_rows(awkward, f"SELECT count(*), count(*) FILTER (held) FROM {USABLE_ENTRIES}")
 
 
