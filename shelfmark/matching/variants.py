@@ -6,9 +6,11 @@ join, which looks at the rarest trigrams first.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +30,31 @@ BANDS, HASHES_PER_BAND = 24, 8
 # The most titles that are compared with each other just because they share a band.
 MAX_BUCKET = 64
 
+_TRIGRAMS = 27**3
 
-def _signatures(titles: pd.Series) -> pd.DataFrame:
-    """Each title's different trigrams as numbers, and one hash per band. Titles are of a to z and spaces."""
-    draw = np.random.default_rng(0)
-    ranks = draw.integers(1 << 16, size=(27**3, BANDS, HASHES_PER_BAND), dtype=np.uint16)
-    mixers = draw.integers(1 << 44, size=(BANDS, HASHES_PER_BAND))
-
-    def trigrams(title: str) -> np.ndarray:
-        letters = np.frombuffer(title.encode(), np.uint8).astype(np.int16) % 32
-        return np.unique((letters[:-2] * 27 + letters[1:-1]) * 27 + letters[2:])
 
-    grams = titles.map(trigrams)
-    bands = grams.map(lambda numbers: (ranks[numbers].min(axis=0) * mixers).sum(axis=1))
-    return pd.DataFrame({"grams": grams, "bands": bands})
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each title's different trigrams as numbers, and one hash per band. Titles are of a to z and spaces."""
+    draw = np.random.default_rng(0)
+    ranks = draw.integers(1 << 16, size=(BANDS * HASHES_PER_BAND, _TRIGRAMS), dtype=np.uint16)
+    mixers = draw.integers(1 << 44, size=(BANDS, HASHES_PER_BAND, 1))
+    for batch in filter(len, batches):
+        titles = np.arange(len(batch))
+        owner = np.repeat(titles, pc.binary_length(batch["text"]))
+        letters = np.frombuffer("".join(batch["text"].to_pylist()).encode(), np.uint8).astype(np.int64) % 32
+        owned = owner[2:] * _TRIGRAMS + (letters[:-2] * 27 + letters[1:-1]) * 27 + letters[2:]
+        owned = np.sort(owned[owner[2:] == owner[:-2]])
+        owner, grams = np.divmod(owned[np.diff(owned, prepend=-1) > 0], _TRIGRAMS)
+        starts = np.searchsorted(owner, titles)
+        lowest = np.array([np.minimum.reduceat(ranking[grams], starts) for ranking in ranks])
+        bands = (lowest.reshape(BANDS, HASHES_PER_BAND, -1) * mixers).sum(axis=1)
+        yield pa.record_batch(
+            {
+                "text": batch["text"],
+                "grams": pa.ListArray.from_arrays(np.append(starts, len(grams)), grams.astype(np.int16)),
+                "bands": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * BANDS, bands.T.ravel()),
+            }
+        )
 
 
 def _pairs_in_small_buckets(members: DataFrame) -> DataFrame:
@@ -64,8 +77,7 @@ def title_variants(records: DataFrame) -> DataFrame:
     Every pair is verified and has its true similarity; about one in a hundred at the threshold is missed.
     """
     titles = records.select(F.col("clean_title").alias("text")).where(F.length("text") >= 3).distinct()
-    signature = F.pandas_udf(_signatures, "grams array<smallint>, bands array<bigint>")("text")
-    signed = materialise(titles.select("text", signature.alias("signature")).select("text", "signature.*"))
+    signed = materialise(titles.mapInArrow(_sign, "text string, grams array<smallint>, bands array<bigint>"))
     members = signed.select(F.explode("bands").alias("block"), "text", "grams")
     shared = materialise(lookup(members, members.groupBy("block").count().where(F.col("count") > 1), ["block"]))
 
