@@ -1,4 +1,4 @@
-"""People in a catalogue's flat creator field, such as `Marlow, Anne,1801-1870. Pell, T.,editor.`"""
+"""People and bodies in a catalogue's flat creator field, such as `Pell, T.,editor. Leith Tide Society.`"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,15 +6,39 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import empty_as_null, extract_number
 from shelfmark.functions.titles import normalise_text
 
-# A heading ends in a full stop or an open life span, and the next one starts `Surname, Forename`.
-_HEADING_END = r"(?:(?<=\.)(?<!\bSt\.)|(?<=[0-9]-))"
-_HEADING_START = r"(?=(?:\p{Ll}{1,3} |St\. ){0,2}\p{Lu}[\p{L}\p{M}'’ -]++, ?\p{Lu})"
-_BETWEEN_PEOPLE = rf"\s*;\s*|{_HEADING_END}\s*{_HEADING_START}"
+# Words that mark the name of a corporate body.
+BODY_WORDS = (
+    "Academy", "Association", "Board", "Club", "College", "Committee", "Company", "Congress", "Council", "Department",
+    "Firm", "Friends", "Guild", "Institute", "Library", "Museum", "Press", "School", "Society", "Trust", "University",
+)
 
+# Abbreviations whose full stop does not end a heading.
+ABBREVIATIONS = ("b", "d", "fl", "ca", "St", "Dr", "Mr", "Mrs", "Rev")
+
+_BODY_WORD = rf"(?:&|\b(?:{'|'.join(BODY_WORDS)})\b)"
+_PARTICLES = r"(?:\p{Ll}{1,3} |\p{Ll}['’]|St\. ){0,2}"
+_NAME_START = rf"{_PARTICLES}\p{{Lu}}"
+# A person is `Surname, Forenames`. A surname of one word may itself be a body word.
+_PERSON_START = rf"(?![^,.]* {_BODY_WORD}|{_BODY_WORD} ){_NAME_START}[\p{{L}}\p{{M}}'’ -]++, ?\p{{Lu}}"
+_BODY_START = rf"(?=\p{{Lu}})(?:St\. |\p{{Lu}}\. (?=&))?[^,.]{{0,80}}?{_BODY_WORD}"
+
+_STOP = rf"(?<=\.)(?<!\b(?:{'|'.join(ABBREVIATIONS)})\.)"
+_WORD_STOP = rf"{_STOP}(?<!\P{{L}}\p{{Lu}}\.)(?<!\A\p{{Lu}}\.)"
+_OPEN_SPAN = r"(?<=[0-9]-)"
+_SEMICOLON = r"(?<!&amp);"
+
+# Any heading ends with a full word's stop, an open life span or a parenthesis. Only a person may end with an initial.
+_BODY_END = rf"\s*+(?:{_SEMICOLON}|\z)|(?:{_WORD_STOP}|{_OPEN_SPAN}|(?<=\)))(?:\s++{_NAME_START}|{_PERSON_START})"
+_PERSON_END = rf"{_BODY_END}|{_STOP}\s*+(?:{_PERSON_START}|{_BODY_START})"
+_STEP = r"(?:\([^()]*+\)|.)"
+_HEADING = rf"(?s)(?={_PERSON_START}).(?:(?!{_PERSON_END}){_STEP})*+|[^\s;](?:(?!{_BODY_END}){_STEP})*+"
+
+_ACTIVE = r"\b(?:active|fl\.) ?([0-9]{3,4})\??(?:-([0-9]{3,4})?)?"
 _BIRTH = r"(?:\bb\. ?(?=[0-9])|(?=[0-9]{3,4}\??-))([0-9]{3,4})"
 _DEATH = r"(?:\bd\. ?|-)([0-9]{3,4})"
-_FORENAMES = r"\A[^,]*, ?(\p{Lu}[^,0-9]*)"
-_ROLE = r"(?:,|[0-9]-) ?(\p{Ll}[\p{Ll} ]*)\.?\z"
+_NAME = r"(?s)\A(?:\([^()]*+\)|[^,]|,(?= ?\p{Lu}))*+"
+_FORENAMES = r"\A[^,]*, ?(\p{Lu}[^,0-9(]*)"
+_ROLE = r"(?:,|(?<=[0-9]-)) ?(\p{Ll}[\p{Ll}\p{M} ]*+)(?=,|\.?\z)"
 _CLOSING_STOP = r"(?<!\p{Lu})\.\z"
 
 
@@ -25,21 +49,27 @@ def surname_key(creator: Column | str) -> Column:
 
 def creator_headings(creator: Column | str) -> Column:
     """The field's separate headings, one per person or body, in order."""
-    return F.array_remove(F.split(F.trim(creator), _BETWEEN_PEOPLE), "")
+    return F.regexp_extract_all(creator, F.lit(_HEADING), 0)
 
 
-def heading_parts(heading: Column | str) -> dict[str, Column]:
-    """Surname, forenames, life years and role of one heading. A body's whole name counts as its surname."""
+def heading_parts(heading: str) -> dict[str, Column]:
+    """Name parts, life years, roles and years of activity of a heading. A body's whole name counts as its surname."""
 
     def tidy(name: Column) -> Column:
         return empty_as_null(F.regexp_replace(F.trim(name), _CLOSING_STOP, ""))
 
+    is_person = F.col(heading).rlike(rf"\A{_PERSON_START}")
+    person = F.when(is_person, F.col(heading))
+    life = F.regexp_replace(person, _ACTIVE, "")
     return {
-        "surname": tidy(F.substring_index(heading, ",", 1)),
-        "forenames": tidy(F.regexp_extract(heading, _FORENAMES, 1)),
-        "birth_year": extract_number(heading, _BIRTH),
-        "death_year": extract_number(heading, _DEATH),
-        "role": empty_as_null(F.regexp_extract(heading, _ROLE, 1)),
+        "surname": tidy(F.coalesce(F.substring_index(person, ",", 1), F.regexp_extract(heading, _NAME, 0))),
+        "forenames": tidy(F.regexp_extract(person, _FORENAMES, 1)),
+        "birth_year": extract_number(life, _BIRTH),
+        "death_year": extract_number(life, _DEATH),
+        "roles": F.regexp_extract_all(heading, F.lit(_ROLE), 1),
+        "active_from": extract_number(person, _ACTIVE),
+        "active_to": extract_number(person, _ACTIVE, 2),
+        "is_person": is_person,
     }
 
 

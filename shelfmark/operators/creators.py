@@ -1,4 +1,4 @@
-"""Splitting the creator field into people."""
+"""Splitting the creator field into people and bodies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from shelfmark.functions.names import creator_headings, heading_parts, short_nam
 
 
 def explode_creators(records: DataFrame) -> DataFrame:
-    """One row per person named in `creator`, numbered from 1, with a `name_key` to match authors on."""
+    """One row per person or body in `creator`, numbered from 1, with a `name_key` to match authors on."""
     headings = records.select("record_id", F.posexplode(creator_headings("creator")).alias("place", "heading"))
     people = headings.select("record_id", (F.col("place") + 1).alias("person_no"), "heading")
     return people.withColumns(heading_parts("heading")).withColumn("name_key", short_name_key("surname", "forenames"))

@@ -88,5 +88,5 @@ FROM (
 
 
 def split_creator_names(spark: SparkSession, warehouse: str) -> DataFrame:
-    """One row per person in a record's creator field, with name parts, life years and role."""
+    """One row per person or body in a record's creator field, with name parts, life years and roles."""
     return explode_creators(read_table(spark, warehouse, "library_records"))

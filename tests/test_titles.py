@@ -73,28 +73,41 @@ def test_a_very_long_title_is_cleaned_to_its_end(spark):
     assert evaluate(spark, clean_title("text"), ["Salt, vol 2 & " * 50_000 + "END"]) == ["salt and " * 50_000 + "end"]
 
 
-def test_creators_are_split_into_people(spark):
+def test_creators_are_split_into_people_and_bodies(spark):
+    society = ("Leith Tide Society", None, None, None, [], "leith tide society")
     people = {
         " Marlow, Anne,1801-1870. Pell, T.,editor.": [
-            ("Marlow", "Anne", 1801, 1870, None, "a marlow"),
-            ("Pell", "T.", None, None, "editor", "t pell"),
+            ("Marlow", "Anne", 1801, 1870, [], "a marlow"),
+            ("Pell", "T.", None, None, ["editor"], "t pell"),
         ],
         "Orr, Jean,1950- Thrale-Vosk, É. de la Pole, Hugh,former owner.": [
-            ("Orr", "Jean", 1950, None, None, "j orr"),
-            ("Thrale-Vosk", "É.", None, None, None, "thrale vosk"),
-            ("de la Pole", "Hugh", None, None, "former owner", "h de la pole"),
+            ("Orr", "Jean", 1950, None, [], "j orr"),
+            ("Thrale-Vosk", "É.", None, None, [], "thrale vosk"),
+            ("de la Pole", "Hugh", None, None, ["former owner"], "h de la pole"),
         ],
-        "St. Orr, J. Edward,d. 1790.": [("St. Orr", "J. Edward", None, 1790, None, "j st orr")],
-        "Leith Tide Society; Pell, Tom,b. 1802.": [
-            ("Leith Tide Society", None, None, None, None, "leith tide society"),
-            ("Pell", "Tom", 1802, None, None, "t pell"),
+        "St. Orr, J. Edward,d. 1790.": [("St. Orr", "J. Edward", None, 1790, [], "j st orr")],
+        "Leith Tide Society; Pell, Tom,b. 1802.": [society, ("Pell", "Tom", 1802, None, [], "t pell")],
+        "Pell, Tom. Leith Tide Society.": [("Pell", "Tom", None, None, [], "t pell"), society],
+        "Pell, T. W. Leith Tide Society.": [("Pell", "T. W.", None, None, [], "t pell"), society],
+        "Orr, Jean,editor. Leith Tide Society.": [("Orr", "Jean", None, None, ["editor"], "j orr"), society],
+        "Pell, Tom,author,illustrator.": [("Pell", "Tom", None, None, ["author", "illustrator"], "t pell")],
+        "Pell, Tom,active 1850-1870.": [("Pell", "Tom", None, None, [], "t pell")],
+        "Orr &amp; Pell (Firm) d'Orr, E. W.(Ena Wold),Dame,1928-editor": [
+            ("Orr &amp; Pell (Firm)", None, None, None, [], "orr and pell firm"),
+            ("d'Orr", "E. W.", 1928, None, ["editor"], "e dorr"),
+        ],
+        "Tide Congress(1841- :Leith, Fife),sponsor. Friends of St. Orr.Board of Salt.": [
+            ("Tide Congress(1841- :Leith, Fife)", None, None, None, ["sponsor"], "tide congress 1841 leith fife"),
+            ("Friends of St. Orr.Board of Salt", None, None, None, [], "friends of st orr board of salt"),
         ],
         " ": [],
         None: [],
     }
     rows = explode_creators(spark.createDataFrame(list(enumerate(people)), "record_id long, creator string")).collect()
     for record_id, expected in enumerate(people.values()):
-        assert [tuple(row)[3:] for row in rows if row.record_id == record_id] == expected
+        assert [(*row[3:8], row.name_key) for row in rows if row.record_id == record_id] == expected
+    assert [(row.active_from, row.active_to) for row in rows if row.active_from] == [(1850, 1870)]
+    assert all(row.is_person == bool(row.forenames) for row in rows)
 
 
 def test_split_creators_join_up_to_the_original_field(spark, sample):
