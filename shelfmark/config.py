@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.errors import ConfigError
-from shelfmark.functions.years import DEFAULT_TOLERANCE, EXPORT_YEARS
+from shelfmark.functions.years import DEFAULT_TOLERANCE, EXPORT_YEARS, YearBounds
 from shelfmark.schema import DUMP_LIBRARY
 from shelfmark.sources.tables import collect_list_table
 
@@ -24,14 +24,14 @@ class ExportConfig:
 
     `library` is the code put before the ids of a dump. `skip_first_record` reproduces the rows and
     ids of older exports, which lost each dump file's first record. `year_bounds` are the years that
-    the importing side can store.
+    the importing side can store; None exports every year as it is.
     """
 
     registers: Mapping[str, int | None]
     tolerance: float
     library: str = DUMP_LIBRARY
     skip_first_record: bool = False
-    year_bounds: tuple[int, int] = EXPORT_YEARS
+    year_bounds: YearBounds = EXPORT_YEARS
 
     def __post_init__(self) -> None:
         if not isinstance(self.registers, Mapping) or not self.registers:

@@ -30,7 +30,7 @@ class DuplicateIdError(ShelfmarkError, IndexError):
 
 
 class ExportMismatchError(ShelfmarkError):
-    """Incrementally maintained exports differ from a full rebuild."""
+    """Written exports differ from the records that they should hold."""
 
 
 class NothingToLearnError(ShelfmarkError):

@@ -11,6 +11,10 @@ MENTION_GROUPS = {"circa_date": 1, "question_date": 2, "unqualified_date": 3}
 
 # The first and last year whose 1 January fits the nanosecond timestamps of the importing tools.
 EXPORT_YEARS = (1678, 2262)
+CALENDAR_YEARS = (1, 9999)
+
+# The first and last year to export, or None to export all years as they are.
+YearBounds = tuple[int, int] | None
 
 DEFAULT_TOLERANCE = 1
 
@@ -73,6 +77,6 @@ def is_undated() -> Column:
     return F.col("min_date").isNull() & F.col("max_date").isNull()
 
 
-def first_of_january(year: Column, bounds: tuple[int, int] = EXPORT_YEARS) -> Column:
-    """The date on which the year begins, or null for a year outside `bounds`."""
-    return F.make_date(F.when(year.between(*bounds), year), F.lit(1), F.lit(1))
+def first_of_january(year: Column, bounds: YearBounds = EXPORT_YEARS) -> Column:
+    """The date on which the year begins, or null for a year outside `bounds` and for the year 0."""
+    return F.make_date(F.when(year.between(*(bounds or CALENDAR_YEARS)), year), F.lit(1), F.lit(1))

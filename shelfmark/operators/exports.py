@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import DuplicateIdError, UnknownColumnError
 from shelfmark.functions.ids import content_digest, qualified_id
-from shelfmark.functions.years import EXPORT_YEARS, first_of_january
+from shelfmark.functions.years import EXPORT_YEARS, YearBounds, first_of_january
 from shelfmark.operators.joins import lookup
 from shelfmark.schema import FIELDS, YEAR_RANGE
 from shelfmark.sources.delimited import write_delimited
@@ -40,9 +40,10 @@ def tag_provenance(records: DataFrame, library: Column, register: Column) -> Dat
     )
 
 
-def years_to_dates(records: DataFrame, bounds: tuple[int, int] = EXPORT_YEARS) -> DataFrame:
+def years_to_dates(records: DataFrame, bounds: YearBounds = EXPORT_YEARS) -> DataFrame:
     """Turn both ends of the year range into dates. A year outside `bounds` becomes null."""
-    return records.withColumns({name: first_of_january(F.col(name), bounds) for name in YEAR_RANGE})
+    ends = (name for name in YEAR_RANGE if name in records.columns)
+    return records.withColumns({name: first_of_january(F.col(name), bounds) for name in ends})
 
 
 def repeated_ids(export: DataFrame) -> DataFrame:

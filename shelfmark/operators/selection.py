@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.years import DEFAULT_TOLERANCE, EXPORT_YEARS, is_undated, whole_years, years_fit
+from shelfmark.functions.years import DEFAULT_TOLERANCE, EXPORT_YEARS, YearBounds, is_undated, whole_years, years_fit
 
 _NO_CENTURY = -1
 _LAST_YEAR = 9999
@@ -41,8 +41,9 @@ def join_registers(
     return records.withColumn("_century", F.explode(touched)).join(registers, takes, how).drop("_century")
 
 
-def raise_min_year(records: DataFrame, floor: int = EXPORT_YEARS[0]) -> DataFrame:
-    """Raise a `min_date` below `floor`, so that an early start is not exported as no start at all."""
+def raise_min_year(records: DataFrame, bounds: YearBounds = EXPORT_YEARS) -> DataFrame:
+    """Raise a `min_date` below the bounds, so that an early start is not exported as no start at all."""
+    floor = bounds[0] if bounds else 0
     return records.withColumn("min_date", F.when(F.col("min_date") < floor, floor).otherwise(F.col("min_date")))
 
 
@@ -50,10 +51,10 @@ def select_candidates(
     records: DataFrame,
     registers: DataFrame,
     tolerance: float = DEFAULT_TOLERANCE,
-    floor: int = EXPORT_YEARS[0],
+    bounds: YearBounds = EXPORT_YEARS,
 ) -> DataFrame:
     """Each register's candidates as they are exported: selected on their true range, then raised."""
-    return raise_min_year(join_registers(records, registers, tolerance).drop("year"), floor)
+    return raise_min_year(join_registers(records, registers, tolerance).drop("year"), bounds)
 
 
 def count_candidates(

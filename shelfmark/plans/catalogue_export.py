@@ -93,7 +93,7 @@ def stage_candidates(scanned: DataFrame, config: ExportConfig) -> Candidates:
     ordered = records.select("id", *CLEANED_COLUMNS, "register", "register_key", "file_name")
     tagged = tag_provenance(ordered, F.lit(config.library), F.col("register"))
     return Candidates(
-        years_to_dates(raise_min_year(tagged, config.year_bounds[0]), config.year_bounds),
+        years_to_dates(raise_min_year(tagged, config.year_bounds), config.year_bounds),
         scan.files,
         scan.record_count - (scan.file_count if config.skip_first_record else 0),
         scan.prefixes_clash,
@@ -114,7 +114,7 @@ def stage_snapshots(scanned: DataFrame, config: ExportConfig) -> dict[str, DataF
     }
     for register, year in config.registers.items():
         taken = filter_undated(compiled) if year is None else filter_year_window(compiled, year, config.tolerance)
-        stages[f"filtered_{register}"] = raise_min_year(taken, config.year_bounds[0])
+        stages[f"filtered_{register}"] = raise_min_year(taken, config.year_bounds)
     return stages
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.config import ExportConfig
+from shelfmark.errors import ExportMismatchError
 from shelfmark.operators.cleaning import with_clean_title, with_year_range
 from shelfmark.operators.exports import (
+    EXAMPLES_IN_ERRORS,
     drop_known_columns,
     lower_case_columns,
     repeated_ids,
@@ -19,55 +21,91 @@ from shelfmark.operators.exports import (
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.selection import select_candidates
 from shelfmark.schema import CLEANED_COLUMNS
-from shelfmark.sources.delimited import write_delimited
+from shelfmark.sources.delimited import count_delimited_rows, write_delimited, write_headers
 from shelfmark.sources.scratch import stage_table
 
 log = logging.getLogger(__name__)
 
 _SET = ["source_library", "register"]
+# Spark leaves partition columns out of the files, so the folders are named by copies of them.
+_FOLDERS = ["of_library", "for_register"]
 
 
 @dataclass(frozen=True)
 class LibraryExport:
-    """The rows that a run exported, and the repeated ids of the sets that it refused."""
+    """The rows that a run exported, the repeated ids of the sets that it refused, and where it wrote.
+
+    `sets` has a row for every library and register, with its `status`, `selected_rows` and `repeated_ids`.
+    """
 
     rows: DataFrame
     refused: DataFrame
+    sets: DataFrame
+    output_folder: str
 
 
 def library_export_rows(records: DataFrame, drop_columns: Sequence[str], config: ExportConfig) -> DataFrame:
-    """Every register's candidates in the layout of the import, before ids are checked.
+    """Every register's candidates in the layout of the import, before ids are checked and years become dates.
 
     The records need `library`, `local_id`, `title` and `date`, in any letter case. Other columns pass
     through unless they are in `drop_columns`; a `record_id` is the warehouse's own and never leaves it.
     """
     dated = with_year_range(lower_case_columns(records))
     registers = config.register_table(records.sparkSession)
-    candidates = with_clean_title(select_candidates(dated, registers, config.tolerance, config.year_bounds[0]))
+    candidates = with_clean_title(select_candidates(dated, registers, config.tolerance, config.year_bounds))
     standard = [name for name in CLEANED_COLUMNS if name in candidates.columns]
     others = [f"`{name}`" for name in candidates.drop(*standard).columns]
     ordered = candidates.select(*standard, *others).withColumn("id", F.col("local_id"))
-    export = years_to_dates(tag_provenance(ordered, F.col("library"), F.col("register")), config.year_bounds)
+    export = tag_provenance(ordered, F.col("library"), F.col("register"))
     return drop_known_columns(export, drop_columns).drop("record_id", "library", "local_id")
 
 
+def _all_sets(records: DataFrame, config: ExportConfig, selected: DataFrame, repeats: DataFrame) -> DataFrame:
+    libraries = lower_case_columns(records).select("library").dropna().distinct()
+    sets = libraries.select("library", F.explode(F.lit(list(config.registers)))).toDF(*_SET)
+    for name, rows in (("selected_rows", selected), ("repeated_ids", repeats)):
+        sets = sets.join(rows.groupBy(*_SET).agg(F.count("*").alias(name)), _SET, "left").fillna({name: 0})
+    status = F.when(F.col("repeated_ids") > 0, "refused").when(F.col("selected_rows") == 0, "empty")
+    return sets.withColumn("status", status.otherwise("exported"))
+
+
 def export_libraries(
     records: DataFrame, drop_columns: Sequence[str], config: ExportConfig, output_folder: str
 ) -> LibraryExport:
     """Write one export per library and register under `<output_folder>/library_exports`.
 
-    A set in which an id occurs twice cannot be imported and is refused whole; nothing is
-    de-duplicated. Such sets and their ids are listed in `<output_folder>/refused_sets.tsv`.
+    A set without records gets a header-only export. A set in which an id occurs twice cannot be imported
+    and is refused whole; nothing is de-duplicated. Such sets and their ids are listed in
+    `<output_folder>/refused_sets.tsv`. The records are selected and cleaned once.
     """
-    export = library_export_rows(records, drop_columns, config)
-    repeats = stage_table(repeated_ids(export), "repeated_ids")
+    selected = stage_table(library_export_rows(records, drop_columns, config), "library_candidates")
+    repeats = stage_table(repeated_ids(selected), "repeated_ids")
     write_delimited(repeats, f"{output_folder}/refused_sets.tsv")
-    refused = repeats.select(*_SET).distinct()
-    refused_count = refused.count()
-    if refused_count:
+    sets = stage_table(_all_sets(records, config, selected, repeats), "library_sets")
+    refused = sets.where(F.col("status") == "refused").select(*_SET)
+    if refused_count := refused.count():
         log.warning("%d sets repeat an id and were refused: see %s/refused_sets.tsv", refused_count, output_folder)
 
-    rows = export.join(broadcast_if_small(refused, refused_count), _SET, "left_anti").to(export.schema)
-    folders = {"of_library": F.col("source_library"), "for_register": F.col("register")}
-    write_delimited(rows.withColumns(folders), f"{output_folder}/library_exports", list(folders))
-    return LibraryExport(rows, repeats)
+    rows = selected.join(broadcast_if_small(refused, refused_count), _SET, "left_anti").to(selected.schema)
+    rows, exports = years_to_dates(rows, config.year_bounds), f"{output_folder}/library_exports"
+    write_delimited(rows.withColumns(dict(zip(_FOLDERS, map(F.col, _SET)))), exports, _FOLDERS)
+    write_headers(sets.where(F.col("status") == "empty").select(*_SET).toDF(*_FOLDERS), rows.columns, exports)
+    return LibraryExport(rows, repeats, sets, output_folder)
+
+
+def write_manifest(export: LibraryExport) -> DataFrame:
+    """Read every export back, and write `<output_folder>/manifest.tsv` with one row per register and library.
+
+    Raises `ExportMismatchError`, and writes no manifest, if an accepted set's export is missing or holds
+    another number of records than were selected, or if there is an export that should not be there.
+    """
+    written = count_delimited_rows(export.rows.sparkSession, f"{export.output_folder}/library_exports", _FOLDERS)
+    compared = export.sets.join(written.toDF(*_SET, "exported_rows"), _SET, "full").select(
+        "register", F.col("source_library").alias("library"), "status", "selected_rows", "repeated_ids", "exported_rows"
+    )
+    manifest = stage_table(compared, "manifest")
+    expected = F.when(F.col("status") != "refused", F.col("selected_rows"))
+    if wrong := manifest.where(~F.col("exported_rows").eqNullSafe(expected)).take(EXAMPLES_IN_ERRORS):
+        raise ExportMismatchError(f"exports differ from their sets: {wrong}")
+    write_delimited(manifest, f"{export.output_folder}/manifest.tsv")
+    return manifest

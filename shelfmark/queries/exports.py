@@ -12,7 +12,7 @@ from shelfmark.operators.dump import dump_records
 from shelfmark.operators.exports import format_for_import
 from shelfmark.operators.selection import filter_year_window, raise_min_year
 from shelfmark.plans.catalogue_export import count_snapshot_rows, export_catalogue
-from shelfmark.plans.library_export import export_libraries
+from shelfmark.plans.library_export import LibraryExport, export_libraries, write_manifest
 from shelfmark.plans.resumable_export import resume_catalogue_export
 from shelfmark.queries import shared_sql as sql
 from shelfmark.schema import CLEANED_COLUMNS, DUMP_LIBRARY, YEAR_RANGE
@@ -115,10 +115,14 @@ WITH register_years AS (SELECT '1863b' AS register, 1863 AS year)
 """
 
 
+def _library_export(spark: SparkSession, warehouse: str) -> LibraryExport:
+    records = read_table(spark, warehouse, "library_records")
+    return export_libraries(records, UNUSED_FIELDS, _config(spark, warehouse), scratch_folder(spark, "exports"))
+
+
 def library_export_job(spark: SparkSession, warehouse: str) -> DataFrame:
     """Export the other libraries' records per library and register, refusing sets with a repeated id."""
-    records = read_table(spark, warehouse, "library_records")
-    return export_libraries(records, UNUSED_FIELDS, _config(spark, warehouse), scratch_folder(spark, "exports")).rows
+    return _library_export(spark, warehouse).rows
 
 
 LIBRARY_EXPORT_JOB_SQL = f"""
@@ -126,3 +130,22 @@ LIBRARY_EXPORT_JOB_SQL = f"""
 WINDOW export AS (PARTITION BY library, register)
 QUALIFY count(*) OVER export = count(DISTINCT local_id) OVER export
 """
+
+
+def library_export_manifest(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Run the library export and reconcile its files with the records, telling empty sets from refused ones."""
+    return write_manifest(_library_export(spark, warehouse))
+
+
+LIBRARY_EXPORT_MANIFEST_SQL = f"""
+SELECT register, library, if(repeated_ids > 0, 'refused', if(selected_rows = 0, 'empty', 'exported')) AS status,
+       selected_rows, repeated_ids, if(repeated_ids = 0, selected_rows, NULL) AS exported_rows
+FROM (
+    SELECT register, library, coalesce(sum(uses), 0)::BIGINT AS selected_rows,
+           count(*) FILTER (uses > 1) AS repeated_ids
+    FROM (SELECT DISTINCT register, library FROM register_years, library_records) LEFT JOIN (
+        SELECT register, library, count(*) AS uses FROM {sql.taken(sql.RECORDS)} GROUP BY register, library, local_id
+    ) USING (register, library)
+    GROUP BY register, library
+)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.functions.ids import labelled_name
+from shelfmark.schema import text_columns
 from shelfmark.sources.filesystem import literal_glob
 from shelfmark.sources.named_files import write_named_files
 
@@ -21,6 +22,7 @@ _LOSSLESS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_AS_WRITTEN = {"sep": "\t", "escape": '"', "lineSep": "\n", "multiLine": True}
 _CONCURRENT_WRITES = 8
 
 
@@ -30,6 +32,20 @@ def write_delimited(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.csv(path, mode="overwrite", sep="\t", header=True)
 
 
+def write_headers(partitions: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Add a header-only part to a partitioned folder for each row of `partitions`, which Spark would leave out."""
+    header = (F.lit(name).alias(f"cell_{place}") for place, name in enumerate(columns))
+    writer = partitions.select("*", *header).write.options(**_LOSSLESS, extension="tsv")
+    writer.partitionBy(*partitions.columns).csv(path, mode="append", sep="\t")
+
+
+def count_delimited_rows(spark: SparkSession, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """The `rows` under each partition of a written folder that has a part, which may be none beside its header."""
+    reader = spark.read.schema(text_columns("first_cell", *partition_by)).options(**_AS_WRITTEN)
+    lines = reader.csv(literal_glob(path)).select(*partition_by, "_metadata.file_path").fillna("")
+    return lines.groupBy(*partition_by).agg((F.count("*") - F.count_distinct("file_path")).alias("rows"))
+
+
 def write_all_delimited(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     """`write_delimited` each table to its path, several at a time so that small ones share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
@@ -43,8 +59,8 @@ def write_all_delimited(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
 
 def read_delimited(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """Read back what `write_delimited` wrote. The schema may stop short of the last columns."""
-    reader = spark.read.schema(schema).options(escape='"', lineSep="\n", multiLine=True, recursiveFileLookup=True)
-    return reader.csv([literal_glob(path) for path in paths], sep="\t", header=True)
+    reader = spark.read.schema(schema).options(**_AS_WRITTEN, recursiveFileLookup=True)
+    return reader.csv([literal_glob(path) for path in paths], header=True)
 
 
 def write_csv_per_file(

@@ -1,15 +1,16 @@
 """Shaping and exporting the records of libraries that deliver columns."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from shelfmark.config import ExportConfig
-from shelfmark.errors import DuplicateIdError, UnknownColumnError
+from shelfmark.errors import DuplicateIdError, ExportMismatchError, UnknownColumnError
 from shelfmark.operators.exports import format_for_import
-from shelfmark.plans.library_export import export_libraries
+from shelfmark.plans.library_export import export_libraries, write_manifest
 from shelfmark.sources.tables import read_tables
-from tests.comparison import rows_of
+from tests.comparison import final_plan, rows_of
 from tests.files import as_written, read_export
 
 CONFIG = ExportConfig({"1863b": 1863, "undated": None}, 1)
@@ -41,7 +42,7 @@ def test_only_the_set_with_a_repeated_id_is_refused(records, tmp_path):
     assert export.rows.columns == ["id", "clean_title", "title", "min_date", "max_date", "source_library", "register"]
     assert rows_of(export.rows, "id", "register") == [("BTL:7", "1863b"), ("CAL:7", "undated")]
     assert read_export(tmp_path / "refused_sets.tsv")[1] == [["CAL", "1863b", "CAL:7", "2"]]
-    assert len(list(tmp_path.glob("library_exports/of_library=*/for_register=*"))) == 2
+    assert len(list(tmp_path.glob("library_exports/of_library=*/for_register=*"))) == 3
 
 
 def test_an_unknown_name_in_the_drop_list_is_an_error(records, tmp_path):
@@ -54,3 +55,28 @@ def test_the_files_hold_exactly_the_returned_rows(spark, awkward, tmp_path):
     records, registers = read_tables(spark, awkward, "library_records", "register_years")
     export = export_libraries(records, [], ExportConfig.from_table(registers), str(tmp_path))
     assert read_export(tmp_path / "library_exports") == (export.rows.columns, as_written(export.rows.collect()))
+
+
+def test_an_empty_set_gets_a_header_and_the_manifest_notices_any_loss(records, tmp_path):
+    export = export_libraries(records, [], CONFIG, str(tmp_path))
+    assert "regexp" not in final_plan(export.rows)
+    empty = tmp_path / "library_exports" / "of_library=BTL" / "for_register=undated"
+    assert read_export(empty) == (export.rows.columns, [])
+    manifest = rows_of(write_manifest(export))
+    assert manifest == [
+        ("1863b", "BTL", "exported", 1, 0, 1),
+        ("1863b", "CAL", "refused", 2, 1, None),
+        ("undated", "BTL", "empty", 0, 0, 0),
+        ("undated", "CAL", "exported", 1, 0, 1),
+    ]
+    assert read_export(tmp_path / "manifest.tsv")[1] == as_written(manifest)
+    next(empty.glob("part-*")).unlink()
+    with pytest.raises(ExportMismatchError, match="undated"):
+        write_manifest(export)
+
+
+def test_without_bounds_every_year_is_exported_as_it_is(spark, tmp_path):
+    records = spark.createDataFrame([("CAL", "1", "Salt", "1500-9999")], ["library", "local_id", "title", "date"])
+    export = export_libraries(records, [], replace(CONFIG, year_bounds=None), str(tmp_path))
+    assert rows_of(export.rows, "min_date", "max_date") == [(date(1500, 1, 1), date(9999, 1, 1))]
+    assert read_export(tmp_path / "library_exports")[1] == as_written(export.rows.collect())
