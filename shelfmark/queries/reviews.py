@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.matching.review import next_for_review, outdated_verdicts
+from shelfmark.matching.settled import STATUSES
 from shelfmark.operators.cleaning import clean_records
 from shelfmark.operators.entries import clean_entries, fill_dittos
 from shelfmark.operators.reviews import decided_pairs
+from shelfmark.plans.holdings_store import publish_holdings
 from shelfmark.plans.verdict_store import merge_reviews
 from shelfmark.queries import shared_sql as sql
 from shelfmark.queries.matching import RULE_CONDITIONS
 from shelfmark.reports.match_quality import score_rules, year_gaps_of_confirmed
 from shelfmark.sources.scratch import scratch_folder
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import read_table, read_tables
 
 _DECIDED = f"""
 (FROM {sql.VERDICTS} WHERE verdict <> 'open')
@@ -119,3 +121,27 @@ FROM (
 )
 WHERE was.change_kind = 'upsert' AND reason IS NOT NULL
 """
+
+
+def settled_holdings_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Publish which libraries hold each registered book and on what evidence, from verdicts and all title rules."""
+    tables = read_tables(spark, warehouse, "register_entries", "library_records", "record_changes", "match_reviews")
+    return publish_holdings(*tables, scratch_folder(spark, "holdings"))
+
+
+_FIRST_RULE = " ".join(f"WHEN {RULE_CONDITIONS[rule]} THEN '{rule}'" for rule in STATUSES[1:-1])
+SETTLED_HOLDINGS_JOB_SQL = f"""
+WITH r AS MATERIALIZED {sql.CHANGED_RECORDS}, standing AS (
+    SELECT entry_id, record_id, library, verdict
+    FROM {sql.VERDICTS} JOIN register_entries USING (entry_id) JOIN r USING (record_id)
+    ANTI JOIN ({STALE_VERDICTS_SQL}) USING (entry_id, record_id) WHERE verdict <> 'open'
+), by_title AS (
+    SELECT entry_id, record_id, library, CASE {_FIRST_RULE} END AS rule
+    FROM {sql.ENTRIES} e JOIN r ON {sql.FITS} WHERE rule IS NOT NULL
+)
+SELECT entry_id, library, coalesce(verdict, rule) AS status, min(record_id) AS record_id, count(*) AS record_count,
+       sum(count(*) FILTER (verdict = 'rejected')) OVER (PARTITION BY entry_id, library)::BIGINT AS rejected_count
+FROM standing FULL JOIN by_title USING (entry_id, record_id, library)
+GROUP BY entry_id, library, status
+QUALIFY row_number() OVER (PARTITION BY entry_id, library ORDER BY list_position({list(STATUSES)}, status)) = 1
+"""
