@@ -20,7 +20,6 @@ from shelfmark.queries.registry import all_queries
 from shelfmark.session import build_session
 from shelfmark.sources.scratch import temporary_scratch
 from shelfmark.streaming.exports import CatalogueExportStream
-from shelfmark.streaming.inbox import watch_dump_folder
 
 
 def _catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -28,7 +27,7 @@ def _catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
     config = replace(ExportConfig.from_file(args.config_file), skip_first_record=args.skip_first_record)
     if args.watch:
         job = CatalogueExportStream(spark, args.input_folder, args.output_folder, config)
-        job.start(watch_dump_folder(spark, args.input_folder), args.watch).awaitTermination()
+        job.start(job.arrivals(), args.watch).awaitTermination()
     elif args.resumable:
         resume_catalogue_export(spark, args.input_folder, args.output_folder, config)
     else:
@@ -53,7 +52,9 @@ def _match(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a warehouse and save its result as a new Parquet folder."""
-    all_queries()[args.name](spark, args.warehouse).write.parquet(args.output_folder)
+    query, report = all_queries()[args.name], {"report_folder": f"{args.output_folder.rstrip('/')}_quality"}
+    options = report if "report_folder" in inspect.signature(query).parameters else {}
+    query(spark, args.warehouse, **options).write.parquet(args.output_folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("warehouse", help="folder with one Parquet table per name")
-    query.add_argument("output_folder")
+    query.add_argument("output_folder", help="a model's quality report goes beside it, to <output_folder>_quality")
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)
     return parser

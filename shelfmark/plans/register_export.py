@@ -18,7 +18,7 @@ from shelfmark.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
-_EXPORT_LABEL = "export.csv"
+EXPORT_LABEL = "export.csv"
 _SNAPSHOT_COLUMNS = ("row_no", "clean_title", *REGISTER_HEADERS.values())
 
 
@@ -62,7 +62,7 @@ def write_register_exports(checked: DataFrame, output_folder: str, debug: bool =
     """Write `<stem>_export.csv` for each accepted file, and return the rows written."""
     accepted = checked.where("accepted")
     rows = materialise(register_export_rows(checked))
-    write_csv_per_file(accepted, rows, REGISTER_EXPORT_COLUMNS, output_folder, _EXPORT_LABEL)
+    write_csv_per_file(accepted, rows, REGISTER_EXPORT_COLUMNS, output_folder, EXPORT_LABEL)
     if debug:
         write_csv_per_file(accepted, rows, _SNAPSHOT_COLUMNS, f"{output_folder}/snapshots", "clean_titles.csv")
     return rows
@@ -77,7 +77,7 @@ def export_registers(
     `strict` is as for `admit_register_files`.
     """
     checked = admit_register_files(spark, input_files, output_folder, strict)
-    exports = checked.where("accepted").groupBy(labelled_name("file_name", _EXPORT_LABEL).alias("name")).count()
+    exports = checked.where("accepted").groupBy(labelled_name("file_name", EXPORT_LABEL).alias("name")).count()
     if clash := exports.where(F.col("count") > 1).first():
         raise ConfigError(f"several register files would be exported as {clash['name']}")
     return RegisterExport(write_register_exports(checked, output_folder, debug), refused_files(checked))

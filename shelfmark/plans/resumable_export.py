@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from shelfmark.config import ExportConfig
 from shelfmark.errors import ConfigError
 from shelfmark.functions.ids import id_prefix
 from shelfmark.operators.exports import require_unique_ids
-from shelfmark.plans.catalogue_export import EXPORT_SCHEMA, PROGRESS, Candidates, export_paths, stage_candidates
+from shelfmark.operators.joins import lookup
+from shelfmark.plans.catalogue_export import EXPORT_SCHEMA, PROGRESS, export_paths, stage_candidates
 from shelfmark.sources.delimited import read_delimited, write_all_delimited
 from shelfmark.sources.dump_folder import list_dump_files, scan_dump_files
 from shelfmark.sources.filesystem import SharedFiles, literal_glob
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 
 FILES_PER_STEP = 5_000
 
+_FILES = StructType().add("file_name", "string").add("prefix", "string").add("step", "integer")
 _ORIGINS = StructType().add("register", "string").add("id", "string").add("file_name", "string")
 
 
@@ -33,11 +36,12 @@ def _exported_prefix() -> Column:
 
 
 class ExportLedger:
-    """Per-register exports that grow step by step, and the durable list of the files in them.
+    """Per-register exports that grow step by step, and the durable table of the files in them.
 
-    A step writes its parts under `<output_folder>/_progress`, and is finished at the moment that its
-    manifest of input files appears there. Only then are the parts moved into the exports. Opening the
-    ledger completes a move that was cut short, and an unfinished step is simply done again.
+    A step writes its parts and its list of input files under `<output_folder>/_progress`, and is finished
+    at the moment that its settings appear there. Only then is each register's folder of parts moved into
+    its export. Opening the ledger completes a move that was cut short, and an unfinished step is simply
+    done again.
     """
 
     def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, config: ExportConfig):
@@ -48,15 +52,14 @@ class ExportLedger:
         self._output_folder = output_folder
         self._progress = f"{output_folder}/{PROGRESS}"
         self._settings = json.dumps(asdict(config) | {"tolerance": float(config.tolerance)}, sort_keys=True)
-        self._prefixes: dict[str, str] = {}
         self.exports = export_paths(spark, input_folder, output_folder, config)
-        self._steps_done = 0
-        self._load()
+        self._steps_done = len(self._files.find(self._progress, "step-*/settings.json"))
+        self._open()
 
     @property
-    def finished_files(self) -> set[str]:
-        """The input files whose records are all in the exports."""
-        return set(self._prefixes)
+    def finished_files(self) -> DataFrame:
+        """The `file_name` and id `prefix` of the input files whose records are all in the exports."""
+        return self._read_steps("files", _FILES)
 
     def read(self) -> DataFrame:
         """The current content of all exports."""
@@ -65,84 +68,76 @@ class ExportLedger:
 
     def rows_by_file(self) -> DataFrame:
         """Per finished file and register: its rows in the export as read back, and their first and last."""
-        first_users = {prefix: name for name, prefix in reversed(self._prefixes.items())}
-        owners = file_name_table(self._spark, first_users.values()).select(
-            F.col("file_name").alias("owner"), id_prefix(F.col("file_name")).alias("prefix")
-        )
-        saved = (f"{self._progress}/{path}" for path in self._files.find(self._progress, "step-*/origins"))
-        origins = self._spark.read.schema(_ORIGINS).parquet(*map(literal_glob, saved)).distinct()
+        owners = self.finished_files.groupBy("prefix").agg(F.min_by("file_name", "step").alias("owner"))
         row_no = F.substring_index("id", ":", -1).cast("bigint")
         exported = (
-            self.read()
-            .withColumn("prefix", _exported_prefix())
-            .join(owners, "prefix")
-            .join(origins, ["register", "id"], "left")
+            lookup(self.read().withColumn("prefix", _exported_prefix()), owners, ["prefix"])
+            .join(self._read_steps("origins", _ORIGINS).distinct(), ["register", "id"], "left")
             .groupBy(F.coalesce("file_name", "owner").alias("file_name"), "register")
             .agg(F.count("*").alias("exported_rows"), F.min(row_no).alias("first_row"), F.max(row_no).alias("last_row"))
         )
-        registers = F.explode(F.lit(list(self.exports)))
-        listed = file_name_table(self._spark, self._prefixes).withColumn("register", registers)
+        listed = self.finished_files.select("file_name", F.explode(F.lit(list(self.exports))).alias("register"))
         return listed.join(exported, ["file_name", "register"], "left").fillna({"exported_rows": 0})
 
-    def export_waiting_files(self, files_per_step: int = FILES_PER_STEP, max_steps: int | None = None) -> None:
-        """Append the input folder's unfinished files, in at most `max_steps` steps if that is given."""
-        waiting = sorted(set(list_dump_files(self._spark, self._input_folder)) - self.finished_files)
-        for start in range(0, len(waiting), files_per_step)[:max_steps]:
-            names = waiting[start : start + files_per_step]
-            self.append(scan_dump_files(self._spark, self._input_folder, names), names)
-
-    def append(self, scanned: DataFrame, file_names: Sequence[str] = ()) -> None:
-        """Export the scanned lines of whole files as the next step.
-
-        `file_names` are marked finished too, although they may hold no record.
-        """
-        with temporary_scratch(self._spark):
-            candidates = stage_candidates(scanned, self._config)
-            files = candidates.files.union(file_name_table(self._spark, file_names))
-            prefixes = dict(files.select("file_name", id_prefix(F.col("file_name"))).collect())
-            if prefixes:
-                self._write_step(candidates, prefixes)
-                self._finish_step(prefixes)
-
-    def _write_step(self, candidates: Candidates, prefixes: dict[str, str]) -> None:
+    def export_files(
+        self, offered: DataFrame, files_per_step: int = FILES_PER_STEP, max_steps: int | None = None
+    ) -> None:
+        """Append the unfinished input files among `file_name`, in at most `max_steps` steps if that is given."""
+        for _ in islice(count(), max_steps):
+            waiting = offered.join(self.finished_files, "file_name", "left_anti").orderBy("file_name")
+            names = [row.file_name for row in waiting.take(files_per_step)]
+            if names:
+                self._write_step(names)
+                self._finish_step()
+            if len(names) < files_per_step:
+                return
+
+    def _write_step(self, names: Sequence[str]) -> None:
         folder = self._step_folder(self._steps_done)
+        described = {"prefix": id_prefix(F.col("file_name")), "step": F.lit(self._steps_done)}
+        files = save_parquet(file_name_table(self._spark, names).withColumns(described).coalesce(1), f"{folder}/files")
         # Only between files with the same prefix can an id repeat, or fail to tell which file it is from.
-        used_before = sorted(set(prefixes.values()) & set(self._prefixes.values()))
-        if candidates.prefixes_clash or used_before:
-            rivals = self.read().where(_exported_prefix().isin(used_before))
-            require_unique_ids(candidates.rows.unionByName(rivals), f"{self._output_folder}/repeated_ids.tsv")
-            save_parquet(candidates.staged.select(*_ORIGINS.names), f"{folder}/origins")
-        parts = {f"{folder}/{base_name(path)}": candidates.of(register) for register, path in self.exports.items()}
-        write_all_delimited(self._spark, parts)
-
-    def _finish_step(self, prefixes: dict[str, str]) -> None:
-        manifest = f"{self._step_folder(self._steps_done)}/manifest"
-        self._files.write_text(f"{manifest}.new", json.dumps({"settings": self._settings, "files": prefixes}))
-        self._files.move(f"{manifest}.new", f"{manifest}.json")
-        self._prefixes |= prefixes
+        shared = self.finished_files.union(files).groupBy("prefix").count().where(F.col("count") > 1)
+        prefixes = [row.prefix for row in shared.join(files, "prefix", "left_semi").collect()]
+        with temporary_scratch(self._spark):
+            candidates = stage_candidates(scan_dump_files(self._spark, self._input_folder, names), self._config)
+            if prefixes:
+                rivals = self.read().where(_exported_prefix().isin(prefixes))
+                require_unique_ids(candidates.rows.unionByName(rivals), f"{self._output_folder}/repeated_ids.tsv")
+                save_parquet(candidates.staged.select(*_ORIGINS.names), f"{folder}/origins")
+            parts = {f"{folder}/{base_name(path)}": candidates.of(register) for register, path in self.exports.items()}
+            write_all_delimited(self._spark, parts)
+
+    def _finish_step(self) -> None:
+        settings = f"{self._step_folder(self._steps_done)}/settings"
+        self._files.write_text(f"{settings}.new", self._settings)
+        self._files.move(f"{settings}.new", f"{settings}.json")
         self._steps_done += 1
         self._publish_last_step()
-        log.info("%d files finished after step %d", len(self._prefixes), self._steps_done)
+        log.info("finished step %d", self._steps_done)
 
     def _step_folder(self, step: int) -> str:
         return f"{self._progress}/step-{step:06d}"
 
-    def _load(self) -> None:
-        for path in self._files.find(self._progress, "step-*/manifest.json"):
-            manifest = json.loads(self._files.read_text(f"{self._progress}/{path}"))
-            if manifest["settings"] != self._settings:
-                raise ConfigError(f"the export in {self._output_folder} was begun with {manifest['settings']}")
-            self._prefixes |= manifest["files"]
-            self._steps_done += 1
+    def _read_steps(self, table: str, schema: StructType) -> DataFrame:
+        saved = (f"{self._progress}/{path}" for path in self._files.find(self._progress, f"step-*/{table}"))
+        finished = [literal_glob(path) for path in saved if path < self._step_folder(self._steps_done)]
+        return self._spark.read.schema(schema).parquet(*finished)
+
+    def _open(self) -> None:
         if self._steps_done:
+            begun_with = self._files.read_text(f"{self._step_folder(0)}/settings.json")
+            if begun_with != self._settings:
+                raise ConfigError(f"the export in {self._output_folder} was begun with {begun_with}")
             self._publish_last_step()
         elif any(self._files.exists(path) for path in self.exports.values()):
             raise ConfigError(f"{self._output_folder} holds exports with no record of the files that are in them")
 
     def _publish_last_step(self) -> None:
         folder = self._step_folder(self._steps_done - 1)
-        for part in self._files.find(folder, "*_export.tsv/part-*"):
-            self._files.move(f"{folder}/{part}", f"{self._output_folder}/{part}")
+        waiting = self._files.find(folder, "*_export.tsv")
+        step = base_name(folder)
+        self._files.move_all({f"{folder}/{name}": f"{self._output_folder}/{name}/{step}" for name in waiting})
 
 
 def resume_catalogue_export(
@@ -159,5 +154,5 @@ def resume_catalogue_export(
     nothing left to do changes nothing.
     """
     ledger = ExportLedger(spark, input_folder, output_folder, config)
-    ledger.export_waiting_files(files_per_step, max_steps)
+    ledger.export_files(file_name_table(spark, list_dump_files(spark, input_folder)), files_per_step, max_steps)
     return ledger

@@ -12,7 +12,7 @@ from shelfmark.sources.archive import restore_dump
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.tables import read_table, read_tables
 from shelfmark.streaming.exports import CatalogueExportStream, RegisterIntake
-from shelfmark.streaming.inbox import deliver_in_batches, new_inbox, replay, watch_dump_folder
+from shelfmark.streaming.inbox import deliver_in_batches, new_inbox, replay
 from shelfmark.streaming.matches import EntryMatchStream, FoundEntryAlerts
 from shelfmark.streaming.monitors import DuplicateIdWatch, RegisterCountStream, ReviewProgress
 
@@ -22,7 +22,7 @@ def stream_catalogue_export(spark: SparkSession, warehouse: str) -> DataFrame:
     config = ExportConfig.from_table(read_table(spark, warehouse, "register_years"))
     waiting, inbox = restore_dump(read_table(spark, warehouse, "catalogue_lines")), new_inbox(spark)
     job = CatalogueExportStream(spark, inbox, scratch_folder(spark, "exports"), config)
-    return deliver_in_batches(job, watch_dump_folder(spark, inbox), waiting, inbox)
+    return deliver_in_batches(job, job.arrivals(), waiting, inbox)
 
 
 _EMPTY_AS_NULL = ", ".join(f"""nullif("{name}", '') AS "{name}" """ for name in ("clean_title", *FIELDS))

@@ -16,7 +16,6 @@ from shelfmark.functions.ids import DUMP_SUFFIX, id_prefix
 from shelfmark.operators.dump import is_blank_line
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.filesystem import SharedFiles
-from shelfmark.sources.oversized import list_oversized, read_oversized
 from shelfmark.sources.scratch import materialise, stage_table
 from shelfmark.sources.text_files import read_text_files, read_text_folder
 
@@ -38,7 +37,7 @@ class NumberedScan:
 
 def list_dump_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's own `*.txt` files. Raises `NoInputError` if there is none."""
-    names = SharedFiles(spark).find_files(folder, DUMP_PATTERN) + list_oversized(spark, folder, DUMP_PATTERN)
+    names = SharedFiles(spark).find_files(folder, DUMP_PATTERN)
     if not names:
         raise NoInputError(f"there is no {DUMP_PATTERN} file in {folder}")
     return names
@@ -54,19 +53,13 @@ def in_read_order(text: DataFrame) -> DataFrame:
 
 def scan_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The record lines of the folder's own `*.txt` files, `in_read_order`. There must be such a file."""
-    if list_oversized(spark, folder, DUMP_PATTERN):
-        return scan_dump_files(spark, folder, list_dump_files(spark, folder))
-    _, text = read_text_folder(spark, folder, DUMP_PATTERN, lineSep="\n")
+    _, text = read_text_folder(spark, folder, DUMP_PATTERN)
     return in_read_order(text)
 
 
 def scan_dump_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The record lines of the named files, `in_read_order`."""
-    oversized = set(names) & set(list_oversized(spark, folder, DUMP_PATTERN))
-    text = read_text_files(spark, [f"{folder}/{name}" for name in names if name not in oversized], lineSep="\n")
-    if oversized:
-        text = text.union(read_oversized(spark, folder).where(F.col("file_name").isin(oversized)))
-    return in_read_order(text)
+    return in_read_order(read_text_files(spark, [f"{folder}/{name}" for name in names]))
 
 
 def number_scan(stored: DataFrame) -> NumberedScan:

@@ -2,12 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_MOVES = 16
+
 
 def literal_glob(path: str) -> str:
     """The pattern that matches exactly this path. Spark's readers take every path for a pattern."""
@@ -104,6 +107,11 @@ class SharedFiles:
         else:
             self.move(source, target)
 
+    def move_all(self, targets: Mapping[str, str], over_files: bool = False) -> None:
+        """`move` or `move_over_file` each source to its target, many at a time."""
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(self.move_over_file if over_files else self.move, targets, targets.values()))
+
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small control file, such as a marker or a manifest."""
         system, resolved = self._resolve(path)

@@ -1,11 +1,12 @@
 """Single files with exact names, written by the executors.
 
-Spark's writers produce folders of parts. Where a file has to have one particular name, the task that
-holds its lines streams them to a temporary name and renames it when complete, so a lost or repeated
-task never leaves half a file. Tasks reach the storage through Arrow; on storage that only Hadoop can
-reach, Spark writes one part per file and the parts are renamed afterwards.
+Spark's writers produce folders of parts. Where a file has to have one particular name, its lines are still
+sorted and written in parts by as many tasks as it needs. Its one part is then renamed, or its parts are
+joined byte for byte, so a lost or repeated task never leaves half a file. Tasks reach the storage through
+Arrow; on storage that only Hadoop can reach, Spark writes one part per file and the parts are renamed.
 """
 
+import shutil
 import sys
 import uuid
 from collections.abc import Iterator, Mapping
@@ -14,9 +15,11 @@ from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as arrow_fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +29,8 @@ from shelfmark.sources.filesystem import SharedFiles
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
+def locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system and path for a path that `SharedFiles` has qualified."""
     scheme, _, rest = qualified_path.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
@@ -35,7 +39,7 @@ def _locate(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def _arrow_reaches(qualified_path: str) -> bool:
     try:
-        system, path = _locate(qualified_path)
+        system, path = locate(qualified_path)
         return system.get_file_info(path).type == arrow_fs.FileType.Directory
     except (OSError, pa.ArrowException):
         return False
@@ -47,48 +51,76 @@ def _plain(name: str) -> str:
     return name
 
 
-def _write_sorted(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _locate(folder)
-    rows = chain.from_iterable(zip(batch["file_name"].to_pylist(), batch["line"].to_pylist()) for batch in batches)
-    for name, lines in groupby(rows, key=itemgetter(0)):
-        target, unfinished = f"{root}/{_plain(name)}", f"{root}/.{uuid.uuid4().hex}.unfinished"
-        with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
-            for _, line in lines:
-                stream.write(line + b"\n")
-        system.move(unfinished, target)
-        yield pa.record_batch({"file_name": [name]})
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each file in a sorted batch, with the stretch of Arrow's buffer that holds all of its lines there."""
+    lines, files = batch["line"].cast(pa.large_binary()), pc.run_end_encode(batch["file_name"])
+    _, offsets, data = lines.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[lines.offset :][[0, *files.run_ends.to_pylist()]].tolist()
+    return zip(files.values.to_pylist(), (data[start:end] for start, end in zip(bounds, bounds[1:])))
 
 
-def _write_parts_and_rename(ordered: DataFrame, folder: str) -> None:
-    files = SharedFiles(ordered.sparkSession)
-    with files.temporary_folder(folder) as staging:
-        ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(f"{staging}/parts")
-        for part in files.find(f"{staging}/parts", "file_name=*/part-*"):
-            name = _plain(unquote(part.split("/")[0].removeprefix("file_name=")))
-            files.move_over_file(f"{staging}/parts/{part}", f"{folder}/{name}")
+def _write_parts(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = locate(staging)
+    for name, stretches in groupby(chain.from_iterable(map(_stretches, batches)), key=itemgetter(0)):
+        part = f"{root}/{uuid.uuid4().hex}"
+        with system.open_output_stream(part, compression=None) as stream:
+            for _, stretch in stretches:
+                stream.write(stretch)
+        yield pa.record_batch({"file_name": [_plain(name)], "task": [TaskContext.get().partitionId()], "part": [part]})
+
+
+def _join_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = locate(folder)
+    for batch in batches:
+        for name, parts in zip(*batch.to_pydict().values()):
+            whole, target = parts[0] if len(parts) == 1 else f"{parts[0]}-{uuid.uuid4().hex}", f"{root}/{name}"
+            if len(parts) > 1:
+                with system.open_output_stream(whole, compression=None) as stream:
+                    for part in parts:
+                        with system.open_input_stream(part, compression=None) as source:
+                            shutil.copyfileobj(source, stream, 1 << 22)
+            # A repeated task finds that its first attempt has renamed the part already.
+            if system.get_file_info(whole).is_file or not system.get_file_info(target).is_file:
+                system.move(whole, target)
+        yield batch
+
+
+def _write_through_arrow(lines: DataFrame, staging: str, folder: str) -> None:
+    ended = F.concat("line", F.lit("\n")).cast("binary").alias("line")
+    ordered = lines.orderBy("file_name", "position").select("file_name", ended)
+    parts = ordered.mapInArrow(partial(_write_parts, staging), "file_name string, task bigint, part string")
+    in_order = F.sort_array(F.collect_list(F.struct("task", "part")))["part"]
+    listed = parts.groupBy("file_name").agg(in_order.alias("parts"))
+    joined = listed.mapInArrow(partial(_join_parts, folder), "file_name string, parts array<string>")
+    joined.write.save(format="noop", mode="append")
+
+
+def _write_through_hadoop(lines: DataFrame, staging: str, folder: str) -> None:
+    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "position").select("file_name", "line")
+    ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(f"{staging}/parts")
+    files = SharedFiles(lines.sparkSession)
+    parts = files.find(f"{staging}/parts", "file_name=*/part-*")
+    names = {part: _plain(unquote(part.split("/")[0].removeprefix("file_name="))) for part in parts}
+    files.move_all({f"{staging}/parts/{part}": f"{folder}/{name}" for part, name in names.items()}, over_files=True)
 
 
 def write_named_files(lines: DataFrame, folder: str) -> None:
     """Write one UTF-8 file per `file_name`: each `line` and a line feed, in order of `position`.
 
-    A file of the same name is replaced. Memory use does not depend on a file's size, but a plain file
-    has only one writer, so bulk output belongs in `write_delimited`.
+    A file of the same name is replaced. The bytes of a file of several parts are copied once more, by one
+    task, so bulk output belongs in `write_delimited`.
     """
     files = SharedFiles(lines.sparkSession)
     files.make_folder(folder)
     folder = files.qualified(folder)
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "position").select("file_name", "line")
-    if _arrow_reaches(folder):
-        encoded = ordered.withColumn("line", F.col("line").cast("binary"))
-        encoded.mapInArrow(partial(_write_sorted, folder), "file_name string").write.save(format="noop", mode="append")
-    else:
-        _write_parts_and_rename(ordered, folder)
+    with files.temporary_folder(folder) as staging:
+        (_write_through_arrow if _arrow_reaches(folder) else _write_through_hadoop)(lines, staging, folder)
 
 
 def _copy_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pair in batch.to_pylist():
-            (from_system, source), (to_system, target) = _locate(pair["source"]), _locate(pair["target"])
+            (from_system, source), (to_system, target) = locate(pair["source"]), locate(pair["target"])
             arrow_fs.copy_files(source, target, source_filesystem=from_system, destination_filesystem=to_system)
         yield batch
 

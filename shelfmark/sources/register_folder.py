@@ -14,9 +14,9 @@ from shelfmark.sources.text_files import base_name, file_name_table, read_text_f
 
 def _read_input(spark: SparkSession, files: SharedFiles, path: str) -> tuple[list[str], DataFrame]:
     if files.exists(path):
-        return read_text_folder(spark, path, "*.csv", wholetext=True)
+        return read_text_folder(spark, path, "*.csv", whole=True)
     folder, _, pattern = path.rpartition("/")
-    return read_text_folder(spark, folder or ".", pattern, wholetext=True)
+    return read_text_folder(spark, folder or ".", pattern, whole=True)
 
 
 def read_register_files(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def read_register_files(spark: SparkSession, inputs: str | Sequence[str]) -> Dat
     single = {path for path in inputs if files.exists(path) and files.is_file(path)}
     parts = [_read_input(spark, files, path) for path in inputs if path not in single]
     if single:
-        parts.append((list(map(base_name, single)), read_text_files(spark, sorted(single), wholetext=True)))
+        parts.append((list(map(base_name, single)), read_text_files(spark, sorted(single), whole=True)))
 
     names = [name for found, _ in parts for name in found]
     name, uses = Counter(names).most_common(1)[0]
@@ -40,6 +40,6 @@ def read_register_files(spark: SparkSession, inputs: str | Sequence[str]) -> Dat
         raise ConfigError(f"{uses} register files are named {name}, so their rows could not be told apart")
 
     scanned = reduce(DataFrame.union, (text for _, text in parts))
-    # A scan yields no row for an empty file, which must still be refused by name.
-    listed = file_name_table(spark, names).join(scanned, "file_name", "full")
-    return listed.select("file_name", F.coalesce("value", F.lit("")).alias("csv_text"))
+    # A scan yields no row for an empty file, which must still be refused by name. Only names are compared.
+    empty = file_name_table(spark, names).join(scanned.select("file_name"), "file_name", "left_anti")
+    return scanned.select("file_name", F.col("value").alias("csv_text")).union(empty.withColumn("csv_text", F.lit("")))

@@ -27,25 +27,28 @@ def file_name_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(sorted(names), pa.string())}))
 
 
-def with_origin(scan: DataFrame) -> DataFrame:
-    """A text scan's `value` beside its `file_name` and the byte offset of its split, `split_start`."""
-    return scan.select(
-        scanned_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"), "value"
-    )
+def _scan(spark: SparkSession, paths: Sequence[str], whole: bool, **options) -> DataFrame:
+    """Each line, or each `whole` file, as `value` beside its `file_name` and its split's byte offset, `split_start`.
+
+    A whole file is not opened unless its `value` is used.
+    """
+    patterns = [literal_glob(path) for path in paths]
+    if whole:
+        scan, value = spark.read.load(patterns, "binaryFile", **options), F.col("content").cast("string")
+    else:
+        scan, value = spark.read.text(patterns, lineSep="\n", **options), F.col("value")
+    origin = scanned_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("split_start")
+    return scan.select(*origin, value.alias("value"))
 
 
-def read_text_files(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
-    """The files' UTF-8 text, `with_origin`. `options` are those of Spark's text source.
+def read_text_files(spark: SparkSession, paths: Sequence[str], whole: bool = False) -> DataFrame:
+    """The files' UTF-8 text, by line or `whole`, as `value` with its `file_name` and `split_start`.
 
     Spark takes a name that starts with `_` or `.` for bookkeeping and skips the file even when it is
     asked for, so such files are read from a scratch copy.
     """
-
-    def scan(readable: Sequence[str]) -> DataFrame:
-        return with_origin(spark.read.text([literal_glob(path) for path in readable], **options))
-
     hidden = {path for path in paths if base_name(path).startswith(_HIDDEN)}
-    text = scan([path for path in paths if path not in hidden])
+    text = _scan(spark, [path for path in paths if path not in hidden], whole)
     if not hidden:
         return text
     folder = scratch_folder(spark, "copies")
@@ -53,10 +56,12 @@ def read_text_files(spark: SparkSession, paths: Sequence[str], **options) -> Dat
     aliases = {path: f"{folder}/{_ALIAS}{base_name(path)}" for path in hidden}
     copy_files(spark, aliases)
     true_name = F.substr("file_name", F.lit(len(_ALIAS) + 1))
-    return text.unionByName(scan(list(aliases.values())).withColumn("file_name", true_name))
+    return text.unionByName(_scan(spark, list(aliases.values()), whole).withColumn("file_name", true_name))
 
 
-def read_text_folder(spark: SparkSession, folder: str, pattern: str, **options) -> tuple[list[str], DataFrame]:
+def read_text_folder(
+    spark: SparkSession, folder: str, pattern: str, whole: bool = False
+) -> tuple[list[str], DataFrame]:
     """The names of the folder's own files that match a glob pattern, and their text as `read_text_files`.
 
     Spark looks up a list of files one by one, so it is given the folder instead where that means the same.
@@ -67,5 +72,5 @@ def read_text_folder(spark: SparkSession, folder: str, pattern: str, **options)
     if not names:
         raise NoInputError(f"there is no {pattern} file in {folder}")
     if files.is_flat(folder) and not any(name.startswith(_HIDDEN) for name in names):
-        return names, with_origin(spark.read.text(literal_glob(folder), pathGlobFilter=pattern, **options))
-    return names, read_text_files(spark, [f"{folder}/{name}" for name in names], **options)
+        return names, _scan(spark, [folder], whole, pathGlobFilter=pattern)
+    return names, read_text_files(spark, [f"{folder}/{name}" for name in names], whole)

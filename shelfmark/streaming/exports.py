@@ -1,31 +1,28 @@
 """Exporting dump files and register files as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.config import ExportConfig
+from shelfmark.functions.ids import DUMP_SUFFIX, labelled_name
 from shelfmark.functions.text import has_text
-from shelfmark.operators.register_files import check_headers
-from shelfmark.plans.register_export import write_register_exports
-from shelfmark.plans.resumable_export import ExportLedger
-from shelfmark.sources.dump_folder import DUMP_PATTERN, in_read_order
-from shelfmark.sources.filesystem import SharedFiles
+from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.register_files import check_headers, register_export_rows
+from shelfmark.plans.register_export import EXPORT_LABEL
+from shelfmark.plans.resumable_export import FILES_PER_STEP, ExportLedger
+from shelfmark.schema import REGISTER_EXPORT_COLUMNS
+from shelfmark.sources.delimited import write_csv_per_file
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.oversized import OVERSIZED
 from shelfmark.sources.scratch import materialise
-from shelfmark.sources.text_files import file_name_table
+from shelfmark.streaming.arrivals import watch_arrivals
 from shelfmark.streaming.job import StreamJob, TableStreamJob
 
-# Spark's file stream never reports a name that starts with `_` or `.`, and a name with a glob character
-# makes it deliver the other files of its batch twice. A folder with such names is read directly.
-_AWKWARD_NAMES = (OVERSIZED, f"[_.]{DUMP_PATTERN}", r"*[\[\]\{\}\*\?\\]" + DUMP_PATTERN)
-
 
 class CatalogueExportStream(StreamJob):
     """Appends the candidates of arriving dump files to the per-register exports.
 
-    The stream is `watch_dump_folder` of the input folder. A file is never split between batches, so its
-    ids are those of the batch export; an id that arrives twice for one register fails the stream.
+    The stream is the job's `arrivals`. A file is never split between batches, so its ids are those of the
+    batch export; an id that arrives twice for one register fails the stream.
     """
 
     def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, config: ExportConfig):
@@ -34,32 +31,31 @@ class CatalogueExportStream(StreamJob):
         self._input_folder = input_folder
         self._ledger = ExportLedger(spark, input_folder, output_folder, config)
 
+    def arrivals(self) -> DataFrame:
+        """The stream of the `*.txt` files that are moved into the input folder."""
+        return watch_arrivals(self._spark, self._input_folder, DUMP_SUFFIX, FILES_PER_STEP)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._has_awkward_names():
-            self._ledger.export_waiting_files()
-        else:
-            finished = file_name_table(self._spark, self._ledger.finished_files)
-            self._ledger.append(in_read_order(batch).join(finished, "file_name", "left_anti"))
+        self._ledger.export_files(batch)
 
     def catch_up(self, stream: DataFrame) -> None:
-        super().catch_up(stream)
-        if self._has_awkward_names():
-            self._ledger.export_waiting_files()
+        # Spark would stop a Python source that is run for what is available after only one batch.
+        query = self.start(stream, "100 milliseconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def read(self) -> DataFrame:
         return self._ledger.read()
 
-    def _has_awkward_names(self) -> bool:
-        files = SharedFiles(self._spark)
-        return any(files.find(self._input_folder, pattern) for pattern in _AWKWARD_NAMES)
-
 
 class RegisterIntake(TableStreamJob):
     """Exports each arriving register file to `<folder>/exports`, and keeps a log with one row per file.
 
     A file with missing headers goes to the `quarantine` table instead, and the stream carries on. It may be
-    sent again once it is mended; a file that has been exported is never exported again. Exports are
-    named by stem, so no two files may differ in their extension alone.
+    sent again once it is mended; a file that has been exported is never exported again. Exports are named
+    by stem, and never replaced: a file whose stem is taken goes to `exports/same_stem`, under its whole name.
     """
 
     schema = (
@@ -78,10 +74,10 @@ class RegisterIntake(TableStreamJob):
         new_files = batch.dropDuplicates(["file_name"]).join(exported, "file_name", "left_anti")
         checked = materialise(check_headers(new_files))
         self.quarantine.upsert(checked.where(~F.col("accepted")))
-        counts = (
-            write_register_exports(checked, f"{self.folder}/exports")
-            .groupBy("file_name")
-            .agg(F.count("*").alias("exported_rows"), F.count_if(~has_text("clean_title")).alias("untitled_rows"))
+        rows = materialise(register_export_rows(checked))
+        self._export(checked.where("accepted").select("file_name"), rows, exported)
+        counts = rows.groupBy("file_name").agg(
+            F.count("*").alias("exported_rows"), F.count_if(~has_text("clean_title")).alias("untitled_rows")
         )
         outcome = checked.select(
             "file_name",
@@ -90,3 +86,18 @@ class RegisterIntake(TableStreamJob):
             "missing_headers",
         )
         return outcome.join(counts, "file_name", "left").fillna(0)
+
+    def _export(self, accepted: DataFrame, rows: DataFrame, exported: DataFrame) -> None:
+        """An export's name belongs to the file that came first, and within a batch to the one that sorts first."""
+        claims = exported.withColumn("is_new", F.lit(False)).union(accepted.withColumn("is_new", F.lit(True)))
+        rivals = Window.partitionBy(labelled_name("file_name", EXPORT_LABEL)).orderBy("is_new", "file_name")
+        ranked = claims.withColumn("turn", F.row_number().over(rivals))
+        latecomers = materialise(ranked.where(F.col("is_new") & (F.col("turn") > 1)).select("file_name"))
+        folder = f"{self.folder}/exports"
+        if latecomer_count := latecomers.count():
+            latecomers = broadcast_if_small(latecomers, latecomer_count)
+            with_extension = {"file_name": F.concat("file_name", F.lit(".csv"))}
+            late = (side.join(latecomers, "file_name").withColumns(with_extension) for side in (accepted, rows))
+            write_csv_per_file(*late, REGISTER_EXPORT_COLUMNS, f"{folder}/same_stem", EXPORT_LABEL)
+            accepted, rows = (side.join(latecomers, "file_name", "left_anti") for side in (accepted, rows))
+        write_csv_per_file(accepted, rows, REGISTER_EXPORT_COLUMNS, folder, EXPORT_LABEL)

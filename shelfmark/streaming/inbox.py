@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmark.functions.ids import DUMP_SUFFIX
 from shelfmark.operators.ordering import arrival_batch
 from shelfmark.sources.filesystem import SharedFiles, literal_glob
 from shelfmark.sources.scratch import scratch_folder
-from shelfmark.sources.text_files import with_origin
 from shelfmark.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
@@ -29,12 +27,6 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return reader.parquet(literal_glob(folder))
 
 
-def watch_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the `*.txt` files that arrive in `folder`. A file must be moved in whole."""
-    reader = spark.readStream.options(**_WATCH_OPTIONS, pathGlobFilter=f"*{DUMP_SUFFIX}")
-    return with_origin(reader.text(literal_glob(folder), lineSep="\n"))
-
-
 def deliver_in_batches(
     job: StreamJob, stream: DataFrame, waiting_folder: str, inbox: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -45,8 +37,7 @@ def deliver_in_batches(
     files = SharedFiles(stream.sparkSession)
     waiting = files.find(waiting_folder, "*")
     for share in filter(None, (waiting[first::batches] for first in range(batches))):
-        for name in share:
-            files.move(f"{waiting_folder}/{name}", f"{inbox}/{name}")
+        files.move_all({f"{waiting_folder}/{name}": f"{inbox}/{name}" for name in share})
         job.catch_up(stream)
     return job.read()
 

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from shelfmark.sources.filesystem import SharedFiles, literal_glob
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.scratch import temporary_scratch
 
@@ -87,3 +89,32 @@ class TableStreamJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class AppendStreamJob(StreamJob):
+    """A stream without state that appends every batch to one stored table, so each row is written once.
+
+    A batch becomes part of the table when its finished folder is moved there.
+    """
+
+    schema: str
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self._spark = spark
+        self._files = SharedFiles(spark)
+        self._files.make_folder(f"{folder}/table")
+
+    @abstractmethod
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The rows that one batch of the transformed stream adds."""
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        unfinished, stored = f"{self.folder}/_unfinished", f"{self.folder}/table/batch-{batch_id:08d}"
+        if not self._files.exists(stored):
+            self.rows_for(batch).to(StructType.fromDDL(self.schema)).write.parquet(unfinished, "overwrite")
+            self._files.move(unfinished, stored)
+
+    def read(self) -> DataFrame:
+        reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(literal_glob(f"{self.folder}/table"))

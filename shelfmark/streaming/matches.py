@@ -1,25 +1,37 @@
-"""Exact title matching when one side is a stream and the other stands still."""
+"""Exact title matching when one side is a stream and the other stands still.
+
+The joins run on each finished batch rather than inside the stream, where Spark cannot split a hot title.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.matching.exact import ENTRY_KEY, fits_entry, title_spans, with_match_summary
+from shelfmark.matching.exact import ENTRY_KEY, fits_entry, same_title, title_spans, with_match_summary
 from shelfmark.operators.changes import CHANGE_ORDER, is_upsert
 from shelfmark.operators.cleaning import clean_records
 from shelfmark.operators.entries import clean_entries, is_usable
-from shelfmark.operators.joins import lookup
-from shelfmark.sources.scratch import materialise
-from shelfmark.streaming.job import TableStreamJob, drop_repeats
+from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.schema import YEAR_RANGE
+from shelfmark.sources.scratch import materialise, stage_table
+from shelfmark.streaming.job import AppendStreamJob, TableStreamJob, drop_repeats
+
+_FIND = (*CHANGE_ORDER, "record_id", "library")
+
+
+def _with_titles_of(standing: DataFrame, batch: DataFrame) -> DataFrame:
+    """The standing rows that a stored batch could match. For a small batch they are scanned but not shuffled."""
+    title_hash = F.xxhash64("clean_title").alias("title_hash")
+    titles = broadcast_if_small(batch.select(title_hash).distinct(), batch.count())
+    return lookup(standing.select("*", title_hash), titles, ["title_hash"], "left_semi").drop("title_hash")
 
 
-class EntryMatchStream(TableStreamJob):
+class EntryMatchStream(AppendStreamJob):
     """Tells, for each arriving register entry, which libraries already hold the book.
 
     The records are cleaned and reduced once, when the job is created, and not for every batch.
     """
 
     schema = "entry_id bigint, clean_title string, match_count bigint, holders array<string>, first_record_id bigint"
-    keys = ("entry_id",)
 
     def __init__(self, records: DataFrame, folder: str):
         super().__init__(records.sparkSession, folder)
@@ -29,17 +41,18 @@ class EntryMatchStream(TableStreamJob):
         return clean_entries(stream).select("entry_id", *ENTRY_KEY)
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        return with_match_summary(batch, self._spans)
+        entries = stage_table(batch, "entries")
+        return with_match_summary(entries, _with_titles_of(self._spans, entries))
 
 
 class FoundEntryAlerts(TableStreamJob):
     """Raises an alert for each unmatched entry that an arriving catalogue change matches.
 
-    The state holds one count and one earliest find per missing title and year, however many entries
-    share them. There is no watermark, since even a very late change may turn out to be the earliest.
+    The stream's state is only the ids of the changes seen. Each batch is reduced to its different titles and
+    years, matched, and merged into the stored alerts. There is no watermark, since even a very late change
+    may turn out to be the earliest.
     """
 
-    output_mode = "update"
     schema = (
         "entry_id bigint, find_count bigint, change_id bigint, record_id bigint, library string, "
         "changed_at timestamp_ntz"
@@ -49,17 +62,27 @@ class FoundEntryAlerts(TableStreamJob):
     def __init__(self, entries: DataFrame, records: DataFrame, folder: str):
         super().__init__(entries.sparkSession, folder)
         matched = with_match_summary(clean_entries(entries).where(is_usable()), title_spans(clean_records(records)))
-        self._missing = materialise(matched.where(F.col("match_count") == 0).select("entry_id", *ENTRY_KEY))
-        self._wanted = materialise(self._missing.select(*ENTRY_KEY).distinct())
+        missing = matched.where(F.col("match_count") == 0).select("entry_id", *ENTRY_KEY)
+        # Spark can only split a hot title's partition if its rows come from many tasks.
+        self._missing = materialise(missing.repartition("entry_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        finds = clean_records(stream.where(is_upsert())).join(self._wanted, "clean_title").where(fits_entry())
-        find = F.struct(*CHANGE_ORDER, "record_id", "library").alias("find")
-        return (
-            drop_repeats(finds.select(*ENTRY_KEY, "change_id", find), ["change_id", "entry_year"])
-            .groupBy(*ENTRY_KEY)
-            .agg(F.count("*").alias("find_count"), F.min("find").alias("first"))
-        )
+        return drop_repeats(stream.where(is_upsert()).select(*_FIND, "title", "date"), ["change_id"])
+
+    def finds_in(self, batch: DataFrame) -> DataFrame:
+        """Per missing entry that a batch of new upserts matches, its `find_count` and the `first` find."""
+        changes = clean_records(batch).withColumns({"find_count": F.lit(1), "first": F.struct(*_FIND)})
+        spans = stage_table(_merged(changes, "clean_title", *YEAR_RANGE), "changed_titles")
+        missing = _with_titles_of(self._missing, spans)
+        found = _merged(same_title(missing, spans).where(fits_entry()), *ENTRY_KEY)
+        return lookup(missing, found, ENTRY_KEY).drop(*ENTRY_KEY)
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        return lookup(self._missing, materialise(batch), ENTRY_KEY).select("entry_id", "find_count", "first.*")
+        new = materialise(self.finds_in(batch))
+        stored = self.table.rows_matching(new.select("entry_id"))
+        both = new.unionByName(stored.select("entry_id", "find_count", F.struct(*_FIND).alias("first")))
+        return _merged(both, "entry_id").select("entry_id", "find_count", "first.*")
+
+
+def _merged(finds: DataFrame, *keys: str) -> DataFrame:
+    return finds.groupBy(*keys).agg(F.sum("find_count").alias("find_count"), F.min("first").alias("first"))

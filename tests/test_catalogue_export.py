@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -67,12 +68,19 @@ def test_the_files_hold_exactly_the_returned_rows(spark, awkward, out):
 def test_files_restored_in_parts_export_like_whole_ones(spark, awkward, settings, out):
     lines, registers = read_tables(spark, awkward, "catalogue_lines", "register_years")
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 40}):
-        dump = restore_dump(lines, max_lines=10)
-    assert len(SharedFiles(spark).find(dump, "_oversized/file_name=dump_01.txt/part-*")) > 2
+        dump = restore_dump(lines)
+    assert SharedFiles(spark).is_flat(dump)
     export = export_catalogue(spark, dump, str(out), ExportConfig.from_table(registers))
     assert_matches_sql(export.rows, awkward, CATALOGUE_EXPORT_JOB_SQL)
 
 
+def test_without_bounds_an_early_year_is_not_raised(spark, dump, out):
+    write_dump(Path(dump), {"part_03.txt": [dump_line("Old", "1450-5623")]})
+    export = export_catalogue(spark, dump, str(out), replace(CONFIG, year_bounds=None))
+    old = dict(zip(HEADER, read_export(export.exports["1863a|1863b"])[1][-1]))
+    assert (old["min_date"], old["max_date"]) == ("1450-01-01", "5623-01-01")
+
+
 def test_a_rerun_replaces_the_exports_and_nothing_else(spark, dump, out):
     export_catalogue(spark, dump, str(out), CONFIG)
     (out / "notes.md").write_text("mine")
@@ -127,7 +135,7 @@ def test_a_bad_config_file_is_refused(tmp_path, text):
 
 def test_a_resumed_export_skips_finished_files(spark, dump, tmp_path, out):
     first = resume_catalogue_export(spark, dump, str(out), CONFIG, files_per_step=2, max_steps=1)
-    assert first.finished_files == {"blank.txt", "part_01.txt"}
+    assert rows_of(first.finished_files, "file_name") == [("blank.txt",), ("part_01.txt",)]
     write_dump(tmp_path / "shelves", {"part_01.txt": [dump_line("Never read", "1557")]})
     resume_catalogue_export(spark, dump, str(out), CONFIG)
     assert exported_ids(out) == IDS

@@ -6,7 +6,9 @@ from shelfmark.errors import ConfigError, MissingHeadersError, NoInputError
 from shelfmark.plans.register_export import export_registers
 from shelfmark.schema import REGISTER_EXPORT_COLUMNS, REQUIRED_HEADERS
 from shelfmark.sources.archive import restore_register_files
+from shelfmark.sources.register_folder import read_register_files
 from shelfmark.sources.tables import read_table
+from tests.comparison import final_plan, rows_of
 from tests.files import as_written, read_csv, read_export
 
 HEADER = list(REGISTER_EXPORT_COLUMNS)
@@ -77,3 +79,12 @@ def test_each_export_holds_exactly_its_files_rows(spark, awkward, tmp_path):
     for name in accepted:
         header, *written = read_csv(tmp_path / name.replace(".csv", "_export.csv"))
         assert (header, sorted(written)) == (HEADER, as_written([row[2:] for row in rows if row.file_name == name]))
+
+
+def test_empty_files_are_found_without_shuffling_any_text(spark, inbox, settings):
+    (inbox / "empty.csv").touch()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        files = read_register_files(spark, str(inbox))
+        assert rows_of(files) == [("empty.csv", ""), ("good.csv", GOOD)]
+        text_branch, _, name_branch = final_plan(files).partition("Join")
+    assert "content" in text_branch and "Exchange" not in text_branch and "content" not in name_branch

@@ -5,16 +5,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfmark.config import ExportConfig
+from shelfmark.plans.catalogue_export import export_catalogue
 from shelfmark.queries import streams
 from shelfmark.queries.registry import statement_of
-from shelfmark.sources.archive import restore_dump
-from shelfmark.sources.tables import read_table, read_tables
+from shelfmark.schema import REQUIRED_HEADERS
+from shelfmark.sources.tables import SCHEMAS, read_table, read_tables
 from shelfmark.streaming.exports import CatalogueExportStream, RegisterIntake
-from shelfmark.streaming.inbox import replay, watch_dump_folder, watch_table
+from shelfmark.streaming.inbox import replay, watch_table
+from shelfmark.streaming.job import AppendStreamJob
 from shelfmark.streaming.matches import EntryMatchStream, FoundEntryAlerts
 from shelfmark.streaming.monitors import DuplicateIdWatch, RegisterCountStream, ReviewProgress
-from tests.comparison import assert_matches_sql, rows_of
-from tests.files import dump_line, write_dump
+from tests.comparison import AS_IF_LARGE, assert_matches_sql, largest_task_share, rows_of
+from tests.files import dump_line, read_csv, write_dump
 
 # For each job: the query that states its result, the table that streams, and the tables that stand still.
 JOBS = {
@@ -74,11 +76,11 @@ def test_intake_exports_good_files_and_quarantines_bad_ones_unchanged(spark, awk
 
 def test_dump_files_are_exported_once_and_a_repeated_id_fails_the_stream(spark, tmp_path):
     inbox = write_dump(tmp_path / "inbox", {"a_01.txt": [dump_line("Salt", "1700"), dump_line("Sea", "1863")]})
-    stream = watch_dump_folder(spark, inbox)
 
     def new_job():
         return CatalogueExportStream(spark, inbox, str(tmp_path / "out"), ExportConfig({"1863b": 1863}, 1))
 
+    stream = new_job().arrivals()
     fail_after_storing(new_job(), stream)
     write_dump(tmp_path / "inbox", {"a_02.txt": [dump_line("Tides", "1864")], "a_03.bak": [dump_line("Old", "1863")]})
     new_job().catch_up(stream)
@@ -88,9 +90,63 @@ def test_dump_files_are_exported_once_and_a_repeated_id_fails_the_stream(spark,
     assert rows_of(new_job().read(), "id", "clean_title") == [("NLS:01:1", "sea"), ("NLS:02:0", "tides")]
 
 
-def test_dump_files_that_arrive_in_parts_are_exported_too(spark, awkward, tmp_path):
-    lines, registers = read_tables(spark, awkward, "catalogue_lines", "register_years")
-    inbox = restore_dump(lines, max_lines=10)
-    job = CatalogueExportStream(spark, inbox, str(tmp_path), ExportConfig.from_table(registers))
-    job.catch_up(watch_dump_folder(spark, inbox))
-    assert_matches_sql(job.read(), awkward, streams.STREAM_CATALOGUE_EXPORT_SQL)
+def test_a_running_stream_exports_long_and_oddly_named_files_like_the_batch_job(spark, tmp_path):
+    inbox, config = tmp_path / "inbox", ExportConfig({"1863b": 1863}, 1)
+    inbox.mkdir()
+    job = CatalogueExportStream(spark, str(inbox), str(tmp_path / "out"), config)
+    arrivals = {"_b_02.txt": [], "long [1].txt": ["Title: undated"] * 250_000}
+    query = job.start(job.arrivals(), "200 milliseconds")
+    try:
+        for number, (name, lines) in enumerate(arrivals.items(), 1):
+            write_dump(tmp_path, {name: [*lines, dump_line("Salt", "1863")]})
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+            assert job.read().count() == number
+    finally:
+        query.stop()
+    batch = export_catalogue(spark, str(inbox), str(tmp_path / "batch"), config)
+    assert rows_of(job.read(), "id") == rows_of(batch.rows, "id") == [("NLS:02:0",), ("NLS:long [1]:250000",)]
+
+
+def test_a_file_never_replaces_the_export_of_another_with_the_same_stem(spark, tmp_path):
+    def text(name: str) -> str:
+        return ",".join(REQUIRED_HEADERS) + f"\n1863,1,1,1,{name},Pell"
+
+    job = RegisterIntake(spark, str(tmp_path))
+    for batch_id, names in enumerate([["a.csv"], ["a.CSV", "b.csv", "b.txt"]]):
+        files = spark.createDataFrame([(name, None, text(name)) for name in names], SCHEMAS["register_files"])
+        job.write_batch(files, batch_id)
+    exports = tmp_path / "exports"
+    assert {str(path.relative_to(exports)): read_csv(path)[1][5] for path in exports.rglob("*.csv")} == {
+        "a_export.csv": "a.csv",
+        "b_export.csv": "b.csv",
+        "same_stem/a.CSV_export.csv": "a.CSV",
+        "same_stem/b.txt_export.csv": "b.txt",
+    }
+    assert rows_of(job.read(), "status", "exported_rows") == [("exported", 1)] * 4
+
+
+def test_the_finds_of_a_hot_title_are_spread_over_tasks(spark, settings, tmp_path):
+    title = "if(id % 2 = 0, 'tides', translate(string(id), '0123456789', 'abcfghijkl'))"
+    entries = spark.range(0, 30_000, 1, 8).selectExpr("id entry_id", "'1863' register_year", f"{title} book_title")
+    changes = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id change_id", "id record_id", "'CAL' library", "localtimestamp() changed_at", "'1863' date", f"{title} title"
+    )
+    with settings(AS_IF_LARGE):
+        finds = FoundEntryAlerts(entries, changes.limit(0), str(tmp_path)).finds_in(changes)
+        assert largest_task_share(finds) < 0.1
+        assert rows_of(finds.groupBy("find_count").count()) == [(1, 15_000), (15_000, 15_000)]
+
+
+def test_forty_appended_batches_write_each_row_once(spark, tmp_path):
+    class Copy(AppendStreamJob):
+        schema = "id bigint"
+
+        def rows_for(self, batch):
+            return batch
+
+    job = Copy(spark, str(tmp_path))
+    for batch_id in [*range(40), 39]:
+        job.write_batch(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert job.read().count() == len(list(tmp_path.rglob("*.parquet"))) == 40
+    assert issubclass(EntryMatchStream, AppendStreamJob)
