@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from shelfmark.config import ExportConfig
 from shelfmark.errors import ShelfmarkError
 from shelfmark.plans.catalogue_export import export_catalogue
-from shelfmark.plans.library_export import export_libraries
+from shelfmark.plans.library_export import export_libraries, write_manifest
 from shelfmark.plans.match_list import write_match_list
 from shelfmark.plans.register_export import export_registers
 from shelfmark.plans.resumable_export import resume_catalogue_export
@@ -40,9 +40,9 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _libraries(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export a Parquet table of library records, one export per library and register."""
+    """Export a Parquet table of library records, one export per library and register, with a manifest."""
     config = ExportConfig.from_file(args.config_file)
-    export_libraries(spark.read.parquet(args.records), args.drop, config, args.output_folder)
+    write_manifest(export_libraries(spark.read.parquet(args.records), args.drop, config, args.output_folder))
 
 
 def _match(spark: SparkSession, args: argparse.Namespace) -> None:
