@@ -10,6 +10,7 @@ is taken out first, and so are plain lists of links. Formatting such as `<b>` be
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -120,18 +121,23 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     while node:
         threshold, node = min(threshold, node.density), node.parent
 
-    main = _whole_texts(nodes)[densest[body]]
+    whole = _whole_texts(nodes)
+    main = whole[densest[body]]
     if main is body:
         # The body also holds whatever is not content, so its containers must earn their place.
         enough = min(threshold, max((child.density for child in body.children), default=0))
         yield from (part for part in body.children if part.tag in _OWN_TEXT or part.density >= enough)
     else:
-        yield main
+        titled = main.tag == "article" or any(child.tag == "h1" for child in main.children)
+        before = [] if titled else main.parent.children[: main.parent.children.index(main)]
+        yield from (main, *takewhile(lambda sibling: sibling.tag in HEADINGS, reversed(before)))
     waiting = list(body.children)
     while waiting:
         node = waiting.pop()
         if node.density >= threshold:
-            yield densest[node]
+            # Where the page calls its main text an article, other text counts only if it is called one too.
+            if main.tag != "article" or whole[densest[node]].tag == "article":
+                yield densest[node]
             waiting += node.children
 
 

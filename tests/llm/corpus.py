@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ("row", "doc", "variant", "size", "node", "component", "lines", "slot", "score", "length", "words", "a.b")
 
-VOCABULARY = [f"{first}{second}" for first in ("ka", "Lo", "mé", "ru", "stone", "overlengthy-") for second in range(60)]
+VOCABULARY = [f"{stem}{number}" for stem in ("ka", "Lo", "mé", "ru", "stone", "overlengthy-") for number in range(60)]
 
 
 def words_of(text: str | None) -> list[str]:

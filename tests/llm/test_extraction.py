@@ -27,7 +27,9 @@ PAGES = {
     "wrapped": f"<form><div class=has-sidebar><div>{STORY}</div><div class=sidebar>{FIRST}</div></div></form>",
     "inside": f"<article>{STORY}<div class=ad>Buy</div><div>{LINKS}</div><section id=comments><article>{CHATTER}",
     "sections": f"<article><header><h1>Tides</h1></header><div><p>{FIRST}<p>So.</div><div><p>{SECOND}</div></article>",
-    "unseen": f"<script>var a='</p>';</script><style>p{{}}</style><!-- {FIRST} --><p hidden>{FIRST}<main>{STORY}</main>",
+    "unseen": f"<script>var a='</p>';</script><style>p{{}}</style><!-- {FIRST} --><p hidden>{FIRST}<main>{STORY}",
+    "unmarked notice": f"<div>{SECOND}</div><article>{STORY}</article>",
+    "heading apart": f"<div>Buy now</div><div><h1>Tides</h1><div><p>{FIRST}<p>So.<p>{SECOND}</div></div>",
     "deep": "<div>" * 5_000 + STORY,
 }
 

@@ -43,7 +43,7 @@ def test_a_site_decides_where_the_text_cannot_and_a_sparse_site_hardly_counts(sp
     sites |= {"good0.example/spam": (30, 0.0), "sparse.example/news": (1, 0.0), "new.example/news": (0, 0.0)}
     labelled = [(site, int(at < rate * size)) for site, (size, rate) in sites.items() for at in range(size)]
     urls = [f"https://www.{site}/page?x=1" for site in [*sites, *(site for site, _ in labelled)]]
-    docs = spark.createDataFrame([(at, url, "the same words") for at, url in enumerate(urls)], ["doc_id", "url", "text"])
+    docs = spark.createDataFrame([(at, url, "same words") for at, url in enumerate(urls)], ["doc_id", "url", "text"])
     labels = spark.createDataFrame([(at, good) for at, (_, good) in enumerate(labelled, len(sites))], LABELS)
     scores = dict(rows_of(score_quality(docs, labels, *url_site("url")), "doc_id", "score"))
     score = {site: scores[at] for at, site in enumerate(sites)}
