@@ -7,97 +7,22 @@ the wishes and shelves that are connected by records which several wishes could
 
 Where all wishes of a contest could take all its records, as with a title in one year, the n-th entry simply
 gets the n-th record, and Spark joins them by rank however many there are. Only the other contests depend
-on the order of turns. They are played in tasks, a bounded stretch of turns at a time.
+on the order of turns, and are left to `play_contests`.
 """
 
-import heapq
-import sys
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain, groupby, islice
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.functions.ids import content_digest
+from shelfmark.matching.contests import LEG_TURNS, play_contests
 from shelfmark.matching.fuzzy import ENTRY_TITLE, MAX_EDITS, TitleIndex, misread_offers
 from shelfmark.operators.graph import connected_components
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import balanced_blocks, number_rows
 from shelfmark.sources.scratch import stage_table
 
-# The task-side functions travel with the job, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The most turns of one contest, and records of one shelf, that a task is given at a time.
-STRETCH = 2_000_000
-
-_STOCK, _LINK, _TURN = range(3)
-_EVENT = ["contest", "kind", "id", "library", "wish", "shelf"]
-_WON = pa.schema({"entry_id": pa.int64(), "library": pa.string(), "record_id": pa.int64(), "shelf": pa.binary()})
-
-
-def _play(events: Iterable[tuple]) -> Iterator[tuple]:
-    """One contest: its stock by record id, then its links, then its turns in order.
-
-    A wish keeps its shelves in a heap, by the first record that it last saw on each.
-    """
-    shelves, choices = defaultdict(deque), defaultdict(list)
-    for _, kind, number, library, wish, shelf in events:
-        if kind == _STOCK:
-            shelves[shelf].append(number)
-        elif kind == _LINK:
-            if shelves[shelf]:
-                heapq.heappush(choices[wish], (shelves[shelf][0], shelf))
-        else:
-            heads = choices[wish]
-            while heads:
-                last_seen, shelf = heads[0]
-                if not shelves[shelf]:
-                    heapq.heappop(heads)
-                elif shelves[shelf][0] != last_seen:
-                    heapq.heapreplace(heads, (shelves[shelf][0], shelf))
-                else:
-                    yield number, library, shelves[shelf].popleft(), shelf
-                    break
-
-
-def _play_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    events = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    results = chain.from_iterable(_play(contest) for _, contest in groupby(events, key=itemgetter(0)))
-    while rows := list(islice(results, 10_000)):
-        yield pa.record_batch(list(zip(*rows)), schema=_WON)
-
-
-def _play_all(turns: DataFrame, stock: DataFrame, links: DataFrame) -> DataFrame:
-    parts = (
-        stock.withColumns({"kind": F.lit(_STOCK), "id": F.col("record_id")}),
-        links.withColumn("kind", F.lit(_LINK)),
-        turns.withColumns({"kind": F.lit(_TURN), "id": F.col("entry_id")}),
-    )
-    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*_EVENT)
-    ordered = events.repartition("contest").sortWithinPartitions("contest", "kind", "id")
-    return ordered.mapInArrow(_play_sorted, from_arrow_schema(_WON))
-
-
-def _play_in_stretches(turns: DataFrame, stock: DataFrame, links: DataFrame, stretch: int) -> list[DataFrame]:
-    """Turns have their `place` in their contest and records on their shelf, so a stretch is a range of each."""
-    played: list[DataFrame] = []
-    for first in range(0, turns.agg(F.zeroifnull(F.max("place") + 1)).first()[0], stretch):
-        free = stock
-        if played:
-            played[-1] = stage_table(played[-1], "played")
-            taken = reduce(DataFrame.union, played).groupBy("shelf").count()
-            free = lookup(stock, taken, ["shelf"], "left").withColumn("place", F.col("place") - F.zeroifnull("count"))
-        due = turns.where(F.col("place").between(first, first + stretch - 1))
-        played.append(_play_all(due, free.where(F.col("place").between(0, stretch - 1)), links))
-    return played
-
 
 def _wishes_and_shelves(index: TitleIndex) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each entry's turn in each `wish`, each record's one `shelf`, and the links between them by distance."""
@@ -134,7 +59,7 @@ def _ranked(turns: DataFrame, stock: DataFrame, contests: DataFrame) -> tuple[Da
     )
 
 
-def _settle(turns: DataFrame, stock: DataFrame, links: DataFrame, stretch: int) -> DataFrame:
+def _settle(turns: DataFrame, stock: DataFrame, links: DataFrame, leg_turns: int) -> DataFrame:
     """Who gets what at one distance, given the links at that distance."""
     for side, key in ((turns, "wish"), (stock, "shelf")):
         links = lookup(links, side.select(key).distinct(), [key], "left_semi")
@@ -142,12 +67,14 @@ def _settle(turns: DataFrame, stock: DataFrame, links: DataFrame, stretch: int)
     contests = _contests(links)
     turns, stock = _ranked(turns, stock, contests)
     by_rank = turns.where("NOT contested").join(stock.where("NOT contested"), ["contest", "place"])
+    won = by_rank.select("entry_id", "library", "record_id")
+    if contests.where("contested").isEmpty():
+        return won
     rivalries = lookup(links, contests.where("contested").withColumnRenamed("node", "wish"), ["wish"])
-    played = _play_in_stretches(turns.where("contested"), stock.where("contested"), rivalries, stretch)
-    return reduce(DataFrame.union, played, by_rank.select(*_WON.names)).drop("shelf")
+    return won.union(play_contests(turns.where("contested"), stock.where("contested"), rivalries, leg_turns))
 
 
-def assign_one_to_one(entries: DataFrame, records: DataFrame, stretch: int = STRETCH) -> DataFrame:
+def assign_one_to_one(entries: DataFrame, records: DataFrame, leg_turns: int = LEG_TURNS) -> DataFrame:
     """At most one record per entry and library, each record at most once, with the pair's `distance`.
 
     The result is that of accepting edit-distance candidates greedily by distance, entry id and record id.
@@ -159,6 +86,6 @@ def assign_one_to_one(entries: DataFrame, records: DataFrame, stretch: int = STR
             turns = turns.join(settled[-1], ["entry_id", "library"], "left_anti")
             stock = stage_table(stock.join(settled[-1], "record_id", "left_anti"), "stock")
         turns = stage_table(turns, "turns")
-        won = _settle(turns, stock, links.where(F.col("distance") == distance), stretch)
+        won = _settle(turns, stock, links.where(F.col("distance") == distance), leg_turns)
         settled.append(stage_table(won.withColumn("distance", F.lit(distance)), "won"))
     return reduce(DataFrame.union, settled)

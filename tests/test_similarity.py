@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
-from shelfmark.matching import assignment
+from shelfmark.matching import assignment, contests
 from shelfmark.matching.assignment import assign_one_to_one
 from shelfmark.matching.fuzzy import TitleIndex
 from shelfmark.operators import blocking
@@ -176,21 +176,37 @@ def test_records_are_handed_out_as_by_going_through_all_pairs(spark, request, wa
 
 def test_a_contest_too_large_for_one_task_ends_the_same(spark, awkward):
     entries, records = read_tables(spark, awkward, "register_entries", "library_records")
-    assigned = assign_one_to_one(clean_entries(entries), clean_records(records), stretch=20)
+    assigned = assign_one_to_one(clean_entries(entries), clean_records(records), leg_turns=20)
     assert_same_rows(rows_of(assigned), accepted_in_order(awkward))
 
 
+def hot_title(folder, size: int, dates: list[str]) -> str:
+    """A warehouse in which all entries and records have one title, and entry ids are far apart."""
+    draw, title, years = random.Random(3), "the annual report", ["1837", "1863", "1864"]
+    entries = [{"entry_id": at << 20, "register_year": draw.choice(years), "book_title": title} for at in range(size)]
+    records = [{"record_id": at, "library": "A", "date": draw.choice(dates), "title": title} for at in range(size)]
+    return write_warehouse(folder, {"register_entries": entries, "library_records": records})
+
+
 def test_a_hot_title_is_settled_by_rank_without_playing_a_turn(spark, tmp_path):
-    draw = random.Random(3)
-    title, dates = "the annual report", ["1837", "1863", "1864"]
-    entries = [{"entry_id": at << 20, "register_year": draw.choice(dates), "book_title": title} for at in range(600)]
-    records = [
-        {"record_id": number, "library": draw.choice("AAB"), "date": draw.choice(dates), "title": title}
-        for number in range(900)
-    ]
-    warehouse = write_warehouse(tmp_path, {"register_entries": entries, "library_records": records})
+    warehouse = hot_title(tmp_path, 600, ["1837", "1863", "1864", "1864"])
     entries, records = read_tables(spark, warehouse, "register_entries", "library_records")
-    with patch.object(assignment, "_play_all") as play:
-        assigned = assign_one_to_one(clean_entries(entries), clean_records(records), stretch=5)
+    with patch.object(assignment, "play_contests") as play:
+        assigned = assign_one_to_one(clean_entries(entries), clean_records(records), leg_turns=5)
     play.assert_not_called()
     assert_same_rows(rows_of(assigned), accepted_in_order(warehouse))
+
+
+def test_a_contested_hot_title_takes_far_fewer_passes_than_it_has_legs(spark, tmp_path):
+    warehouse = hot_title(tmp_path, 40_000, ["1837", "1862", "1863", "1865", "1830-1862", "1800-1900"])
+    entries, records = read_tables(spark, warehouse, "register_entries", "library_records")
+    entries, records = clean_entries(entries), clean_records(records)
+    with patch.object(contests, "_corrected", side_effect=contests._corrected) as corrections:
+        assigned = assign_one_to_one(entries, records, leg_turns=2_000)
+    assert corrections.call_count <= 5
+
+    spans, taken = sorted(rows_of(records, "record_id", "min_date", "max_date")), {}
+    fits = {year: iter([at for at, low, high in spans if low - 1 <= year <= high + 1]) for year in (1837, 1863, 1864)}
+    for entry_id, year in sorted(rows_of(entries, "entry_id", "entry_year")):
+        taken[next((record for record in fits[year] if record not in taken), None)] = entry_id
+    assert set(rows_of(assigned, "record_id", "entry_id")) == {pair for pair in taken.items() if pair[0] is not None}
