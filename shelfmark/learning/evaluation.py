@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.sources.parquet import save_parquet
-
 log = logging.getLogger(__name__)
 
 HELD_OUT_EVERY = 5
@@ -23,10 +21,10 @@ class Predictions:
     rows: DataFrame
     quality: DataFrame
 
-    def save_quality(self, folder: str) -> "Predictions":
-        """Write, or replace, the quality report as a Parquet table."""
-        log.info("saving the model's quality on held-out rows to %s", folder)
-        return Predictions(self.rows, save_parquet(self.quality, folder))
+    def save_quality(self, folder: str) -> None:
+        """Write the quality report as a Parquet table in a new folder."""
+        self.quality.write.parquet(folder)
+        log.info("the model's quality on held-out rows is in %s", folder)
 
 
 def is_held_out(id_column: str) -> Column:

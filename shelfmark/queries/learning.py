@@ -24,7 +24,8 @@ _REVIEWED = ("match_reviews", "register_entries", "library_records")
 
 
 def _reported(predictions: Predictions, report_folder: str | None) -> DataFrame:
-    return predictions.save_quality(report_folder or scratch_folder(predictions.rows.sparkSession, "quality")).rows
+    predictions.save_quality(report_folder or scratch_folder(predictions.rows.sparkSession, "quality"))
+    return predictions.rows
 
 
 def learned_match_scores(spark: SparkSession, warehouse: str, report_folder: str | None = None) -> DataFrame:

@@ -90,7 +90,9 @@ def _write_through_arrow(lines: DataFrame, staging: str, folder: str) -> None:
     ordered = lines.orderBy("file_name", "position").select("file_name", ended)
     parts = ordered.mapInArrow(partial(_write_parts, staging), "file_name string, task bigint, part string")
     in_order = F.sort_array(F.collect_list(F.struct("task", "part")))["part"]
-    listed = parts.groupBy("file_name").agg(in_order.alias("parts"))
+    # The list of parts is tiny, so left to itself Spark would hand all the copying to one task.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    listed = parts.repartition(tasks, "file_name").groupBy("file_name").agg(in_order.alias("parts"))
     joined = listed.mapInArrow(partial(_join_parts, folder), "file_name string, parts array<string>")
     joined.write.save(format="noop", mode="append")
 

@@ -110,10 +110,11 @@ class AppendStreamJob(StreamJob):
         """The rows that one batch of the transformed stream adds."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unfinished, stored = f"{self.folder}/_unfinished", f"{self.folder}/table/batch-{batch_id:08d}"
+        stored = f"{self.folder}/table/batch-{batch_id:08d}"
         if not self._files.exists(stored):
-            self.rows_for(batch).to(StructType.fromDDL(self.schema)).write.parquet(unfinished, "overwrite")
-            self._files.move(unfinished, stored)
+            with self._files.temporary_folder(self.folder) as staging:
+                self.rows_for(batch).to(StructType.fromDDL(self.schema)).write.parquet(f"{staging}/rows")
+                self._files.move(f"{staging}/rows", stored)
 
     def read(self) -> DataFrame:
         reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
