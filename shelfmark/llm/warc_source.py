@@ -1,8 +1,12 @@
-"""The `warc` data source: `spark.read.format("warc").load(path)` and `df.write.format("warc").mode("append")`.
+"""The `warc` data source: `read_warc(spark, path, where=...)` and `df.write.format("warc").mode("append")`.
 
 A path is a file, or a folder that is searched for `*.warc` and `*.warc.gz`, on any storage that PyArrow can open.
 Filters on header columns are applied to a record's headers, before its payload is inflated or decoded.
 
+Spark 4.1 keeps the filters that it last pushed into a loaded Python source, and applies them to every later use of
+that DataFrame. So a plain `spark.read.format("warc")` leaves filtering to Spark, unless given the option
+`pushFilters`. `read_warc` pushes one fixed condition, and its result can be used any number of times.
+
 Reading options: `maxPartitionBytes` (small files share a task up to this size; a file is never split, because a
 payload may itself hold WARC records). Python sources are not told which columns a query uses, so a caller who needs
 no payloads leaves `payload`, `http_headers` and `http_status` out of the reader's schema.
@@ -20,15 +24,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfmark.llm.warc_records import RecordReader, encode_record
+from shelfmark.sources.named_files import locate
 
 # The standard headers that have a column of their own.
 HEADER_COLUMNS = {
@@ -69,6 +74,16 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", schema: str = SCHEMA, **options: str | int
+) -> DataFrame:
+    """The records that meet `where`, of which all conditions on header columns are pushed into the reader."""
+    register_warc(spark)
+    records = spark.read.load(path, WarcDataSource.name(), schema, pushFilters=True, **options).where(where)
+    # No later filter moves below one that is not deterministic, so the pushed ones are the same in every query.
+    return records.where(F.spark_partition_id() >= 0)
+
+
 class WarcDataSource(datasource.DataSource):
     """Web archives, one row per record."""
 
@@ -80,7 +95,8 @@ class WarcDataSource(datasource.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("maxPartitionBytes", 2**27)))
+        kind = FilteringWarcReader if self.options.get("pushFilters", "").lower() == "true" else WarcReader
+        return kind(self.options["path"], schema, int(self.options.get("maxPartitionBytes", 2**27)))
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -97,7 +113,7 @@ class WarcFiles(datasource.InputPartition):
 
 
 class WarcReader(datasource.DataSourceReader):
-    """Plans groups of files, and reads only the payloads of records whose headers pass the pushed filters."""
+    """Plans groups of files, and reads only the payloads of records whose headers pass its tests."""
 
     def __init__(self, path: str, schema: StructType, partition_bytes: int):
         if unknown := set(schema.names) - _FILTERABLE - _BLOCK_COLUMNS - {"headers"}:
@@ -105,13 +121,8 @@ class WarcReader(datasource.DataSourceReader):
         self._path, self._schema, self._partition_bytes = _absolute(path), schema, partition_bytes
         self._tests: list[Callable[[dict], bool | None]] = []
 
-    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
-        tests = [_header_test(condition) for condition in filters]
-        self._tests = [test for test in tests if test]
-        return [condition for condition, test in zip(filters, tests) if not test]
-
     def partitions(self) -> list[WarcFiles]:
-        storage, root = fs.FileSystem.from_uri(self._path)
+        storage, root = locate(self._path)
         files = [storage.get_file_info(root)]
         if not files[0].is_file:
             listed = storage.get_file_info(fs.FileSelector(root, recursive=True))
@@ -137,7 +148,7 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def _rows(self, path: str) -> Iterator[dict]:
-        storage, _ = fs.FileSystem.from_uri(self._path)
+        storage, _ = locate(self._path)
         needs_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
         with io.BufferedReader(storage.open_input_file(path), 2**18) as file:
             records = RecordReader(file)
@@ -151,6 +162,15 @@ class WarcReader(datasource.DataSourceReader):
                 raise ValueError(f"{path}: {damage}") from damage
 
 
+class FilteringWarcReader(WarcReader):
+    """Takes over from Spark the filters that need only a record's headers."""
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        tests = [_header_test(condition) for condition in filters]
+        self._tests = [test for test in tests if test]
+        return [condition for condition, test in zip(filters, tests) if not test]
+
+
 @dataclass
 class WrittenFiles(datasource.WriterCommitMessage):
     """The final names of the files that one task wrote."""
@@ -170,7 +190,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        storage, folder = fs.FileSystem.from_uri(self._path)
+        storage, folder = locate(self._path)
         storage.create_dir(folder)
         slices = (batch.slice(first, 256) for batch in iterator for first in range(0, len(batch), 256))
         records = (self._encode(row) for rows in slices for row in rows.to_pylist())
@@ -184,7 +204,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return written
 
     def commit(self, messages: list[WrittenFiles]) -> None:
-        storage, folder = fs.FileSystem.from_uri(self._path)
+        storage, folder = locate(self._path)
         storage.create_dir(folder)
         with ThreadPoolExecutor(32) as pool:
             paths = (path for message in messages for path in message.paths)
@@ -200,8 +220,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
 
 def _absolute(path: str) -> str:
-    """A URI that means the same on every machine. Like Spark's readers, the source takes paths unescaped."""
-    return quote(path if re.match(r"[a-zA-Z][\w+.-]*:/", path) else f"file://{os.path.abspath(path)}", safe=":/@")
+    """The path with a scheme, so that it means the same on every machine."""
+    return path if re.match(r"[a-zA-Z][\w+.-]*:/", path) else f"file:{os.path.abspath(path)}"
 
 
 def _header_test(condition: datasource.Filter) -> Callable[[dict], bool | None] | None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.rows import utf8
 from shelfmark.llm.staging import sized, stage
-from shelfmark.llm.warc_source import register_warc
+from shelfmark.llm.warc_source import read_warc, register_warc
 from shelfmark.operators.joins import lookup
 
 PAGE_ID_HEADER = "X-Page-ID"
@@ -70,10 +70,9 @@ def read_pages(spark: SparkSession, folder: str, *content: Column) -> DataFrame:
     `content` are named expressions over a response's `payload`; by default it is decoded as `html`. A revisit gets
     those of the response that it refers to, whose `page_id` is its `refers_to`, or nulls if that record is missing.
     """
-    register_warc(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    records = spark.read.format("warc").option("maxPartitionBytes", partition_bytes).load(folder)
-    captures = records.where(F.col("record_type").isin("response", "revisit")).select(
+    records = read_warc(spark, folder, "record_type IN ('response', 'revisit')", maxPartitionBytes=partition_bytes)
+    captures = records.select(
         F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"),
         F.col("target_uri").alias("url"),
         "record_type",

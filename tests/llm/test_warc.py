@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfmark.llm.queries import WARC_ROUND_TRIP_SQL, warc_round_trip
 from shelfmark.llm.warc_records import RecordReader, encode_record
-from shelfmark.llm.warc_source import SCHEMA, WarcReader, register_warc
+from shelfmark.llm.warc_source import SCHEMA, FilteringWarcReader, WarcReader, read_warc
 from shelfmark.llm.web_archive import archive_pages, read_pages
 from tests.comparison import assert_same_rows, final_plan, rows_of
 from tests.llm.corpus import corpus_sql, with_clashing_columns
@@ -64,14 +64,21 @@ def archives(tmp_path):
 
 
 def test_pushed_filters_keep_unwanted_payloads_from_being_decoded(spark, archives):
-    register_warc(spark)
-    records = spark.read.format("warc").load(archives)
-    wanted = records.where("record_type = 'response' AND target_uri LIKE 'http://a.%' AND http_status = 404")
+    condition = "record_type = 'response' AND target_uri LIKE 'http://a.%' AND http_status = 404"
+    wanted = read_warc(spark, archives, condition)
     assert rows_of(wanted, "http_headers", "payload") == [("HTTP/1.1 404 No", b"gone")]
-    (remaining,) = (line for line in final_plan(wanted).splitlines() if " Filter " in line)
+    remaining = "".join(line for line in final_plan(wanted).splitlines() if " Filter " in line)
     assert "http_status" in remaining and "record_type" not in remaining
 
 
+def test_one_query_leaves_no_filter_behind_for_the_next(spark, archives):
+    schema = "record_type string, content_length long"
+    filtered = read_warc(spark, archives, "content_length > 0", schema)
+    for records in (filtered, spark.read.load(archives, "warc", schema)):
+        responses, others = records.where("record_type = 'response'"), records.where("record_type <> 'response'")
+        assert (responses.count(), records.count(), responses.union(others).count()) == (1, 3, 3)
+
+
 @pytest.mark.parametrize(
     "condition, count",
     [
@@ -83,7 +90,7 @@ def test_pushed_filters_keep_unwanted_payloads_from_being_decoded(spark, archive
     ],
 )
 def test_header_filters_treat_missing_headers_as_sql_does(spark, archives, condition, count):
-    reader = WarcReader(archives, StructType.fromDDL("record_type string"), partition_bytes=1_000)
+    reader = FilteringWarcReader(archives, StructType.fromDDL("record_type string"), partition_bytes=1_000)
     assert reader.pushFilters([condition]) == [] and len(reader.partitions()) == 2
     assert sum(len(batch) for files in reader.partitions() for batch in reader.read(files)) == count
 
