@@ -5,12 +5,14 @@ executor costs no finished stage. The stages and their parameters are in `shelfm
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.llm import recipe
 from shelfmark.llm.staging import stage
 from shelfmark.session import build_session
+from shelfmark.sources.scratch import temporary_scratch
 
 STAGES = [
     ("quality_classifier", recipe.keep_good_documents),
@@ -21,17 +23,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a corpus folder, and return the packing manifest."""
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable]]) -> DataFrame:
     docs = recipe.read_corpus(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
+    for name, apply_stage in stages:
         docs = stage(apply_stage(spark, docs, sf_dir), name)
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the `documents` of a corpus folder, and return the packing manifest."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like `run`, but write the packed sequences themselves, and remove the stages' tables afterwards."""
+    with temporary_scratch(spark):
+        recipe.training_sequences(_apply(spark, sf_dir, STAGES[:-1])).write.parquet(output)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and pack a corpus.")
     parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packing manifest")
+    parser.add_argument("output", help="a new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    write_sequences(build_session(), arguments.corpus, arguments.output)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import ConfigError
 from shelfmark.llm.line_dedup import drop_repeated_lines
 from shelfmark.llm.mixing import Mix, mix_sources
-from shelfmark.llm.packing import pack_pieces
+from shelfmark.llm.packing import assemble_sequences, pack_pieces
 from shelfmark.llm.quality import drop_low_quality
 from shelfmark.llm.simhash import drop_near_duplicates
 from shelfmark.llm.tokenizing import tokenize_pieces
@@ -46,6 +46,19 @@ def planned_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, lambda names: list(islice(cycle(SOURCE_WEIGHTS), len(names))), MIX_SHARE, MAX_EPOCHS)
 
 
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of ids, by the recipe's tokenizer in `tokenizer_dir` or else in `$TOKENIZER_DIR`."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ConfigError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
+    return tokenize_pieces(docs, os.path.join(folder, TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as packed and padded sequences of ids."""
+    return assemble_sequences(pack_pieces(token_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and wordless texts included. See `drop_low_quality`."""
     return drop_low_quality(docs, read_corpus(spark, corpus, "labels"), *document_site())
@@ -66,14 +79,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFra
     return planned_mix(docs).documents()
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, corpus: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing manifest: where each piece of each row goes, with the CRC-32 of its ids in place of the ids.
-
-    The tokenizer is read from `tokenizer_dir`, or else from `$TOKENIZER_DIR`. See `tokenize_pieces` and `pack_pieces`.
-    """
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ConfigError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
-    pieces = tokenize_pieces(docs, os.path.join(folder, TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+def pack_sequences(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
+    """The packing manifest: where each piece of each row goes, and the CRC-32 of its ids. See `pack_pieces`."""
+    checked = token_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(checked, SEQUENCE_TOKENS)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from shelfmark.llm.recipe import training_sequences
 from shelfmark.llm.staging import stage
 from tests.comparison import rows_of
 from tests.llm.corpus import DOCUMENTS, documents, prose, words_of
@@ -51,3 +52,8 @@ def test_an_empty_corpus_goes_through_all_stages(spark, corpus):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{corpus}/documents.parquet")
     packed = corpus_pipeline.run(spark, corpus)
     assert packed.columns[-2:] == ["sequence_id", "offset"] and rows_of(packed) == []
+
+
+def test_the_recipe_makes_padded_sequences(spark):
+    ((_, ids, doc_ids, lengths),) = rows_of(training_sequences(documents(spark, [(1, "a b c"), (2, None)])))
+    assert (doc_ids, lengths, ids[3:6], len(ids)) == ([1, 2], [4, 1], [2, 2, 0], 4096)
