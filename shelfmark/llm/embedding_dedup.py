@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfmark.errors import ConfigError
 from shelfmark.llm.arrays import columns, equal_groups, list_array, matrix
 from shelfmark.llm.sharding import Sharding
-from shelfmark.llm.staging import stage
+from shelfmark.llm.staging import bounded_sample, stage
 from shelfmark.llm.vectors import is_finite
 from shelfmark.operators.graph import Forest, connected_components
 from shelfmark.operators.joins import lookup
@@ -114,7 +114,7 @@ def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table |
 def _fit_pivots(different: DataFrame, count: int, threshold: float, index: PivotIndex) -> dict[int, np.ndarray]:
     """Well-spaced directions from a bounded sample, by dimension."""
     size = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(count)))
-    sample = different.orderBy(F.xxhash64(F.lit(index.seed), "digest")).limit(size).select("embedding").toArrow()
+    sample = bounded_sample(different, F.xxhash64(F.lit(index.seed), "digest"), size).select("embedding").toArrow()
     too_close = math.cos(PIVOT_SPACING * math.acos(threshold))
     pivots = {}
     for _, directions in _by_dimension(sample):

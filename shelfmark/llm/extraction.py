@@ -71,7 +71,7 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Drop the unseen and the marked, but not a marked wrapper (`has-sidebar`) around the page's own content."""
+    """Drop the unseen and the marked, but not a marked wrapper (a `form`, say) around the page's own content."""
     text = {node: node.chars - node.link_chars for node in nodes}
     holds_main, holds_title = ({node for node in nodes if node.tag == tag} for tag in ("main", "h1"))
     for node in reversed(nodes[1:]):

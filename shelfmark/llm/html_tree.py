@@ -41,6 +41,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+\d*(?![a-z\d])|[a-zA-Z\d]+")
+# Names such as `has-comments` and `tag-cookies` describe an element's surroundings or subject, not the element.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -131,11 +133,12 @@ class _TreeBuilder(HTMLParser):
     def _marks(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, bool]:
         """Whether the element is unseen, and whether it is marked as furniture. An article's own header is not."""
         unseen = tag in UNSEEN or "hidden" in attrs or attrs.get("aria-hidden") == "true"
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}" if tag not in HEADINGS else ""
-        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
+        # A heading's id is usually made from its words.
+        names = " ".join(filter(None, (attrs.get("class"), None if tag in HEADINGS else attrs.get("id"))))
+        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))}
         in_code = self._open_tags["pre"] or self._open_tags["code"]
         in_content = self._open_tags["article"] or self._open_tags["main"]
-        page_header = (tag == "header" or "header" in words) and not in_content
+        page_header = (tag == "header" or "header" in words) and not in_content and tag not in HEADINGS
         marked = tag in FURNITURE_TAGS or attrs.get("role") in FURNITURE_ROLES or page_header
         named = not in_code and not FURNITURE_WORDS.isdisjoint(words)
         return unseen or bool(_HIDING_STYLE.search(attrs.get("style") or "")), marked or named

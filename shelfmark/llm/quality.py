@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import columns, matrix
 from shelfmark.llm.quality_model import QualityModel, fit_model, measure_text
 from shelfmark.llm.rows import ROW_KEY, keyed_rows, utf8
-from shelfmark.llm.staging import sized, stage
+from shelfmark.llm.staging import bounded_sample, sized, stage
 from shelfmark.operators.joins import lookup
 
 # A prior counts as this many documents at least and at most, whatever the spread between sites.
@@ -72,7 +72,7 @@ def drop_low_quality(
 
 def _scored_rows(docs: DataFrame, labels: DataFrame, host: Column, path: Column, max_training_rows: int) -> DataFrame:
     rows = _measured_rows(docs, labels, host, path)
-    examples = rows.dropna(subset=["label", "measures"]).orderBy(F.xxhash64(*ROW_KEY)).limit(max_training_rows)
+    examples = bounded_sample(rows.dropna(subset=["label", "measures"]), F.xxhash64(*ROW_KEY), max_training_rows)
     sample = examples.select("measures", "label").toArrow()
     model = fit_model(matrix(sample["measures"]).astype(float), *columns(sample, "label")) if len(sample) else None
 

@@ -1,6 +1,7 @@
 """Intermediate tables of the corpus operators, kept in the cluster's shared folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.scratch import stage_table
@@ -25,3 +26,12 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 def sized(staged: DataFrame) -> DataFrame:
     """Count a staged table of a few short columns, and mark it for broadcast only if it is small."""
     return broadcast_if_small(staged, staged.count())
+
+
+def bounded_sample(staged: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most `size` rows of a staged table, chosen by the hash `draw`, and all of them if there are no more.
+
+    Rows are thinned out first, or else every task would send its own `size` candidates to a single one.
+    """
+    ticket = F.pmod(draw, F.lit(max(staged.count(), 1)))
+    return staged.where(ticket < 2 * size).orderBy(ticket, draw).limit(size)

@@ -24,12 +24,13 @@ PAGES = {
     "unmarked": f"<div>{LINKS}</div><div>Buy now</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© Us</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/a>About</a></table>",
     "flat": f"{LINKS}{STORY}<form><label>Your address<input></label><button>Send</button></form>",
-    "wrapped": f"<form><div class=has-sidebar><div>{STORY}</div><div class=sidebar>{FIRST}</div></div></form>",
+    "wrapped": f"<form><div class=sidebar-left><div>{STORY}</div><div class=sidebar>{FIRST}</div></div></form>",
     "inside": f"<article>{STORY}<div class=ad>Buy</div><div>{LINKS}</div><section id=comments><article>{CHATTER}",
     "sections": f"<article><header><h1>Tides</h1></header><div><p>{FIRST}<p>So.</div><div><p>{SECOND}</div></article>",
     "unseen": f"<script>var a='</p>';</script><style>p{{}}</style><!-- {FIRST} --><p hidden>{FIRST}<main>{STORY}",
     "unmarked notice": f"<div>{SECOND}</div><article>{STORY}</article>",
     "heading apart": f"<div>Buy now</div><div><h1>Tides</h1><div><p>{FIRST}<p>So.<p>{SECOND}</div></div>",
+    "described": f"<article class='post has-comments'>{STORY}</article><div id=comments>{CHATTER}</div>",
     "deep": "<div>" * 5_000 + STORY,
 }
 
