@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfmark.llm.arrays import weighed_slices
+from shelfmark.llm.encoders import TextEncoder, WordEncoder
 from shelfmark.llm.rows import utf8
 
 # Ids are stored as little-endian unsigned 32-bit numbers, one after the other.
@@ -19,11 +20,7 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 )
-_REMEMBERED_WORDS = 1_000_000
-_BYTES_AT_ONCE = 2**22
-_WORDS_AT_ONCE = 256
-# Stands between new words that are encoded in one call, which is twice as fast as a call for each.
-_SEPARATOR = b" \x01 "
+_BYTES_AT_ONCE = 2**20
 
 
 def tokenize_pieces(
@@ -32,8 +29,8 @@ def tokenize_pieces(
     """Encode each `text`, append `end_id`, and cut the ids after every `max_length`.
 
     A piece has `doc_id`, `start` (the ids before it), `length`, `doc_tokens` and its `ids` as bytes of `ID_TYPE`.
-    `tokenizer_file` is a file of the `tokenizers` library on the submitting machine. `by_word` encodes each different
-    word once per worker, which is several times faster, and right only for tokenizers that discard white space.
+    `tokenizer_file` is a file of the `tokenizers` library on the submitting machine. `by_word` remembers the ids of
+    words, which is several times faster, and right only for tokenizers that discard white space.
 
     A null or empty text is the end id alone, and a long one is encoded whole. Every row is encoded, also if it is
     repeated or has no id. Other columns are ignored, and an empty table gives no pieces.
@@ -42,53 +39,24 @@ def tokenize_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
-    ending = np.array([end_id], ID_TYPE).tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = shared.value
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = (WordEncoder if by_word else TextEncoder)(kept["tokenizer"])
         for batch in batches:
             for some in weighed_slices(batch, pc.binary_length(batch["text"]), _BYTES_AT_ONCE):
-                doc_ids, texts = some["doc_id"].to_pylist(), some["text"]
-                encoded = _encode_by_word(encoder, texts, known) if by_word else _encode(encoder, texts.to_pylist())
-                pieces = [piece for pair in zip(doc_ids, encoded) for piece in _cut(*pair, ending, max_length)]
+                encoded = zip(some["doc_id"].to_pylist(), kept["encoder"].encode(some["text"]))
+                pieces = [piece for doc_id, ids in encoded for piece in _cut(doc_id, ids, end_id, max_length)]
                 yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """Encode the words together, or one by one if the separator is not a single id that none of them has."""
-    separator, joined = _encode(tokenizer, [_SEPARATOR, _SEPARATOR.join(words)])
-    parts = joined.split(separator) if len(separator) == ID_TYPE.itemsize else []
-    aligned = len(parts) == len(words) and not any(len(part) % ID_TYPE.itemsize for part in parts)
-    return parts if aligned else _encode(tokenizer, words)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[bytes, bytes]) -> list[bytes]:
-    # Frequent words are met early, so it is the later half that is forgotten.
-    for _ in range(len(known) // 2 if len(known) > _REMEMBERED_WORDS else 0):
-        known.popitem()
-    worded = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-    coded = worded.flatten().view(pa.binary()).dictionary_encode()
-    different = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = pa.array(list(map(known.get, different)), pa.binary())
-    new, added = different[ids.is_null()].tolist(), []
-    for first in range(0, len(new), _WORDS_AT_ONCE):
-        added += _encode_words(tokenizer, new[first : first + _WORDS_AT_ONCE])
-    known.update(zip(new, added))
-    ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(added, pa.binary()))
-    return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids.take(coded.indices)), b"").to_pylist()
-
-
-def _cut(doc_id: int | None, body: bytes, ending: bytes, max_length: int) -> Iterator[tuple]:
-    ids, width = body + ending, ID_TYPE.itemsize
-    total = len(ids) // width
-    for start in range(0, total, max_length):
-        yield doc_id, start, min(max_length, total - start), total, ids[start * width : (start + max_length) * width]
+def _cut(doc_id: int | None, body: np.ndarray, end_id: int, max_length: int) -> Iterator[tuple]:
+    ids = np.append(body, end_id).astype(ID_TYPE)
+    for start in range(0, len(ids), max_length):
+        piece = ids[start : start + max_length]
+        yield doc_id, start, len(piece), len(ids), piece.tobytes()

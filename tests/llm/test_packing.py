@@ -53,7 +53,7 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 @pytest.mark.parametrize("by_word", [True, False])
 def test_sequences_give_back_every_piece_of_every_row(spark, tokenizer_file, by_word):
     draw = random.Random(4)
-    odd = [None, "", " \n", "It's 12 o'clock,\tΣΑΣ é ́x İ", "a\N{NO-BREAK SPACE}b\x1cc <|endoftext|>d 🙂"]
+    odd = [None, "", " \n", "It's 12 o'clock,\tΣΑΣ é ́x İ", "a\N{NO-BREAK SPACE}b\x1cc\1 <|endoftext|>d 🙂"]
     rows = list(enumerate([*odd, prose(draw, 3_000), *(prose(draw, draw.randrange(30)) for _ in range(80))]))
     rows += [rows[8], (8, "another text under a used id"), (None, "no id")]
     pieces = tokenize_pieces(documents(spark, rows), tokenizer_file, end_id=2, max_length=48, by_word=by_word)
