@@ -28,11 +28,17 @@ def offsets(counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
 
 
-def list_array(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Cut the values into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(offsets(counts).astype(np.int32), values)
 
 
+def binary_array(data: bytes | np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut the bytes into consecutive values of these lengths."""
+    buffers = [None, pa.py_buffer(offsets(lengths).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """`counts[i]` consecutive numbers from each `starts[i]`, one run after the other."""
     bounds = offsets(counts)

@@ -166,7 +166,7 @@ def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex)
     described = indexed.mapInArrow(describe, f"{indexed.schema.toDDL()}, permutation array<int>")
     postings = stage(described, "permutations").withColumn("pivot", F.explode("permutation"))
     postings = postings.withColumn("list", F.xxhash64("space", "pivot")).drop("space")
-    sharding = Sharding(postings, ["list"], count * index.permutation_length, index.block_rows)
+    sharding = Sharding(postings, F.col("list"), count * index.permutation_length, index.block_rows)
     tiles = sharding.in_tiles(postings, ["node"]).groupBy("shard", "low", "high")
     return tiles.applyInArrow(link, "node long, links long, root long")
 

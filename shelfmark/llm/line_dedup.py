@@ -9,6 +9,7 @@
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,15 @@ from shelfmark.llm.arrays import columns
 from shelfmark.llm.line_index import (
     COUNTERS,
     PostingLists,
+    bundle_postings,
     chunks,
     counter_of,
     frequency_levels,
     hash_words,
     sign_lines,
+    unbundle_postings,
 )
-from shelfmark.llm.rows import WORD, keyed_rows, with_text
+from shelfmark.llm.rows import has_words, keyed_rows, utf8, with_text
 from shelfmark.llm.sharding import Sharding
 from shelfmark.llm.staging import sized, stage
 from shelfmark.operators.joins import lookup
@@ -38,10 +41,15 @@ _EARLIER = ["earlier_doc", "earlier_slot"]
 _POSTING = ["token", "position", *_LINE, "size", "sketch"]
 _POSTING_DDL = "token int, position int, doc long, slot long, size int, sketch binary"
 
+# How many postings a task searches at a time, and of how many Arrow batches of lines it makes one set of bundles.
+BLOCK_ROWS = 2**18
+_EXHAUSTIVE_BLOCK_ROWS = 2**15
+_BATCHES_PER_BUNDLE = 4
+
 _COUNTER_SLICES = 512
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, block_rows: int = 32_768) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`doc_id`, the `text` that remains, `n_lines` and the 0-based `removed_lines` of every row of `docs`.
 
     Lines end at line feeds. A line goes if its set of words, with A to Z lower-cased, has a Jaccard similarity of
@@ -56,10 +64,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, block_rows: int = 32_76
     return judged.select("row.doc_id", _remaining_text().alias("text"), "n_lines", "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, block_rows: int = 32_768) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`docs` with all its columns and the texts of `dedup_lines`. Documents that lose all their words are dropped."""
     judged = _judged_rows(docs, threshold, block_rows)
-    had_words = F.coalesce(F.col("row.text").rlike(WORD), F.lit(False))
+    had_words = F.coalesce(has_words(F.col("row.text")), F.lit(False))
     return with_text(judged.where(F.col("novel_lines").isNotNull() | ~had_words), _remaining_text())
 
 
@@ -67,22 +75,27 @@ def _judged_rows(docs: DataFrame, threshold: float, block_rows: int) -> DataFram
     if not 0.01 <= threshold <= 1:
         raise ConfigError(f"the similarity threshold must lie between 0.01 and 1, not {threshold}")
     rows = keyed_rows(docs).withColumn("variant", _lower_half("variant"))
-    firsts = stage(_first_occurrences(_lines(rows), threshold), "different-lines")
-    novel = firsts.select(*_LINE).join(_matched_lines(rows, firsts, threshold, block_rows), _LINE, "left_anti")
+    firsts = stage(_first_occurrences(_lines(rows), _word_frequencies(docs), threshold), "different-lines")
+    matched = sized(_matched_lines(rows, firsts, threshold, block_rows))
+    novel = firsts.select(*_LINE).join(matched, _LINE, "left_anti")
     per_row = novel.groupBy("doc", _lower_half("slot").alias("variant")).agg(
         F.collect_list(F.shiftright("slot", 32).cast("int")).alias("novel_lines")
     )
-    worded = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(WORD), number)))
+    not_novel = F.array_except(_line_numbers(), F.coalesce("novel_lines", F.array()))
     return (
         rows.join(per_row, ["doc", "variant"], "left")
         .withColumn("lines", F.coalesce(F.split("row.text", "\n"), F.array()))
         .withColumn("n_lines", F.size("lines"))
-        .withColumn("removed_lines", F.array_except(worded, F.coalesce("novel_lines", F.array())))
+        .withColumn("removed_lines", F.filter(not_novel, lambda number: has_words(F.get("lines", number))))
     )
 
 
+def _line_numbers() -> Column:
+    return F.sequence(F.lit(0), F.col("n_lines") - 1)
+
+
 def _remaining_text() -> Column:
-    numbers = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), "removed_lines")
+    numbers = F.array_except(_line_numbers(), "removed_lines")
     rebuilt = F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")
     return F.when(F.size("removed_lines") > 0, rebuilt).otherwise(F.col("row.text"))
 
@@ -95,10 +108,10 @@ def _lines(rows: DataFrame) -> DataFrame:
     """The name and the bytes of every line that has a word."""
     lines = rows.select("doc", "variant", F.posexplode(F.split("row.text", "\n")).alias("number", "line"))
     slot = F.shiftleft(F.col("number").cast("long"), 32) + F.col("variant")
-    return lines.where(F.col("line").rlike(WORD)).select("doc", slot.alias("slot"), F.col("line").cast("binary"))
+    return lines.where(has_words(F.col("line"))).select("doc", slot.alias("slot"), F.col("line").cast("binary"))
 
 
-def _word_frequencies(lines: DataFrame) -> np.ndarray:
+def _word_frequencies(docs: DataFrame) -> np.ndarray:
     """One byte per counter that says how frequent its words are in the whole corpus: always 2 MB."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,14 +132,15 @@ def _word_frequencies(lines: DataFrame) -> np.ndarray:
             levels = [frequency_levels(counts).tobytes() for counts in totals.values()]
             yield pa.record_batch({"slice": list(totals), "levels": levels})
 
-    partial = lines.select("line").mapInArrow(count, "slice long, counts binary")
-    slices = partial.repartition("slice").mapInArrow(add_up, "slice long, levels binary").collect()
+    partial = docs.select(utf8("text").alias("line")).mapInArrow(count, "slice long, counts binary")
+    summed = partial.repartition("slice").mapInArrow(add_up, "slice long, levels binary")
+    slices = stage(summed, "word-frequencies").collect()
     return np.frombuffer(b"".join(levels for _, levels in sorted(slices)), np.uint8)
 
 
-def _first_occurrences(lines: DataFrame, threshold: float) -> DataFrame:
+def _first_occurrences(lines: DataFrame, frequencies: np.ndarray, threshold: float) -> DataFrame:
     """The name, `size`, `prefix` and `sketch` of the first of each set of equal lines."""
-    levels = lines.sparkSession.sparkContext.broadcast(_word_frequencies(lines))
+    levels = lines.sparkSession.sparkContext.broadcast(frequencies)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +158,8 @@ def _matched_lines(rows: DataFrame, firsts: DataFrame, threshold: float, block_r
     """The names of the lines among `firsts` that are similar to an earlier one."""
     postings = firsts.select("*", F.posexplode("prefix").alias("position", "token")).select(*_POSTING)
     total = firsts.agg(F.sum(F.floor(F.col("size") * (1 - threshold)) + 1)).first()[0] or 0
-    leads = stage(_first_leads(postings, Sharding(postings, ["token"], total, block_rows), threshold), "line-leads")
+    sharding = Sharding(postings, F.col("token"), total, block_rows)
+    leads = stage(_first_leads(firsts, sharding, threshold), "line-leads")
     best = leads.dropna().groupBy(*_LINE).agg(F.min(F.struct("distance", *_EARLIER)).alias("best"))
     matched = _verified(rows, best.select(*_LINE, "best.earlier_doc", "best.earlier_slot"), threshold)
 
@@ -152,25 +167,33 @@ def _matched_lines(rows: DataFrame, firsts: DataFrame, threshold: float, block_r
     if doubtful.isEmpty():
         return matched
     listed = stage(postings.join(sized(doubtful.select("token")), "token", "left_semi"), "doubtful-lists")
-    return matched.union(_verified(rows, _all_candidates(doubtful, listed, threshold, block_rows), threshold))
+    # These lists are read to their ends, so they are dealt out in smaller blocks.
+    candidates = _all_candidates(doubtful, listed, threshold, min(block_rows, _EXHAUSTIVE_BLOCK_ROWS))
+    return matched.union(_verified(rows, candidates, threshold))
 
 
-def _first_leads(postings: DataFrame, sharding: Sharding, threshold: float) -> DataFrame:
+def _first_leads(firsts: DataFrame, sharding: Sharding, threshold: float) -> DataFrame:
     """The postings that may have a match: with one candidate, or with none if they saw only part of their list."""
+    shards = sharding.count
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(filter(len, batches), _BATCHES_PER_BUNDLE):
+            yield bundle_postings(pa.concat_batches(some), shards)
 
     def search(block: pa.Table) -> pa.Table:
-        lists = PostingLists(block.select(_POSTING), threshold)
-        later, earlier, distance = lists.earlier_candidates(np.arange(len(block)), stop_at_first=True)
-        partner, distances = np.full(len(block), -1), np.zeros(len(block), np.int32)
+        lists = PostingLists(unbundle_postings(block), threshold)
+        everyone = np.arange(len(lists.postings))
+        later, earlier, distance = lists.earlier_candidates(everyone, stop_at_first=True)
+        partner, distances = np.full(len(everyone), -1), np.zeros(len(everyone), np.int32)
         partner[later], distances[later] = earlier, distance
-        unsettled = np.arange(len(block)) if block["blocks"][0].as_py() > 1 else later
+        unsettled = everyone if block["blocks"][0].as_py() > 1 else later
         partners = lists.postings.select(_LINE).take(pa.array(partner[unsettled], mask=partner[unsettled] < 0))
         values = [*lists.postings.take(unsettled).columns, *partners.columns, distances[unsettled]]
         return pa.table(values, names=[*_POSTING, *_EARLIER, "distance"])
 
-    blocks = sharding.in_own_block(postings, _LINE).select(_block_key(), "blocks", *_POSTING)
+    bundles = firsts.mapInArrow(bundle, "token int, doc long, slot long, postings binary, sketches binary")
     schema = f"{_POSTING_DDL}, earlier_doc long, earlier_slot long, distance int"
-    return blocks.groupBy("key").applyInArrow(search, schema)
+    return sharding.in_own_block(bundles, _LINE).groupBy("shard", "block").applyInArrow(search, schema)
 
 
 def _all_candidates(probes: DataFrame, listed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
@@ -184,7 +207,7 @@ def _all_candidates(probes: DataFrame, listed: DataFrame, threshold: float, bloc
         values = [*names.take(later[is_listed]).columns, *names.take(earlier[is_listed]).columns]
         return pa.table(values, names=[*_LINE, *_EARLIER])
 
-    sharding = Sharding(listed, ["token"], listed.count(), block_rows)
+    sharding = Sharding(listed, F.col("token"), listed.count(), block_rows)
     # Probes come in blocks as well, and only a block that has any is sent to meet the blocks of its shard.
     asking = sharding.in_own_block(probes, _LINE).withColumnRenamed("block", "turn").drop("shard", "blocks")
     asking = sharding.in_every_block(asking)
@@ -193,16 +216,10 @@ def _all_candidates(probes: DataFrame, listed: DataFrame, threshold: float, bloc
     asking = asking.join(turns, "shard").withColumn("turn", F.pmod("turn", "turns"))
     asked = sharding.in_own_block(listed, _LINE).join(turns, "shard")
     asked = asked.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
-    probing, answering = (
-        side.select(_block_key("turn"), *_POSTING, F.lit(side is asking).alias("probing")) for side in (asking, asked)
-    )
+    tile = ["shard", "block", "turn"]
+    both = asking.withColumn("probing", F.lit(True)).unionByName(asked.withColumn("probing", F.lit(False)))
     schema = "doc long, slot long, earlier_doc long, earlier_slot long"
-    return probing.union(answering).groupBy("key").applyInArrow(search, schema).distinct()
-
-
-def _block_key(*more: str) -> Column:
-    """One long for a block, which Spark sorts by radix. Blocks that collide are merely searched together."""
-    return F.xxhash64("shard", "block", *more).alias("key")
+    return both.select(*tile, *_POSTING, "probing").groupBy(*tile).applyInArrow(search, schema).distinct()
 
 
 def _verified(rows: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:

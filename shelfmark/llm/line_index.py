@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelfmark.llm.arrays import columns, list_array, offsets, ranges, scramble, weighed_slices
+from shelfmark.llm.arrays import binary_array, columns, list_array, offsets, ranges, scramble, weighed_slices
 
 # Words are counted by hash in this many counters, so that the order of rarity has one size for any corpus.
 COUNTERS = 2**21
@@ -23,6 +23,7 @@ _CHUNK_BYTES = 2**19
 _CHUNK_LINES = 2**15
 _PAIRS_AT_ONCE = 2**17
 _FIRST_WINDOW = 16
+_POSTING = np.dtype([("token", "<i4"), ("position", "<i4"), ("doc", "<i8"), ("slot", "<i8"), ("size", "<i4")])
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 # Keeps rounding from tightening a bound that is a whole number.
@@ -89,14 +90,43 @@ def sign_lines(lines: list[bytes], levels: np.ndarray, threshold: float) -> dict
     }
 
 
+def _sketch_bits(sizes: np.ndarray) -> np.ndarray:
+    return np.clip(1 << np.ceil(np.log2(sizes)).astype(np.int64), 64, 64 * MAX_SKETCH_WORDS)
+
+
 def _sketches(codes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Bitmaps in which every word flips one bit, so that two differ in no more bits than their sets in words."""
-    bits = np.clip(2 ** np.ceil(np.log2(sizes)).astype(np.int64), 64, 64 * MAX_SKETCH_WORDS)
+    bits = _sketch_bits(sizes)
     bounds = offsets(bits)
     flips = np.bincount(np.repeat(bounds[:-1], sizes) + (codes & np.repeat(bits - 1, sizes)), minlength=bounds[-1])
-    parities = np.packbits(flips.astype(np.uint8) & 1)
-    buffers = [None, pa.py_buffer((bounds // 8).astype(np.int32)), pa.py_buffer(parities)]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    return binary_array(np.packbits(flips.astype(np.uint8) & 1), bits // 8)
+
+
+def bundle_postings(lines: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+    """The postings of signed lines in one row per shard, since a row for each costs Spark more than the search does.
+
+    A bundle goes by the `token`, `doc` and `slot` of its first posting.
+    """
+    counts = pc.list_value_length(lines["prefix"]).to_numpy()
+    tokens = lines["prefix"].flatten().to_numpy()
+    order = np.argsort(tokens % shards)
+    owners = np.repeat(np.arange(len(lines)), counts)[order]
+    postings = np.empty(len(order), _POSTING)
+    postings["token"], postings["position"] = tokens[order], order - offsets(counts)[owners]
+    for name in ("doc", "slot", "size"):
+        postings[name] = lines[name].to_numpy()[owners]
+    starts = np.flatnonzero(np.diff(postings["token"] % shards, prepend=-1))
+    sizes = np.diff(starts, append=len(postings))
+    sketches = pc.binary_join(list_array(lines["sketch"].cast(pa.binary()).take(owners), sizes), b"")
+    packed = {"postings": binary_array(postings.view(np.uint8), sizes * _POSTING.itemsize), "sketches": sketches}
+    return pa.record_batch({name: postings[name][starts] for name in ("token", "doc", "slot")} | packed)
+
+
+def unbundle_postings(bundles: pa.Table) -> pa.Table:
+    """One row for each posting in the bundles."""
+    postings = np.frombuffer(b"".join(bundles["postings"].to_pylist()), _POSTING)
+    sketches = binary_array(b"".join(bundles["sketches"].to_pylist()), _sketch_bits(postings["size"]) // 8)
+    return pa.table({name: postings[name].copy() for name in _POSTING.names} | {"sketch": sketches})
 
 
 class _Sketches:
@@ -147,8 +177,14 @@ class PostingLists:
         Each probe reads its stretch in growing windows, beginning with sets of its own size. With `stop_at_first`
         it gives only the best of the first window that has any, so a crowd of similar lines is not paired off.
         """
+        found, at_once = [(probes[:0], probes[:0], np.zeros(0, np.int32))], _PAIRS_AT_ONCE // _FIRST_WINDOW
         start, length = self._stretches()
-        found, read, window = [(probes[:0], probes[:0], np.zeros(0, np.int32))], 0, _FIRST_WINDOW
+        for first in range(0, len(probes), at_once):
+            found += self._read_windows(probes[first : first + at_once], start, length, stop_at_first)
+        return [np.concatenate(parts) for parts in zip(*found)]
+
+    def _read_windows(self, probes: np.ndarray, start: np.ndarray, length: np.ndarray, stop_at_first: bool) -> Iterator:
+        read, window = 0, _FIRST_WINDOW
         while len(probes := probes[length[probes] > read]):
             counts = np.minimum(length[probes] - read, window)
             later = np.repeat(probes, counts)
@@ -159,10 +195,9 @@ class PostingLists:
                 best = by_distance[np.unique(later[by_distance], return_index=True)[1]]
                 later, earlier, distance = later[best], earlier[best], distance[best]
                 length[later] = 0
-            found.append((later, earlier, distance))
+            yield later, earlier, distance
             read += window
             window = max(_FIRST_WINDOW, min(8 * window, _PAIRS_AT_ONCE // max(1, (length[probes] > read).sum())))
-        return [np.concatenate(parts) for parts in zip(*found)]
 
     def _stretches(self) -> tuple[np.ndarray, np.ndarray]:
         """The length filter: where the sets lie that are neither too small, nor too large for the words left."""

@@ -25,6 +25,11 @@ def keyed_rows(docs: DataFrame, *extra: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), doc.alias("doc"), variant.alias("variant"), *extra)
 
 
+def has_words(text: Column) -> Column:
+    """Whether there is a `WORD` in the text. Unlike a pattern, this does not decode it."""
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
+
+
 def utf8(text: str) -> Column:
     """The bytes of a text column. Null counts as empty."""
     return F.coalesce(F.col(text), F.lit("")).cast("binary")

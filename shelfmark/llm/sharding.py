@@ -14,11 +14,12 @@ from shelfmark.llm.staging import sized, stage
 
 
 class Sharding:
-    """Counts `total` postings, whose lists are named by `list_key`, and finds the crowded shards."""
+    """Counts `total` postings and finds the crowded shards. A list's shard is its `list_hash` modulo `count`."""
 
-    def __init__(self, postings: DataFrame, list_key: Sequence[str], total: int, block_rows: int):
+    def __init__(self, postings: DataFrame, list_hash: Column, total: int, block_rows: int):
         # Ordinary shards are half full, so that chance alone does not crowd them.
-        self._shard = F.pmod(F.xxhash64(*list_key), F.lit(max(1, math.ceil(2 * total / block_rows))))
+        self.count = max(1, math.ceil(2 * total / block_rows))
+        self._shard = F.pmod(list_hash, F.lit(self.count))
         blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
         sizes = postings.groupBy(self._shard.alias("shard")).agg(blocks)
         self._crowded = sized(stage(sizes.where(F.col("blocks") > 1), "crowded-shards"))

@@ -87,8 +87,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows
     different = stage(fingerprints.select("node").distinct(), "different-fingerprints")
     masks = _partition_masks(max_distance)
     entries = different.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks))))
-    entries = entries.withColumn("common", F.col("node").bitwiseAND(F.col("mask")))
-    sharding = Sharding(entries, ["mask", "common"], different.count() * len(masks), block_rows)
+    partition = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
+    sharding = Sharding(entries, partition, different.count() * len(masks), block_rows)
 
     def link(tile: pa.Table) -> pa.Table:
         nodes, tile_masks = columns(tile, "node", "mask")
@@ -101,7 +101,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows
         linked = nodes != nodes[forest.roots]
         return pa.table({"a": nodes[linked], "b": nodes[forest.roots[linked]]})
 
-    tiles = sharding.in_tiles(entries, ["node"]).drop("common", "block")
+    tiles = sharding.in_tiles(entries, ["node"]).drop("block")
     return tiles.groupBy("shard", "low", "high").applyInArrow(link, "a long, b long")
 
 

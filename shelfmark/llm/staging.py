@@ -6,21 +6,25 @@ from pyspark.sql import functions as F
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.scratch import stage_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    # Nothing will ask for the shuffles behind a written table again, so their disk is freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way into Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
-
-    Nothing will ask for the shuffles behind a written table again, so Spark is told to free their disk at once.
-    """
+    """Write the rows to the shared folder, sparing the executors' disk and memory, and read them back."""
     settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STAGING}
     try:
+        for name, value in _WHILE_STAGING.items():
+            settings.set(name, value)
         return stage_table(df, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def sized(staged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfmark.errors import ConfigError
-from shelfmark.llm.line_dedup import dedup_lines, drop_repeated_lines
+from shelfmark.llm.line_dedup import BLOCK_ROWS, dedup_lines, drop_repeated_lines
 from shelfmark.llm.line_index import COUNTERS, PostingLists, hash_words, sign_lines
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, VOCABULARY, documents, edited, folded_words, prose
@@ -43,7 +43,7 @@ def rows():
     return [*numbered, numbered[0], (None, f"{stock[0]}\nonly here")]
 
 
-@pytest.mark.parametrize("threshold, block_rows", [(0.8, 32_768), (0.5, 60)])
+@pytest.mark.parametrize("threshold, block_rows", [(0.8, BLOCK_ROWS), (0.5, 60)])
 def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, rows, threshold, block_rows):
     assert_same_rows(rows_of(dedup_lines(documents(spark, rows), threshold, block_rows)), plain_dedup(rows, threshold))
 
