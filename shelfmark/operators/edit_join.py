@@ -9,6 +9,7 @@ A bucket is divided only if that halves its pairs. Otherwise its texts really ar
 in tiles. Two texts may share several buckets, but they are a candidate in the first of them only.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.scratch import materialise, stage_table
 
 _SIZES = ["left_rows", "right_rows"]
+_TILE = ["left_tile", "right_tile"]
+_EARLIER = ["left_earlier", "right_earlier"]
 
 
 def edit_distance(left: Column | str, right: Column | str, max_edits: int) -> Column:
@@ -69,7 +72,7 @@ def _final_buckets(left: DataFrame, right: DataFrame, max_edits: int) -> Sides:
     final, pairs = [], F.col("left_rows") * F.col("right_rows").cast("double")
     while True:
         sides = _divide(left, right, max_edits)
-        crowded = materialise(_bucket_sizes(*sides).where(F.least(*_SIZES) > blocking.TILE))
+        crowded = materialise(_bucket_sizes(*sides).where(pairs > blocking.TILE**2))
         if not (crowded_count := crowded.count()):
             final.append([side.withColumns(dict.fromkeys(_SIZES, F.lit(1))) for side in sides])
             break
@@ -107,8 +110,21 @@ def edit_candidates(left: DataFrame, right: DataFrame, max_edits: int) -> DataFr
     left, right = _final_buckets(probes, start(right, "right"), max_edits)
     left = in_tiles(_with_earlier_buckets(left, "left", "left_row", "surplus"), "left", "right")
     right = in_tiles(_with_earlier_buckets(right, "right", "right_row"), "right", "left")
-    met = pair_off(left, right, "left_tile", "right_tile").where(~F.arrays_overlap("left_earlier", "right_earlier"))
-    return met.drop("bucket", "left_tile", "right_tile", "left_earlier", "right_earlier")
+    # A tile is few bytes but much work, so Spark must not merge partitions by their size.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = pair_off(*(side.repartition(tasks, *BUCKET, *_TILE) for side in (left, right)), *_TILE)
+    return met.where(~F.arrays_overlap(*_EARLIER)).drop("bucket", *_TILE, *_EARLIER)
+
+
+def _common_length(end: Callable[[str, Column], Column], limit: Column) -> Column:
+    """About how many characters both texts share at one `end`, which is `left` or `right`. Never too many."""
+
+    def extend(length: Column, step: Column) -> Column:
+        longer = length + step
+        agree = (longer <= limit) & (end("left_text", longer) == end("right_text", longer))
+        return F.when(agree, longer).otherwise(length)
+
+    return F.aggregate(F.lit([256, 128, 64, 32, 16, 8, 4]), F.lit(0), extend)
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
@@ -117,5 +133,10 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     Each side has different rows of `block` and `text`, and is read more than once. Its other columns come
     along, so a caller can sum up the pairs in the task that finds them, and none needs to be shuffled.
     """
-    distance = {"distance": edit_distance("left_text", "right_text", max_edits)}
-    return with_columns_once(edit_candidates(left, right, max_edits), distance).where(F.col("distance") >= 0)
+    # Equal ends do not change the distance, and the time to compute it grows with the square of what is left.
+    shorter = F.least(F.length("left_text"), F.length("right_text"))
+    pairs = edit_candidates(left, right, max_edits).withColumn("head", _common_length(F.left, shorter))
+    pairs = pairs.withColumn("ends", F.col("head") + _common_length(F.right, shorter - F.col("head")))
+    rests = (F.substr(text, F.col("head") + 1, F.length(text) - F.col("ends")) for text in ("left_text", "right_text"))
+    measured = with_columns_once(pairs, {"distance": edit_distance(*rests, max_edits)})
+    return measured.where(F.col("distance") >= 0).drop("head", "ends")
