@@ -17,5 +17,5 @@ def restore_dump(lines: DataFrame) -> str:
 def restore_register_files(files: DataFrame) -> str:
     """Write archived register files back out, in a new scratch folder; return a pattern for them all."""
     folder = scratch_folder(files.sparkSession, "restored")
-    write_named_files(files.select("file_name", F.lit(0).alias("position"), F.col("csv_text").alias("line")), folder)
+    write_named_files(files.select("file_name", F.col("csv_text").alias("line")), folder)
     return f"{folder}/*"

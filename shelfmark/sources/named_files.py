@@ -85,9 +85,13 @@ def _join_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield batch
 
 
+def _order(lines: DataFrame) -> list[str]:
+    return [name for name in ("file_name", "position") if name in lines.columns]
+
+
 def _write_through_arrow(lines: DataFrame, staging: str, folder: str) -> None:
     ended = F.concat("line", F.lit("\n")).cast("binary").alias("line")
-    ordered = lines.orderBy("file_name", "position").select("file_name", ended)
+    ordered = (lines.orderBy(*_order(lines)) if "position" in lines.columns else lines).select("file_name", ended)
     parts = ordered.mapInArrow(partial(_write_parts, staging), "file_name string, task bigint, part string")
     in_order = F.sort_array(F.collect_list(F.struct("task", "part")))["part"]
     # The list of parts is tiny, so left to itself Spark would hand all the copying to one task.
@@ -98,7 +102,7 @@ def _write_through_arrow(lines: DataFrame, staging: str, folder: str) -> None:
 
 
 def _write_through_hadoop(lines: DataFrame, staging: str, folder: str) -> None:
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "position").select("file_name", "line")
+    ordered = lines.repartition("file_name").sortWithinPartitions(*_order(lines)).select("file_name", "line")
     ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(f"{staging}/parts")
     files = SharedFiles(lines.sparkSession)
     parts = files.find(f"{staging}/parts", "file_name=*/part-*")
@@ -109,8 +113,9 @@ def _write_through_hadoop(lines: DataFrame, staging: str, folder: str) -> None:
 def write_named_files(lines: DataFrame, folder: str) -> None:
     """Write one UTF-8 file per `file_name`: each `line` and a line feed, in order of `position`.
 
-    A file of the same name is replaced. The bytes of a file of several parts are copied once more, by one
-    task, so bulk output belongs in `write_delimited`.
+    Without `position`, each row is a whole file and nothing is sorted. A file of the same name is replaced.
+    The bytes of a file of several parts are copied once more, by one task, so bulk output belongs in
+    `write_delimited`.
     """
     files = SharedFiles(lines.sparkSession)
     files.make_folder(folder)
