@@ -47,7 +47,7 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = _without_furniture(parse_blocks(html.removeprefix("\N{BYTE ORDER MARK}")))
     _count(nodes)
-    nodes = _pruned(nodes, _is_menu)
+    nodes = _without_menus(nodes)
     _count(nodes)
     for node in nodes:
         node.density = composite_density(node, nodes[0])
@@ -88,6 +88,21 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     return _pruned(nodes, is_furniture)
 
 
+def _without_menus(nodes: list[Node]) -> list[Node]:
+    """Drop the blocks of links, but not a container that holds prose beside them."""
+    holds_prose = set()
+    for node in reversed(nodes[1:]):
+        is_prose = node.tag is None and node.chars > 2 * node.link_chars + 1 and node.parent.tag not in HEADINGS
+        if is_prose or node in holds_prose:
+            holds_prose.add(node.parent)
+
+    def is_menu(node: Node) -> bool:
+        mostly_links = node.link_tags >= MENU_LINKS and node.link_chars > MENU_LINK_SHARE * node.chars
+        return mostly_links and node not in holds_prose and node.tag != "article"
+
+    return _pruned(nodes, is_menu)
+
+
 def _pruned(nodes: list[Node], unwanted: Callable[[Node], bool]) -> list[Node]:
     kept = {nodes[0]}
     for node in nodes[1:]:
@@ -148,10 +163,3 @@ def _whole_texts(nodes: list[Node]) -> dict[Node, Node]:
         around = whole[node.parent]
         whole[node] = around if around.tag == "article" or node.tag in _TEXT_PARTS else node
     return whole
-
-
-def _is_menu(node: Node) -> bool:
-    mostly_links = node.link_tags >= MENU_LINKS and node.link_chars > MENU_LINK_SHARE * node.chars
-    if not mostly_links or node.tag == "article":
-        return False
-    return all(child.link_chars or not child.chars or child.tag in HEADINGS for child in node.children)

@@ -208,12 +208,11 @@ def _all_candidates(probes: DataFrame, listed: DataFrame, threshold: float, bloc
         return pa.table(values, names=[*_LINE, *_EARLIER])
 
     sharding = Sharding(listed, F.col("token"), listed.count(), block_rows)
-    # Probes come in blocks as well, and only a block that has any is sent to meet the blocks of its shard.
-    asking = sharding.in_own_block(probes, _LINE).withColumnRenamed("block", "turn").drop("shard", "blocks")
-    asking = sharding.in_every_block(asking)
+    # A shard's probes take turns, a block of them at a time, and each turn meets every block of the shard.
+    asking = sharding.in_every_block(probes)
     turns = asking.where(F.col("block") == 0).groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("turns"))
     turns = sized(stage(turns, "probe-turns"))
-    asking = asking.join(turns, "shard").withColumn("turn", F.pmod("turn", "turns"))
+    asking = asking.join(turns, "shard").withColumn("turn", F.pmod(F.xxhash64(*_LINE), "turns"))
     asked = sharding.in_own_block(listed, _LINE).join(turns, "shard")
     asked = asked.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
     tile = ["shard", "block", "turn"]

@@ -31,6 +31,7 @@ PAGES = {
     "unmarked notice": f"<div>{SECOND}</div><article>{STORY}</article>",
     "heading apart": f"<div>Buy now</div><div><h1>Tides</h1><div><p>{FIRST}<p>So.<p>{SECOND}</div></div>",
     "described": f"<article class='post has-comments'>{STORY}</article><div id=comments>{CHATTER}</div>",
+    "long menu": f"<div>{LINKS * 40}<div>{STORY.replace('boats', '<a href=/>boats</a>')}</div></div>",
     "deep": "<div>" * 5_000 + STORY,
 }
 
