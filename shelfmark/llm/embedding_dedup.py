@@ -6,7 +6,8 @@ are candidates, and their cosine is computed in double precision. A pair is veri
 first shared pivot in the permutation of its first vector.
 
 Equal vectors are indexed once. Crowded lists are cut into tiles, and a tile returns each vector's number of links and
-a spanning forest, never its pairs.
+a spanning forest, never its pairs. A vector is copied into every tile of its lists, so the tiles are worked off in
+passes that each shuffle a bounded multiple of the table.
 """
 
 import math
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.errors import ConfigError
 from shelfmark.llm.arrays import columns, equal_groups, list_array, matrix
-from shelfmark.llm.sharding import Sharding
-from shelfmark.llm.staging import bounded_sample, stage
+from shelfmark.llm.sharding import TILE, Sharding
+from shelfmark.llm.staging import stage, stage_in_passes
 from shelfmark.llm.vectors import is_finite
 from shelfmark.operators.graph import Forest, connected_components
 from shelfmark.operators.joins import lookup
@@ -32,6 +33,8 @@ from shelfmark.operators.joins import lookup
 PIVOT_SPACING = 1.5
 
 _ROWS_AT_ONCE = 256
+# Fewer blocks than this are not worth a pass of their own.
+_SMALLEST_PASS_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ class PivotIndex:
     """The shape of the index. The defaults find about 98% or more of the pairs at a cosine of 0.93.
 
     Pivots are fitted on a pseudorandom sample of `pivots_per_root` times the square root of the number of different
-    vectors, and never of more than `max_pivots`. Every vector is indexed.
+    vectors, and never of more than `max_pivots`. Every vector is indexed. A pass over the tiles shuffles about
+    `copies_per_pass` copies of the table at most; that bounds the disk in use and does not change the result.
     """
 
     permutation_length: int = 8
@@ -47,6 +51,7 @@ class PivotIndex:
     pivots_per_root: float = 4.0
     max_pivots: int = 16_384
     block_rows: int = 2048
+    copies_per_pass: float = 2.0
     seed: int = 0
 
 
@@ -71,11 +76,8 @@ def embedding_groups(
     space = F.xxhash64(group, F.size(vector)).alias("space")
     rows = vectors.select(F.col("vec_id").cast("long"), vector, space, F.when(linkable, digest).alias("digest"))
 
-    different = rows.where(F.col("digest").isNotNull()).groupBy("digest", "space").agg(
-        F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
-    )
-    different = stage(different.withColumn("node", F.monotonically_increasing_id()), "different-vectors")
-    found = stage(_linked_in_lists(different, threshold, index), "vector-links")
+    different = _described_vectors(rows.where(F.col("digest").isNotNull()), threshold, index)
+    found = _linked_in_lists(different, threshold, index)
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -111,10 +113,13 @@ def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table |
         yield part, _directions(matrix(part["embedding"]))
 
 
-def _fit_pivots(different: DataFrame, count: int, threshold: float, index: PivotIndex) -> dict[int, np.ndarray]:
-    """Well-spaced directions from a bounded sample, by dimension."""
+def _fit_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> dict[int, np.ndarray]:
+    """Well-spaced directions from a bounded sample of the different vectors, by dimension."""
+    count = rows.agg(F.approx_count_distinct("digest.high")).first()[0]
     size = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(count)))
-    sample = bounded_sample(different, F.xxhash64(F.lit(index.seed), "digest"), size).select("embedding").toArrow()
+    ticket = F.pmod(F.xxhash64(F.lit(index.seed), "digest.high"), F.lit(max(count, 1)))
+    drawn = rows.where(ticket < 2 * size).dropDuplicates(["digest"])
+    sample = drawn.orderBy(ticket, "digest").limit(size).select("embedding").toArrow()
     too_close = math.cos(PIVOT_SPACING * math.acos(threshold))
     pivots = {}
     for _, directions in _by_dimension(sample):
@@ -137,10 +142,9 @@ def _permutations(directions: np.ndarray, pivots: np.ndarray, length: int) -> np
     return np.concatenate(parts).astype(np.int32)
 
 
-def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Per list and linked vector: its `node`, the rows that it `links` with there, and the `root` of its tree."""
-    count = different.count()
-    pivots = different.sparkSession.sparkContext.broadcast(_fit_pivots(different, count, threshold, index))
+def _described_vectors(rows: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The stored table of the different vectors, each with a `node`, its `copies`, `first_id` and `permutation`."""
+    pivots = rows.sparkSession.sparkContext.broadcast(_fit_pivots(rows, threshold, index))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,6 +155,16 @@ def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex)
                 lengths = np.full(len(part), nearest.shape[1])
                 yield part.append_column("permutation", list_array(nearest.ravel(), lengths))
 
+    different = rows.groupBy("digest", "space").agg(
+        F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    )
+    described = different.mapInArrow(describe, f"{different.schema.toDDL()}, permutation array<int>")
+    return stage(described.withColumn("node", F.monotonically_increasing_id()), "described-vectors")
+
+
+def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Per list and linked vector: its `node`, the rows that it `links` with there, and the `root` of its tree."""
+
     def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         nodes, copies, lists = columns(tile, "node", "copies", "list")
         links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
@@ -162,13 +176,19 @@ def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex)
                 forest.link(left, right)
         return pa.table({"node": nodes, "links": links, "root": nodes[forest.roots]}).filter(links > 0)
 
-    indexed = different.select("node", "copies", "space", "embedding")
-    described = indexed.mapInArrow(describe, f"{indexed.schema.toDDL()}, permutation array<int>")
-    postings = stage(described, "permutations").withColumn("pivot", F.explode("permutation"))
-    postings = postings.withColumn("list", F.xxhash64("space", "pivot")).drop("space")
+    count = different.count()
+    postings = different.withColumn("pivot", F.explode("permutation")).select(
+        "node", "copies", "embedding", "permutation", "pivot", F.xxhash64("space", "pivot").alias("list")
+    )
     sharding = Sharding(postings, F.col("list"), count * index.permutation_length, index.block_rows)
-    tiles = sharding.in_tiles(postings, ["node"]).groupBy("shard", "low", "high")
-    return tiles.applyInArrow(link, "node long, links long, root long")
+    pass_rows = max(index.copies_per_pass * count, _SMALLEST_PASS_BLOCKS * index.block_rows)
+    passes = max(1, math.ceil(sharding.most_tile_rows() / pass_rows))
+    tiles, turn = sharding.in_tiles(postings, ["node"]), F.pmod(F.xxhash64(*TILE), F.lit(passes))
+
+    def linked_in_pass(number: int) -> DataFrame:
+        return tiles.where(turn == number).groupBy(*TILE).applyInArrow(link, "node long, links long, root long")
+
+    return stage_in_passes(map(linked_in_pass, range(passes)), "vector-links")
 
 
 def _close_pairs(

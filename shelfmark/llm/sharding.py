@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.staging import sized, stage
 
+TILE = ["shard", "low", "high"]
+
 
 class Sharding:
     """Counts `total` postings and finds the crowded shards. A list's shard is its `list_hash` modulo `count`."""
@@ -19,6 +21,7 @@ class Sharding:
     def __init__(self, postings: DataFrame, list_hash: Column, total: int, block_rows: int):
         # Ordinary shards are half full, so that chance alone does not crowd them.
         self.count = max(1, math.ceil(2 * total / block_rows))
+        self._total, self._block_rows = total, block_rows
         self._shard = F.pmod(list_hash, F.lit(self.count))
         blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
         sizes = postings.groupBy(self._shard.alias("shard")).agg(blocks)
@@ -38,6 +41,11 @@ class Sharding:
         corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return copies.withColumns(corners).drop("blocks", "other")
 
+    def most_tile_rows(self) -> int:
+        """An upper bound on the rows that `in_tiles` makes of all postings."""
+        copied_blocks = self._crowded.agg(F.sum(F.col("blocks") * (F.col("blocks") - 1))).first()[0] or 0
+        return self._total + copied_blocks * self._block_rows
+
     def _with_shard(self, postings: DataFrame) -> DataFrame:
         return postings.withColumn("shard", self._shard).join(self._crowded, "shard", "left").fillna({"blocks": 1})
 

@@ -1,5 +1,8 @@
 """Intermediate tables of the corpus operators, kept in the cluster's shared folder."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,11 @@ def stage(df: DataFrame, label: str) -> DataFrame:
             settings.set(name, value)
 
 
+def stage_in_passes(passes: Iterable[DataFrame], label: str) -> DataFrame:
+    """Stage one or more parts of a result in turn, so that only one part's shuffles are on disk at any time."""
+    return reduce(DataFrame.union, (stage(part, label) for part in passes))
+
+
 def sized(staged: DataFrame) -> DataFrame:
     """Count a staged table of a few short columns, and mark it for broadcast only if it is small."""
     return broadcast_if_small(staged, staged.count())

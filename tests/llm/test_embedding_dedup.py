@@ -1,6 +1,7 @@
 """Embedding groups against the cosine of every pair."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,22 @@ def test_links_and_groups_are_those_of_all_pairs(spark, block_rows):
     assert_same_rows(rows_of(embedding_groups(table, 0.93, "label", PivotIndex(block_rows=block_rows))), expected)
 
 
+def test_passes_bound_the_copies_on_disk_and_leave_the_result_alone(spark):
+    draw = np.random.default_rng(12)
+    originals = units(draw.normal(size=(600, 32)))
+    vectors = np.vstack((originals, turned(draw, originals, 0.94)))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def result_and_passes(copies: float) -> tuple[list[tuple], int]:
+        before = set(shared.glob("*/vector-links-*"))
+        result = rows_of(embedding_groups(table, index=PivotIndex(block_rows=128, copies_per_pass=copies)))
+        return result, len(set(shared.glob("*/vector-links-*")) - before)
+
+    (at_once, one), (in_turns, several) = result_and_passes(100), result_and_passes(2)
+    assert one == 1 and several >= 3 and in_turns == at_once
+
+
 def test_nearly_all_pairs_at_the_very_threshold_are_found(spark):
     draw = np.random.default_rng(11)
     originals = units(draw.normal(size=(10_000, 64)))
