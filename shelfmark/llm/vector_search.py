@@ -6,21 +6,23 @@ byte per component. A search scans the cells for bounds on the distance, which i
 reads exact vectors in order of their lower bound, until the next bound lies beyond the kth distance found.
 
 Blocks of queries meet blocks of the file, so a task's memory is fixed and it returns only k rows per query.
+The file is copied for each block of queries, so those take turns: a large file is shuffled only once at a time.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfmark.errors import ConfigError
 from shelfmark.llm.arrays import columns, list_array, matrix, offsets
-from shelfmark.llm.staging import stage
+from shelfmark.llm.staging import stage, stage_in_passes
 from shelfmark.llm.vectors import is_finite
 
 CELLS = 256
@@ -58,11 +60,13 @@ def top_k_search(
     exclude_self: bool = False,
     block_rows: int = 16_384,
     query_block_rows: int = 8192,
+    pass_tiles: int = 1024,
 ) -> DataFrame:
     """The `k` highest inner products of each query (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id` and `score`.
 
     Ranks count from 1, ties go to the smaller id, and a query with fewer candidates gets them all. Whole-number
     vectors on both sides have exact long scores. `exclude_self` leaves out the rows with the query's own id.
+    A pass takes one block of queries, or as many as make `pass_tiles` tiles with the blocks of a smaller file.
 
     Rows take no part, on either side, if their id is null, or their vector is null, empty, has a null or non-finite
     component, or is too long for its square to fit the type of the score. Only vectors of one length are compared.
@@ -79,17 +83,19 @@ def top_k_search(
     def search(block_queries: pa.Table, block: pa.Table) -> pa.Table:
         return _search_block(block_queries, block, k, exclude_self, np.int64 if whole else np.float64)
 
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        blocks = {own: F.pmod(F.xxhash64("row_no"), F.lit(own_blocks)).cast("int"), "dimension": F.size("embedding")}
-        copies = rows.withColumns(blocks).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return copies.groupBy("dimension", "query_block", "file_block")
-
-    tiles = tiled(asked, "query_block", query_blocks, "file_block", file_blocks).cogroup(
-        tiled(approximation_file, "file_block", file_blocks, "query_block", query_blocks)
-    )
-    best = tiles.applyInArrow(search, f"row_no long, query_id long, vec_id long, score {'long' if whole else 'double'}")
+    blocked_queries = _in_blocks(asked, "query_block", query_blocks)
+    blocked_file = _in_blocks(approximation_file, "file_block", file_blocks)
+    schema = f"row_no long, query_id long, vec_id long, score {'long' if whole else 'double'}"
     rank = F.row_number().over(Window.partitionBy("row_no").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def best_in_pass(turn: Sequence[int]) -> DataFrame:
+        asking = blocked_queries.where(F.col("query_block").between(turn[0], turn[-1]))
+        tiles = _tiled(asking, "file_block", range(file_blocks)).cogroup(_tiled(blocked_file, "query_block", turn))
+        best = tiles.applyInArrow(search, schema)
+        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    turns = batched(range(query_blocks), max(1, pass_tiles // file_blocks))
+    return stage_in_passes(map(best_in_pass, turns), "nearest-vectors")
 
 
 def distance_lower_bounds(queries: np.ndarray, origin: np.ndarray, step: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -126,6 +132,17 @@ def nearest_in_bound_order(
     return rows, scores, read
 
 
+def _in_blocks(rows: DataFrame, name: str, blocks: int) -> DataFrame:
+    block = F.pmod(F.xxhash64("row_no"), F.lit(blocks)).cast("int")
+    return rows.withColumns({name: block, "dimension": F.size("embedding")})
+
+
+def _tiled(blocked: DataFrame, other: str, other_blocks: Sequence[int]) -> GroupedData:
+    """The rows grouped by tile, with a copy for each of these consecutive blocks of the other side."""
+    copies = blocked.withColumn(other, F.explode(F.sequence(F.lit(other_blocks[0]), F.lit(other_blocks[-1]))))
+    return copies.groupBy("dimension", "query_block", "file_block")
+
+
 def _search_block(queries: pa.Table, block: pa.Table, k: int, exclude_self: bool, score_type: type) -> pa.Table:
     none = np.zeros(0, np.int64)
     found = [(none, none, none.astype(score_type))]

@@ -32,15 +32,15 @@ def plain_top_k(queries: list[tuple], rows: list[tuple], k: int, exclude_self: b
     return found
 
 
-@pytest.mark.parametrize("block_rows", [16_384, 70])
-def test_whole_number_vectors_are_ranked_exactly_with_ties_to_the_smaller_id(spark, block_rows):
+@pytest.mark.parametrize("block_rows, pass_tiles", [(16_384, 1_024), (70, 1_024), (70, 10)])
+def test_whole_number_vectors_are_ranked_exactly_with_ties_to_the_smaller_id(spark, block_rows, pass_tiles):
     draw = np.random.default_rng(8)
     vectors = [*draw.integers(-2, 3, (150, 6)).tolist(), *draw.integers(-900, 900, (100, 6)).tolist(), *[[9] * 6] * 60]
     vectors += [[10**9, 1], [10**9 + 1, 0], [10**9, 2], [0] * 6, [5], None, [], [1, None, 1, 1, 1, 1]]
     rows = list(zip(draw.permutation(len(vectors)).tolist(), vectors))
     rows += [rows[3], (None, [999] * 6)]
     vectors = table(spark, rows, "long")
-    found = top_k_search(vectors, build_approximation_file(vectors), 5, True, block_rows, block_rows)
+    found = top_k_search(vectors, build_approximation_file(vectors), 5, True, block_rows, block_rows, pass_tiles)
     assert_same_rows(rows_of(found), plain_top_k(rows, rows, 5, exclude_self=True))
 
 
