@@ -94,4 +94,5 @@ DEFAULT_TEMPLATES = (
         for name in names
         for opening in NOTICE_OPENINGS
     ),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}", (f"Identifier: {spdx}",)) for spdx in LICENSE_NAMES),
 )

@@ -56,6 +56,18 @@ def test_every_template_is_found_as_itself_and_as_nothing_else():
         assert end - start == len(template.text.rstrip("./"))
 
 
+@pytest.mark.parametrize(
+    "line, licenses",
+    [
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->", ["CC-BY-NC-SA-4.0"]),
+        ("The identifier MIT stands for a university.", []),
+    ],
+)
+def test_spdx_tags_are_found_but_not_their_words_in_prose(line, licenses):
+    assert [match[0] for match in MATCHER.matches(line)] == licenses
+
+
 def test_coverage_falls_with_the_words_that_are_missing():
     words = prose(random.Random(1), 100, [f"term{number}" for number in range(150)]).split()
     matcher = LicenseMatcher([Template("Own", " ".join(words))], 0.8)
