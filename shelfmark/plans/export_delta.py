@@ -11,6 +11,7 @@ from shelfmark.operators.cleaning import with_year_range
 from shelfmark.operators.exports import EXAMPLES_IN_ERRORS
 from shelfmark.operators.selection import select_candidates
 from shelfmark.schema import YEAR_RANGE, text_columns
+from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.parquet import save_parquet
 from shelfmark.sources.scratch import materialise
@@ -95,8 +96,9 @@ def export_changes(
     tolerance: float = DEFAULT_TOLERANCE,
     verify: bool = True,
 ) -> DataFrame:
-    """Write the delta to `<output_folder>/delta`, merge it into `<output_folder>/exports`, and return it.
+    """Write the delta to `<output_folder>/deltas/<number>`, merge it into `<output_folder>/exports`, and return it.
 
+    Every run takes the next number, so a delta that has not been imported yet is never lost to a later one.
     `records` is the catalogue that the stored exports reflect; the first run builds them from it.
     With `verify`, the merged exports are checked against a full rebuild.
     """
@@ -107,7 +109,8 @@ def export_changes(
 
     winners = materialise(winning_changes(changes))
     delta = selection_delta(records, winners, registers, tolerance)
-    delta = save_parquet(delta, f"{output_folder}/delta", ["register"])
+    number = max(map(int, SharedFiles(spark).find(f"{output_folder}/deltas", "[0-9]" * 8)), default=-1) + 1
+    delta = save_parquet(delta, f"{output_folder}/deltas/{number:08d}", ["register"])
     exports.merge(delta)
     if verify:
         exports.verify(_selection(apply_winners(records, winners), registers, tolerance))

@@ -39,7 +39,7 @@ def _bits() -> Column:
 
 
 def save_title_summaries(records: DataFrame, folder: str) -> None:
-    """Save one summary per library of the cleaned records, each sized for its own number of titles."""
+    """Save one summary per library of the cleaned records in a new folder, each sized for its number of titles."""
     title_hash = F.when(has_title(), F.xxhash64("clean_title")).alias("title_hash")
     titles = materialise(records.select("library", title_hash).distinct())
     block_count = (F.floor(F.count("title_hash") / TITLES_PER_BLOCK) + 1).alias("block_count")

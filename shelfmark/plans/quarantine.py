@@ -10,13 +10,13 @@ from shelfmark.sources.scratch import materialise
 
 
 def quarantine_faulty_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the lines that reading by position would garble to `folder`, with their faults; return them."""
+    """Write the lines that reading by position would garble to a new `folder`, with their faults; return them."""
     return save_parquet(faulty_lines(lines), folder)
 
 
 def import_xml_sections(lines: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Parse the XML sections of a dump, and write the malformed lines to `quarantine_folder`."""
+    """Parse the XML sections of a dump, and write the malformed lines to a new `quarantine_folder`."""
     malformed = ~F.col("well_formed")
     parsed = materialise(parse_xml_lines(lines).withColumn("line_text", F.when(malformed, F.col("line_text"))))
-    parsed.where(malformed).select(*lines.columns).write.parquet(quarantine_folder, "overwrite")
+    parsed.where(malformed).select(*lines.columns).write.parquet(quarantine_folder)
     return parsed.drop("line_text")

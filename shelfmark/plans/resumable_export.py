@@ -95,7 +95,8 @@ class ExportLedger:
     def _write_step(self, names: Sequence[str]) -> None:
         folder = self._step_folder(self._steps_done)
         described = {"prefix": id_prefix(F.col("file_name")), "step": F.lit(self._steps_done)}
-        files = save_parquet(file_name_table(self._spark, names).withColumns(described).coalesce(1), f"{folder}/files")
+        listed = file_name_table(self._spark, names).withColumns(described).coalesce(1)
+        files = save_parquet(listed, f"{folder}/files", replace=True)
         # Only between files with the same prefix can an id repeat, or fail to tell which file it is from.
         shared = self.finished_files.union(files).groupBy("prefix").count().where(F.col("count") > 1)
         prefixes = [row.prefix for row in shared.join(files, "prefix", "left_semi").collect()]
@@ -104,7 +105,7 @@ class ExportLedger:
             if prefixes:
                 rivals = self.read().where(_exported_prefix().isin(prefixes))
                 require_unique_ids(candidates.rows.unionByName(rivals), f"{self._output_folder}/repeated_ids.tsv")
-                save_parquet(candidates.staged.select(*_ORIGINS.names), f"{folder}/origins")
+                save_parquet(candidates.staged.select(*_ORIGINS.names), f"{folder}/origins", replace=True)
             parts = {f"{folder}/{base_name(path)}": candidates.of(register) for register, path in self.exports.items()}
             write_all_delimited(self._spark, parts)
 

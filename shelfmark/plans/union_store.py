@@ -7,5 +7,5 @@ from shelfmark.sources.parquet import save_parquet
 
 
 def store_union_catalogue(lines: DataFrame, records: DataFrame, folder: str) -> DataFrame:
-    """Write the union to `folder` and return it. A filter on `source_library` reads only that library."""
+    """Write the union to a new `folder` and return it. A filter on `source_library` reads only that library."""
     return save_parquet(combine_catalogues(lines, records), folder, ["source_library"])

@@ -19,7 +19,7 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType, partition
     return restored.select(*map(quoted, schema.names))
 
 
-def save_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write, or replace, the folder and return its rows."""
-    df.write.partitionBy(*partition_by).parquet(folder, "overwrite")
+def save_parquet(df: DataFrame, folder: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
+    """Write the folder and return its rows. It must be new, unless a job redoes a step of its own with `replace`."""
+    df.write.partitionBy(*partition_by).parquet(folder, "overwrite" if replace else "error")
     return read_parquet(df.sparkSession, folder, df.schema, partition_by)

@@ -3,6 +3,7 @@
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfmark.errors import NoInputError
@@ -125,3 +126,13 @@ def test_one_library_of_the_union_can_be_read_alone(spark, awkward, tmp_path):
     alone = spark.read.parquet(str(tmp_path / "all" / "source_library=CAL"))
     expected = sql_rows(awkward, "SELECT 'CAL:' || local_id FROM library_records WHERE library = 'CAL'")
     assert_same_rows(rows_of(alone, "id"), expected)
+
+
+def test_a_folder_that_holds_other_files_is_refused_and_left_alone(spark, awkward, tmp_path):
+    lines, records = read_tables(spark, awkward, "catalogue_lines", "library_records")
+    (tmp_path / "notes.txt").write_text("kept")
+    jobs = {quarantine_faulty_lines: [lines], import_xml_sections: [lines], store_union_catalogue: [lines, records]}
+    for job, tables in jobs.items():
+        with pytest.raises(AnalysisException, match="already exists"):
+            job(*tables, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

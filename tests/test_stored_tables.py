@@ -100,3 +100,12 @@ def test_the_delta_turns_the_stored_exports_into_a_full_rebuild(spark, awkward,
     assert_matches_sql(exports.read(), awkward, f"SELECT {columns} FROM {sql.taken(sql.CHANGED_RECORDS)}")
     with pytest.raises(ExportMismatchError):
         exports.verify(exports.read().fillna({"rights": ""}))
+
+
+def test_a_later_run_leaves_the_earlier_delta_to_be_imported(spark, awkward, tmp_path):
+    records, changes, registers = read_tables(spark, awkward, "library_records", "record_changes", "register_years")
+    first = export_changes(records, changes, registers, str(tmp_path), verify=False)
+    sent = rows_of(first)
+    assert sent and export_changes(records, changes.limit(0), registers, str(tmp_path), verify=False).isEmpty()
+    assert sorted(path.name for path in (tmp_path / "deltas").iterdir()) == ["00000000", "00000001"]
+    assert rows_of(first) == sent
