@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.cells import after_key, cell_at, split_cells
 from shelfmark.functions.ids import id_prefix, is_dump_file, qualified_id
 from shelfmark.functions.text import empty_as_null
-from shelfmark.operators.ordering import number_rows
+from shelfmark.operators.ordering import balanced_blocks, number_rows
 from shelfmark.schema import DUMP_LIBRARY, FIELDS
 
 
@@ -48,9 +48,12 @@ def with_fields(lines: DataFrame, *fields: str) -> DataFrame:
     return lines.withColumns(cells).withColumns({field: after_key(F.col(field)) for field in fields})
 
 
-def with_row_numbers(rows: DataFrame) -> DataFrame:
-    """Add `row_no`, the 0-based position among the file's records."""
-    return number_rows(rows, ["file_name"], ["line_no"], "row_no")
+def with_row_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add `row_no`, the 0-based position among the file's records.
+
+    The blocks are cut on the `lines` that the rows came from, whose numbers can be read without their text.
+    """
+    return number_rows(rows, ["file_name"], ["line_no"], "row_no", balanced_blocks(lines, "line_no"))
 
 
 def with_record_ids(numbered: DataFrame, skip_first_record: bool = False) -> DataFrame:
@@ -66,7 +69,7 @@ def with_record_ids(numbered: DataFrame, skip_first_record: bool = False) -> Dat
 
 def dump_records(lines: DataFrame, skip_first_record: bool = False) -> DataFrame:
     """The records of all files together: `file_name`, `line_no`, `row_no`, `id` and the fields."""
-    return parse_fields(with_record_ids(with_row_numbers(record_lines(lines)), skip_first_record))
+    return parse_fields(with_record_ids(with_row_numbers(record_lines(lines), lines), skip_first_record))
 
 
 def dump_fields(lines: DataFrame, *fields: str) -> DataFrame:
@@ -76,7 +79,7 @@ def dump_fields(lines: DataFrame, *fields: str) -> DataFrame:
 
 def legacy_ids(lines: DataFrame, library: str = DUMP_LIBRARY) -> DataFrame:
     """Each record's export `id` beside the `legacy_id` that older exports gave it, if they had it."""
-    numbered = with_row_numbers(record_lines(lines))
+    numbered = with_row_numbers(record_lines(lines), lines)
     prefix = qualified_id(F.lit(library), id_prefix(F.col("file_name")))
     return numbered.select(
         "file_name",

@@ -13,7 +13,7 @@ UNION_FIELDS = ("title", "creator", "publisher", "date")
 
 def combine_catalogues(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Every record of every library, cleaned and with its provenance. Nothing is de-duplicated."""
-    dumped = with_record_ids(with_row_numbers(parse_fields(record_lines(lines))))
+    dumped = with_record_ids(with_row_numbers(parse_fields(record_lines(lines)), lines))
     together = records.select("library", "local_id", *UNION_FIELDS).unionByName(
         dumped.select(F.lit(DUMP_LIBRARY).alias("library"), F.col("id").alias("local_id"), *UNION_FIELDS)
     )

@@ -70,7 +70,7 @@ def repeated_records(lines: DataFrame) -> DataFrame:
     """
     content = content_digest(*FIELDS).alias("content")
     digests = parse_fields(record_lines(lines)).select("file_name", "line_no", content)
-    records = materialise(with_record_ids(with_row_numbers(digests)))
+    records = materialise(with_record_ids(with_row_numbers(digests, lines)))
     groups = (
         records.groupBy("content")
         .agg(F.min(F.struct("file_name", "line_no", "id")).alias("original"), F.count("*").alias("copies"))
