@@ -85,13 +85,25 @@ def _join_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield batch
 
 
+def _write_whole_files(staging: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = locate(folder)
+    for written in _write_parts(staging, batches):
+        (file,) = written.to_pylist()
+        system.move(file["part"], f"{root}/{file['file_name']}")
+    yield from ()
+
+
 def _order(lines: DataFrame) -> list[str]:
     return [name for name in ("file_name", "position") if name in lines.columns]
 
 
 def _write_through_arrow(lines: DataFrame, staging: str, folder: str) -> None:
     ended = F.concat("line", F.lit("\n")).cast("binary").alias("line")
-    ordered = (lines.orderBy(*_order(lines)) if "position" in lines.columns else lines).select("file_name", ended)
+    if "position" not in lines.columns:
+        write = partial(_write_whole_files, staging, folder)
+        lines.select("file_name", ended).mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
+        return
+    ordered = lines.orderBy(*_order(lines)).select("file_name", ended)
     parts = ordered.mapInArrow(partial(_write_parts, staging), "file_name string, task bigint, part string")
     in_order = F.sort_array(F.collect_list(F.struct("task", "part")))["part"]
     # The list of parts is tiny, so left to itself Spark would hand all the copying to one task.
