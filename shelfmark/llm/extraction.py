@@ -6,6 +6,7 @@ sum is content; the lowest density between it and the body is the threshold for
 
 Density alone cannot tell a long comment or cookie notice from an article, so what the page itself marks as furniture
 is taken out first, and so are plain lists of links. Formatting such as `<b>` belongs to its block and is not a tag.
+Where a page names its content, by `<main>` or an article with the page's title, the largest sum is sought in there.
 """
 
 import math
@@ -132,12 +133,15 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     for node in reversed(nodes):
         below = (densest[child] for child in node.children)
         densest[node] = max([*below, node], key=lambda candidate: candidate.density_sum)
-    threshold, node = math.inf, densest[body]
+    whole = _whole_texts(nodes)
+    scope = next((node for node in nodes if node.tag == "main" and node.chars), body)
+    titled_articles = [whole[node] for node in nodes if node.tag == "h1" and whole[node].tag == "article"]
+    best = max((densest[part] for part in titled_articles or [scope]), key=lambda candidate: candidate.density_sum)
+    threshold, node = math.inf, best
     while node:
         threshold, node = min(threshold, node.density), node.parent
 
-    whole = _whole_texts(nodes)
-    main = whole[densest[body]]
+    main = whole[best]
     if main is body:
         # The body also holds whatever is not content, so its containers must earn their place.
         enough = min(threshold, max((child.density for child in body.children), default=0))
@@ -146,7 +150,7 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
         titled = main.tag == "article" or any(child.tag == "h1" for child in main.children)
         before = [] if titled else main.parent.children[: main.parent.children.index(main)]
         yield from (main, *takewhile(lambda sibling: sibling.tag in HEADINGS, reversed(before)))
-    waiting = list(body.children)
+    waiting = list(scope.children)
     while waiting:
         node = waiting.pop()
         if node.density >= threshold:

@@ -29,6 +29,8 @@ PAGES = {
     "sections": f"<article><header><h1>Tides</h1></header><div><p>{FIRST}<p>So.</div><div><p>{SECOND}</div></article>",
     "unseen": f"<script>var a='</p>';</script><style>p{{}}</style><!-- {FIRST} --><p hidden>{FIRST}<main>{STORY}",
     "unmarked notice": f"<div>{SECOND}</div><article>{STORY}</article>",
+    "unmarked comments": f"<article>{STORY}</article><div><h3>Nine voices</h3>{CHATTER}</div>",
+    "outside main": f"<div>{CHATTER}</div><main><div>{STORY}</div></main><div>{CHATTER}</div>",
     "heading apart": f"<div>Buy now</div><div><h1>Tides</h1><div><p>{FIRST}<p>So.<p>{SECOND}</div></div>",
     "described": f"<article class='post has-comments'>{STORY}</article><div id=comments>{CHATTER}</div>",
     "long menu": f"<div>{LINKS * 40}<div>{STORY.replace('boats', '<a href=/>boats</a>')}</div></div>",
