@@ -166,6 +166,7 @@ def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex)
     """Per list and linked vector: its `node`, the rows that it `links` with there, and the `root` of its tree."""
 
     def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         nodes, copies, lists = columns(tile, "node", "copies", "list")
         links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
         for members in (members for members in equal_groups(lists) if len(members) > 1):
@@ -194,8 +195,8 @@ def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex)
 def _close_pairs(
     listed: pa.Table, across_blocks: bool, threshold: float, min_shared: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of rows that this one list is responsible for."""
-    nodes, blocks, pivot = columns(listed, "node", "block", "pivot")
+    """The linked pairs of rows that this one list is responsible for. The rows are in the order of their nodes."""
+    blocks, pivot = columns(listed, "block", "pivot")
     permutations, directions = matrix(listed["permutation"]), _directions(matrix(listed["embedding"]))
     size, length = permutations.shape
     nearer = np.arange(length) < np.argmax(permutations == pivot[0], axis=1)[:, None]
@@ -203,14 +204,17 @@ def _close_pairs(
     known, numbers = np.unique(permutations, return_inverse=True)
     members = np.zeros((len(known), size), bool)
     members[numbers, np.arange(size)[:, None]] = True
-    for first in range(0, size, _ROWS_AT_ONCE):
-        some = slice(first, first + _ROWS_AT_ONCE)
-        meetings = members[numbers[some]]
-        candidates = meetings.sum(axis=1, dtype=np.uint16) >= min(min_shared, length)
-        candidates &= ~(meetings & nearer[some, :, None]).any(axis=1) & (nodes[some, None] < nodes)
-        if across_blocks:
-            candidates &= blocks[some, None] != blocks
-        left, right = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-        close = candidates[np.ix_(left, right)] & (directions[some][left] @ directions[right].T >= threshold)
-        at_left, at_right = np.nonzero(close)
-        yield left[at_left] + first, right[at_right]
+    for rows in equal_groups(blocks):
+        others = np.flatnonzero(blocks != blocks[rows[0]]) if across_blocks else rows
+        others_listed = members.take(others, axis=1)
+        for first in range(0, len(rows), _ROWS_AT_ONCE):
+            some = rows[first : first + _ROWS_AT_ONCE]
+            later = slice(np.searchsorted(others, some[0]), None)
+            meetings = others_listed[numbers[some], later]
+            candidates = meetings.sum(axis=1, dtype=np.uint16) >= min(min_shared, length)
+            candidates &= ~(meetings & nearer[some, :, None]).any(axis=1) & (some[:, None] < others[later])
+            asking, asked = candidates.any(axis=1), candidates.any(axis=0)
+            left, right = some[asking], others[later][asked]
+            close = candidates[asking].compress(asked, axis=1) & (directions[left] @ directions[right].T >= threshold)
+            at_left, at_right = np.nonzero(close)
+            yield left[at_left], right[at_right]
