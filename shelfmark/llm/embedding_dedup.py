@@ -5,6 +5,9 @@ similarity search in metric spaces using inverted files", 2008). Vectors that me
 are candidates, and their cosine is computed in double precision. A pair is verified in one list only: that of the
 first shared pivot in the permutation of its first vector.
 
+The more pivots there are, and the more the vectors lean one way, the fewer of their nearest pivots two linked vectors
+share. So the permutations are made as long as trial pairs at the very threshold need them to be.
+
 Equal vectors are indexed once. Crowded lists are cut into tiles, and a tile returns each vector's number of links and
 a spanning forest, never its pairs. A vector is copied into every tile of its lists, so the tiles are worked off in
 passes that each shuffle a bounded multiple of the table.
@@ -13,6 +16,7 @@ passes that each shuffle a bounded multiple of the table.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,8 @@ PIVOT_SPACING = 1.5
 _ROWS_AT_ONCE = 256
 # Fewer blocks than this are not worth a pass of their own.
 _SMALLEST_PASS_BLOCKS = 32
+# Enough to measure a recall of 0.99 with a standard error of about 0.002.
+_TRIAL_PAIRS = 2048
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ class PivotIndex:
     """The shape of the index. The defaults find about 98% or more of the pairs at a cosine of 0.93.
 
     Pivots are fitted on a pseudorandom sample of `pivots_per_root` times the square root of the number of different
-    vectors, and never of more than `max_pivots`. Every vector is indexed. A pass over the tiles shuffles about
+    vectors, and never of more than `max_pivots`. Every vector is indexed, under `permutation_length` pivots and as
+    many more as it takes to find the share `recall` of the trial pairs. A pass over the tiles shuffles about
     `copies_per_pass` copies of the table at most; that bounds the disk in use and does not change the result.
     """
 
@@ -53,6 +60,14 @@ class PivotIndex:
     block_rows: int = 2048
     copies_per_pass: float = 2.0
     seed: int = 0
+    recall: float = 0.99
+
+
+class _Pivots(NamedTuple):
+    """The pivots of one dimension, and how many of them describe a vector."""
+
+    directions: np.ndarray
+    length: int
 
 
 def embedding_groups(
@@ -70,6 +85,8 @@ def embedding_groups(
     """
     if not 0 < threshold <= 1 or not 1 <= index.min_shared <= index.permutation_length:
         raise ConfigError("the threshold must be above 0 and at most 1, and the shared pivots fit the permutation")
+    if not 0 < index.recall <= 1:
+        raise ConfigError(f"the recall must be above 0 and at most 1, not {index.recall}")
     group, vector = F.col(within) if within else F.lit(0), F.col("embedding")
     linkable = group.isNotNull() & is_finite(vector) & ((F.array_max(vector) != 0) | (F.array_min(vector) != 0))
     digest = F.struct(F.xxhash64(group, vector).alias("high"), F.xxhash64(F.lit(1), vector, group).alias("low"))
@@ -113,25 +130,66 @@ def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table |
         yield part, _directions(matrix(part["embedding"]))
 
 
-def _fit_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> dict[int, np.ndarray]:
-    """Well-spaced directions from a bounded sample of the different vectors, by dimension."""
+def _fit_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> dict[int, _Pivots]:
+    """Pivots from a bounded sample of the different vectors, tried out on further vectors, by dimension."""
     count = rows.agg(F.approx_count_distinct("digest.high")).first()[0]
     size = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(count)))
     ticket = F.pmod(F.xxhash64(F.lit(index.seed), "digest.high"), F.lit(max(count, 1)))
-    drawn = rows.where(ticket < 2 * size).dropDuplicates(["digest"])
-    sample = drawn.orderBy(ticket, "digest").limit(size).select("embedding").toArrow()
-    too_close = math.cos(PIVOT_SPACING * math.acos(threshold))
+    drawn = rows.where(ticket < 2 * (size + _TRIAL_PAIRS)).dropDuplicates(["digest"])
+    sample = drawn.orderBy(ticket, "digest").limit(size + _TRIAL_PAIRS).select("embedding").toArrow()
+    held_out = {directions.shape[1]: directions for _, directions in _by_dimension(sample[size:])}
     pivots = {}
-    for _, directions in _by_dimension(sample):
-        chosen = directions[:0]
-        for first in range(0, len(directions), _ROWS_AT_ONCE):
-            some = directions[first : first + _ROWS_AT_ONCE]
-            some = some[~(some @ chosen.T >= too_close).any(axis=1)]
-            chosen = np.concatenate((chosen, some[~np.tril(some @ some.T >= too_close, -1).any(axis=1)]))
-        pivots[directions.shape[1]] = chosen.astype(np.float32)
+    for _, directions in _by_dimension(sample[:size]):
+        dimension, chosen = directions.shape[1], _well_spaced(directions, threshold)
+        length = _needed_length(held_out.get(dimension, directions), chosen, threshold, index)
+        pivots[dimension] = _Pivots(chosen, length)
     return pivots
 
 
+def _well_spaced(directions: np.ndarray, threshold: float) -> np.ndarray:
+    """The directions without those that lie too close to an earlier one."""
+    too_close, chosen = math.cos(PIVOT_SPACING * math.acos(threshold)), directions[:0]
+    for first in range(0, len(directions), _ROWS_AT_ONCE):
+        some = directions[first : first + _ROWS_AT_ONCE]
+        some = some[~(some @ chosen.T >= too_close).any(axis=1)]
+        chosen = np.concatenate((chosen, some[~np.tril(some @ some.T >= too_close, -1).any(axis=1)]))
+    return chosen.astype(np.float32)
+
+
+def _needed_length(directions: np.ndarray, pivots: np.ndarray, threshold: float, index: PivotIndex) -> int:
+    """The length of permutation at which enough directions meet a copy that is turned to the threshold.
+
+    Copies are turned at random, and also along the differences between the vectors: where those span few dimensions,
+    a random turn hardly changes the order of the pivots. The harder of the two trials decides.
+    """
+    if len(pivots) <= index.permutation_length or pivots.shape[1] == 1:
+        return len(pivots)
+    draw = np.random.default_rng(abs(index.seed))
+    originals = np.resize(directions, (_TRIAL_PAIRS, directions.shape[1]))
+    noise = _directions(draw.normal(size=originals.shape))
+    ends = pivots[draw.integers(len(pivots), size=(2, _TRIAL_PAIRS))]
+    length = index.permutation_length
+    # A trace of noise gives a direction to a difference that has none.
+    for aside in (noise, ends[0] - ends[1] + 1e-6 * noise):
+        aside = _directions(aside - (aside * originals).sum(axis=1, keepdims=True) * originals)
+        turned = threshold * originals + math.sqrt(1 - threshold**2) * aside
+        needed = _meeting_lengths(originals, turned, pivots, index.min_shared)
+        length = max(length, int(np.quantile(needed, index.recall, method="higher")))
+    return length
+
+
+def _meeting_lengths(left: np.ndarray, right: np.ndarray, pivots: np.ndarray, min_shared: int) -> np.ndarray:
+    """For each pair of directions, the shortest length at which their permutations share enough pivots."""
+    needed, length = np.zeros(len(left), np.int64), 16 * min_shared
+    while len(apart := np.flatnonzero(needed == 0)):
+        for pair, one, other in zip(apart, *(_permutations(side[apart], pivots, length) for side in (left, right))):
+            shared, in_one, in_other = np.intersect1d(one, other, assume_unique=True, return_indices=True)
+            if len(shared) >= min_shared:
+                needed[pair] = np.sort(np.maximum(in_one, in_other))[min_shared - 1] + 1
+        length *= 2
+    return needed
+
+
 def _permutations(directions: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """Each direction's nearest pivots, nearest first."""
     length, parts = min(length, len(pivots)), []
@@ -150,8 +208,8 @@ def _described_vectors(rows: DataFrame, threshold: float, index: PivotIndex) ->
         for batch in batches:
             for part, directions in _by_dimension(batch):
                 # Vectors of a length that the sample lacks all go into one list.
-                known = pivots.value.get(directions.shape[1], directions[:1])
-                nearest = _permutations(directions, known, index.permutation_length)
+                known = pivots.value.get(directions.shape[1], _Pivots(directions[:1], 1))
+                nearest = _permutations(directions, known.directions, known.length)
                 lengths = np.full(len(part), nearest.shape[1])
                 yield part.append_column("permutation", list_array(nearest.ravel(), lengths))
 
@@ -177,11 +235,11 @@ def _linked_in_lists(different: DataFrame, threshold: float, index: PivotIndex)
                 forest.link(left, right)
         return pa.table({"node": nodes, "links": links, "root": nodes[forest.roots]}).filter(links > 0)
 
-    count = different.count()
+    count, listings = different.agg(F.count("*"), F.zeroifnull(F.sum(F.size("permutation")))).first()
     postings = different.withColumn("pivot", F.explode("permutation")).select(
         "node", "copies", "embedding", "permutation", "pivot", F.xxhash64("space", "pivot").alias("list")
     )
-    sharding = Sharding(postings, F.col("list"), count * index.permutation_length, index.block_rows)
+    sharding = Sharding(postings, F.col("list"), listings, index.block_rows)
     pass_rows = max(index.copies_per_pass * count, _SMALLEST_PASS_BLOCKS * index.block_rows)
     passes = max(1, math.ceil(sharding.most_tile_rows() / pass_rows))
     tiles, turn = sharding.in_tiles(postings, ["node"]), F.pmod(F.xxhash64(*TILE), F.lit(passes))
@@ -204,11 +262,13 @@ def _close_pairs(
     known, numbers = np.unique(permutations, return_inverse=True)
     members = np.zeros((len(known), size), bool)
     members[numbers, np.arange(size)[:, None]] = True
+    # Long permutations take fewer rows at once, so that the table of meetings stays small.
+    at_once = min(_ROWS_AT_ONCE, math.ceil(32 * _ROWS_AT_ONCE / length))
     for rows in equal_groups(blocks):
         others = np.flatnonzero(blocks != blocks[rows[0]]) if across_blocks else rows
         others_listed = members.take(others, axis=1)
-        for first in range(0, len(rows), _ROWS_AT_ONCE):
-            some = rows[first : first + _ROWS_AT_ONCE]
+        for first in range(0, len(rows), at_once):
+            some = rows[first : first + at_once]
             later = slice(np.searchsorted(others, some[0]), None)
             meetings = others_listed[numbers[some], later]
             candidates = meetings.sum(axis=1, dtype=np.uint16) >= min(min_shared, length)

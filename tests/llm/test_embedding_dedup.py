@@ -68,6 +68,15 @@ def test_nearly_all_pairs_at_the_very_threshold_are_found(spark):
     assert recall >= 0.98
 
 
+def test_pairs_are_found_among_many_pivots_that_lean_one_way(spark):
+    draw = np.random.default_rng(13)
+    originals = turned(draw, units(np.ones((3_000, 64))), math.sqrt(0.7))
+    vectors = np.vstack((originals, turned(draw, originals, 0.9301)))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    groups = embedding_groups(table, index=PivotIndex(pivots_per_root=16))
+    assert groups.where("n_links = 1").count() / len(vectors) >= 0.98
+
+
 def test_odd_rows_link_with_nothing_and_repeats_with_each_other(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*((at, vector, 1) for at, vector in enumerate(odd * 2)), (20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
