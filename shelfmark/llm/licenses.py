@@ -1,12 +1,14 @@
 """Finding license texts and notices in documents, by patience alignment with templates.
 
 A word is seldom unique in a whole document, and never if a notice is repeated. So each occurrence of a word pair
-from a template marks the region where that template would lie, and the alignment is made there.
+from a template marks the region where that template would lie, and the alignment is made there. Inserted words
+can push a part of the template out of that region, so the alignment is also followed outwards from the pair, for as
+long as the template's words keep coming.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import compress, count
 from typing import NamedTuple
 
@@ -23,6 +25,9 @@ from shelfmark.llm.rows import utf8
 # Letters and digits make words, and a version such as 2.0 is one word. Case, punctuation and layout do not count.
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 
+# An alignment is followed across this many foreign words in a row, or a third of the template if that is more.
+GAP_WORDS = 8
+
 _MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 _MATCHES = pa.list_(_MATCH)
 
@@ -41,6 +46,12 @@ class _Match(NamedTuple):
     license: str
     first: int
     last: int
+    places: frozenset[int]
+    required_places: frozenset[int]
+
+
+# By a template's number and the place where it would begin in the text: the position of a seed in the template.
+_Regions = dict[tuple[int, int], int]
 
 
 class LicenseMatcher:
@@ -60,19 +71,34 @@ class LicenseMatcher:
     def matches(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, coverage, and first and end code point of each match. Of overlapping ones, the longest stays."""
         words = _words(text)
-        chosen: list[_Match] = []
-        claimed = bytearray(len(words))
-        for match in sorted(self._candidates(words), reverse=True):
-            if not any(claimed[match.first : match.last + 1]):
-                claimed[match.first : match.last + 1] = b"\1" * (match.last + 1 - match.first)
-                chosen.append(match)
+        regions = self._regions(words)
+        if not regions:
+            return []
+        close = _longest(self._close_matches(words, regions), len(words))
+        owners = {at: match for match in close for at in range(match.first, match.last + 1)}
+        stretched = (match for match in self._stretched_matches(words, regions) if _only_completes(match, owners))
+        chosen = _longest([*close, *stretched], len(words))
         spans = [word.span() for word in _WORD.finditer(text)] if chosen else []
         chosen.sort(key=lambda match: match.first)
         return [(match.license, match.coverage, spans[match.first][0], spans[match.last][1]) for match in chosen]
 
-    def _candidates(self, words: list[str]) -> Iterator[_Match]:
+    def _regions(self, words: list[str]) -> _Regions:
+        """The seeded regions of the templates that the whole text has the words for."""
         seeded = compress(count(), map(self._seeds.__contains__, zip(words, words[1:])))
-        regions = {(number, at - offset) for at in seeded for number, offset in self._seeds[words[at], words[at + 1]]}
+        regions = {
+            (number, at - offset): offset for at in seeded for number, offset in self._seeds[words[at], words[at + 1]]
+        }
+        present = set(words) if regions else set()
+        possible = {number for number in {number for number, _ in regions} if self._may_match(number, present)}
+        return {region: offset for region, offset in regions.items() if region[0] in possible}
+
+    def _may_match(self, number: int, present: set[str]) -> bool:
+        _, words, required = self._wordings[number]
+        if not all(words[at] in present for phrase in required for at in phrase):
+            return False
+        return sum(map(present.__contains__, words)) / len(words) >= self._min_coverage
+
+    def _close_matches(self, words: list[str], regions: _Regions) -> Iterator[_Match]:
         for number, origin in regions:
             wording = self._wordings[number]
             size = len(wording.words)
@@ -80,12 +106,22 @@ class LicenseMatcher:
             for margin in {0, size // 3}:
                 start = max(0, origin - margin)
                 region = words[start : origin + size + margin]
-                if sum(map(set(region).__contains__, wording.words)) / size < self._min_coverage:
-                    continue
-                pairs = patience_align(region, wording.words)
-                coverage = len(pairs) / size
-                if coverage >= self._min_coverage and _holds_phrases(pairs, wording.required):
-                    yield _Match(len(pairs), coverage, wording.license, start + pairs[0][0], start + pairs[-1][0])
+                if self._may_match(number, set(region)):
+                    pairs = patience_align(region, wording.words)
+                    yield from self._accepted(wording, [(start + at, other) for at, other in pairs])
+
+    def _stretched_matches(self, words: list[str], regions: _Regions) -> Iterator[_Match]:
+        for (number, origin), offset in regions.items():
+            wording, seed = self._wordings[number], (origin + offset, offset)
+            before, after = (_followed(words, wording.words, seed, way) for way in (-1, 1))
+            yield from self._accepted(wording, sorted({*before, *after}))
+
+    def _accepted(self, wording: _Wording, pairs: list[Pair]) -> Iterator[_Match]:
+        coverage = len(pairs) / len(wording.words)
+        if coverage >= self._min_coverage and _holds_phrases(pairs, wording.required):
+            places = frozenset(at for at, _ in pairs)
+            required = frozenset(at for at, other in pairs if any(other in phrase for phrase in wording.required))
+            yield _Match(len(pairs), coverage, wording.license, pairs[0][0], pairs[-1][0], places, required)
 
 
 def scan_licenses(
@@ -116,6 +152,39 @@ def scan_licenses(
     )
 
 
+def _followed(words: list[str], template: list[str], seed: Pair, way: int) -> list[Pair]:
+    """The alignment from a seed forwards (`way` 1) or backwards (-1), in a region that grows with what it finds."""
+    (at, offset), gap = seed, max(len(template) // 3, GAP_WORDS)
+    # The empty word stands for the seed. It is unique, and so always an anchor.
+    wanted, room = ["", *template[offset::way][1:]], at + 1 if way < 0 else len(words) - at
+    best, length = [(0, 0)], 0
+    while len(best) < len(wanted) and length < (reach := min(room, best[-1][0] - best[-1][1] + len(wanted) + gap)):
+        # Small steps find a word before a neighbouring notice repeats it.
+        length = min(reach, max(len(wanted), length + gap - GAP_WORDS + 1))
+        region = ["", *(words[at + way * step] for step in range(1, length))]
+        best = max(best, patience_align(region, wanted), key=len)
+    return [(at + way * in_text, offset + way * in_template) for in_text, in_template in best]
+
+
+def _only_completes(match: _Match, owners: dict[int, _Match]) -> bool:
+    """Whether every match that this one overlaps is a lesser reading of the same notice, and not a neighbour."""
+    rivals = {owners[at] for at in range(match.first, match.last + 1) if at in owners}
+    return all(
+        rival.aligned < match.aligned and rival.coverage <= match.coverage and rival.required_places <= match.places
+        for rival in rivals
+    )
+
+
+def _longest(candidates: Iterable[_Match], word_count: int) -> list[_Match]:
+    """The matches that no longer one overlaps."""
+    chosen, claimed = [], bytearray(word_count)
+    for match in sorted(candidates, reverse=True):
+        if not any(claimed[match.first : match.last + 1]):
+            claimed[match.first : match.last + 1] = b"\1" * (match.last + 1 - match.first)
+            chosen.append(match)
+    return chosen
+
+
 def _words(text: str) -> list[str]:
     # The dotted capital I is the one letter whose lower case is longer, which would shift the words after it.
     return _WORD.findall(text.replace("İ", "i").lower())

@@ -83,6 +83,27 @@ def test_repeated_notices_are_all_found_and_lookalikes_are_not():
         assert MATCHER.matches(text) == []
 
 
+@pytest.mark.parametrize(
+    "notice, license_id",
+    [
+        ("Distributed under the terms of the MIT License", "MIT"),
+        ("Distributed under the terms of the ISC License", "ISC"),
+        ("Released under the terms and conditions of the GPLv2", "GPL-2.0"),
+        ("Distributed in the hope that it will be useful under the terms and conditions of the GPLv3", "GPL-3.0"),
+    ],
+)
+def test_a_short_notice_is_found_whole_across_inserted_words(notice, license_id):
+    starts = [copy * (len(notice) + 2) for copy in range(3)]
+    assert MATCHER.matches(f"{notice}. " * 3) == [(license_id, 1.0, at, at + len(notice)) for at in starts]
+
+
+def test_a_notice_takes_no_words_from_its_neighbours():
+    two = "This work is licensed under CC0 1.0. Licensed under the MIT License."
+    assert MATCHER.matches(two) == [("CC0-1.0", 1.0, 0, 35), ("MIT", 1.0, 37, 67)]
+    after_prose = "It is a long way to the sea. Licensed under the Apache License, Version 2.0."
+    assert MATCHER.matches(after_prose) == [("Apache-2.0", 1.0, 29, 75)]
+
+
 def test_odd_rows_each_get_a_result(spark):
     long_text = prose(random.Random(2), 200_000) + " Released under the MIT License"
     rows = [(1, None), (2, ""), (3, long_text), *[(None, "Licensed under CC0 1.0")] * 2]
