@@ -7,6 +7,10 @@ until each leg starts where the one before it ends (Lions, Maday and Turinici's
 
 The result is exact. It takes few passes because shelves that a wish draws on by turns level out, so a leg forgets
 how an error was divided among them and passes on only its sum.
+
+A leg is given only the links of its own wishes, and from each of their shelves as many records as it has turns that
+could take them; those records stream through its task. No task sees more than one leg at a time: starting points are
+corrected by joins and windows.
 """
 
 import heapq
@@ -21,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,38 +40,48 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The turns of one leg, which is also the most records of one shelf that a task is given.
 LEG_TURNS = 500_000
 
-_STOCK, _LINK, _TURN = range(3)
+_TURN, _LINK, _STOCK = range(3)
 _EVENT = ["contest", "leg", "kind", "id", "library", "wish", "shelf"]
+_VISIT = ["contest", "shelf", "leg"]
 _OUTCOME = pa.schema(
     dict.fromkeys(["contest", "wish", "shelf"], pa.binary())
     | {"leg": pa.int64(), "entry_id": pa.int64(), "library": pa.string(), "record_id": pa.int64()}
 )
 
 
-def _take_smallest(heads: list, shelves: dict) -> tuple:
-    """The shelf and record that a wish gets, or two Nones. Its shelves are a heap by the record last seen on each."""
+def _take_earliest(heads: list[int], queue_of: list[deque]) -> int | None:
+    """The turn that gets a shelf's next record, if any. The shelf's wishes are a heap of the turn last seen in each."""
     while heads:
-        last_seen, shelf = heads[0]
-        if not shelves[shelf]:
+        queue = queue_of[heads[0]]
+        if not queue:
             heapq.heappop(heads)
-        elif shelves[shelf][0] != last_seen:
-            heapq.heapreplace(heads, (shelves[shelf][0], shelf))
+        elif queue[0] != heads[0]:
+            heapq.heapreplace(heads, queue[0])
         else:
-            return shelf, shelves[shelf].popleft()
-    return None, None
+            return queue.popleft()
+    return None
 
 
 def _play(events: Iterable[tuple]) -> Iterator[tuple]:
-    """One leg: its stock by record id, then its links, then its turns in order."""
-    shelves, choices = defaultdict(deque), defaultdict(list)
+    """One leg: its turns in order, then its links, then its stock by record id.
+
+    The smallest record always ends up with the earliest turn that can take it. So handing out the records in order
+    gives the same pairs as taking turns does, and no record has to be held.
+    """
+    waiting, queue_of, queues, heads = {}, [], defaultdict(deque), defaultdict(list)
     for contest, leg, kind, number, library, wish, shelf in events:
-        if kind == _STOCK:
-            shelves[shelf].append(number)
-        elif kind == _TURN:
-            source, record = _take_smallest(choices[wish], shelves)
-            yield contest, wish, source, leg, number, library, record
-        elif shelves[shelf]:
-            heapq.heappush(choices[wish], (shelves[shelf][0], shelf))
+        if kind == _TURN:
+            turn = len(queue_of)
+            waiting[turn] = wish, number, library
+            queues[wish].append(turn)
+            queue_of.append(queues[wish])
+        elif kind == _LINK:
+            heapq.heappush(heads[shelf], queues[wish][0])
+        elif (turn := _take_earliest(heads[shelf], queue_of)) is not None:
+            wish, entry, library = waiting.pop(turn)
+            yield contest, wish, shelf, leg, entry, library, number
+    for wish, entry, library in waiting.values():
+        yield contest, wish, None, leg, entry, library, None
 
 
 def _play_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,81 +92,114 @@ def _play_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _play_legs(turns: DataFrame, stock: DataFrame, links: DataFrame) -> DataFrame:
-    """What every turn gets, if anything. A side without `leg` belongs to the first."""
+    """What every turn gets, if anything."""
     parts = (
         stock.withColumns({"kind": F.lit(_STOCK), "id": F.col("record_id")}),
         links.withColumn("kind", F.lit(_LINK)),
         turns.withColumns({"kind": F.lit(_TURN), "id": F.col("entry_id")}),
     )
-    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*_EVENT).fillna({"leg": 0})
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*_EVENT)
     ordered = events.repartition("contest", "leg").sortWithinPartitions("contest", "leg", "kind", "id")
     return ordered.mapInArrow(_play_sorted, from_arrow_schema(_OUTCOME))
 
 
-def _correct_contest(starts: pd.DataFrame, takings: pd.DataFrame) -> pd.DataFrame:
-    """Move each leg's start to the end of the leg before it, given how far that leg's own start has moved.
+def _pool_leg(takings: pd.DataFrame) -> pd.DataFrame:
+    """For each shelf that one leg took from: the `count` taken, and the `heir` to any error in its start.
 
-    Shelves that a wish took from in one leg are a pool, whose errors go to the shelf that it took from last.
+    Shelves that a wish took from are a pool, whose errors go to the shelf that it took from last.
     Going empty-handed counts as one more shelf, so errors end where the records do.
     """
-    starts, shelves = starts.sort_values(["leg", "shelf"]), pd.Index(sorted(set(starts["shelf"])))
-    assumed = starts["start"].to_numpy(np.int64).reshape(-1, len(shelves))
-    corrected = np.zeros((len(assumed) + 1, len(shelves) + 1), np.int64)
-    takings["source"] = shelves.get_indexer(takings["shelf"]) % (len(shelves) + 1)
-    takings["partner"] = takings.groupby(["leg", "wish"])["source"].transform("first")
-    by_leg = dict(iter(takings.sort_values("last_turn").groupby("leg")))
-    for leg, start in enumerate(assumed):
-        taken, pools = by_leg.get(leg, takings[:0]), Forest(len(shelves) + 1)
-        sources = taken["source"].to_numpy()
-        pools.link(sources, taken["partner"].to_numpy())
-        last_of_pool = dict(zip(pools.roots[sources], sources))
-        end = np.append(start, 0)
-        np.add.at(end, sources, taken["count"].to_numpy())
-        np.add.at(end, [last_of_pool.get(pool, pool) for pool in pools.roots[:-1]], corrected[leg, :-1] - start)
-        corrected[leg + 1] = end.clip(min=0)
-    moved_to = corrected[:-1, :-1].ravel()
-    return starts.assign(start=moved_to, moved=moved_to != assumed.ravel())
-
-
-def _corrected(starts: DataFrame, takings: DataFrame) -> DataFrame:
-    both = starts.groupBy("contest").cogroup(takings.groupBy("contest"))
-    schema = "contest binary, shelf binary, leg bigint, start bigint, moved boolean"
-    return stage_table(both.applyInPandas(_correct_contest, schema), "starts")
-
-
-def _in_every_leg(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("leg", F.explode(F.sequence(F.lit(0), F.col("legs") - 1))).drop("legs")
-
-
-def _estimated_starts(turns: DataFrame, stock: DataFrame, links: DataFrame) -> DataFrame:
+    takings = takings.sort_values("last_turn")
+    takings["source"] = pd.factorize(takings["shelf"])[0] + 1
+    sources, pools = takings["source"].to_numpy(), Forest(len(takings) + 1)
+    pools.link(sources, takings.groupby("wish")["source"].transform("first").to_numpy())
+    last_of_pool = dict(zip(pools.roots[sources], takings["shelf"]))
+    takings["heir"] = [last_of_pool[pool] for pool in pools.roots[sources]]
+    takings["count"] = takings.groupby("source")["count"].transform("sum")
+    return takings[sources > 0].drop_duplicates("source")[[*_VISIT, "count", "heir"]]
+
+
+def _handed_on(errors: DataFrame, legs: int) -> DataFrame:
+    """Add to each `visit` the `error` of all that lead to it by `onward`. Every step doubles the legs spanned."""
+    for _ in range(max(legs - 2, 0).bit_length()):
+        errors = stage_table(errors, "errors")
+        inflow = errors.groupBy(F.col("onward").alias("visit")).agg(F.sum("error").alias("inflow"))
+        jumps = errors.select(F.col("visit").alias("onward"), F.col("onward").alias("further"))
+        errors = lookup(errors.join(inflow, "visit", "left"), jumps, ["onward"], "left")
+        errors = errors.withColumns({"error": F.col("error") + F.zeroifnull("inflow"), "onward": F.col("further")})
+        errors = errors.drop("inflow", "further")
+    return errors
+
+
+def _corrected(starts: DataFrame, takings: DataFrame, legs: int) -> DataFrame:
+    """Move each start to where the shelf's previous leg ends, given how far that leg's own starts have moved."""
+    start, by_leg = F.col("start"), Window.partitionBy("contest", "shelf").orderBy("leg")
+    schema = "contest binary, shelf binary, leg bigint, count bigint, heir binary"
+    pooled = takings.groupBy("contest", "leg").applyInPandas(_pool_leg, schema)
+    visits = starts.join(pooled, _VISIT, "left").select(
+        *_VISIT,
+        "demand",
+        "start",
+        F.struct(*_VISIT).alias("visit"),
+        F.when(F.col("count").isNull(), F.col("shelf")).otherwise(F.col("heir")).alias("heir"),
+        (F.lag(start + F.zeroifnull("count"), 1, 0).over(by_leg) - start).alias("error"),
+    )
+    heirs = starts.select(*_VISIT, F.lead(F.struct(*_VISIT)).over(by_leg).alias("onward"))
+    errors = lookup(visits, heirs.withColumnRenamed("shelf", "heir"), ["contest", "heir", "leg"], "left").drop("heir")
+    moved_to = F.greatest(start + F.col("error"), F.lit(0))
+    moves = moved_to.alias("start"), (moved_to != start).alias("moved")
+    return stage_table(_handed_on(errors, legs).select(*_VISIT, "demand", *moves), "starts")
+
+
+def _links_by_leg(turns: DataFrame, links: DataFrame) -> DataFrame:
+    """Each link in the legs where its wish has turns, with their number as its `demand`."""
+    asking = turns.groupBy("contest", "wish", "leg").agg(F.count("*").alias("demand"))
+    return lookup(links.select("contest", "wish", "shelf"), asking, ["contest", "wish"])
+
+
+def _demands(leg_links: DataFrame) -> DataFrame:
+    """The most records that each leg can take from each of its shelves."""
+    return leg_links.groupBy(*_VISIT).agg(F.sum("demand").alias("demand"))
+
+
+def _estimated_takings(turns: DataFrame, stock: DataFrame, links: DataFrame) -> DataFrame:
     """Play a contest of n legs with every n-th turn of each wish and every n-th record of each shelf."""
 
     def thinned(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("place") % F.col("legs") == F.floor(F.col("legs") / 2))
 
     few = stage_table(thinned(number_rows(turns.drop("place"), ["wish"], ["entry_id"], "place", F.col("leg"))), "few")
-    won = _play_legs(few.withColumn("leg", F.lit(0)), thinned(stock), links).dropna(subset="shelf")
-    takings = (
+    few_records = thinned(stock).withColumn("place", F.floor(F.col("place") / F.col("legs")))
+    won = _play_first(few.withColumn("leg", F.lit(0)), few_records, links).dropna(subset="shelf")
+    return (
         few.join(won.select("wish", "entry_id", "shelf"), ["wish", "entry_id"])
         .groupBy("contest", "leg", "shelf")
         .agg(F.sum("legs").alias("count"), F.col("shelf").alias("wish"), F.lit(0).alias("last_turn"))
     )
-    unstarted = _in_every_leg(links.select("contest", "shelf", "legs").distinct()).withColumn("start", F.lit(0))
-    return _corrected(unstarted, takings)
 
 
-def _play_long(turns: DataFrame, stock: DataFrame, links: DataFrame, leg_turns: int) -> DataFrame:
-    place, start = F.col("place"), F.col("start")
+def _play_first(turns: DataFrame, stock: DataFrame, links: DataFrame) -> DataFrame:
+    """Play the turns of a first leg, which finds every shelf full."""
+    links = _links_by_leg(turns, links)
+    free = lookup(stock, _demands(links), ["contest", "shelf"]).where(F.col("place") < F.col("demand"))
+    return _play_legs(turns, free, links)
+
+
+def _play_long(turns: DataFrame, stock: DataFrame, links: DataFrame, leg_turns: int, legs: int) -> DataFrame:
+    place, start, last = F.col("place"), F.col("start"), F.col("start") + F.col("demand") - 1
     stock = stock.where(place < F.col("legs") * leg_turns)
-    starts, banded = _estimated_starts(turns, stock, links), stock.withColumn("band", F.floor(place / leg_turns))
+    leg_links = stage_table(_links_by_leg(turns, links), "leg_links")
+    unstarted = _demands(leg_links).withColumn("start", F.lit(0))
+    starts = _corrected(unstarted, _estimated_takings(turns, stock, links), legs)
+    banded = stock.withColumn("band", F.floor(place / leg_turns))
     while True:
-        reach = starts.withColumn("band", F.explode(F.sequence(F.floor(start / leg_turns), F.ceil(start / leg_turns))))
-        free = lookup(banded, reach, ["contest", "shelf", "band"]).where(place.between(start, start + leg_turns - 1))
-        played = stage_table(_play_legs(turns, free, _in_every_leg(links)), "played")
+        reach = starts.withColumn("band", F.explode(F.sequence(F.floor(start / leg_turns), F.floor(last / leg_turns))))
+        free = lookup(banded, reach, ["contest", "shelf", "band"]).where(place.between(start, last))
+        played = stage_table(_play_legs(turns, free, leg_links), "played")
         takings = played.groupBy("contest", "leg", "wish", "shelf").agg(
             F.count("*").alias("count"), F.max("entry_id").alias("last_turn")
         )
-        starts = _corrected(starts, takings)
+        starts = _corrected(starts, takings, legs)
         if starts.where("moved").isEmpty():
             return played
 
@@ -164,9 +211,9 @@ def play_contests(turns: DataFrame, stock: DataFrame, links: DataFrame, leg_turn
     `place` on it, and `links` say which wish may take from which shelf.
     """
     turns = turns.withColumn("leg", F.floor(F.col("place") / leg_turns))
-    played = _play_legs(turns.where(F.col("leg") == 0), stock.where(F.col("place") < leg_turns), links)
+    played = _play_first(turns.where(F.col("leg") == 0), stock.where(F.col("place") < leg_turns), links)
     long = stage_table(turns.where(F.col("leg") > 0).groupBy("contest").agg((F.max("leg") + 1).alias("legs")), "long")
-    if not long.isEmpty():
+    if legs := long.agg(F.max("legs")).first()[0]:
         sides = (lookup(side, long, ["contest"]) for side in (turns, stock, links))
-        played = played.union(_play_long(*sides, leg_turns).where(F.col("leg") > 0))
+        played = played.union(_play_long(*sides, leg_turns, legs).where(F.col("leg") > 0))
     return played.dropna(subset="record_id").select("entry_id", "library", "record_id")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from itertools import product
 from unittest.mock import patch
 
@@ -210,3 +211,46 @@ def test_a_contested_hot_title_takes_far_fewer_passes_than_it_has_legs(spark, tm
     for entry_id, year in sorted(rows_of(entries, "entry_id", "entry_year")):
         taken[next((record for record in fits[year] if record not in taken), None)] = entry_id
     assert set(rows_of(assigned, "record_id", "entry_id")) == {pair for pair in taken.items() if pair[0] is not None}
+
+
+def test_a_leg_is_given_only_what_its_own_wishes_can_take(spark):
+    wishes = [0, 0, 1, 1, 2, 2, 3, 3, 0, 4, 4, 5]
+    turns = [(b"c", bytes([wish]), at, at, "A") for at, wish in enumerate(wishes)]
+    stock = [(b"c", bytes([record % 7]), record // 7, record) for record in range(70)]
+    links = [(b"c", bytes([wish]), bytes([wish + step])) for wish in range(6) for step in (0, 1)]
+    sides = (
+        spark.createDataFrame(turns, "contest binary, wish binary, place long, entry_id long, library string"),
+        spark.createDataFrame(stock, "contest binary, shelf binary, place long, record_id long"),
+        spark.createDataFrame(links, "contest binary, wish binary, shelf binary"),
+    )
+    with patch.object(contests, "_play_legs", side_effect=contests._play_legs) as play:
+        won = contests.play_contests(*(side.coalesce(1).localCheckpoint() for side in sides), leg_turns=4)
+    taken = {}
+    for at, wish in enumerate(wishes):
+        taken[min(record for record in range(70) if record % 7 - wish in (0, 1) and record not in taken)] = at
+    assert set(rows_of(won, "record_id", "entry_id")) == set(taken.items())
+
+    _, given_stock, given_links = play.call_args.args
+    assert set(rows_of(given_links, "leg", "wish")) == {(at // 4, bytes([wish])) for at, wish in enumerate(wishes)}
+    wanted = [(at // 4, bytes([wish + step])) for at, wish in enumerate(wishes) for step in (0, 1)]
+    assert sorted(rows_of(given_stock, "leg", "shelf")) == sorted(wanted)
+
+
+def test_a_leg_whose_wishes_reach_most_shelves_does_not_hold_their_records():
+    wishes, shelves = range(400), range(250)
+    events = {
+        contests._TURN: ((wish, "A", wish, None) for wish in wishes),
+        contests._LINK: ((None, None, wish, shelf) for wish, shelf in product(wishes, shelves) if wish != shelf),
+        contests._STOCK: ((record, None, None, record % len(shelves)) for record in range(100_000)),
+    }
+    tracemalloc.start()
+    try:
+        played = list(contests._play((b"c", 0, kind, *event) for kind in sorted(events) for event in events[kind]))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    taken = {}
+    for wish in wishes:
+        taken[next(record for record in range(100_000) if record % len(shelves) != wish and record not in taken)] = wish
+    assert sorted((record, entry) for *_, entry, _, record in played) == sorted(taken.items())
+    assert peak_bytes < 2_000_000
