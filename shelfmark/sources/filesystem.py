@@ -2,14 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 _CONCURRENT_MOVES = 16
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 def literal_glob(path: str) -> str:
@@ -107,10 +108,27 @@ class SharedFiles:
         else:
             self.move(source, target)
 
-    def move_all(self, targets: Mapping[str, str], over_files: bool = False) -> None:
-        """`move` or `move_over_file` each source to its target, many at a time."""
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """`move` each source to its target, many at a time."""
         with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-            list(pool.map(self.move_over_file if over_files else self.move, targets, targets.values()))
+            list(pool.map(self.move, targets, targets.values()))
+
+    def join(self, target: str, parts: Sequence[str]) -> None:
+        """Put the parts' bytes together in a new file beside them, and `move_over_file` that to the target."""
+        whole = parts[0] if len(parts) == 1 else f"{parts[0]}-{uuid.uuid4().hex}"
+        if len(parts) > 1:
+            system, resolved = self._resolve(whole)
+            copy = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+            with closing(system.create(resolved, False)) as stream:
+                for part in parts:
+                    with closing(system.open(self._path_class(part))) as source:
+                        copy(source, stream, _COPY_BUFFER_BYTES)
+        self.move_over_file(whole, target)
+
+    def join_all(self, parts: Mapping[str, Sequence[str]]) -> None:
+        """`join` the parts of each target, many targets at a time."""
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(self.join, parts, parts.values()))
 
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small control file, such as a marker or a manifest."""

@@ -3,12 +3,14 @@
 Spark's writers produce folders of parts. Where a file has to have one particular name, its lines are still
 sorted and written in parts by as many tasks as it needs. Its one part is then renamed, or its parts are
 joined byte for byte, so a lost or repeated task never leaves half a file. Tasks reach the storage through
-Arrow; on storage that only Hadoop can reach, Spark writes one part per file and the parts are renamed.
+Arrow; on storage that only Hadoop can reach, Spark's text writer writes the parts, and the machine that runs
+the job joins them.
 """
 
 import shutil
 import sys
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import chain, groupby
@@ -114,12 +116,17 @@ def _write_through_arrow(lines: DataFrame, staging: str, folder: str) -> None:
 
 
 def _write_through_hadoop(lines: DataFrame, staging: str, folder: str) -> None:
-    ordered = lines.repartition("file_name").sortWithinPartitions(*_order(lines)).select("file_name", "line")
+    order = _order(lines)
+    spread = lines.repartitionByRange(*order) if "position" in order else lines.repartition("file_name")
+    ordered = spread.sortWithinPartitions(*order).select("file_name", "line")
     ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(f"{staging}/parts")
-    files = SharedFiles(lines.sparkSession)
-    parts = files.find(f"{staging}/parts", "file_name=*/part-*")
-    names = {part: _plain(unquote(part.split("/")[0].removeprefix("file_name="))) for part in parts}
-    files.move_all({f"{staging}/parts/{part}": f"{folder}/{name}" for part, name in names.items()}, over_files=True)
+    files, parts = SharedFiles(lines.sparkSession), defaultdict(list)
+    written = (part.split("/") for part in files.find(f"{staging}/parts", "file_name=*/part-*"))
+    # A part is named after the number of its task, and the tasks hold ascending ranges.
+    for subfolder, part in sorted(written, key=lambda path: int(path[1].split("-")[1])):
+        name = _plain(unquote(subfolder.removeprefix("file_name=")))
+        parts[f"{folder}/{name}"].append(f"{staging}/parts/{subfolder}/{part}")
+    files.join_all(parts)
 
 
 def write_named_files(lines: DataFrame, folder: str) -> None:

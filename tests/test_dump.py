@@ -14,6 +14,7 @@ from shelfmark.plans.quarantine import import_xml_sections, quarantine_faulty_li
 from shelfmark.plans.union_store import store_union_catalogue
 from shelfmark.schema import FIELDS
 from shelfmark.sources.dump_folder import read_dump
+from shelfmark.sources.filesystem import SharedFiles
 from shelfmark.sources.named_files import write_named_files
 from shelfmark.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_rows, evaluate, rows_of, sql_rows
@@ -86,6 +87,22 @@ def test_named_files_can_be_written_where_only_hadoop_reaches(spark, settings, t
     assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {"a 100%.txt": text, "b=1.txt": text}
 
 
+def test_several_tasks_write_one_file_where_only_hadoop_reaches(spark, settings, tmp_path, monkeypatch):
+    lines = spark.range(2_000).selectExpr("'a.txt' AS file_name", "-id AS position", "string(id) AS line")
+    parts, find = [], SharedFiles.find
+
+    def find_and_note(*arguments) -> list[str]:
+        parts.extend(found := find(*arguments))
+        return found
+
+    monkeypatch.setattr(SharedFiles, "find", find_and_note)
+    mount = {"fs.viewfs.mounttable.stacks.link./mounted": tmp_path.as_uri()}
+    with settings(mount | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_named_files(lines, "viewfs://stacks/mounted")
+    assert len(parts) > 1
+    assert (tmp_path / "a.txt").read_text() == "".join(f"{number}\n" for number in reversed(range(2_000)))
+
+
 def _parsed_alone(line: str) -> tuple:
     try:
         record = ElementTree.fromstring(line)
