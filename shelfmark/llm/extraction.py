@@ -7,6 +7,7 @@ sum is content; the lowest density between it and the body is the threshold for
 Density alone cannot tell a long comment or cookie notice from an article, so what the page itself marks as furniture
 is taken out first, and so are plain lists of links. Formatting such as `<b>` belongs to its block and is not a tag.
 Where a page names its content, by `<main>` or an article with the page's title, the largest sum is sought in there.
+The article's other containers must reach the threshold, and one beside it must also have a larger sum.
 """
 
 import math
@@ -27,6 +28,8 @@ MENU_LINK_SHARE = 0.8
 # Blocks that are parts of a text, and so never the whole of it.
 _TEXT_PARTS = HEADINGS | {None, "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dd", "dt", "figure", "figcaption"}
 _OWN_TEXT = _TEXT_PARTS | {"article", "main"}
+# Parts of an article that are thin by nature, so that a low density says nothing against them.
+_SET_PIECES = {"h1", "header", "table", "pre", "figure", "blockquote"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -137,27 +140,70 @@ def _content_roots(nodes: list[Node]) -> Iterator[Node]:
     scope = next((node for node in nodes if node.tag == "main" and node.chars), body)
     titled_articles = [whole[node] for node in nodes if node.tag == "h1" and whole[node].tag == "article"]
     best = max((densest[part] for part in titled_articles or [scope]), key=lambda candidate: candidate.density_sum)
-    threshold, node = math.inf, best
-    while node:
-        threshold, node = min(threshold, node.density), node.parent
+    path, node = {best}, best
+    while node := node.parent:
+        path.add(node)
+    threshold = min(node.density for node in path)
 
     main = whole[best]
     if main is body:
         # The body also holds whatever is not content, so its containers must earn their place.
         enough = min(threshold, max((child.density for child in body.children), default=0))
         yield from (part for part in body.children if part.tag in _OWN_TEXT or part.density >= enough)
+    elif main.tag == "article":
+        yield from _article_parts(main, best, threshold)
     else:
-        titled = main.tag == "article" or any(child.tag == "h1" for child in main.children)
+        titled = any(child.tag == "h1" for child in main.children)
         before = [] if titled else main.parent.children[: main.parent.children.index(main)]
         yield from (main, *takewhile(lambda sibling: sibling.tag in HEADINGS, reversed(before)))
+    is_teaser = sum(node.tag is None and node.parent.tag not in HEADINGS for node in _subtree(main)) <= 1
     waiting = list(scope.children)
     while waiting:
         node = waiting.pop()
-        if node.density >= threshold:
-            # Where the page calls its main text an article, other text counts only if it is called one too.
-            if main.tag != "article" or whole[densest[node]].tag == "article":
-                yield densest[node]
-            waiting += node.children
+        if node.density < threshold or (main.tag == "article" and whole[node] is main):
+            continue
+        part = densest[node]
+        if main.tag != "article" or (whole[part].tag == "article" and whole[part] is not main):
+            yield part
+        elif part.density_sum > best.density_sum and whole[part] is not main:
+            # Beside an article with a body of its own, a new heading begins another text.
+            if not is_teaser and node not in path and _opens_with_heading(node):
+                continue
+            if part is node and node not in path:
+                yield part
+            elif part is node:
+                yield from (child for child in node.children if child.tag in _TEXT_PARTS and child not in path)
+        waiting += node.children
+
+
+def _article_parts(article: Node, best: Node, threshold: float) -> Iterator[Node]:
+    """An article's densest node and running text, and its containers in which anything reaches the threshold."""
+    inside, earned = list(_subtree(article)), set()
+    for node in reversed(inside):
+        is_chapter = node.tag == "section" and node.children and node.children[0].tag in HEADINGS
+        if node in earned or node.density >= threshold or node.tag in _SET_PIECES or is_chapter:
+            earned |= {node, node.parent}
+    # Where the paragraphs are containers themselves, a short one is as much a part of the text as a long one.
+    in_paragraphs = 2 * sum(child.chars for child in best.children if child.tag in _TEXT_PARTS) > best.chars
+    if best is not article or not in_paragraphs:
+        yield best
+    around, node = {article}, best
+    while node is not article:
+        around.add(node := node.parent)
+    beside = (part for node in around for part in node.children if part not in around)
+    yield from (part for part in beside if part.tag in _TEXT_PARTS or part in earned)
+
+
+def _subtree(root: Node) -> Iterator[Node]:
+    """A node and all under it, in page order."""
+    waiting = [root]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += reversed(node.children)
+
+
+def _opens_with_heading(container: Node) -> bool:
+    return next((node.parent.tag in HEADINGS for node in _subtree(container) if node.tag is None), False)
 
 
 def _whole_texts(nodes: list[Node]) -> dict[Node, Node]:

@@ -34,6 +34,8 @@ PAGES = {
     "heading apart": f"<div>Buy now</div><div><h1>Tides</h1><div><p>{FIRST}<p>So.<p>{SECOND}</div></div>",
     "described": f"<article class='post has-comments'>{STORY}</article><div id=comments>{CHATTER}</div>",
     "long menu": f"<div>{LINKS * 40}<div>{STORY.replace('boats', '<a href=/>boats</a>')}</div></div>",
+    "notice inside": f"<article>{STORY}<div>Buy now</div></article>",
+    "remarks inside": f"<article><div>{STORY}</div><div><div>Nice one</div><div>Me too</div></div></article>",
     "deep": "<div>" * 5_000 + STORY,
 }
 
@@ -63,6 +65,24 @@ def test_two_dense_parts_are_both_kept_and_the_thin_one_between_them_is_not():
     assert main_text(f"{part}<div><p>Print</p><p><a href=/>Top</a></p></div>{part}") == " ".join([FIRST, SECOND] * 2)
 
 
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>", "<main>{}</main>"])
+def test_a_story_beside_its_title_and_teaser_is_kept(around):
+    page = f"<article><h1>Tides</h1><p>A day at sea.</p></article><div><p>{FIRST}<p>{SECOND}</div><div>Buy</div>"
+    assert main_text(around.format(page)) == f"Tides A day at sea. {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{STORY}<div><table><tr><td>High<td>6</table></div></article>",
+        f"<article><section>{STORY}</section><section><h2>High</h2><p>6</p></section></article>",
+        f"<article><h1>Tides</h1><div>{FIRST}</div><div>So.</div><div>{SECOND}</div><div>High 6</div></article>",
+    ],
+)
+def test_the_thin_parts_of_an_article_itself_are_kept(page):
+    assert main_text(page) == f"{TEXT} High 6"
+
+
 def test_composite_density_follows_its_formula():
     body, node = Node("body", None), Node("div", None)
     body.chars, body.link_chars = 1_000, 250
