@@ -1,10 +1,14 @@
 """Nearly equal clean titles across all libraries and years.
 
-MinHash bands bring likely pairs together. Titles built on one stock phrase fill a band's bucket without
-being variants of each other, so a crowded bucket is not paired off but searched with the exact overlap
-join, which looks at the rarest trigrams first.
+MinHash bands bring likely pairs together. A title enters its buckets only as a number and a sketch, in which each
+of its trigrams flips one of 128 bits. Two sketches differ in no more bits than their titles do in trigrams, so
+comparing them rules out most pairs of a bucket and never a similar one. The rest are verified on their trigrams.
+
+Titles built on one stock phrase fill a band's bucket without being variants of each other, so a large crowd is
+divided by its titles' rarest trigrams, one of which any two similar titles share.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -15,9 +19,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import lookup
-from shelfmark.operators.overlap_join import jaccard, overlap_join, word_frequencies, word_vectors
-from shelfmark.sources.scratch import materialise
+from shelfmark.functions.evaluation import with_columns_once
+from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.operators.overlap_join import jaccard, word_frequencies, word_vectors
+from shelfmark.sources.scratch import stage_table
 
 # The task-side function travels with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,17 +32,30 @@ MIN_SIMILARITY = 0.8
 # A pair of similarity s shares a band with probability 1 - (1 - s^8)^24: 98.8% at 0.8, but 0.2% at 0.3.
 BANDS, HASHES_PER_BAND = 24, 8
 
-# The most titles that are compared with each other just because they share a band.
+# Buckets of up to this many titles are screened all at once. A larger one is a crowd, and is screened on its own.
 MAX_BUCKET = 64
 
+# A crowd of more titles than this is divided among tasks.
+MAX_CROWD = 8192
+
+_TASK_MEMBERS = 2_000_000
+_SCREENED_AT_ONCE = 1 << 16
 _TRIGRAMS = 27**3
+_MEMBER = ["title_no", "size", "low_bits", "high_bits"]
+
+# Bounds are loosened by this much, so that floating-point error cannot lose a pair at the threshold.
+_SLACK = 1e-7
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each title's different trigrams as numbers, and one hash per band. Titles are of a to z and spaces."""
+    """Add each title's different trigrams as numbers, its sketch and one hash per band.
+
+    Titles are of a to z and spaces.
+    """
     draw = np.random.default_rng(0)
     ranks = draw.integers(1 << 16, size=(BANDS * HASHES_PER_BAND, _TRIGRAMS), dtype=np.uint16)
     mixers = draw.integers(1 << 44, size=(BANDS, HASHES_PER_BAND, 1))
+    flips = np.packbits(np.eye(128, dtype=bool), axis=1).view(np.int64)[draw.integers(128, size=_TRIGRAMS)]
     for batch in filter(len, batches):
         titles = np.arange(len(batch))
         owner = np.repeat(titles, pc.binary_length(batch["text"]))
@@ -53,22 +71,101 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "text": batch["text"],
                 "grams": pa.ListArray.from_arrays(np.append(starts, len(grams)), grams.astype(np.int16)),
                 "bands": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * BANDS, bands.T.ravel()),
+                "size": np.diff(starts, append=len(grams)),
+                "low_bits": np.bitwise_xor.reduceat(flips[grams, 0], starts),
+                "high_bits": np.bitwise_xor.reduceat(flips[grams, 1], starts),
             }
         )
 
 
-def _pairs_in_small_buckets(members: DataFrame) -> DataFrame:
-    left, right = (members.toDF("block", f"{side}_text", f"{side}_grams") for side in ("left", "right"))
-    both = F.size(F.array_intersect("left_grams", "right_grams"))
-    score = both / (F.size("left_grams") + F.size("right_grams") - both)
-    return left.join(right, "block").select("left_text", "right_text", score.alias("score"))
-
-
-def _pairs_in_crowds(members: DataFrame) -> DataFrame:
-    titles, measure = members.select("text", F.col("grams").alias("words")).distinct(), jaccard(MIN_SIMILARITY)
-    vectors = word_vectors(titles, word_frequencies(titles, F.col("words")), measure)
-    blocked = materialise(members.drop("grams").join(vectors, "text"))
-    return overlap_join(blocked, blocked, measure).drop("block")
+def _screen_buckets(members: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The pairs that their sketches do not rule out. `members` has a column for each title of whole, sorted buckets."""
+    block, number, size, low, high = members
+    low, high = low.view(np.uint64), high.view(np.uint64)
+    leeway = size * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) + _SLACK)
+
+    def close(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        kept = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b]) <= leeway[a] + leeway[b]
+        a, b = number[a[kept]], number[b[kept]]
+        return pa.record_batch({"left_no": np.minimum(a, b), "right_no": np.maximum(a, b)})
+
+    _, starts, counts = np.unique(block, return_index=True, return_counts=True)
+    ends, crowded = np.repeat(starts + counts, counts), counts > MAX_BUCKET
+    rows, gap = np.flatnonzero(np.repeat(~crowded, counts)), 1
+    while len(rows := rows[rows + gap < ends[rows]]):
+        yield close(rows, rows + gap)
+        gap += 1
+    for start, count in zip(starts[crowded], counts[crowded]):
+        end, step = start + count, max(1, _SCREENED_AT_ONCE // count)
+        # Half of the sketch, held against the leeway of the largest possible partner, already rules out most.
+        limits = np.minimum(leeway[start:end] * (1 + 1 / MIN_SIMILARITY), 64).astype(np.uint8)
+        for first in range(start, end, step):
+            differing = np.bitwise_count(low[first:end][:step, None] ^ low[first:end])
+            a, b = np.divmod(np.flatnonzero(differing <= limits[first - start :][:step, None]), end - first)
+            yield close(first + a[a < b], first + b[a < b])
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Batches sorted by `block` as arrays, cut anew so that no bucket is split."""
+    held = np.empty((1 + len(_MEMBER), 0), np.int64)
+    for batch in filter(len, batches):
+        held = np.hstack((held, [column.to_numpy() for column in batch.columns]))
+        whole, held = np.hsplit(held, [np.searchsorted(held[0], held[0, -1])])
+        yield whole
+    yield held
+
+
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found, count = [], 0
+    for members in _whole_buckets(batches):
+        for pairs in filter(len, _screen_buckets(members)):
+            found.append(pairs)
+            if (count := count + len(pairs)) >= 10_000:
+                yield pa.concat_batches(found)
+                found, count = [], 0
+    if found:
+        yield pa.concat_batches(found)
+
+
+def _set_crowds_apart(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The members of buckets that fit a task, and those of the others, if any, with their bucket's `count`."""
+    crowded = stage_table(members.groupBy("block").count().where(F.col("count") > MAX_CROWD), "crowded")
+    if not (crowded_count := crowded.count()):
+        return members, None
+    sized = lookup(members, broadcast_if_small(crowded, crowded_count), ["block"], "left")
+    return sized.where(F.col("count").isNull()).drop("count"), sized.dropna(subset="count")
+
+
+def _by_rare_trigrams(crowds: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each member in a finer bucket for one more of its rarest trigrams than a similar title could lack."""
+    titles = signed.join(crowds.select("title_no").distinct().hint("merge"), "title_no", "left_semi")
+    titles = stage_table(titles.select("title_no", F.col("grams").alias("words")), "crowd")
+    frequencies = F.broadcast(word_frequencies(titles, F.col("words")))
+    spare = F.floor(F.size("words") * (1 - MIN_SIMILARITY + _SLACK)).cast("int")
+    vectors = word_vectors(titles, frequencies, jaccard(MIN_SIMILARITY))
+    rarest = stage_table(vectors.select("title_no", F.slice("words", 1, spare + 1).alias("rarest")), "rarest")
+    spread = crowds.join(rarest.hint("merge"), "title_no").withColumn("gram", F.explode("rarest"))
+    return spread.select(F.xxhash64("block", "gram").alias("block"), *_MEMBER)
+
+
+def _in_tiles(crowds: DataFrame) -> DataFrame:
+    """Cut each crowd into parts, with a bucket for every two of them."""
+    parts = F.ceil(2 * F.col("count") / MAX_CROWD)
+    own, other = F.pmod(F.xxhash64("title_no"), parts), F.col("other")
+    spread = crowds.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).where(own != other)
+    return spread.select(F.xxhash64("block", F.least(own, other), F.greatest(own, other)).alias("block"), *_MEMBER)
+
+
+def _candidates(signed: DataFrame) -> DataFrame:
+    """The different `left_no` and `right_no` of titles that share a band and whose sketches are close enough."""
+    members, crowds = _set_crowds_apart(signed.select(F.explode("bands").alias("block"), *_MEMBER))
+    if crowds is not None:
+        divided, alike = _set_crowds_apart(_by_rare_trigrams(crowds, signed))
+        members = members.unionByName(divided if alike is None else divided.unionByName(_in_tiles(alike)))
+    partitions = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(signed.count() * BANDS / _TASK_MEMBERS))
+    ordered = members.select("block", *_MEMBER).repartition(tasks, "block").sortWithinPartitions("block")
+    return ordered.mapInArrow(_screen, "left_no bigint, right_no bigint").distinct()
 
 
 def title_variants(records: DataFrame) -> DataFrame:
@@ -77,13 +174,17 @@ def title_variants(records: DataFrame) -> DataFrame:
     Every pair is verified and has its true similarity; about one in a hundred at the threshold is missed.
     """
     titles = records.select(F.col("clean_title").alias("text")).where(F.length("text") >= 3).distinct()
-    signed = materialise(titles.mapInArrow(_sign, "text string, grams array<smallint>, bands array<bigint>"))
-    members = signed.select(F.explode("bands").alias("block"), "text", "grams")
-    shared = materialise(lookup(members, members.groupBy("block").count().where(F.col("count") > 1), ["block"]))
-
-    pairs = _pairs_in_small_buckets(shared.where(F.col("count") <= MAX_BUCKET).drop("count"))
-    crowds = shared.where(F.col("count") > MAX_BUCKET).drop("count")
-    if not crowds.isEmpty():
-        pairs = pairs.union(_pairs_in_crowds(crowds))
-    similar = pairs.where((F.col("left_text") < F.col("right_text")) & (F.col("score") >= MIN_SIMILARITY))
-    return similar.distinct().toDF("title_a", "title_b", "similarity")
+    schema = "text string, grams array<smallint>, bands array<bigint>, size bigint, low_bits bigint, high_bits bigint"
+    numbered = titles.mapInArrow(_sign, schema).withColumn("title_no", F.monotonically_increasing_id())
+    signed = stage_table(numbered, "signed")
+
+    pairs = _candidates(signed)
+    for side in ("left", "right"):
+        described = signed.select("title_no", "text", "grams").toDF(f"{side}_no", f"{side}_text", f"{side}_grams")
+        # Size estimates know neither the number of pairs nor the width of arrays, so a broadcast is ruled out.
+        pairs = pairs.join(described.hint("merge"), f"{side}_no")
+    both = F.size(F.array_intersect("left_grams", "right_grams"))
+    scored = with_columns_once(pairs, {"similarity": both / (F.size("left_grams") + F.size("right_grams") - both)})
+    texts = "left_text", "right_text"
+    similar = scored.where(F.col("similarity") >= MIN_SIMILARITY)
+    return similar.select(F.least(*texts).alias("title_a"), F.greatest(*texts).alias("title_b"), "similarity")

@@ -1,13 +1,16 @@
 """Comparing a Spark result with the result of a DuckDB statement over the same warehouse."""
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.sources import scratch
 from shelfmark.sources.tables import SCHEMAS
 
 # Settings under which a few thousand rows behave like a table too large to broadcast or to leave skewed.
@@ -77,6 +80,27 @@ def final_plan(df: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans, as first made, of all intermediate results that the block stores."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(store):
+        def record(df: DataFrame, *args):
+            with redirect_stdout(StringIO()) as printed:
+                df.explain()
+            plans.append(printed.getvalue())
+            return store(df, *args)
+
+        return record
+
+    with (
+        patch.object(frame, "checkpoint", recording(frame.checkpoint)),
+        patch.object(scratch, "save_parquet", recording(scratch.save_parquet)),
+    ):
+        yield plans
+
+
 def largest_task_share(df: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage holds."""
     # Using every column keeps Spark from pruning them, which would change the sizes that it plans by.

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -15,7 +16,7 @@ from shelfmark.queries.profiles import approx_distinct_titles, approx_year_quant
 from shelfmark.queries.registers import transcription_check_sample
 from shelfmark.reports.register_audit import proofreading_sample
 from shelfmark.sources.tables import read_table
-from tests.comparison import rows_of, sql_rows
+from tests.comparison import final_plan, rows_of, sql_rows, stored_plans
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -81,6 +82,27 @@ def test_title_variants_are_true_and_nearly_complete(spark, warehouse, monkeypat
     assert len(set(found)) == len(found) >= 0.95 * len(true_pairs) > 0
 
 
+@pytest.fixture
+def stock_titles(spark, tmp_path):
+    """Stored titles, made up for the test, that differ only in a name after their stock phrase."""
+    names = map("".join, product(["lei", "mor", "dun", "kel"], ["th", "bar", "so"], ["", "e", "wick", "minster"]))
+    titles = [(f"annual report of the harbour board of {name}",) for name in names]
+    spark.createDataFrame(titles, "clean_title string").write.parquet(str(tmp_path / "titles"))
+    return spark.read.parquet(str(tmp_path / "titles"))
+
+
+def test_the_variant_search_broadcasts_no_titles_however_small_their_file(spark, stock_titles):
+    with stored_plans(spark) as plans:
+        plans.append(final_plan(variants.title_variants(stock_titles)))
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_dividing_and_tiling_crowds_loses_no_variant(stock_titles, monkeypatch):
+    undivided = rows_of(variants.title_variants(stock_titles))
+    monkeypatch.setattr(variants, "MAX_CROWD", 4)
+    assert rows_of(variants.title_variants(stock_titles)) == undivided != []
+
+
 def test_every_file_is_sampled_in_proportion(spark, warehouse):
     entries = sql_rows(
         warehouse,
