@@ -1,5 +1,7 @@
 """Naive Bayes over title text: the language of a record, and the subject of a register entry."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +10,19 @@ from shelfmark.functions.ids import content_digest
 from shelfmark.functions.text import character_grams, distinct_words, empty_as_null, folded, has_text, words
 from shelfmark.learning.evaluation import Predictions, class_accuracy, is_held_out
 from shelfmark.matching.exact import has_title
+from shelfmark.operators import joins
 from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.sources.scratch import materialise, stage_table
 
 # The codes for an undetermined language and for several languages.
 NO_LANGUAGE = ("und", "mul")
 
+# About the most sums of a text and a label that one task holds.
+TASK_SCORES = 500_000
+
 _SMOOTHING = 0.05
+# A token with this share of all occurrences could overload the task that a shuffle sends it to.
+_COMMON_SHARE = 1e-4
 
 
 def _whole(logarithm: Column) -> Column:
@@ -22,6 +30,22 @@ def _whole(logarithm: Column) -> Column:
     return F.round(logarithm * 1e6).cast("bigint")
 
 
+def _with_gains(spread: DataFrame, counts: DataFrame, count_rows: int) -> DataFrame:
+    """For each `digest` and `token` that the model knows, the token's `gains`: one for each label that has it."""
+    gain = _whole(F.log1p(F.col("count") / _SMOOTHING)).alias("gain")
+    gains = F.collect_list(F.struct("label", gain)).alias("gains")
+    weights = counts.groupBy("token").agg(gains, F.sum("count").alias("count"))
+    # Size estimates ignore that each text was exploded into its tokens, so only the model may be broadcast.
+    if count_rows <= joins.MAX_BROADCAST_ROWS:
+        return spread.join(F.broadcast(weights), "token").select("digest", "gains")
+    occurrences = counts.agg(F.sum("count")).first()[0]
+    common = stage_table(weights.where(F.col("count") >= _COMMON_SHARE * occurrences), "common_tokens")
+    common_rows = common.agg(F.zeroifnull(F.sum(F.size("gains")))).first()[0]
+    in_place = lookup(spread.hint("merge"), broadcast_if_small(common, common_rows), ["token"])
+    others = spread.join(F.broadcast(common.select("token")), "token", "left_anti")
+    return in_place.unionByName(lookup(others.hint("merge"), weights, ["token"])).select("digest", "gains")
+
+
 def classify_texts(training: DataFrame, questions: DataFrame, tokens: Column, name: str) -> DataFrame:
     """Learn `label` from the `tokens` of the training rows' `text`, and add the likeliest label to each question.
 
@@ -41,17 +65,13 @@ def classify_texts(training: DataFrame, questions: DataFrame, tokens: Column, na
 
     asked = questions.withColumn("digest", content_digest("text"))
     spread = asked.select("digest", "text").distinct().select("digest", F.explode(tokens).alias("token"))
-    # One row of each token is marked, so that the same join also counts a text's known tokens.
-    marks = counts.groupBy("token").agg(F.min("label").alias("first_label"))
-    weights = lookup(counts, marks, ["token"]).select(
-        "token",
-        "label",
-        _whole(F.log1p(F.col("count") / _SMOOTHING)).alias("gain"),
-        (F.col("label") == F.col("first_label")).cast("int").alias("known"),
-    )
-    met = lookup(spread, broadcast_if_small(weights, count_rows), ["token"])
-    gains = met.groupBy("digest", "label").agg(F.sum("gain").alias("gain"), F.sum("known").alias("known"))
-    gains = gains.withColumn("known", F.sum("known").over(Window.partitionBy("digest")))
+    met = _with_gains(spread, counts, count_rows)
+    # A text is few bytes but a sum for every label, so Spark must not size the tasks by their input.
+    partitions = int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(questions.count() * classes.count() / TASK_SCORES))
+    met = met.repartition(tasks, "digest").withColumn("known", F.count("*").over(Window.partitionBy("digest")))
+    terms = met.select("digest", "known", F.inline("gains"))
+    gains = terms.groupBy("digest", "known", "label").agg(F.sum("gain").alias("gain"))
     unseen = _whole(F.ln(_SMOOTHING / (F.col("tokens") + _SMOOTHING * vocabulary)))
     score = _whole(F.ln("examples")) + F.col("known") * unseen + F.col("gain")
     likeliest = F.min(F.struct(-score, "label"))["label"].alias(name)
@@ -90,8 +110,8 @@ def predict_subjects(records: DataFrame, entries: DataFrame) -> Predictions:
         records.where(has_title()).select(F.col("record_id").alias("row_id"), heading, text).dropna()
     )
     tests = labelled.where(is_held_out("row_id")).withColumn("row_kind", F.lit("test"))
-    asked = entries.where(has_title()).select(
-        F.lit("entry").alias("row_kind"), F.col("entry_id").alias("row_id"), text
+    asked = materialise(
+        entries.where(has_title()).select(F.lit("entry").alias("row_kind"), F.col("entry_id").alias("row_id"), text)
     )
     answered = classify_texts(
         labelled.where(~is_held_out("row_id")),

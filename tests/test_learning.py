@@ -1,6 +1,7 @@
 """The models answer for the right rows, and are accurate on rows that they did not learn from."""
 
 import random
+import re
 from itertools import product
 from statistics import mean, median
 
@@ -8,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.errors import NothingToLearnError
+from shelfmark.learning import title_classes
 from shelfmark.learning.corrections import learn_misreadings, propose_corrections
 from shelfmark.learning.match_scores import learn_match_scores, score_pairs
 from shelfmark.learning.publication_year import estimate_years
 from shelfmark.learning.title_classes import predict_languages
 from shelfmark.learning.topics import compare_topics
+from shelfmark.operators import joins
 from shelfmark.operators.cleaning import clean_records
 from shelfmark.operators.entries import clean_entries
 from shelfmark.operators.reviews import decided_pairs
@@ -23,7 +26,7 @@ from shelfmark.queries.matching import EDIT_DISTANCE_PAIRS, EXACT_TITLE_MATCHES_
 from shelfmark.schema import YEAR_RANGE
 from shelfmark.sources.tables import read_table, read_tables
 from tests.awkward import write_warehouse
-from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.comparison import assert_same_rows, final_plan, largest_task_share, rows_of, sql_rows, stored_plans
 
 # For each model, the rows that it must answer for, without the answer in its last column.
 QUESTIONS = {
@@ -87,6 +90,25 @@ def test_subjects_are_recognised(spark, sample):
     assert mean(row.known_subject == row.predicted_subject for row in tested) >= 0.65
 
 
+def test_texts_are_scored_in_as_many_tasks_as_their_sums_for_all_labels_need(spark, monkeypatch):
+    monkeypatch.setattr(title_classes, "TASK_SCORES", 1_000, raising=False)
+    label = F.format_string("kind%d", F.col("id") % 40)
+    rows = spark.range(500).select(label.alias("label"), F.format_string("the %s no%d", label, "id").alias("text"))
+    answered = title_classes.classify_texts(rows.where("id < 80"), rows, F.split("text", " "), "answer")
+    assert re.search(r"Exchange hashpartitioning\(digest#\d+, 20\)", final_plan(answered))
+    assert [row.answer == row.label for row in answered.collect()] == [True] * 500
+
+
+def test_a_model_too_large_to_broadcast_sends_no_common_word_through_one_task(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    tokens = F.explode(F.array(F.lit("the"), F.format_string("no%d", "id"))).alias("token")
+    spread = spark.range(0, 20_000, 1, 8).select(F.col("id").alias("digest"), tokens)
+    counts = spread.groupBy("token", F.lit("fiction").alias("label")).count()
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        met = title_classes._with_gains(spread, counts, 20_001)
+        assert met.count() == 40_000 and largest_task_share(met) < 0.2
+
+
 def test_estimated_years_beat_the_median_and_owe_nothing_to_held_out_dates(spark, sample):
     records = clean_records(read_table(spark, sample, "library_records"))
     rows = estimate_years(records).rows
