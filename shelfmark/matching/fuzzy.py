@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words, words
 from shelfmark.matching.exact import covered_years, has_title
+from shelfmark.operators import blocking
 from shelfmark.operators.blocking import Sides
 from shelfmark.operators.edit_join import edit_distance, edit_distance_join
 from shelfmark.operators.entries import is_usable
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.operators.outline_join import outline_join
 from shelfmark.operators.overlap_join import Measure, cosine, jaccard, word_frequencies, word_vectors
 from shelfmark.operators.prefix_join import continues, word_prefix_join
 from shelfmark.operators.selection import join_registers
 from shelfmark.schema import YEAR_RANGE
-from shelfmark.sources.scratch import materialise
+from shelfmark.sources.scratch import materialise, stage_table
 
 SHORT_TITLE_MIN_WORDS = 3
 MIN_WORD_OVERLAP = 0.7
@@ -162,7 +163,9 @@ def overlapping_title_pairs(index: TitleIndex) -> tuple[TitleIndex, DataFrame]:
     A pair of titles is not `counted` if a pair of outlines stands for it as well.
     """
     frequencies = word_frequencies(index.records, distinct_words("right_text"))
-    index, pairs = _overlapping(index, frequencies, jaccard(MIN_WORD_OVERLAP))
+    # Frequencies only order the words here, and words too rare to crowd a bucket may come in any fixed order.
+    common = stage_table(frequencies.where(F.col("frequency") > blocking.CROWD), "common_words")
+    index, pairs = _overlapping(index, broadcast_if_small(common, common.count()), jaccard(MIN_WORD_OVERLAP))
     counted = F.zeroifnull("outline_score") < MIN_WORD_OVERLAP
     return index, pairs.where(F.col("score") >= MIN_WORD_OVERLAP).withColumn("counted", counted)
 

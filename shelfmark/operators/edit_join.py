@@ -7,6 +7,8 @@ apart, so a stock phrase that fills a bucket is dealt with by cutting the remain
 
 A bucket is divided only if that halves its pairs. Otherwise its texts really are alike, and it is paired off
 in tiles. Two texts may share several buckets, but they are a candidate in the first of them only.
+An edit removes at most one character and adds at most one, so a sketch of each text's characters rules out most
+pairs of a bucket, and never a near one, before their texts are read.
 """
 
 from collections.abc import Callable
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import with_columns_once
+from shelfmark.functions.sketches import fewest_unshared, parity_sketch
 from shelfmark.operators import blocking
 from shelfmark.operators.blocking import BUCKET, Sides, in_tiles, pair_off
 from shelfmark.operators.joins import broadcast_if_small
@@ -24,6 +27,7 @@ from shelfmark.sources.scratch import materialise, stage_table
 _SIZES = ["left_rows", "right_rows"]
 _TILE = ["left_tile", "right_tile"]
 _EARLIER = ["left_earlier", "right_earlier"]
+_SKETCHES = ["left_sketch", "right_sketch"]
 
 
 def edit_distance(left: Column | str, right: Column | str, max_edits: int) -> Column:
@@ -101,7 +105,8 @@ def edit_candidates(left: DataFrame, right: DataFrame, max_edits: int) -> DataFr
     """The pairs that `edit_distance_join` verifies, each exactly once."""
 
     def start(texts: DataFrame, side: str) -> DataFrame:
-        row = F.struct(F.col("text").alias(f"{side}_text"), *texts.drop("block", "text").columns)
+        sketch = parity_sketch(F.split("text", ""), F.ascii).alias(f"{side}_sketch")
+        row = F.struct(F.col("text").alias(f"{side}_text"), sketch, *texts.drop("block", "text").columns)
         bucket = F.lit(0).cast("bigint").alias("bucket")
         return texts.select("block", bucket, row.alias(f"{side}_row"), F.col("text").alias(f"{side}_rest"))
 
@@ -113,7 +118,8 @@ def edit_candidates(left: DataFrame, right: DataFrame, max_edits: int) -> DataFr
     # A tile is few bytes but much work, so Spark must not merge partitions by their size.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = pair_off(*(side.repartition(tasks, *BUCKET, *_TILE) for side in (left, right)), *_TILE)
-    return met.where(~F.arrays_overlap(*_EARLIER)).drop("bucket", *_TILE, *_EARLIER)
+    possible = fewest_unshared(*_SKETCHES) <= 2 * max_edits
+    return met.where(possible & ~F.arrays_overlap(*_EARLIER)).drop("bucket", *_TILE, *_EARLIER, *_SKETCHES)
 
 
 def _common_length(end: Callable[[str, Column], Column], limit: Column) -> Column:

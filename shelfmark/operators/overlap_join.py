@@ -3,6 +3,7 @@
 With every text's words in one order, rarest first, two similar texts must share one of their first few
 words (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007). Texts meet only in the
 buckets of those words. A crowded bucket is divided by the next word that its texts could share.
+Where all words weigh the same, a sketch of each text's words rules out most pairs before their words are compared.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import with_columns_once
+from shelfmark.functions.sketches import fewest_unshared, parity_sketch
 from shelfmark.operators.blocking import Sides, Sifted, meet_in_buckets, sift_buckets
 from shelfmark.operators.joins import lookup
 
@@ -90,13 +92,14 @@ def _start(vectors: DataFrame, side: str, measure: Measure) -> DataFrame:
         "text": F.col("text"),
         "words": F.col("words"),
         "before": F.col("before"),
+        "sketch": F.col("sketch"),
         "total": total,
         "lighter": is_lighter,
         "needed": total * share,
         "possible": total,
         "next": F.lit(0),
     }
-    both_roles = vectors.withColumn("bucket", F.explode(F.lit([0, 1])))
+    both_roles = vectors.withColumn("sketch", parity_sketch("words")).withColumn("bucket", F.explode(F.lit([0, 1])))
     return both_roles.select("block", "bucket", *(value.alias(f"{side}_{name}") for name, value in state.items()))
 
 
@@ -154,7 +157,10 @@ def scored_pairs(met: DataFrame, measure: Measure) -> DataFrame:
 
 def _verify(met: DataFrame, measure: Measure) -> DataFrame:
     totals = F.col("left_total"), F.col("right_total")
-    at_best = measure.score(F.least("left_possible", "right_possible"), *totals)
+    shared = F.least("left_possible", "right_possible")
+    if measure.weight is None:
+        shared = F.least(shared, (totals[0] + totals[1] - fewest_unshared("left_sketch", "right_sketch")) / 2)
+    at_best = measure.score(shared, *totals)
     in_their_roles = F.col("left_lighter") == (totals[0] <= totals[1])
     return scored_pairs(met.where(in_their_roles & (at_best >= measure.threshold - _SLACK)), measure)
 

@@ -18,7 +18,7 @@ from shelfmark.operators.cleaning import clean_records
 from shelfmark.operators.edit_join import edit_candidates, edit_distance_join
 from shelfmark.operators.entries import clean_entries
 from shelfmark.operators.outline_join import outline_join
-from shelfmark.operators.overlap_join import cosine, jaccard, overlap_join, word_frequencies, word_vectors
+from shelfmark.operators.overlap_join import cosine, jaccard, overlap_join, scored_pairs, word_frequencies, word_vectors
 from shelfmark.operators.prefix_join import word_prefix_join
 from shelfmark.queries.matching import (
     EDIT_DISTANCE_PAIRS,
@@ -90,6 +90,12 @@ def test_a_stock_phrase_is_divided_rather_than_paired_off(spark):
     assert 3_000 <= edit_candidates(titles, titles, 2).count() < 30_000
 
 
+def test_a_stock_phrase_too_rare_to_be_divided_is_not_verified_pair_by_pair(spark):
+    endings = F.translate(F.left(F.sha1(F.col("id").cast("string")), F.lit(12)), "0123456789", "ghijklmnop")
+    titles = spark.range(400).select(F.lit(0), F.concat(F.lit("annual report of "), endings)).toDF("block", "text")
+    assert 400 <= edit_candidates(titles, titles, 2).count() < 400**2 / 8
+
+
 def word_salads(seed: int) -> set:
     draw = random.Random(seed)
     vocabulary = "abcdefghij" + "xy"[seed]
@@ -115,6 +121,16 @@ def test_the_overlap_join_finds_every_similar_pair(spark, buckets, weighted):
     assert_same_rows(rows_of(joined), [pair for pair in scored if pair[3] >= measure.threshold])
 
 
+def test_texts_that_share_only_their_rarest_word_are_not_compared_word_by_word(spark):
+    draw, common = random.Random(0), [f"w{n}" for n in range(200)]
+    texts = as_table(spark, {(0, " ".join(["leith", *draw.sample(common, 6)])) for _ in range(100)})
+    frequencies = spark.createDataFrame([(word, 1_000) for word in common], "word string, frequency long")
+    vectors = materialise(word_vectors(texts.withColumn("words", distinct_words("text")), frequencies, jaccard(0.7)))
+    with patch("shelfmark.operators.overlap_join.scored_pairs", side_effect=scored_pairs) as compare:
+        assert overlap_join(vectors, vectors, jaccard(0.7)).count() == 100
+    assert sum(call.args[0].count() for call in compare.call_args_list) < 500
+
+
 def family_of_titles(seed: int, size: int) -> list[str]:
     """Made-up titles on two stock phrases, most of which match each other, with a few names in common."""
     draw = random.Random(seed)
