@@ -4,19 +4,37 @@ Themes are found by soft spherical k-means on every word of every title. The mod
 per word and one column per theme. Each pass joins it to the titles' words, shares every title among the
 themes that it resembles, and sums those shares by word again. No word is left out: common and very rare
 ones merely weigh little.
+
+Titles are dealt into blocks. A word's row travels once to each block that uses it, and one sum travels back,
+however many of the block's titles have the word.
 """
 
+import math
+import sys
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
-from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.operators.joins import lookup
 from shelfmark.sources.scratch import stage_table
 
+# The task-side functions travel with the job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOPICS = 16
 PASSES = 8
 WORDS_SHOWN = 8
 
+# About the most words, repeats counted, in the titles of one block.
+BLOCK_WORDS = 1_000_000
+
 # In a title of a few words, stock phrases would outweigh the subject under the usual logarithmic rarity.
 _RARITY_POWER = 3
 # A word in this many titles has half its weight, since a rarer one is mostly a name or a misreading.
@@ -25,6 +43,14 @@ _HALF_TRUSTED_TITLES = 10
 _SHARPNESS = 1.5
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """By `block`, the `titles` with their `words` and `weights`, and the `vocabulary` with each `word` once."""
+
+    titles: DataFrame
+    vocabulary: DataFrame
+
+
 def _weighted_words(titles: DataFrame) -> DataFrame:
     """Each `title_no` and `word` with its `weight`, scaled so that a title's squared weights sum to 1."""
     spread = titles.select("title_no", F.explode(distinct_words("clean_title")).alias("word"))
@@ -47,19 +73,57 @@ def _first_profiles(words: DataFrame, themes: list[str], seed: int) -> DataFrame
     return stage_table(totals.select("word", *map(start, themes)), "profiles")
 
 
-def _likeness(words: DataFrame, profiles: DataFrame, themes: list[str]) -> DataFrame:
-    """Per `title_no`, its cosine with each theme, and its `words` with their weights."""
-    lengths = profiles.agg(F.count("*"), *(F.sqrt(F.sum(F.col(theme) ** 2)).alias(theme) for theme in themes)).first()
-    cosines = ((F.sum(F.col("weight") * F.col(theme)) / (lengths[theme] or 1)).alias(theme) for theme in themes)
-    described = lookup(words, broadcast_if_small(profiles, lengths[0] * len(themes)), ["word"])
-    return described.groupBy("title_no").agg(*cosines, F.collect_list(F.struct("word", "weight")).alias("words"))
+def _in_blocks(words: DataFrame) -> _Blocks:
+    count = max(words.sparkSession.sparkContext.defaultParallelism, math.ceil(words.count() / BLOCK_WORDS))
+    block = F.pmod(F.xxhash64("title_no"), F.lit(count)).alias("block")
+    packed = words.groupBy("title_no").agg(F.collect_list(F.struct("word", "weight")).alias("terms"))
+    terms = F.array_join("terms.word", " ").alias("words"), F.col("terms.weight").alias("weights")
+    return _Blocks(
+        stage_table(packed.select(block, "title_no", *terms), "blocks"),
+        stage_table(words.select(block, "word").distinct(), "vocabulary"),
+    )
+
+
+def _terms(titles: pa.Table, profiles: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of every title of a block: the title's row, the word's row and its weight."""
+    owners = np.repeat(np.arange(len(titles)), pc.list_value_length(titles["weights"]).to_numpy())
+    places = pc.index_in(pc.list_flatten(pc.split_pattern(titles["words"], " ")), profiles["word"])
+    return owners, places.to_numpy().astype(np.intp), pc.list_flatten(titles["weights"]).to_numpy()
+
+
+def _from_likeness(blocks: _Blocks, profiles: DataFrame, themes: list[str], finish: Callable, schema: str) -> DataFrame:
+    """What `finish` makes of each block's titles, words, `_terms` and cosines, which have a row for each theme."""
+    lengths = profiles.agg(*(F.sqrt(F.sum(F.col(theme) ** 2)).alias(theme) for theme in themes)).first().asDict()
+
+    def compare(titles: pa.Table, words: pa.Table) -> pa.Table:
+        owners, places, weights = terms = _terms(titles, words)
+        sums = (np.bincount(owners, weights * words[theme].to_numpy()[places]) for theme in themes)
+        cosines = np.array([total / (lengths[theme] or 1) for total, theme in zip(sums, themes)])
+        return finish(titles, words, terms, cosines)
+
+    # A stored vocabulary is far smaller than it is in memory, so a broadcast is ruled out.
+    sent = blocks.vocabulary.join(profiles.hint("merge"), "word")
+    return blocks.titles.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(compare, schema)
+
+
+def _next_profiles(blocks: _Blocks, profiles: DataFrame, themes: list[str]) -> DataFrame:
+    def share_out(titles: pa.Table, words: pa.Table, terms: tuple, cosines: np.ndarray) -> pa.Table:
+        (owners, places, weights), pulls = terms, cosines**_SHARPNESS
+        sums = (np.bincount(places, weights * shares[owners]) for shares in pulls / pulls.sum(axis=0))
+        return pa.table({"word": words["word"], **dict(zip(themes, sums))})
+
+    schema = ", ".join(["word string", *(f"{theme} double" for theme in themes)])
+    shared = _from_likeness(blocks, profiles, themes, share_out, schema)
+    return stage_table(shared.groupBy("word").agg(*(F.sum(theme).alias(theme) for theme in themes)), "profiles")
+
+
+def _nearest_themes(blocks: _Blocks, profiles: DataFrame, themes: list[str]) -> DataFrame:
+    """Per `title_no`, the `topic` that it is most like. Ties go to the first."""
 
+    def choose(titles: pa.Table, words: pa.Table, terms: tuple, cosines: np.ndarray) -> pa.Table:
+        return pa.table({"title_no": titles["title_no"], "topic": cosines.argmax(axis=0).astype(np.int32)})
 
-def _next_profiles(likeness: DataFrame, themes: list[str]) -> DataFrame:
-    pulls = likeness.withColumns({theme: F.pow(theme, _SHARPNESS) for theme in themes})
-    shared = pulls.select(*themes, sum(map(F.col, themes)).alias("all_pulls"), F.inline("words"))
-    sums = (F.sum(F.col("weight") * F.col(theme) / F.col("all_pulls")).alias(theme) for theme in themes)
-    return stage_table(shared.groupBy("word").agg(*sums), "profiles")
+    return _from_likeness(blocks, profiles, themes, choose, "title_no bigint, topic int")
 
 
 def _top_words(profiles: DataFrame, themes: list[str]) -> DataFrame:
@@ -80,16 +144,14 @@ def compare_topics(entries: DataFrame, topics: int = TOPICS, passes: int = PASSE
     )
     titles = stage_table(titles.withColumn("title_no", F.monotonically_increasing_id()), "titles")
     words, themes = _weighted_words(titles), [f"theme_{number}" for number in range(topics)]
-    profiles = _first_profiles(words, themes, seed)
+    blocks, profiles = _in_blocks(words), _first_profiles(words, themes, seed)
     for _ in range(passes):
-        profiles = _next_profiles(_likeness(words, profiles, themes), themes)
+        profiles = _next_profiles(blocks, profiles, themes)
 
-    cosines = F.array(*themes)
-    nearest = (F.array_position(cosines, F.array_max(cosines)) - 1).cast("int").alias("topic")
     held, unheld = F.sum("held_count"), F.sum("unheld_count")
     unheld_share = titles.agg(unheld / (held + unheld)).first()[0]
     fates = (
-        titles.join(_likeness(words, profiles, themes).select("title_no", nearest), "title_no")
+        titles.join(_nearest_themes(blocks, profiles, themes), "title_no")
         .groupBy("topic")
         .agg(
             (held + unheld).alias("entry_count"),

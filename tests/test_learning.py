@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.errors import NothingToLearnError
-from shelfmark.learning import title_classes
+from shelfmark.learning import title_classes, topics
 from shelfmark.learning.corrections import learn_misreadings, propose_corrections
 from shelfmark.learning.match_scores import learn_match_scores, score_pairs
 from shelfmark.learning.publication_year import estimate_years
@@ -153,6 +153,17 @@ def test_planted_themes_are_found_with_their_fates(spark):
     assert found == {(frozenset(themes[True]), 60, 1.0), (frozenset(themes[False]), 60, 0.0)}
 
 
+def test_themes_are_never_shuffled_by_title_and_do_not_depend_on_the_blocks(spark, monkeypatch):
+    draw, vocabulary = random.Random(1), ["".join(letters) for letters in product("bcdfg", "aeiou", "lm")]
+    titles = [(" ".join(draw.sample(vocabulary, draw.randint(1, 6))), draw.random() < 0.5) for _ in range(200)]
+    entries = spark.createDataFrame(titles, "clean_title string, held boolean")
+    with stored_plans(spark) as plans:
+        themes = rows_of(compare_topics(entries, topics=3, passes=2))
+    assert not any("theme_0" in plan and "hashpartitioning(title_no" in plan for plan in plans)
+    monkeypatch.setattr(topics, "BLOCK_WORDS", 20)
+    assert_same_rows(rows_of(compare_topics(entries, topics=3, passes=2)), themes)
+
+
 def test_themes_account_for_every_usable_entry(spark, awkward):
     themes = learning.title_topics(spark, awkward).dropna(subset="topic")
     totals = themes.agg(F.sum("entry_count"), F.sum("held_count"))
