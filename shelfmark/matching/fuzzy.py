@@ -148,7 +148,9 @@ def misread_offers(index: TitleIndex, shelves: DataFrame) -> DataFrame:
     offered = shelves.groupBy("block", F.col("right_text").alias("text")).agg(facts, F.lit(False).alias("is_entry"))
     asked = index.entries.select("block", F.col("left_text").alias("text"), F.lit(True).alias("is_entry")).distinct()
     both = offered.unionByName(asked, allowMissingColumns=True)
-    left, right = _sides(both.where(F.length("text") >= EDIT_MIN_LENGTH))
+    # A title is few bytes but enters many buckets, so Spark must not merge partitions by their size.
+    tasks = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = _sides(both.where(F.length("text") >= EDIT_MIN_LENGTH).repartition(tasks, "block", "text"))
     return edit_distance_join(left.drop("facts"), right, MAX_EDITS).select("*", F.inline("facts")).drop("facts")
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import distinct_words
-from shelfmark.matching import assignment, contests
+from shelfmark.matching import assignment, contests, fuzzy
 from shelfmark.matching.assignment import assign_one_to_one
 from shelfmark.matching.fuzzy import TitleIndex
 from shelfmark.operators import blocking
@@ -30,7 +30,7 @@ from shelfmark.queries.registry import statement_of
 from shelfmark.sources.scratch import materialise
 from shelfmark.sources.tables import read_tables
 from tests.awkward import write_warehouse
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, largest_task_share, rows_of, sql_rows
 
 
 @pytest.fixture(params=["roomy", "crowded"])
@@ -197,6 +197,16 @@ def test_a_contest_too_large_for_one_task_ends_the_same(spark, awkward):
     assert_same_rows(rows_of(assigned), accepted_in_order(awkward))
 
 
+def test_the_titles_that_compete_for_records_are_searched_by_many_tasks(spark):
+    titles = spark.range(2_000).select("id", F.sha1(F.col("id").cast("string")).alias("clean_title"))
+    entries = titles.selectExpr("id AS entry_id", "1863 AS entry_year", "clean_title")
+    records = titles.selectExpr("id AS record_id", "'A' AS library", "1863 min_date", "1863 max_date", "clean_title")
+    with patch.object(fuzzy, "edit_distance_join", side_effect=edit_distance_join) as join:
+        _, _, links = assignment._wishes_and_shelves(TitleIndex.build(entries, records))
+    assert links.count() == 2_000
+    assert max(map(largest_task_share, join.call_args.args[:2])) < 0.25
+
+
 def hot_title(folder, size: int, dates: list[str]) -> str:
     """A warehouse in which all entries and records have one title, and entry ids are far apart."""
     draw, title, years = random.Random(3), "the annual report", ["1837", "1863", "1864"]
